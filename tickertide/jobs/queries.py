@@ -208,7 +208,7 @@ def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, partial(backfill_metrics, spark, data_dir), partial(listings_snapshot, spark, data_dir)
     )
     serving_jobs.refresh_serving(log, price_table, target)
-    return serving_jobs.serving_overview(spark, target)
+    return serving_jobs.serving_overview(serving_jobs.read_serving(spark, target))
 
 
 def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tickertide import schemas
+from tickertide.sources.files import Location
 from tickertide.sources.scratch import scratch_path
 from tickertide.sources.tables import Table
+from tickertide.sources.versions import superseded_folders
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,11 @@ class Store:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, key, time_column)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that replacements have left behind. The jobs never remove them themselves."""
+        root = Location(self.spark, self.folder)
+        return [path for name in root.names() for path in superseded_folders(root / name)]
+
     @property
     def cleaned(self) -> Table:
         """The cleaned mention log."""

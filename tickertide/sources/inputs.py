@@ -23,12 +23,21 @@ def scan_table(
     return rows.select(*columns) if columns else rows
 
 
+def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A stream of the rows in the Parquet files that land in or below a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as the file or folder ``<name>.parquet``."""
+    """A folder that holds each input table as the file or folder ``<name>.parquet``.
+
+    With ``streaming``, a table is the stream of the files that land in its folder.
+    """
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
 
     @property
     def mentions(self) -> DataFrame:
@@ -66,4 +75,5 @@ class Inputs:
         return self._read("coin_requests", schemas.COIN_REQUESTS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return scan_table(self.spark, f"{self.folder}/{name}.parquet", schema)
+        read = read_landing if self.streaming else scan_table
+        return read(self.spark, f"{self.folder}/{name}.parquet", schema)

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructType, TimestampType
 from tickertide.functions.times import DAY, epoch_day
 from tickertide.operators.columns import conform_schema
 from tickertide.sources.files import Location
+from tickertide.sources.inputs import read_landing
 from tickertide.sources.scratch import stage_and_measure
 from tickertide.sources.versions import current_version, next_version
 
@@ -48,6 +49,10 @@ class Table:
         days = [f"{version.folder}/{name}" for name in own.names() if name.startswith(_DAY_FOLDER)]
         return [folder for folder in (*days, *version.kept) if _overlaps(_day_of(folder), start, end)]
 
+    def paths(self) -> list[str]:
+        """Where the current rows are, for readers that use plain Parquet."""
+        return [(self.root / folder).path for folder in self.folders()]
+
     def read(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """The rows stored now, optionally only those from ``start`` through ``end`` (epoch seconds).
 
@@ -60,6 +65,12 @@ class Table:
             rows = rows.where(self._seconds() <= end)
         return rows
 
+    def read_appends(self) -> DataFrame:
+        """The stored rows and all that are appended later, as a stream. The table must not be replaced."""
+        folder = self.root / current_version(self.root).folder
+        folder.make_folder()
+        return read_landing(self.spark, folder.path, self.schema)
+
     def days(self, start: int | None = None) -> set[int | None]:
         """The days that hold rows, optionally only those that reach ``start`` (epoch seconds)."""
         return {_day_of(folder) for folder in self.folders(start)}

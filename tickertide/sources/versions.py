@@ -10,6 +10,7 @@ and becomes current only when a small marker file names it::
 Superseded folders stay, so a reader that is under way is never disturbed.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -47,3 +48,20 @@ def next_version(root: Location, kept: Sequence[str] = ()) -> Iterator[Location]
     draft = root / _MARKERS / f"draft-{folder}"
     draft.create("\n".join([folder, *kept]))
     draft.rename(root / _MARKERS / f"{number:010d}")
+
+
+def superseded_folders(root: Location) -> list[str]:
+    """The folders of earlier versions that the current one does not use.
+
+    They can be removed once the readers that started on them have finished.
+    """
+    current = current_version(root)
+    partly_kept = {folder.partition("/")[0] for folder in current.kept}
+    unused = []
+    for name in root.names():
+        numbered = re.fullmatch(r"v(\d+)(-\w+)?", name)
+        if not numbered or name == current.folder or int(numbered[1]) > current.number:
+            continue
+        parts = [f"{name}/{part}" for part in (root / name).names()] if name in partly_kept else [name]
+        unused += [(root / part).path for part in parts if part not in current.kept]
+    return unused

@@ -6,33 +6,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertide.jobs.ingest import quarantine_unkeyed
 from tickertide.jobs.prices import append_quotes
 from tickertide.jobs.serving import refresh_serving
+from tickertide.jobs.store import Store
 from tickertide.plans.cleaning import clean_rows
+from tickertide.schemas import METRICS
 from tickertide.sources.sinks import insert_ignore
-from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run
 
 
-def stream_clean_ingest(
-    deliveries: DataFrame, dictionary: DataFrame, target: Table, rejects: Table, run: Run
-) -> StreamingQuery:
-    """Clean rows as they are delivered, and store the first delivery of each id."""
+def stream_clean_ingest(deliveries: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Clean rows as they are delivered, and store the first delivery of each id in ``store.cleaned``."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        insert_ignore(clean_rows(quarantine_unkeyed(batch, rejects), dictionary), target, order=["delivery_id"])
+        keyed = quarantine_unkeyed(batch, store.delivery_rejects)
+        insert_ignore(clean_rows(keyed, dictionary), store.cleaned, order=["delivery_id"])
 
     return run.each_batch(deliveries, handle)
 
 
-def stream_quotes_history(pages: DataFrame, target: Table, rejects: Table, run: Run) -> StreamingQuery:
-    """Append hourly quotes to the quote log as their pages land."""
-    return run.each_batch(pages, lambda batch, _: append_quotes(batch, target, rejects))
+def stream_quotes_history(pages: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Append hourly quotes to ``store.quote_log`` as their pages land."""
+    return run.each_batch(pages, lambda batch, _: append_quotes(batch, store.quote_log, store.quote_rejects))
 
 
-def stream_serving(metrics: DataFrame, received: Table, prices: Table, target: str, run: Run) -> StreamingQuery:
-    """Rebuild the API tables after each batch, from all metrics so far and the current prices."""
+def stream_serving(metrics: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Rebuild ``store.serving`` after each batch, from all metrics so far and the current prices."""
+    received = store.table("received_metrics", METRICS, time_column="timestamp")
 
     def handle(batch: DataFrame, _: int) -> None:
         insert_ignore(batch, received)
-        refresh_serving(received.read(), prices.read(), target)
+        refresh_serving(received.read(), store.prices.read(), store.serving)
 
     return run.each_batch(metrics, handle)

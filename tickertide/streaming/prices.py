@@ -7,10 +7,12 @@ from pyspark.sql.types import DateType
 
 from tickertide.functions.times import day_date, epoch_day
 from tickertide.jobs.prices import quarantine_listings
+from tickertide.jobs.store import Store
 from tickertide.operators.columns import fill_zero
 from tickertide.operators.ordering import first_by_key
 from tickertide.plans.cleaning import valid_mentions
 from tickertide.plans.market import coin_listings, names_a_coin
+from tickertide.plans.totals import daily_mentions
 from tickertide.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, doubles, struct
 from tickertide.session import run_together
 from tickertide.sources.feeds import listing_rows
@@ -20,22 +22,31 @@ from tickertide.streaming.batches import Run, merge_batch
 
 _NUMBERS = ("price", "percent_change_24h", "market_cap")
 
-COIN_PRICES = struct(struct(slug=TEXT, symbol=TEXT), doubles(*_NUMBERS), last_updated=INSTANT, page_id=LONG, pos=INT)
-SYMBOL_DAYS = struct(symbol=TEXT, day=DateType(), mentions=DOUBLE, price=DOUBLE, price_at=INSTANT)
 
+def coin_prices(store: Store) -> Table:
+    """The table that ``stream_latest_prices`` keeps."""
+    schema = struct(struct(slug=TEXT, symbol=TEXT), doubles(*_NUMBERS), last_updated=INSTANT, page_id=LONG, pos=INT)
+    return store.table("coin_prices", schema, ("slug",))
 
-def stream_latest_prices(pages: DataFrame, target: Table, rejects: Table, run: Run) -> StreamingQuery:
+
+def mentioned_days(store: Store) -> DataFrame:
+    """What ``stream_mention_prices`` has joined so far."""
+    return _symbol_days(store).read().where("mentions IS NOT NULL")
+
+
+def stream_latest_prices(pages: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep each coin's newest ticker and price. An older listing never overwrites a newer one."""
+    target = coin_prices(store)
 
     def newest(rows: DataFrame) -> DataFrame:
         return first_by_key(rows, ["slug"], [F.desc("last_updated"), F.desc("page_id"), F.desc("pos")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = stage(listing_rows(batch))
-        listings = fill_zero(records.where(names_a_coin()).select(*COIN_PRICES.names), _NUMBERS)
+        listings = fill_zero(records.where(names_a_coin()).select(*target.schema.names), _NUMBERS)
         run_together(
             batch.sparkSession,
-            lambda: quarantine_listings(records, rejects),
+            lambda: quarantine_listings(records, store.listing_rejects),
             lambda: merge_batch(target, batch_id, listings, newest),
         )
 
@@ -43,7 +54,7 @@ def stream_latest_prices(pages: DataFrame, target: Table, rejects: Table, run: R
 
 
 def stream_mention_prices(
-    mentions: DataFrame, pages: DataFrame, dictionary: DataFrame, target: Table, run: Run
+    mentions: DataFrame, pages: DataFrame, dictionary: DataFrame, store: Store, run: Run
 ) -> StreamingQuery:
     """Keep each symbol's daily mentions beside its last price of that day, whichever comes first.
 
@@ -58,9 +69,8 @@ def stream_mention_prices(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mentioned = valid_mentions(batch.where("page_id IS NULL"), dictionary).select(
-            "symbol", day_date(epoch_day(F.col("timestamp"))).alias("day"), F.zeroifnull("count").alias("mentions")
-        )
+        valid = valid_mentions(batch.where("page_id IS NULL"), dictionary)
+        mentioned = daily_mentions(valid).withColumn("day", day_date(F.col("day")))
         listed = coin_listings(batch.where("page_id IS NOT NULL"), ("price",)).where("price > 0")
         priced = listed.select(
             "symbol",
@@ -68,11 +78,12 @@ def stream_mention_prices(
             "price",
             F.col("last_updated").alias("price_at"),
         )
-        merge_batch(target, batch_id, combine(mentioned.unionByName(priced, allowMissingColumns=True)), combine)
+        changes = combine(mentioned.unionByName(priced, allowMissingColumns=True))
+        merge_batch(_symbol_days(store), batch_id, changes, combine)
 
     return run.each_batch(mentions.unionByName(pages, allowMissingColumns=True), handle)
 
 
-def mentioned_days(target: Table) -> DataFrame:
-    """The rows of a ``stream_mention_prices`` table that have mentions."""
-    return target.read().where("mentions IS NOT NULL")
+def _symbol_days(store: Store) -> Table:
+    schema = struct(symbol=TEXT, day=DateType(), mentions=DOUBLE, price=DOUBLE, price_at=INSTANT)
+    return store.table("symbol_days", schema, ("symbol", "day"), "day")

@@ -25,9 +25,7 @@ from tickertide.streaming.replay import replay
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean mention rows as they are delivered, and store each id once."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    job = partial(
-        logs.stream_clean_ingest, dictionary=inputs.dictionary, target=store.cleaned, rejects=store.delivery_rejects
-    )
+    job = partial(logs.stream_clean_ingest, dictionary=inputs.dictionary, store=store)
     replay(job, (inputs.deliveries, F.col("delivery_id")))
     return store.cleaned.read()
 
@@ -50,61 +48,52 @@ def stream_serving(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stage(rolling_metrics(cleaned, end - LOOKBACK, end)),
         lambda: load_prices(inputs.listing_pages, store.prices, store.listing_rejects),
     )
-    job = partial(logs.stream_serving, received=store.metrics, prices=store.prices, target=store.serving)
-    replay(job, (metrics, F.xxhash64("id")))
+    replay(partial(logs.stream_serving, store=store), (metrics, F.xxhash64("id")))
     return served_boards(spark, store.serving)
 
 
 def stream_quotes_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append hourly quotes to the price log as quote pages land."""
-    store = Store.scratch(spark)
-    job = partial(logs.stream_quotes_history, target=store.quote_log, rejects=store.quote_rejects)
-    replay(job, (Inputs(spark, data_dir).quote_pages, F.col("page_id")))
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    replay(partial(logs.stream_quotes_history, store=store), (inputs.quote_pages, F.col("page_id")))
     return store.quote_log.read()
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each coin's current ticker and price as listing pages land out of order."""
-    store = Store.scratch(spark)
-    target = store.table("coin_prices", prices.COIN_PRICES, ("slug",))
-    job = partial(prices.stream_latest_prices, target=target, rejects=store.listing_rejects)
-    replay(job, (Inputs(spark, data_dir).listing_pages, F.xxhash64("page_id")))
-    return target.read().drop("pos")
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    replay(partial(prices.stream_latest_prices, store=store), (inputs.listing_pages, F.xxhash64("page_id")))
+    return prices.coin_prices(store).read().drop("pos")
 
 
 def stream_mention_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the mention and listing streams into each symbol's daily mentions and last price."""
-    inputs = Inputs(spark, data_dir)
-    target = Store.scratch(spark).table("symbol_days", prices.SYMBOL_DAYS, ("symbol", "day"), "day")
-    job = partial(prices.stream_mention_prices, dictionary=inputs.dictionary, target=target)
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    job = partial(prices.stream_mention_prices, dictionary=inputs.dictionary, store=store)
     replay(job, _landing_counts(inputs), (inputs.listing_pages, F.col("fetched_at")))
-    return prices.mentioned_days(target)
+    return prices.mentioned_days(store)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily mention totals current from an at-least-once stream, counting each id once."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    counted = store.table("counted_mentions", totals.COUNTED_MENTIONS)
-    target = store.table("daily_totals", totals.DAILY_TOTALS, ("date",))
-    job = partial(totals.stream_daily_trend, dictionary=inputs.dictionary, counted=counted, target=target)
+    job = partial(totals.stream_daily_trend, dictionary=inputs.dictionary, store=store)
     replay(job, (inputs.deliveries, F.col("delivery_id")))
-    return target.read()
+    return totals.daily_totals(store).read()
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's mentions over 24-hour windows that slide by the hour."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    target = store.table("window_volumes", totals.WINDOW_VOLUMES, ("symbol", "window_start"), "window_start")
-    replay(partial(totals.stream_sliding_volume, dictionary=inputs.dictionary, target=target), _landing_counts(inputs))
-    return target.read()
+    replay(partial(totals.stream_sliding_volume, dictionary=inputs.dictionary, store=store), _landing_counts(inputs))
+    return totals.window_volumes(store).read()
 
 
 def stream_buzz_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the episodes in which a symbol stays at or above the board threshold."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    target = store.table("buzz_sessions", totals.BUZZ_SESSIONS, ("symbol", "first_timestamp"), "last_timestamp")
-    replay(partial(totals.stream_buzz_sessions, dictionary=inputs.dictionary, target=target), _landing_counts(inputs))
-    return target.read()
+    replay(partial(totals.stream_buzz_sessions, dictionary=inputs.dictionary, store=store), _landing_counts(inputs))
+    return totals.buzz_sessions(store).read()
 
 
 def _landing_counts(inputs: Inputs) -> tuple[DataFrame, Column]:

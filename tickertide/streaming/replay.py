@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.session import run_together
 from tickertide.sources.files import Location
+from tickertide.sources.inputs import read_landing
 from tickertide.sources.scratch import scratch_path
-from tickertide.streaming.batches import Run, read_landing
+from tickertide.streaming.batches import Run
 
 INSTALMENTS = 3
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.functions.times import HOUR, hour_start, midnight
+from tickertide.jobs.store import Store
 from tickertide.operators.filters import count_threshold, timestamp_bounds, valid_symbols
 from tickertide.plans.cleaning import clean_rows, valid_mentions
 from tickertide.plans.serving import BOARD_MIN_COUNT
@@ -21,16 +22,27 @@ SESSION_GAP = HOUR
 
 _VOLUME = struct(row_count=LONG, mentions=DOUBLE, peak_count=DOUBLE)
 
-COUNTED_MENTIONS = struct(MENTIONS, batch_id=LONG)
-DAILY_TOTALS = struct(date=INSTANT, row_count=LONG, tweets=DOUBLE)
-WINDOW_VOLUMES = struct(struct(symbol=TEXT, window_start=INSTANT), _VOLUME)
-BUZZ_SESSIONS = struct(struct(symbol=TEXT, first_timestamp=LONG, last_timestamp=LONG), _VOLUME)
 
+def daily_totals(store: Store) -> Table:
+    """The table that ``stream_daily_trend`` keeps."""
+    return store.table("daily_totals", struct(date=INSTANT, row_count=LONG, tweets=DOUBLE), ("date",))
 
-def stream_daily_trend(
-    deliveries: DataFrame, dictionary: DataFrame, counted: Table, target: Table, run: Run
-) -> StreamingQuery:
-    """Keep daily totals current. ``counted`` notes the batch that first brought each id."""
+
+def window_volumes(store: Store) -> Table:
+    """The table that ``stream_sliding_volume`` keeps."""
+    schema = struct(struct(symbol=TEXT, window_start=INSTANT), _VOLUME)
+    return store.table("window_volumes", schema, ("symbol", "window_start"), "window_start")
+
+
+def buzz_sessions(store: Store) -> Table:
+    """The table that ``stream_buzz_sessions`` keeps. A session is filed under the day of its end."""
+    schema = struct(struct(symbol=TEXT, first_timestamp=LONG, last_timestamp=LONG), _VOLUME)
+    return store.table("buzz_sessions", schema, ("symbol", "first_timestamp"), "last_timestamp")
+
+
+def stream_daily_trend(deliveries: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Keep daily totals current. An id counts only in the batch that first brought it."""
+    counted = store.table("counted_mentions", struct(MENTIONS, batch_id=LONG))
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("date").agg(F.sum("row_count").alias("row_count"), F.sum("tweets").alias("tweets"))
@@ -42,12 +54,12 @@ def stream_daily_trend(
         changes = new.select(
             midnight(F.col("date")).alias("date"), F.lit(1).alias("row_count"), F.zeroifnull("count").alias("tweets")
         )
-        merge_batch(target, batch_id, changes, combine)
+        merge_batch(daily_totals(store), batch_id, changes, combine)
 
     return run.each_batch(deliveries, handle)
 
 
-def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, target: Table, run: Run) -> StreamingQuery:
+def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep each symbol's volume in the 24-hour windows that start at every hour."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -57,13 +69,15 @@ def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, target: Ta
         # Hours are fanned out only after the shuffle, so their 24 copies never leave the task.
         hours = _hourly_volume(valid_mentions(batch, dictionary)).repartition("symbol")
         starts = hours.withColumn("start", F.explode(F.sequence(F.col("hour") - (WINDOW_HOURS - 1), "hour")))
-        merge_batch(target, batch_id, combine(starts.withColumn("window_start", hour_start(F.col("start")))), combine)
+        changes = combine(starts.withColumn("window_start", hour_start(F.col("start"))))
+        merge_batch(window_volumes(store), batch_id, changes, combine)
 
     return run.each_batch(mentions, handle)
 
 
-def stream_buzz_sessions(mentions: DataFrame, dictionary: DataFrame, target: Table, run: Run) -> StreamingQuery:
-    """Keep the episodes in which a symbol stays at the board threshold; file them by their end."""
+def stream_buzz_sessions(mentions: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Keep the episodes in which a symbol stays at or above the board threshold."""
+    target = buzz_sessions(store)
 
     def reachable_days(changes: DataFrame) -> set[int | None]:
         earliest, _ = timestamp_bounds(changes, "first_timestamp")
@@ -72,7 +86,7 @@ def stream_buzz_sessions(mentions: DataFrame, dictionary: DataFrame, target: Tab
     def handle(batch: DataFrame, batch_id: int) -> None:
         busy = count_threshold(valid_mentions(batch, dictionary), BOARD_MIN_COUNT)
         # Rows of one clock hour are always close enough to share a session.
-        pieces = _hourly_volume(busy).select(*BUZZ_SESSIONS.names)
+        pieces = _hourly_volume(busy).select(*target.schema.names)
         merge_batch(target, batch_id, pieces, merge_sessions, reachable_days)
 
     return run.each_batch(mentions, handle)
