@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertide.functions.numbers import floor_div
 from tickertide.functions.times import MICROS, day_date, epoch_day
 from tickertide.operators.asof import asof_join
 from tickertide.operators.columns import fill_zero
-from tickertide.operators.joins import lookup_join
+from tickertide.operators.joins import keep_keys, lookup_join
 from tickertide.plans.market import coin_listings, current_tickers, hourly_closes
 from tickertide.plans.totals import daily_mentions, hourly_mentions
 from tickertide.sources.scratch import stage
@@ -19,6 +20,9 @@ MIN_RETURNS = 24
 # Two regressors count as collinear if one minus their squared correlation is below this.
 _COLLINEAR = 1e-12
 
+# Returns fetch the levels of attention around them in stretches of this length, with one join.
+_STRETCH_HOURS = 24
+
 
 def mentions_asof_price(valid: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Every mention row with the price that its ticker had at that time, however old the listing."""
@@ -118,24 +122,21 @@ def _squares(name: str) -> Column:
 
 
 def _with_attention_changes(returns: DataFrame, valid: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """Add ``changes``: for each lag, the hourly step in ``ln(1 + mentions)`` that many hours earlier.
-
-    They are worked out once per symbol and hour, however many coins share the symbol.
-    """
+    """Add ``changes``: for each lag, the hourly step in ``ln(1 + mentions)`` that many hours earlier."""
     returns = stage(returns)
-    levels = hourly_mentions(valid).where("mentions > 0").select("symbol", "hour", F.log1p("mentions").alias("level"))
-    wanted = returns.select("symbol", "hour").distinct()
-    nearby = Window.partitionBy("symbol").orderBy("hour").rangeBetween(-max(lags) - 1, -min(lags))
-    known = F.collect_list(F.when(F.col("level").isNotNull(), F.struct("hour", "level"))).over(nearby)
+    hour, back, ahead = F.col("hour"), max(lags) + 1, -min(lags)
+    # A level is filed under each stretch of hours whose lags can reach it.
+    stretches = F.sequence(floor_div(hour - ahead, _STRETCH_HOURS), floor_div(hour + back, _STRETCH_HOURS))
+    levels = (
+        hourly_mentions(keep_keys(valid, returns.select("symbol")))
+        .where("mentions > 0")
+        .withColumn("stretch", F.explode(stretches))
+        .groupBy("symbol", "stretch")
+        .agg(F.map_from_entries(F.collect_list(F.struct(hour, F.log1p("mentions")))).alias("levels"))
+    )
 
     def level(hours_back: int) -> Column:
         return F.expr(f"coalesce(try_element_at(levels, hour - ({hours_back})), 0d)")
 
-    changes = (
-        levels.unionByName(wanted, allowMissingColumns=True)
-        .withColumn("known", known)
-        .where("level IS NULL")
-        .withColumn("levels", F.map_from_entries("known"))
-        .select("symbol", "hour", F.array(*(level(lag) - level(lag + 1) for lag in lags)).alias("changes"))
-    )
-    return returns.join(changes, ["symbol", "hour"])
+    joined = lookup_join(returns.withColumn("stretch", floor_div(hour, _STRETCH_HOURS)), levels, ["symbol", "stretch"])
+    return joined.withColumn("changes", F.array(*(level(lag) - level(lag + 1) for lag in lags)))

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tickertide.functions.times import hour_start
 from tickertide.operators.coincidence import coincidence_links
 from tickertide.operators.components import with_component
+from tickertide.operators.gaps import fill_gaps
 from tickertide.operators.joins import lookup_join
+from tickertide.operators.rolling import Frame, with_moments
+from tickertide.operators.series import Series
 from tickertide.plans.serving import BOARD_MIN_COUNT
 from tickertide.plans.totals import hourly_mentions
 from tickertide.sources.scratch import stage, stage_and_measure
@@ -22,22 +25,21 @@ _MARKET_WIDE_SHARE = 0.05
 
 def spike_hours(hourly: DataFrame) -> DataFrame:
     """The rows of ``hourly_mentions`` that are spikes, with their baseline and ``z_score``."""
-    symbol = Window.partitionBy("symbol")
-    past_week = symbol.orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
-    # Most symbols never get busy enough to spike, so they are spared the sliding frame.
-    busy = hourly.withColumn("busiest", F.max("mentions").over(symbol)).where(F.col("busiest") >= BOARD_MIN_COUNT)
+    mentions, week = F.col("mentions"), Frame("mentions", BASELINE_HOURS)
+    # Most symbols never get busy enough to spike, so they are spared the frames.
+    busy = hourly.withColumn("busiest", F.max(mentions).over(Window.partitionBy("symbol")))
+    busy = busy.where(F.col("busiest") >= BOARD_MIN_COUNT).drop("busiest")
+    # With a null row in each silent hour, a frame of rows is a frame of clock hours.
+    clock = Series(fill_gaps(busy, "symbol", "hour", filler=None), ["symbol"], ["hour"])
     return (
-        busy.withColumns(
-            {
-                "baseline_hours": F.count("*").over(past_week),
-                "baseline_mean": F.avg("mentions").over(past_week),
-                "baseline_sd": F.stddev_samp("mentions").over(past_week),
-            }
+        with_moments(clock, [week])
+        .rows.select(
+            *hourly.columns,
+            F.lag(week.mean(MIN_BASELINE_HOURS)).over(clock.window).alias("baseline_mean"),
+            F.lag(week.stddev()).over(clock.window).alias("baseline_sd"),
         )
-        .withColumn("z_score", F.try_divide(F.col("mentions") - F.col("baseline_mean"), "baseline_sd"))
-        .where((F.col("mentions") >= BOARD_MIN_COUNT) & (F.col("baseline_hours") >= MIN_BASELINE_HOURS))
-        .where(F.col("z_score") > SPIKE_Z_SCORE)
-        .drop("busiest", "baseline_hours")
+        .withColumn("z_score", F.try_divide(mentions - F.col("baseline_mean"), "baseline_sd"))
+        .where((mentions >= BOARD_MIN_COUNT) & (F.col("z_score") > SPIKE_Z_SCORE))
     )
 
 

@@ -17,7 +17,7 @@ from tickertide.jobs import serving as serving_jobs
 from tickertide.jobs.cycle import run_cycle
 from tickertide.jobs.store import Store
 from tickertide.operators.columns import union_pages
-from tickertide.operators.filters import timestamp_bounds, valid_symbols
+from tickertide.operators.filters import timestamp_bounds
 from tickertide.plans import cleaning, metrics, prices, serving
 from tickertide.session import run_together
 from tickertide.sources import feeds, sinks
@@ -179,7 +179,7 @@ def board_decreasing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boards_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three boards with every metric column and no prices."""
-    stats = stage(_latest_stats(Inputs(spark, data_dir)))
+    stats = stage(_latest_stats(Inputs(spark, data_dir), serving.BOARD_MIN_COUNT))
     writes = [partial(_publish, serving.leaderboard_wide(stats, name), name) for name in serving.BOARDS]
     return serving.placed_boards(dict(zip(serving.BOARDS, run_together(spark, *writes))))
 
@@ -233,17 +233,15 @@ def _cleaned(inputs: Inputs) -> DataFrame:
     return cleaning.clean_mentions(inputs.mentions, inputs.dictionary)
 
 
-def _latest_stats(inputs: Inputs) -> DataFrame:
-    """The valid metric rows of the newest hour, computed straight from the raw table."""
+def _latest_stats(inputs: Inputs, min_count: float | None = None) -> DataFrame:
     cleaned, _, end = cleaned_history(inputs)
-    recent = metrics.rolling_metrics(valid_symbols(cleaned), end - metrics.LOOKBACK, end)
-    return recent.where(F.col("timestamp") == end)
+    return metrics.metrics_at(cleaned, end, min_count)
 
 
 def _publish_board(inputs: Inputs, name: str) -> DataFrame:
     stats, price_table = run_together(
         inputs.spark,
-        lambda: stage(_latest_stats(inputs)),
+        lambda: stage(_latest_stats(inputs, serving.BOARD_MIN_COUNT)),
         lambda: stage(prices.listings_snapshot(inputs.listing_pages)),
     )
     return _publish(serving.leaderboard(stats, price_table, name), name)

@@ -27,6 +27,9 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def location(self, name: str) -> Location:
+        return Location(self.spark, self.path(name))
+
     def table(
         self, name: str, schema: StructType, key: tuple[str, ...] = ("id",), time_column: str | None = None
     ) -> Table:

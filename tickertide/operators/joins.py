@@ -44,6 +44,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     return tail.unionByName(rows.join(hot, is_hot).drop(*aliases.values()))
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, however skewed, that agree with some row of ``keys`` in all of its columns."""
+    marked = keys.distinct().withColumn("_kept", F.lit(True))
+    return lookup_join(rows, marked, keys.columns).where("_kept").select(*rows.columns)
+
+
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     sizes, total = stage_and_measure(rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.sum("_rows"))
     return sizes.where(F.col("_rows") > max((total or 0) // _MAX_HOT_KEYS, 1)).select(*key)

@@ -11,19 +11,20 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.operators.rolling import Frame
 from tickertide.operators.series import BLOCK, POSITION, Series, split_series
 from tickertide.session import ship_package
+from tickertide.sources.scratch import stage
 
 # A task gathers whole blocks until it has this many rows, then handles them together.
 _ROWS_PER_STEP = 200_000
 
 # Frames are evaluated this many at a time, which keeps their values in the processor's cache.
-_FRAMES_PER_STEP = 512
+_FRAMES_PER_STEP = 256
 
 # Rows are narrowed down once for this many runs, so a long history is not searched for each run.
 _RUNS_PER_STEP = 64
@@ -38,9 +39,8 @@ def with_moments_as_seen(
     ``last_run``. The result has the same moment columns as ``with_moments`` adds.
     """
     series = split_series(rows.where("first_run <= last_run"), key, order)
-    blocks = series.rows
     if series.is_split:
-        blocks = blocks.unionByName(_lead_in(series, frames), allowMissingColumns=True)
+        series = series.having(series.rows.unionByName(_lead_in(series, frames), allowMissingColumns=True))
 
     kept = rows.drop("first_run", "last_run", "emitted").schema.toNullable()
     moments = [name for frame in frames for name in frame.moments]
@@ -54,7 +54,8 @@ def with_moments_as_seen(
 
     ship_package()
     return (
-        blocks.withColumn("_earlier", F.row_number().over(series.window) - 1)
+        series.spread()
+        .withColumn("_earlier", F.row_number().over(series.window) - 1)
         .sortWithinPartitions(*series.block_key, *series.sort_order)
         .select(*rows.columns, "_earlier")
         .mapInArrow(evaluate, schemas.struct(kept, schemas.doubles(*moments)))
@@ -62,36 +63,57 @@ def with_moments_as_seen(
 
 
 def _lead_in(series: Series, frames: Sequence[Frame]) -> DataFrame:
-    """For each block, copies of the earlier rows that the frames of its runs can reach."""
-    reach = max(frame.rows for frame in frames) - 1
-    needed = {*series.block_key, *series.order, *(frame.column for frame in frames)}
-
-    def last_rows(rows: DataFrame, *group: str) -> DataFrame:
-        backwards = Window.partitionBy(*series.key, *group).orderBy(F.desc(POSITION))
-        return rows.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= reach)
+    """For each block, copies of the earlier rows that the frames of its runs can reach.
 
-    # Of a block's rows that the same runs see, only the last few can matter to later blocks.
-    rows = series.cut_rows.select(*sorted(needed), POSITION, "first_run", "last_run")
-    tails = last_rows(rows, BLOCK, "first_run", "last_run")
-    offered = tails.join(_suppliers(series, reach), series.block_key).where("_run BETWEEN first_run AND last_run")
+    The search narrows from blocks to cells, the rows of a block that the same runs see, and only
+    then to rows.
+    """
+    reach = max(frame.rows for frame in frames) - 1
+    # Packed into a struct, a null key joins to itself.
+    rows = series.cut_rows.withColumn("_key", F.struct(*series.key))
+    cell_key = ["_key", BLOCK, "first_run", "last_run"]
+    demand = Window.partitionBy("_key", "_reader", "_run")
+
+    def last_rows(candidates: DataFrame, group: WindowSpec) -> DataFrame:
+        back = F.row_number().over(group.orderBy(F.desc(POSITION)))
+        return candidates.withColumn("_back", back).where(F.col("_back") <= reach).drop("_back")
+
+    cells = stage(
+        rows.groupBy(*cell_key).agg(
+            F.count("*").alias("_rows"),
+            F.max("emitted").alias("emitted"),
+            F.min(POSITION).alias("_from"),
+            F.max(POSITION).alias("_to"),
+        )
+    )
+    nearer_rows = F.sum("_rows").over(demand.orderBy(F.desc("_from"))) - F.col("_rows")
+    routes = (
+        cells.join(_suppliers(cells, reach), ["_key", BLOCK])
+        .where("_run BETWEEN first_run AND last_run")
+        .withColumn("_needed_from", F.when(nearer_rows < reach, F.col("_from")))
+        .withColumn("_needed_from", F.min("_needed_from").over(demand))
+        .where("_to >= _needed_from")
+        .select(*cell_key, "_reader", "_run")
+    )
+    columns = dict.fromkeys([*cell_key, *series.order, *(frame.column for frame in frames), POSITION])
+    tails = last_rows(rows.select(*columns), Window.partitionBy(*cell_key))
     return (
-        last_rows(offered, "_reader", "_run")
+        last_rows(tails.join(routes, cell_key), demand)
         .withColumns({BLOCK: F.col("_reader"), "emitted": F.lit(False)})
-        .drop("_reader", "_run", "_back")
+        .select("_key.*", "*")
+        .drop("_key", "_reader", "_run")
         .distinct()
     )
 
 
-def _suppliers(series: Series, reach: int) -> DataFrame:
+def _suppliers(cells: DataFrame, reach: int) -> DataFrame:
     """Which earlier blocks hold the ``reach`` rows that a ``_run`` sees before a ``_reader`` block."""
     seen = (
-        series.cut_rows.groupBy(*series.block_key, "first_run", "last_run")
-        .agg(F.count("*").alias("_rows"), F.max("emitted").alias("emitted"))
-        .withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
-        .groupBy(*series.block_key, "_run")
+        cells.withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
+        .groupBy("_key", BLOCK, "_run")
         .agg(F.sum("_rows").alias("_rows"), F.expr("max(emitted AND _run = first_run)").alias("_emits"))
     )
-    in_run = Window.partitionBy(*series.key, "_run").orderBy(BLOCK)
+    in_run = Window.partitionBy("_key", "_run").orderBy(BLOCK)
     # Every block here shows the run at least one row, so ``reach`` blocks are always enough.
     earlier = F.collect_list(F.struct(BLOCK, "_through")).over(in_run.rowsBetween(-max(reach, 1), -1))
     return (
@@ -100,7 +122,7 @@ def _suppliers(series: Series, reach: int) -> DataFrame:
         .where("_emits")
         .withColumn("_supplier", F.explode("_earlier"))
         .where(F.expr("_through - _rows - _supplier._through") < reach)
-        .select(*series.key, "_run", F.col(BLOCK).alias("_reader"), F.col("_supplier")[BLOCK].alias(BLOCK))
+        .select("_key", "_run", F.col(BLOCK).alias("_reader"), F.col("_supplier")[BLOCK].alias(BLOCK))
     )
 
 

@@ -20,7 +20,8 @@ def prefix_matches(texts: DataFrame, dictionary: DataFrame, column: str) -> Data
     lengths = F.sequence(F.lit(0), F.least(F.length(text), F.lit(_KEY_LENGTH)))
     keyed = texts.withColumn("_length", F.explode(lengths))
     same_key = F.left(text, F.col("_length")) == F.left("token", F.lit(_KEY_LENGTH))
-    return keyed.join(dictionary, same_key & text.startswith(F.col("token"))).drop("_length")
+    tokens = dictionary.groupBy("token").agg(F.min("priority").alias("priority"))
+    return keyed.join(tokens, same_key & text.startswith(F.col("token"))).drop("_length")
 
 
 def best_tokens(rows: DataFrame, dictionary: DataFrame, column: str = "symbol") -> DataFrame:

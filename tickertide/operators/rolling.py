@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickertide.operators.series import Series, with_lead_in
 
-# Frames of up to 24 rows are aggregated directly. Longer ones are tiled with these lengths.
-_TILES = (24, 168, 1_344, 10_752, 86_016)
+# Frames of up to 6 rows are aggregated directly. Longer ones are tiled with these lengths.
+_TILES = (6, 24, 168, 1_344, 10_752, 86_016)
 
 # A deviation this small beside the mean is floating-point noise from summing equal values.
 _NOISE = 1e-14
@@ -62,7 +62,7 @@ def with_moments(series: Series, frames: Sequence[Frame]) -> Series:
     order = ", ".join(f"`{name}` NULLS LAST" for name in series.order)
     window = f"PARTITION BY {', '.join(f'`{name}`' for name in series.block_key)} ORDER BY {order}"
     direct, *merged = _build_order(frames)
-    rows = _aggregate(series.rows, direct, window)
+    rows = _aggregate(series.spread(), direct, window)
     for level in merged:
         rows = _merge(rows, level, window)
 

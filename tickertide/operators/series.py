@@ -15,6 +15,7 @@ from tickertide.functions.numbers import floor_div
 from tickertide.operators.joins import broadcast_if_small
 from tickertide.operators.ordering import with_position
 from tickertide.session import SERIES_ROWS, shuffle_partitions
+from tickertide.sources.scratch import stage_and_measure
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -29,6 +30,9 @@ _MAX_SERIES_ROWS = 1_000_000
 # Blocks are made this many times smaller than the limit, so that they spread evenly over tasks.
 _BLOCKS_PER_TASK = 4
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 8_192
+
 
 @dataclass(frozen=True)
 class Series:
@@ -41,6 +45,7 @@ class Series:
     key: Sequence[str]
     order: Sequence[str]
     block_rows: int | None = None
+    tasks: int | None = None
 
     @property
     def is_split(self) -> bool:
@@ -64,6 +69,10 @@ class Series:
         """The rows of the series that were cut."""
         return self.rows.where(F.col(BLOCK) != _WHOLE)
 
+    def spread(self) -> DataFrame:
+        """The rows shuffled by block. Spark would size the tasks by bytes, not by the work per row."""
+        return self.rows.repartition(self.tasks, *self.block_key) if self.tasks else self.rows
+
     def having(self, rows: DataFrame) -> "Series":
         """The same series over rows derived from this one's."""
         return replace(self, rows=rows)
@@ -82,16 +91,19 @@ def split_series(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> S
     if not key:
         return _cut(Series(rows, key, order), _series_limit(spark, 0))
 
-    lengths = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    total, longest = lengths.agg(F.sum("_rows"), F.max("_rows")).first()
-    limit = _series_limit(spark, total or 0)
-    if (longest or 0) <= limit:
+    lengths, (total, longest) = stage_and_measure(
+        rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.struct(F.sum("_rows"), F.max("_rows"))
+    )
+    if not total:
         return Series(rows, key, order)
+    limit = _series_limit(spark, total)
+    series = Series(rows, key, order, tasks=min(total // _MIN_TASK_ROWS + 1, shuffle_partitions(spark)))
+    if longest <= limit:
+        return series
 
-    long_keys = lengths.where(F.col("_rows") > limit).select(F.struct(*key).alias("_long"))
-    long_keys = broadcast_if_small(long_keys)
+    long_keys = broadcast_if_small(lengths.where(F.col("_rows") > limit).select(F.struct(*key).alias("_long")))
     is_long = F.struct(*key) == F.col("_long")
-    cut = _cut(Series(rows.join(long_keys, is_long, "left_semi"), key, order), limit)
+    cut = _cut(series.having(rows.join(long_keys, is_long, "left_semi")), limit)
     whole = rows.join(long_keys, is_long, "left_anti").withColumn(BLOCK, F.lit(_WHOLE))
     return cut.having(cut.rows.unionByName(whole, allowMissingColumns=True))
 
@@ -144,13 +156,15 @@ def _over_earlier_rows(
         return series.having(series.rows.withColumn(name, combine(inside, F.lit(None))))
 
     earlier_blocks = Window.partitionBy(*series.key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # Compared as a struct, a null key equals itself.
+    block = F.struct(*series.block_key)
     carried = (
         series.cut_rows.groupBy(*series.block_key)
         .agg(summary.alias("_summary"))
-        .select(*series.block_key, running("_summary").over(earlier_blocks).alias("_carried"))
+        .select(block.alias("_into"), running("_summary").over(earlier_blocks).alias("_carried"))
     )
-    rows = series.rows.join(carried, series.block_key, "left")
-    return series.having(rows.withColumn(name, combine(inside, F.col("_carried"))).drop("_carried"))
+    rows = series.rows.join(broadcast_if_small(carried), block == F.col("_into"), "left")
+    return series.having(rows.withColumn(name, combine(inside, F.col("_carried"))).drop("_into", "_carried"))
 
 
 def _cut(series: Series, limit: int) -> Series:

@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType
 from tickertide.functions.numbers import ceil_div, floor_div, relative_change, relative_deviation
 from tickertide.functions.times import DAY, HOUR, MICROS, MINUTE
 from tickertide.operators.columns import fill_zero
-from tickertide.operators.filters import emit_tail, time_range, with_timestamp
+from tickertide.operators.filters import count_threshold, emit_tail, time_range, valid_symbols, with_timestamp
+from tickertide.operators.joins import keep_keys
 from tickertide.operators.point_in_time import with_moments_as_seen
 from tickertide.operators.rolling import Frame, with_moments
 from tickertide.operators.series import Series, split_series
@@ -61,6 +62,20 @@ def rolling_metrics(cleaned: DataFrame, start: int, end: int) -> DataFrame:
     return emit_tail(metrics_full_history(time_range(cleaned, start, end)), end)
 
 
+def metrics_at(cleaned: DataFrame, end: int, min_count: float | None = None) -> DataFrame:
+    """The ``rolling_metrics`` of valid symbols at exactly ``end``, optionally only of busy rows.
+
+    Only the symbols that have such a row have their history shuffled.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        newest = valid_symbols(rows).where(F.col("timestamp") == end)
+        return newest if min_count is None else count_threshold(newest, min_count)
+
+    history = keep_keys(time_range(cleaned, end - LOOKBACK, end), wanted(cleaned).select(*SERIES_KEY))
+    return wanted(metrics_full_history(history))
+
+
 def backfill_metrics(cleaned: DataFrame, start: int, end: int) -> DataFrame:
     """What ``rolling_metrics`` would store if run over 15-day slices that advance by a day.
 

@@ -16,6 +16,7 @@ from tickertide.operators.columns import conform_schema, fill_zero
 from tickertide.operators.ordering import first_by_key
 from tickertide.schemas import MARKET_FIELDS, PRICES, QUOTES, SUPPLY_FIELDS
 from tickertide.sources.feeds import OK, QUOTE_FIELDS, listing_rows
+from tickertide.sources.scratch import stage_and_measure
 
 FEED_ORDER = ("page_id", "pos")
 
@@ -28,23 +29,22 @@ def is_usable_listing() -> Column:
     return F.col("symbol").isNotNull() & F.col("last_updated").isNotNull()
 
 
-def newest_load(pages: DataFrame) -> DataFrame | None:
-    """The pages from the newest load with a usable record onward, or ``None`` if no load has one.
+def newest_load(pages: DataFrame) -> tuple[DataFrame, bool]:
+    """The staged records of the newest load that has a usable one, and whether there is such a load.
 
-    Earlier loads are parsed only if the very last one failed.
+    The failed loads after it come along, to be quarantined. Earlier loads are parsed only if the
+    very last one failed.
     """
 
-    def since_last_load_of(rows: DataFrame) -> DataFrame | None:
+    def since_last_load_of(rows: DataFrame) -> tuple[DataFrame, bool]:
         micros = rows.agg(F.unix_micros(F.max("load_at"))).first()[0]
-        return None if micros is None else pages.where(F.col("load_at") >= F.timestamp_micros(F.lit(micros)))
+        chosen = pages if micros is None else pages.where(F.col("load_at") >= F.timestamp_micros(F.lit(micros)))
+        return stage_and_measure(listing_rows(chosen), F.count_if(is_usable_listing()) > 0)
 
-    def usable(some_pages: DataFrame) -> DataFrame:
-        return listing_rows(some_pages, numbers=()).where(is_usable_listing())
-
-    last = since_last_load_of(pages)
-    if last is None or not usable(last).isEmpty():
-        return last
-    return since_last_load_of(usable(pages))
+    records, is_usable = since_last_load_of(pages)
+    if is_usable:
+        return records, True
+    return since_last_load_of(listing_rows(pages, numbers=()).where(is_usable_listing()))
 
 
 def batch_timestamp(records: DataFrame) -> Column:
@@ -69,7 +69,8 @@ def listing_prices(records: DataFrame, stamp: Literal["batch", "row"]) -> DataFr
 
 def listings_snapshot(pages: DataFrame) -> DataFrame:
     """The price table that the boards read: the newest usable load, stamped as one batch."""
-    return listing_prices(listing_rows(newest_load(pages) or pages.limit(0)), "batch")
+    records, _ = newest_load(pages)
+    return listing_prices(records, "batch")
 
 
 def latest_price(prices: DataFrame, keep_ties: bool = False) -> DataFrame:

@@ -22,6 +22,10 @@ _SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a few months of day folders directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs and streams repeat their plans. A class that stays cached also stays optimised by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch of 4,096 feed pages, the default, can be more than a gigabyte of JSON.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

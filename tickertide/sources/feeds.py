@@ -109,6 +109,10 @@ def _document(envelope: Column) -> Column:
 
 
 def _with_document(pages: DataFrame, shape: DataType) -> DataFrame:
+    # Bodies compress so well that a table which Spark reads in one task can be much parsing.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() * 2 < cores:
+        pages = pages.repartition(cores)
     # Behind a generator the parse runs once; the optimizer would copy a plain column into filters.
     parsed = pages.withColumn("envelope", F.explode(F.array(_envelope(shape))))
     return parsed.withColumn("document", _document(F.col("envelope")))

@@ -1,6 +1,7 @@
 """Ways of writing a batch to stored tables. All but ``bulk_append`` are safe to repeat."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
@@ -24,9 +25,10 @@ def insert_ignore(
     """
     if order:
         rows = first_by_key(rows, target.key, order)
-    if target.folders(*within):
+    if folders := target.folders(*within):
         stored = target.read(*within).select(*target.key)
-        if target.root.size() > broadcast_limit(target.spark):
+        stored_bytes = accumulate((target.root / folder).size() for folder in folders)
+        if any(size > broadcast_limit(target.spark) for size in stored_bytes):
             # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
             rows = stage(rows)
             batch_keys = broadcast_if_small(rows.select(*target.key))

@@ -10,6 +10,7 @@ and becomes current only when a small marker file names it::
 Superseded folders stay, so a reader that is under way is never disturbed.
 """
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from uuid import uuid4
 from tickertide.sources.files import Location
 
 _MARKERS = "_published"
+_BOOKMARK = "bookmark.json"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,18 @@ def next_version(root: Location, kept: Sequence[str] = ()) -> Iterator[Location]
     draft.rename(root / _MARKERS / f"{number:010d}")
 
 
+def read_bookmark(root: Location) -> dict[str, int]:
+    """The few numbers with which a job last noted how far it had come; empty at first."""
+    version = current_version(root)
+    return json.loads((root / version.folder / _BOOKMARK).read_text()) if version.number else {}
+
+
+def write_bookmark(root: Location, **numbers: int) -> None:
+    """Atomically replace a job's bookmark."""
+    with next_version(root) as folder:
+        (folder / _BOOKMARK).create(json.dumps(numbers))
+
+
 def superseded_folders(root: Location) -> list[str]:
     """The folders of earlier versions that the current one does not use.
 

@@ -6,9 +6,8 @@ the period is over.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +19,10 @@ from tickertide.plans.metrics import LOOKBACK, metrics_as_seen
 from tickertide.schemas import LONG, MENTIONS, struct
 from tickertide.sources.sinks import insert_ignore
 from tickertide.sources.tables import Table
+from tickertide.sources.versions import read_bookmark, write_bookmark
 from tickertide.streaming.batches import Run
 
 _LANDED_MENTIONS = struct(MENTIONS, period=LONG)
-_SETTLED = struct(period=LONG, end=LONG)
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,6 @@ class MetricsStream:
         """All cleaned rows, late ones too, with the period in which they landed."""
         return self.store.table("landed_mentions", _LANDED_MENTIONS, time_column="timestamp")
 
-    @property
-    def settled(self) -> Table:
-        """The last settled period, and the greatest timestamp that had landed by its close."""
-        return self.store.table("settled_period", _SETTLED, ("period",))
-
     def start(self, mentions: DataFrame, dictionary: DataFrame, run: Run) -> StreamingQuery:
         """Store each batch in the history, and settle the periods that it closes."""
         period = floor_div(F.unix_seconds("landed_at"), self.period_seconds)
@@ -55,18 +49,21 @@ class MetricsStream:
 
     def settle(self, include_open: bool = False) -> None:
         """Store the metrics of all closed periods in one pass; at the end of a feed, of the open one too."""
-        settled = [tuple(row) for row in self.settled.read().collect()]
-        unsettled = self.history.read().where(F.col("period") > settled[0][0] if settled else F.lit(True))
-        newest = sorted(map(tuple, unsettled.groupBy("period").agg(F.max("timestamp")).collect()))
-
-        closed = _period_ends(settled, newest[:-1])
-        if due := _period_ends(settled, newest) if include_open else closed:
-            self._store_metrics(*zip(*due))
+        bookmark = self.store.location("settled_period")
+        settled = read_bookmark(bookmark)
+        landed = self.history.read()
+        if settled:
+            landed = landed.where(F.col("period") > settled["period"])
+        newest = sorted(landed.groupBy("period").agg(F.max("timestamp")).collect())
+
+        closed = _period_ends(newest[:-1], settled.get("end"))
+        due = _period_ends(newest, settled.get("end")) if include_open else closed
+        if due:
+            self._store_metrics(list(due), list(due.values()))
         if closed:
-            period, end = closed[-1]
-            self.settled.replace(self.store.spark.range(1).select(F.lit(period).alias("period"), F.lit(end).alias("end")))
+            write_bookmark(bookmark, period=max(closed), end=max(closed.values()))
 
-    def _store_metrics(self, periods: tuple[int, ...], ends: tuple[int, ...]) -> None:
+    def _store_metrics(self, periods: list[int], ends: list[int]) -> None:
         period, timestamp = F.col("period"), F.col("timestamp")
         rows = self.history.read(ends[0] - LOOKBACK, ends[-1]).where(period <= periods[-1])
         own_run = _count_below(periods, period)
@@ -74,19 +71,21 @@ class MetricsStream:
             rows,
             first_run=own_run,
             last_run=_count_below(ends, timestamp + LOOKBACK + 1) - 1,
-            emitted=(period >= periods[0]) & (timestamp > F.get(F.lit(list(ends)), own_run) - DAY),
+            emitted=(period >= periods[0]) & (timestamp > F.get(F.lit(ends), own_run) - DAY),
         )
         insert_ignore(metrics, self.store.metrics, within=(ends[0] - DAY, ends[-1]))
 
 
-def _period_ends(settled: list[tuple[int, int]], newest: list[tuple[int, int | None]]) -> list[tuple[int, int]]:
-    """Pair each period that brought a timestamp with the greatest timestamp landed by its close."""
-    timed = settled + [(period, timestamp) for period, timestamp in newest if timestamp is not None]
-    running = accumulate(timed, lambda earlier, later: (later[0], max(earlier[1], later[1])))
-    return list(running)[len(settled) :]
+def _period_ends(newest: list[Row], end: int | None) -> dict[int, int]:
+    """For each period that brought a timestamp, the greatest timestamp that had landed by its close."""
+    ends = {}
+    for period, timestamp in newest:
+        if timestamp is not None:
+            end = ends[period] = timestamp if end is None else max(end, timestamp)
+    return ends
 
 
-def _count_below(ascending: tuple[int, ...], value: Column) -> Column:
+def _count_below(ascending: list[int], value: Column) -> Column:
     """How many of the numbers are less than ``value``, as a binary search in nested conditions."""
 
     def search(low: int, high: int) -> Column:

@@ -44,6 +44,6 @@ def _prepare(rows: DataFrame, arrival: Column, folder: Location, instalments: in
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), instalments)
     numbered = rows.withColumn("instalment", F.least(bucket, F.lit(instalments)))
-    numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet((folder / "waiting").path)
+    numbered.write.partitionBy("instalment").parquet((folder / "waiting").path)
     (folder / "landed").make_folder()
     return read_landing(rows.sparkSession, (folder / "landed").path, rows.schema)
