@@ -83,3 +83,14 @@ def board_forward_returns(history: DataFrame, listings: DataFrame, horizon: int
         forward=True,
     )
     return exited.withColumn("forward_return", F.col("exit_price") / F.col("entry_price") - 1)
+
+
+def board_scorecard(returns: DataFrame) -> DataFrame:
+    """The ``board_forward_returns`` summed up per board and place: is a higher place a better signal?"""
+    return returns.groupBy("board", "place").agg(
+        F.count("*").alias("entries"),
+        F.count("forward_return").alias("priced_entries"),
+        F.avg("forward_return").alias("mean_return"),
+        F.stddev_samp("forward_return").alias("return_sd"),
+        F.avg((F.col("forward_return") > 0).cast("double")).alias("hit_rate"),
+    )

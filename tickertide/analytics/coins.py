@@ -7,8 +7,10 @@ from tickertide.operators.columns import fill_zero
 from tickertide.operators.components import with_component
 from tickertide.operators.joins import lookup_join
 from tickertide.operators.ordering import with_position
-from tickertide.plans.market import coin_listings, listings_per_load
+from tickertide.plans.market import coin_listings, current_tickers, listings_per_load
 from tickertide.plans.prices import FEED_ORDER
+from tickertide.plans.serving import INDEX_MIN_COUNT
+from tickertide.plans.totals import total_mentions
 from tickertide.sources.scratch import stage
 
 
@@ -78,6 +80,20 @@ def ticker_periods(pages: DataFrame) -> DataFrame:
     )
 
 
+def token_directory(valid: DataFrame, pages: DataFrame) -> DataFrame:
+    """The token index with each symbol's activity, and the largest coin whose last ticker it is."""
+    activity = valid.groupBy("symbol").agg(
+        total_mentions(),
+        F.max("count").alias("peak_count"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+    largest = F.min_by("coin", F.struct(-F.zeroifnull("market_cap"), "coin"))
+    holders = current_tickers(pages, ("market_cap",)).groupBy("symbol")
+    listed = holders.agg(F.count("*").alias("coins"), largest.alias("largest_coin"))
+    return activity.where(F.col("peak_count") > INDEX_MIN_COUNT).join(listed, "symbol", "left").fillna(0, ["coins"])
+
+
 def ticker_identity_groups(pages: DataFrame) -> DataFrame:
     """Groups of coins that are connected through tickers which they ever shared."""
     carried = stage(coin_listings(pages).select("slug", "symbol").distinct())

@@ -72,6 +72,16 @@ def board_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.board_forward_returns(board_history(spark, data_dir), listings)
 
 
+def board_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean next-day return and the hit rate of each place on each board."""
+    return boards.board_scorecard(board_forward_returns(spark, data_dir))
+
+
+def token_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indexed symbol with its activity and the coin that it most likely stands for."""
+    return coins.token_directory(read_valid_mentions(spark, data_dir), Inputs(spark, data_dir).listing_pages)
+
+
 def ticker_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers shared by several coins, and whether the boards then show the largest coin's price."""
     return coins.ticker_collisions(Inputs(spark, data_dir).listing_pages)

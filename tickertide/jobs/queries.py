@@ -155,6 +155,11 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("id", "symbol", "slug", "timestamp", "price", "percent_change_24h", tied_rows)
 
 
+def unpivot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one typed row per entry of every quote page, duplicates included."""
+    return _publish(feeds.unpivot_quotes(Inputs(spark, data_dir).quote_pages), "quote_entries")
+
+
 def quotes_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the quote feed into the hourly price log, in which an hour's first quote is final."""
     store = Store.scratch(spark)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(fitted, schema))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed DataFrame that the optimizer knows to have no rows."""
+    return conform_schema(spark.range(0).select(), schema).limit(0)
+
+
 def fill_zero(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace null, NaN and infinite numbers in the named columns with 0."""
     return rows.withColumns({name: finite_or_zero(F.col(name)) for name in columns})

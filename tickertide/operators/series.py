@@ -85,12 +85,9 @@ class Series:
 def split_series(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
     """Count each series, and cut only the long ones. ``order`` must not tie within a series.
 
-    With an empty key, all rows form one series. ``rows`` is read more than once.
+    ``rows`` is read more than once, so stage it first if it is costly to compute.
     """
     spark = rows.sparkSession
-    if not key:
-        return _cut(Series(rows, key, order), _series_limit(spark, 0))
-
     lengths, (total, longest) = stage_and_measure(
         rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.struct(F.sum("_rows"), F.max("_rows"))
     )

@@ -30,10 +30,10 @@ def listings_per_load(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFram
     return first_by_key(listings, ["load_at", "slug"], FEED_ORDER)
 
 
-def current_tickers(pages: DataFrame) -> DataFrame:
-    """Each ``coin`` with the ``symbol`` it carried in the last load that listed it."""
-    newest = first_by_key(coin_listings(pages), ["slug"], [F.desc("load_at"), *FEED_ORDER])
-    return newest.select(F.col("slug").alias("coin"), "symbol")
+def current_tickers(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Each ``coin`` with the ``symbol`` and ``numbers`` it had in the last load that listed it."""
+    newest = first_by_key(coin_listings(pages, numbers), ["slug"], [F.desc("load_at"), *FEED_ORDER])
+    return newest.select(F.col("slug").alias("coin"), "symbol", *numbers)
 
 
 def priced_quotes(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on the scanner's table: unsound rows, lost batches, late rows and missing hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -9,8 +9,9 @@ from tickertide.functions.times import DAY, HOUR, MICROS, day_date, epoch_day, e
 from tickertide.operators.filters import with_timestamp
 from tickertide.operators.joins import lookup_join
 from tickertide.operators.ordering import with_position
-from tickertide.schemas import MENTION_HOURS, TEXT, struct
+from tickertide.schemas import MENTION_HOURS, MENTIONS, TEXT, struct
 from tickertide.session import run_together
+from tickertide.sources.scratch import stage
 from tickertide.sources.tables import Table
 
 QUARANTINED_MENTIONS = struct(MENTION_HOURS, problems=ArrayType(TEXT))
@@ -75,6 +76,37 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_audit(deliveries: DataFrame) -> DataFrame:
+    """Per hour of delivery: how many messages were new, repeated, revised or without an id.
+
+    ``revised_mentions`` is how far the last revisions of that hour moved their counts from the first
+    delivery, and so what a table in which the first write is final gets wrong.
+    """
+    content = F.struct(*MENTIONS.names[1:]).alias("content")
+    messages = stage(deliveries.groupBy("delivery_id", "delivered_at", "id", content).agg(F.count("*").alias("copies")))
+    histories = messages.groupBy("id").agg(
+        F.min("delivery_id").alias("first_id"),
+        F.max("delivery_id").alias("last_id"),
+        F.min_by("content", "delivery_id").alias("original"),
+    )
+    is_later = F.col("delivery_id") > F.col("first_id")
+    differs = F.col("content") != F.col("original")
+    moved = finite_or_zero(F.col("content.count")) - finite_or_zero(F.col("original.count"))
+    return (
+        lookup_join(messages, histories, ["id"])
+        .groupBy(hour_start(epoch_hour(F.unix_seconds("delivered_at"))).alias("hour_start"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col("delivery_id") == F.col("first_id")).alias("first_deliveries"),
+            F.count_if(is_later & ~differs).alias("repeats"),
+            F.count_if(is_later & differs).alias("revisions"),
+            F.count_if(F.col("id").isNull()).alias("without_id"),
+            F.sum(F.when(F.col("delivery_id") == F.col("last_id"), moved).otherwise(0.0)).alias("revised_mentions"),
+        )
+    )
+
+
 def series_gaps(raw: DataFrame, valid: DataFrame) -> DataFrame:
     """Each run of hours missing from a symbol's series, and how many of them had no rows at all.
 
@@ -85,7 +117,7 @@ def series_gaps(raw: DataFrame, valid: DataFrame) -> DataFrame:
     present = lookup_join(valid.select("symbol", hour), alive, ["hour"]).distinct()
     in_order = Window.partitionBy("symbol").orderBy("hour")
 
-    def skipped(name: str):
+    def skipped(name: str) -> Column:
         return F.lead(name).over(in_order) - F.col(name) - 1
 
     return present.select(

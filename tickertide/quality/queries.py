@@ -32,6 +32,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.late_arrivals(Inputs(spark, data_dir).mentions)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's messages were repeats or revisions, and the mentions that they revise."""
+    return mentions.delivery_audit(Inputs(spark, data_dir).deliveries)
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing hours that stretch each symbol's frames, with outages told apart from silence."""
     return mentions.series_gaps(Inputs(spark, data_dir).mentions, read_valid_mentions(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tickertide.functions.times import DAY, epoch_day
-from tickertide.operators.columns import conform_schema
+from tickertide.operators.columns import conform_schema, empty_table
 from tickertide.sources.files import Location
 from tickertide.sources.inputs import read_landing
 from tickertide.sources.scratch import stage_and_measure
@@ -106,7 +106,7 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return conform_schema(self.spark.range(0).select(), self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         paths = [(self.root / folder).path for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
