@@ -36,7 +36,8 @@ def test_quote_pages_are_classified(spark):
 
 
 def test_an_unreadable_value_costs_only_itself(spark):
-    records = [listing("A", "a", price="n/a", market_cap=3), 7, listing("B", None, "soon", price=1.2e-300), {"quote": 1}]
+    records = [listing("A", "a", price="n/a", market_cap=3), 7, listing("B", None, "soon", price=1.2e-300)]
+    records.append({"quote": 1})
     flat = feeds.flatten_listings(pages(spark, page(0, records))).selectExpr("*", "isnotnull(last_updated) AS timed")
     assert values(flat, "pos", "symbol", "price", "market_cap", "timed") == [
         (0, "A", None, 3, True),

@@ -55,8 +55,8 @@ def test_a_listing_id_drops_the_seconds_but_keeps_the_fraction(spark):
 
 def test_a_quote_fetched_from_minute_44_is_filed_under_the_fetch_hour(spark):
     fetches = [instant(at(10) + 44 * 60 - 1), instant(at(10) + 44 * 60)]
-    keys = evaluate(spark, "timestamp", fetches, lambda x: ids.quote_id(times.quote_hour(F.lit(at(10) - 60), x), F.lit("c")))
-    assert keys == [f"{at(9)}-c", f"{at(10)}-c"]
+    key = ids.quote_id(times.quote_hour(F.lit(at(10) - 60), F.col("x")), F.lit("c"))
+    assert evaluate(spark, "timestamp", fetches, lambda _: key) == [f"{at(9)}-c", f"{at(10)}-c"]
 
 
 def test_weeks_start_on_monday(spark):

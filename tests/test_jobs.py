@@ -5,8 +5,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import START, at, delivery, dictionary, files_in, frame, instant, listing, mention, mentions, page
-from tests.building import values, write_rows
+from tests.building import (
+    START,
+    at,
+    delivery,
+    dictionary,
+    files_in,
+    frame,
+    instant,
+    listing,
+    mention,
+    mentions,
+    page,
+    values,
+    write_rows,
+)
 from tests.comparing import assert_same_rows
 from tickertide import schemas
 from tickertide.jobs import cycle, ingest, metrics, serving
@@ -87,7 +100,8 @@ def test_a_half_written_backfill_is_completed(spark, store):
 
 def test_a_failed_refresh_leaves_all_five_previous_tables(spark, store):
     serving.refresh_serving(frame(spark, [mention(0, count=5.0)], schemas.METRICS), store.prices.read(), store.serving)
-    broken_prices = frame(spark, [{"symbol": "AAA"}], schemas.PRICES).withColumn("price", F.raise_error("gone").cast("double"))
+    unreadable = F.raise_error("gone").cast("double")
+    broken_prices = frame(spark, [{"symbol": "AAA"}], schemas.PRICES).withColumn("price", unreadable)
     with pytest.raises(Exception, match="gone"):
         serving.refresh_serving(frame(spark, [mention(1, count=500.0)], schemas.METRICS), broken_prices, store.serving)
 

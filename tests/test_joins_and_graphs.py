@@ -29,7 +29,8 @@ def test_a_lookup_keeps_every_row_whether_hot_null_or_unmatched(spark, any_join)
     keys = ["hot"] * 50 + [None] * 20 + ["absent"] * 10 + ["cold", "lonely"]
     lookup = frame(spark, [("hot", 1), ("cold", 2), ("unused", 3), (None, 4)], "key string, found int")
     joined = lookup_join(frame(spark, enumerate(keys), "n long, key string"), lookup, ["key"])
-    assert values(joined, "n", "key", "found") == [(n, key, {"hot": 1, "cold": 2}.get(key)) for n, key in enumerate(keys)]
+    expected = [(n, key, {"hot": 1, "cold": 2}.get(key)) for n, key in enumerate(keys)]
+    assert values(joined, "n", "key", "found") == expected
 
 
 def test_positions_run_on_across_partitions(spark):

@@ -75,7 +75,8 @@ def test_the_board_threshold_is_inclusive_and_the_index_threshold_is_not(spark):
 def test_prices_neither_repeat_nor_remove_board_rows(spark):
     stats = [mention(0, "tied", 100.0, sma1_dif=0.1), mention(0, "unlisted", 100.0, sma1_dif=0.2)]
     quotes = [(1, 99.0, 9.0), (2, 5.0, 1.0), (2, 5.0, 1.0), (2, 5.0, 0.5), (2, 4.0, 7.0)]
-    listed = frame(spark, [("tied", *row) for row in quotes], "symbol string, timestamp long, price double, percent_change_24h double")
+    columns = schemas.subset(schemas.PRICES, "symbol", "timestamp", "price", "percent_change_24h")
+    listed = frame(spark, [("tied", *row) for row in quotes], columns)
     board = serving.leaderboard(frame(spark, stats, schemas.METRICS), listed, "trending").collect()
     assert [(row.symbol, row.price, row.percent_change_24h) for row in board] == [("unlisted", 0, 0), ("tied", 5, 1)]
     assert prices.latest_price(listed, keep_ties=True).count() == 2

@@ -62,7 +62,7 @@ def test_a_prediction_knows_nothing_of_its_own_or_later_days(spark, tmp_path, mo
     def first_test_day(surge):
         random = Random(0)
         counts = {(day, symbol): random.uniform(20, 180) for day in range(26) for symbol in "ABCDE"}
-        rows = [mention(day * 24, symbol, count * (surge if day >= 18 else 1)) for (day, symbol), count in counts.items()]
+        rows = [mention(day * 24, symbol, n * (surge if day >= 18 else 1)) for (day, symbol), n in counts.items()]
         result = model(mentions(spark, rows), str(tmp_path / str(surge)))
         return result.where("day = '2025-01-24'").drop("mentions", "eligible").toArrow()
 
@@ -130,7 +130,8 @@ def test_distinct_symbol_estimates_are_within_five_percent(spark):
     # Each day has 20,000 symbols, twice each, of which half are new. Day 9 has only empty text.
     rows = spark.range(9 * 40_000).selectExpr("id div 40000 AS day", "string(day * 10000 + id % 20000) AS symbol")
     rows = rows.union(spark.sql("SELECT 9, ''")).selectExpr("day * 86400 AS timestamp", "symbol")
-    estimates = sketches.distinct_symbol_estimates(stage(sketches.daily_symbol_sketches(rows))).orderBy("day").toPandas()
+    stored = stage(sketches.daily_symbol_sketches(rows))
+    estimates = sketches.distinct_symbol_estimates(stored).orderBy("day").toPandas()
     assert estimates["row_count"].tolist() == [40_000] * 9 + [1]
     np.testing.assert_allclose(estimates["day_symbols"], [20_000] * 9 + [1], rtol=0.05)
     weekly = [20_000 + 10_000 * min(day, 6) for day in range(9)] + [70_001]
@@ -140,8 +141,9 @@ def test_distinct_symbol_estimates_are_within_five_percent(spark):
 def test_quantiles_are_counts_at_nearly_the_right_rank(valid, truth):
     counts = {symbol: np.sort(group) for symbol, group in truth.dropna(subset="count").groupby("symbol")["count"]}
     result = sketches.count_quantiles(valid).collect()
-    assert {row.symbol: (row.row_count, row.max_count) for row in result} == {s: (len(c), c[-1]) for s, c in counts.items()}
+    assert sorted(row.symbol for row in result) == sorted(counts)
     for row in result:
+        assert (row.row_count, row.max_count) == (len(counts[row.symbol]), counts[row.symbol][-1])
         for name, share in sketches.QUANTILES.items():
             low, high = math.floor((share - 0.005) * row.row_count), math.ceil((share + 0.005) * row.row_count)
             assert row[name] in counts[row.symbol][max(low - 1, 0) : high]

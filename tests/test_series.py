@@ -113,9 +113,8 @@ def test_asof_join_matches_brute_force(spark, any_cut, forward):
         return max(offers)[1] if offers else None
 
     asks, offers = frame(spark, left, "key string, time long, id long"), frame(spark, right, SCHEMA)
-    joined = asof_join(
-        asks, offers, "key", left_time=asks.time, right_time=offers.time, values=["x"], prefer=[-offers.x], forward=forward
-    )
+    times = {"left_time": asks.time, "right_time": offers.time}
+    joined = asof_join(asks, offers, "key", **times, values=["x"], prefer=[-offers.x], forward=forward)
     assert values(joined, "id", "x") == sorted((row["id"], match(row)) for row in left)
 
 

@@ -2,9 +2,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tests.building import at, files_in, frame, mention, mentions, values
+from tests.building import at, files_in, frame, mention, mentions, values, write_rows
 from tickertide import schemas
 from tickertide.functions.times import DAY
 from tickertide.sources.scratch import scratch_space, shared_folder, stage
@@ -20,7 +19,8 @@ def test_a_table_that_was_never_written_is_empty_and_typed(store):
 def test_the_first_write_of_an_id_is_final(spark, store, any_join, time_column):
     table = store.table("log", schemas.MENTIONS, time_column=time_column)
     insert_ignore(mentions(spark, [mention(0, id="a", count=1.0)]), table)
-    batch = mentions(spark, [mention(99, id="a", count=2.0), mention(2, id="b", count=4.0), mention(1, id="b", count=3.0)])
+    rows = [mention(99, id="a", count=2.0), mention(2, id="b", count=4.0), mention(1, id="b", count=3.0)]
+    batch = mentions(spark, rows)
     insert_ignore(batch, table, order=["timestamp"])
     written = files_in(table.path)
     insert_ignore(batch, table, order=["timestamp"])
@@ -28,6 +28,14 @@ def test_the_first_write_of_an_id_is_final(spark, store, any_join, time_column):
     assert values(table.read(), "id", "count") == [("a", 1), ("b", 3)]
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, store):
+    rows = [mention(0, id="once")]
+    finished_task = Path(store.cleaned.path) / "v0" / "_temporary" / "0" / "task_0"
+    write_rows(finished_task / f"epoch_day={at(0) // DAY}" / "part-0.parquet", rows, schemas.MENTIONS)
+    insert_ignore(mentions(spark, rows), store.cleaned)
+    assert values(store.cleaned.read(), "id") == ["once"]
+
+
 def test_reading_a_range_opens_only_its_days(spark, store):
     store.cleaned.append(mentions(spark, [*(mention(hour) for hour in range(0, 96, 12)), mention(1, timestamp=None)]))
     day_two = store.cleaned.read(at(24), at(35))
@@ -40,7 +48,7 @@ def test_a_failed_replacement_leaves_the_previous_table(spark, store):
     table.replace(spark.range(3))
     reader = table.read()
     with pytest.raises(Exception, match="midway"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("midway")).alias("id")))
+        table.replace(spark.range(100).selectExpr("if(id < 90, id, raise_error('midway')) AS id"))
     assert values(table.read(), "id") == [0, 1, 2]
     table.replace(spark.range(1))
     assert values(table.read(), "id") == [0] and values(reader, "id") == [0, 1, 2]
@@ -58,7 +66,7 @@ def test_replacing_days_keeps_the_others_and_reports_what_is_left_behind(spark,
     store.cleaned.replace(mentions(spark, [mention(24, "new")]), days={first_day + 1, first_day + 2})
     store.cleaned.append(mentions(spark, [mention(1, "added")]))
     assert values(store.cleaned.read(), "symbol") == ["added", "kept", "new"]
-    assert values(spark.read.parquet(*store.superseded_folders()), "symbol") == ["emptied", "old"]
+    assert values(spark.read.parquet(*store.superseded_paths()), "symbol") == ["emptied", "old"]
 
 
 def test_a_bulk_append_binds_by_name_and_refuses_unknown_columns(spark, store):

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import floor_div
-from tickertide.functions.times import day_date, epoch_day, epoch_hour, hour_start, monday, weekday
+from tickertide.functions.times import (
+    day_date,
+    day_of_hour,
+    epoch_day,
+    epoch_hour,
+    hour_of_day,
+    hour_start,
+    monday,
+    weekday,
+)
 from tickertide.operators.filters import count_threshold
 from tickertide.operators.gaps import fill_gaps
 from tickertide.operators.joins import lookup_join
@@ -107,7 +116,8 @@ def share_of_voice(valid: DataFrame) -> DataFrame:
     # Ranking distinct totals instead of symbols folds the long tail of ties into a few rows.
     levels = daily.groupBy("day", "mentions").agg(F.count("*").alias("symbols"))
     from_top = split_series(levels.withColumn("depth", -F.col("mentions")), ["day"], ["depth"])
-    ranks = with_previous_total(from_top, "symbols", "above").rows.selectExpr("day", "mentions", "above + 1 AS day_rank")
+    counted = with_previous_total(from_top, "symbols", "above").rows
+    ranks = counted.selectExpr("day", "mentions", "above + 1 AS day_rank")
     totals = daily.groupBy("day").agg(F.sum("mentions").alias("day_total"))
 
     day_before = Window.partitionBy("symbol").orderBy("day").rangeBetween(-1, -1)
@@ -134,8 +144,8 @@ def weekly_seasonality(valid: DataFrame) -> DataFrame:
         .withColumn("mean_mentions", F.col("mentions") / F.col("span_hours"))
         .select(
             "symbol",
-            weekday(floor_div(slot, 24)).alias("weekday"),
-            F.pmod(slot, F.lit(24)).cast("int").alias("hour_of_day"),
+            weekday(day_of_hour(slot)).alias("weekday"),
+            hour_of_day(slot).alias("hour_of_day"),
             "span_hours",
             "mean_mentions",
             F.try_divide("mean_mentions", "overall").alias("lift"),

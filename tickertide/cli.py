@@ -131,8 +131,8 @@ def _query(inputs: Inputs, store: Store, args: argparse.Namespace) -> None:
 
 
 def _superseded(_: Inputs, store: Store, __: argparse.Namespace) -> None:
-    """print the folders that no table uses any more"""
-    for path in store.superseded_folders():
+    """print the files and folders that no table uses any more"""
+    for path in store.superseded_paths():
         print(path)
 
 

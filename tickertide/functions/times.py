@@ -33,6 +33,16 @@ def epoch_day(seconds: Column) -> Column:
     return floor_div(seconds, DAY)
 
 
+def day_of_hour(hour: Column) -> Column:
+    """The day that holds an hour."""
+    return floor_div(hour, DAY // HOUR)
+
+
+def hour_of_day(hour: Column) -> Column:
+    """An hour's place in its day, from 0 to 23."""
+    return F.pmod(hour, F.lit(DAY // HOUR)).cast("int")
+
+
 def hour_start(hour: Column) -> Column:
     """The timestamp at which an hour begins."""
     return F.timestamp_seconds(hour * HOUR)

@@ -4,7 +4,10 @@ WITH runs AS (
 ), run_rows AS (
     FROM {{cleaned_hours}} JOIN runs ON epoch(landed_at) <= run + 300 AND timestamp BETWEEN run - 1296000 AND run
 ), first_writes AS (
-    SELECT DISTINCT ON (id) * RENAME (run AS written) FROM {{metrics_per_run}} WHERE timestamp > run - 86400 ORDER BY run
+    SELECT DISTINCT ON (id) * RENAME (run AS written)
+    FROM {{metrics_per_run}}
+    WHERE timestamp > run - 86400
+    ORDER BY run
 ), stored_metrics AS (
     FROM first_writes JOIN runs ON written <= run
 ), loads AS (

@@ -9,7 +9,7 @@ from tickertide import schemas
 from tickertide.sources.files import Location
 from tickertide.sources.scratch import scratch_path
 from tickertide.sources.tables import Table
-from tickertide.sources.versions import superseded_folders
+from tickertide.sources.versions import superseded_paths
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,10 @@ class Store:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, key, time_column)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that replacements have left behind. The jobs never remove them themselves."""
+    def superseded_paths(self) -> list[str]:
+        """What replacements have left behind. The jobs never remove it themselves."""
         root = Location(self.spark, self.folder)
-        return [path for name in root.names() for path in superseded_folders(root / name)]
+        return [path for name in root.names() for path in superseded_paths(root / name)]
 
     @property
     def cleaned(self) -> Table:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tickertide.analytics.attention import weighted_sentiment
 from tickertide.analytics.spikes import BASELINE_HOURS, spike_hours
-from tickertide.functions.numbers import floor_div
-from tickertide.functions.times import hour_start
+from tickertide.functions.times import day_of_hour, hour_start
 from tickertide.operators.columns import conform_schema
 from tickertide.operators.gaps import fill_gaps
 from tickertide.plans.market import current_tickers, hourly_closes
@@ -108,7 +107,7 @@ def _scripted_posting(hourly: DataFrame, limits: Thresholds) -> DataFrame:
     """Runs of days on which a symbol's hourly mentions hardly vary."""
     steady_days = (
         hourly.where("mentions > 0")
-        .groupBy("symbol", floor_div(F.col("hour"), 24).alias("day"))
+        .groupBy("symbol", day_of_hour(F.col("hour")).alias("day"))
         .agg(
             F.count("*").alias("hours"),
             F.min("hour").alias("first"),

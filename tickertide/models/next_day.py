@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,8 +72,8 @@ def forecast_daily_mentions(valid: DataFrame, folder: str) -> DataFrame:
         wanted=(active_days >= MIN_ACTIVE_DAYS) & usual.isNotNull(),
         keep=["mentions", F.lag(level).over(_history()).alias("naive")],
     )
-    scored = _fit_and_score(LinearRegression(regParam=_PENALTY), examples, folder, F.col("prediction"))
-    bounded = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(_MAX_LOG))
+    scored = _fit_and_score(LinearRegression(regParam=_PENALTY), examples, folder)
+    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG))
     _save_errors(scored, folder, rmse=F.sqrt(_mean_square(bounded)), naive_rmse=F.sqrt(_mean_square(F.col("naive"))))
     return scored.select("symbol", "day", "mentions", F.expm1(bounded).alias("forecast"))
 
@@ -93,10 +92,9 @@ def predict_board_eligibility(valid: DataFrame, folder: str) -> DataFrame:
     ]
     known_before = F.bool_or(~days.is_test).over(Window.partitionBy("symbol"))
     examples = _examples(days, features, label=eligible, wanted=known_before)
-    classifier = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=40)
-    scored = _fit_and_score(classifier, examples, folder, vector_to_array(F.col("probability"))[1])
-    _save_errors(scored, folder, brier=_mean_square(F.col("estimate")), best_constant_brier=F.var_pop("label"))
-    return scored.select("symbol", "day", (F.col("label") == 1).alias("eligible"), F.col("estimate").alias("probability"))
+    scored = _fit_and_score(GeneralizedLinearRegression(family="binomial", regParam=_PENALTY), examples, folder)
+    _save_errors(scored, folder, brier=_mean_square(F.col("prediction")), best_constant_brier=F.var_pop("label"))
+    return scored.selectExpr("symbol", "day", "label = 1 AS eligible", "prediction AS probability")
 
 
 def _history() -> WindowSpec:
@@ -123,15 +121,15 @@ def _examples(
     return stage(rows.where("wanted")).withColumn("features", array_to_vector(F.col("values")))
 
 
-def _fit_and_score(estimator: Estimator, examples: DataFrame, folder: str, estimate: Column) -> DataFrame:
-    """Fit and publish a model, then give the test rows the ``estimate`` of the published copy."""
+def _fit_and_score(estimator: Estimator, examples: DataFrame, folder: str) -> DataFrame:
+    """Fit and publish a model, then give the test rows the ``prediction`` of the published copy."""
     training, test = examples.where("NOT is_test"), examples.where("is_test")
     if training.isEmpty():
-        return test.withColumn("estimate", F.lit(0.0))
+        return test.withColumn("prediction", F.lit(0.0))
     fitted: Model = estimator.fit(training)
     with next_version(Location(examples.sparkSession, folder) / "model") as saved:
         fitted.save(saved.path)
-    return type(fitted).load(saved.path).transform(test).select(*test.columns, estimate.alias("estimate"))
+    return type(fitted).load(saved.path).transform(test)
 
 
 def _mean_square(estimate: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.times import epoch_hour
+from tickertide.functions.times import epoch_hour, hour_of_day
 from tickertide.functions.vectors import array_sum, distance
 from tickertide.sources.scratch import stage, stage_and_measure
 from tickertide.sources.sinks import snapshot_overwrite
@@ -24,7 +24,7 @@ def daily_profiles(valid: DataFrame) -> DataFrame:
     by_hour = F.array(*(F.expr(f"sum(if(hour_of_day = {hour}, count, 0d))") for hour in _HOURS))
     return (
         valid.where("count > 0")
-        .withColumn("hour_of_day", F.pmod(epoch_hour(F.col("timestamp")), F.lit(len(_HOURS))))
+        .withColumn("hour_of_day", hour_of_day(epoch_hour(F.col("timestamp"))))
         .groupBy("symbol")
         .agg(by_hour.alias("by_hour"))
         .withColumn("mentions", array_sum(F.col("by_hour")))
@@ -43,10 +43,9 @@ def cluster_daily_rhythms(valid: DataFrame, means_path: str, clusters: int = CLU
     assigned = _assign_clusters(daily_profiles(valid), clusters)
     mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("mean_profile")
     means = snapshot_overwrite(assigned.groupBy("cluster").agg(F.count("*").alias("symbols"), mean_profile), means_path)
+    from_mean = distance(F.col("profile"), F.col("mean_profile")).alias("distance")
     # The broadcast side has one row per cluster.
-    return assigned.join(F.broadcast(means), "cluster").select(
-        "symbol", "mentions", "peak_hour", "cluster", distance(F.col("profile"), F.col("mean_profile")).alias("distance")
-    )
+    return assigned.join(F.broadcast(means), "cluster").select("symbol", "mentions", "peak_hour", "cluster", from_mean)
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:

@@ -28,7 +28,7 @@ def attention_vectors(valid: DataFrame) -> DataFrame:
         .groupBy(F.col("symbol").alias("item"))
         .agg(F.map_from_entries(F.collect_list(F.struct("day", F.log1p("mentions")))).alias("levels"))
         .where(F.size("levels") >= MIN_ACTIVE_DAYS)
-        .withColumn("series", F.transform(all_days, lambda day: F.coalesce(F.try_element_at("levels", day), F.lit(0.0))))
+        .withColumn("series", F.transform(all_days, lambda day: F.zeroifnull(F.try_element_at("levels", day))))
         .where(F.array_min("series") < F.array_max("series"))
         .withColumn("mean", array_sum(F.col("series")) / F.size("series"))
         .withColumn("centred", F.transform("series", lambda level: level - F.col("mean")))

@@ -12,7 +12,7 @@ Pairing up the items of each hour would be quadratic in a market-wide event. Thr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.numbers import floor_div
+from tickertide.functions.times import day_of_hour
 from tickertide.operators.joins import lookup_join
 from tickertide.sources.scratch import stage
 
@@ -38,12 +38,8 @@ def coincidence_links(events: DataFrame, crowd: int) -> tuple[DataFrame, DataFra
     return linked.groupBy("item").agg(F.sum("links").alias("links")), edges
 
 
-def _day(hour: Column) -> Column:
-    return floor_div(hour, 24)
-
-
 def _spans_enough_days(hours: Column) -> Column:
-    return F.size(F.array_distinct(F.transform(hours, _day))) >= _MIN_DAYS
+    return F.size(F.array_distinct(F.transform(hours, day_of_hour))) >= _MIN_DAYS
 
 
 def _class_members(events: DataFrame, crowd: int) -> DataFrame:
@@ -78,13 +74,13 @@ def _linked_classes(classes: DataFrame) -> DataFrame:
     keyed = (
         classes.select("*", F.posexplode(F.slice(hours, 1, F.col("openers"))).alias("index", "first"))
         .withColumn("second", F.explode(_after(before_last, F.col("index") + 1)))
-        .where(_day(F.col("first")) != _day(F.col("second")))
+        .where(day_of_hour(F.col("first")) != day_of_hour(F.col("second")))
     )
     signature = ["crowded_only", "first", "second"]
     others = keyed.select(*signature, *(F.col(name).alias(f"other_{name}") for name in ("hours", "leader", "weight")))
 
     common = F.col("common")
-    on_other_days = F.filter(common, lambda hour: _day(hour) != _day(F.col("first")))
+    on_other_days = F.filter(common, lambda hour: day_of_hour(hour) != day_of_hour(F.col("first")))
     is_first_match = (F.get(common, 0) == F.col("first")) & (F.get(on_other_days, 0) == F.col("second"))
     counted_elsewhere = _spans_enough_days(F.array_intersect(_after(hours, F.col("openers")), common))
     return (

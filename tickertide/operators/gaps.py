@@ -18,6 +18,5 @@ def fill_gaps(
     covered = rows.withColumn("_last", last).withColumn("_step", F.explode(F.sequence(current, F.col("_last"))))
     is_own = F.col("_step") == current
     numbers = [name for name in rows.columns if name not in (key, step)]
-    return covered.select(
-        key, F.col("_step").alias(step), *(F.when(is_own, F.col(name)).otherwise(filler).alias(name) for name in numbers)
-    )
+    filled = [F.when(is_own, F.col(name)).otherwise(filler).alias(name) for name in numbers]
+    return covered.select(key, F.col("_step").alias(step), *filled)

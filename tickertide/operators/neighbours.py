@@ -86,7 +86,7 @@ def _top(left: np.ndarray, right: np.ndarray, size: int) -> Iterator[tuple[np.nd
 def _pairs(searchers: pa.Table, members: pa.Table, size: int) -> Iterator[pa.Table]:
     """Each searcher with its best members, of which one may be the searcher itself."""
     for rows, columns, scores in _top(_matrix(searchers), _matrix(members), size + 1):
-        yield pa.table({"item": searchers["item"].take(rows), "neighbour": members["item"].take(columns), "score": scores})
+        yield pa.table([searchers["item"].take(rows), members["item"].take(columns), scores], _NO_PAIRS.column_names)
 
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:

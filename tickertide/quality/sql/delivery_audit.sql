@@ -7,7 +7,8 @@ WITH messages AS (
 ), compared AS (
     SELECT *, row_number() OVER history AS attempt,
            content IS DISTINCT FROM first(content) OVER history AS differs,
-           if(lead(delivery_id) OVER history IS NULL AND id IS NOT NULL, mentions - first(mentions) OVER history, 0) AS moved
+           if(lead(delivery_id) OVER history IS NULL AND id IS NOT NULL,
+              mentions - first(mentions) OVER history, 0) AS moved
     FROM messages
     WINDOW history AS (PARTITION BY id ORDER BY delivery_id)
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,8 +119,12 @@ class Table:
             # Rebalancing gathers a day into few files, yet spreads a crowded day over many tasks.
             by_day = rows.withColumn(_DAY_FOLDER, epoch_day(self._seconds())).hint("rebalance", _DAY_FOLDER)
             writer = by_day.write.partitionBy(_DAY_FOLDER)
-        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.mode("append").parquet(folder.path)
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            # Under the default number, a commit also publishes the tasks that a killed write finished.
+            "mapreduce.job.application.attempt.id": uuid4().int % 2**31,
+        }
+        writer.options(**options).mode("append").parquet(folder.path)
 
 
 def _day_of(folder: str) -> int | None:

@@ -34,7 +34,7 @@ class Version:
 
 def current_version(root: Location) -> Version:
     """The newest published version, or version 0 if nothing was ever replaced."""
-    markers = [name for name in (root / _MARKERS).names() if name.isdigit()]
+    markers = _markers(root)
     if not markers:
         return Version()
     folder, *kept = (root / _MARKERS / markers[-1]).read_text().splitlines()
@@ -64,14 +64,14 @@ def write_bookmark(root: Location, **numbers: int) -> None:
         (folder / _BOOKMARK).create(json.dumps(numbers))
 
 
-def superseded_folders(root: Location) -> list[str]:
-    """The folders of earlier versions that the current one does not use.
+def superseded_paths(root: Location) -> list[str]:
+    """The markers and folders of earlier versions that the current one does not use.
 
     They can be removed once the readers that started on them have finished.
     """
     current = current_version(root)
     partly_kept = {folder.partition("/")[0] for folder in current.kept}
-    unused = []
+    unused = [(root / _MARKERS / name).path for name in _markers(root) if int(name) < current.number]
     for name in root.names():
         numbered = re.fullmatch(r"v(\d+)(-\w+)?", name)
         if not numbered or name == current.folder or int(numbered[1]) > current.number:
@@ -79,3 +79,7 @@ def superseded_folders(root: Location) -> list[str]:
         parts = [f"{name}/{part}" for part in (root / name).names()] if name in partly_kept else [name]
         unused += [(root / part).path for part in parts if part not in current.kept]
     return unused
+
+
+def _markers(root: Location) -> list[str]:
+    return [name for name in (root / _MARKERS).names() if name.isdigit()]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.sources.scratch import scratch_space, stage
+from tickertide.sources.scratch import scratch_space
 from tickertide.sources.tables import Table
 
 
@@ -41,22 +41,17 @@ def merge_batch(
     batch_id: int,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    affected_days: Callable[[DataFrame], Collection[int | None]] | None = None,
+    days: Collection[int | None] | None = None,
 ) -> None:
-    """Fold one batch's ``changes`` into ``target`` exactly once.
+    """Fold one batch's ``changes`` into ``target``, or into the given days of it, exactly once.
 
-    ``combine`` reduces stored and new rows to one row per key. Batch ``n`` publishes version
-    ``n + 1``, which is how a repeated batch is recognised. Of a table filed by day, only the days
-    of the changes are rewritten, or those that ``affected_days`` finds for them.
+    ``combine`` is given the stored rows and the changes together, and returns one row per key.
+    Batch ``n`` publishes version ``n + 1``, which is how a repeated batch is recognised.
     """
     version = target.version()
     if version == batch_id + 1:
         return
     if version != batch_id:
         raise RuntimeError(f"{target.path} holds {version} batches, but the stream is at batch {batch_id}")
-    if target.time_column is None:
-        target.replace(combine(target.read().unionByName(changes)))
-        return
-    changes = stage(changes)
-    days = (affected_days or target.days_of)(changes)
-    target.replace(combine(target.read_days(days).unionByName(changes)), days)
+    stored = target.read() if days is None else target.read_days(days)
+    target.replace(combine(stored.unionByName(changes, allowMissingColumns=True)), days)

@@ -16,7 +16,7 @@ from tickertide.plans.totals import daily_mentions
 from tickertide.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, doubles, struct
 from tickertide.session import run_together
 from tickertide.sources.feeds import listing_rows
-from tickertide.sources.scratch import stage
+from tickertide.sources.scratch import stage, stage_and_measure
 from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run, merge_batch
 
@@ -78,8 +78,9 @@ def stream_mention_prices(
             "price",
             F.col("last_updated").alias("price_at"),
         )
-        changes = combine(mentioned.unionByName(priced, allowMissingColumns=True))
-        merge_batch(_symbol_days(store), batch_id, changes, combine)
+        both = combine(mentioned.unionByName(priced, allowMissingColumns=True))
+        changes, days = stage_and_measure(both, F.collect_set(F.unix_date("day")))
+        merge_batch(_symbol_days(store), batch_id, changes, combine, days)
 
     return run.each_batch(mentions.unionByName(pages, allowMissingColumns=True), handle)
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.functions.times import HOUR, hour_start, midnight
+from tickertide.functions.times import HOUR, day_of_hour, epoch_hour, hour_start, midnight
 from tickertide.jobs.store import Store
-from tickertide.operators.filters import count_threshold, timestamp_bounds, valid_symbols
+from tickertide.operators.filters import count_threshold, valid_symbols
 from tickertide.plans.cleaning import clean_rows, valid_mentions
 from tickertide.plans.serving import BOARD_MIN_COUNT
 from tickertide.plans.totals import hourly_mentions
 from tickertide.schemas import DOUBLE, INSTANT, LONG, MENTIONS, TEXT, struct
+from tickertide.session import shuffle_partitions
+from tickertide.sources.scratch import stage_and_measure
 from tickertide.sources.sinks import insert_ignore
 from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run, merge_batch
@@ -63,14 +65,22 @@ def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, store: Sto
     """Keep each symbol's volume in the 24-hour windows that start at every hour."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("symbol", "window_start").agg(*_merged_volume())
+        # New hours fan out only after the shuffle, so their 24 copies never leave the task.
+        last = F.coalesce("hour", epoch_hour(F.unix_seconds("window_start")))
+        return (
+            rows.repartition(shuffle_partitions(rows.sparkSession), "symbol")
+            .withColumn("start", F.explode(F.sequence(F.coalesce("first_start", last), last)))
+            .groupBy("symbol", hour_start(F.col("start")).alias("window_start"))
+            .agg(*_merged_volume())
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Hours are fanned out only after the shuffle, so their 24 copies never leave the task.
-        hours = _hourly_volume(valid_mentions(batch, dictionary)).repartition("symbol")
-        starts = hours.withColumn("start", F.explode(F.sequence(F.col("hour") - (WINDOW_HOURS - 1), "hour")))
-        changes = combine(starts.withColumn("window_start", hour_start(F.col("start"))))
-        merge_batch(window_volumes(store), batch_id, changes, combine)
+        hourly = _hourly_volume(valid_mentions(batch, dictionary))
+        hours, days = stage_and_measure(
+            hourly.withColumn("first_start", F.col("hour") - WINDOW_HOURS + 1),
+            F.array_union(*(F.collect_set(day_of_hour(F.col(name))) for name in ("first_start", "hour"))),
+        )
+        merge_batch(window_volumes(store), batch_id, hours, combine, days)
 
     return run.each_batch(mentions, handle)
 
@@ -79,14 +89,11 @@ def stream_buzz_sessions(mentions: DataFrame, dictionary: DataFrame, store: Stor
     """Keep the episodes in which a symbol stays at or above the board threshold."""
     target = buzz_sessions(store)
 
-    def reachable_days(changes: DataFrame) -> set[int | None]:
-        earliest, _ = timestamp_bounds(changes, "first_timestamp")
-        return target.days(start=earliest - SESSION_GAP)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         busy = count_threshold(valid_mentions(batch, dictionary), BOARD_MIN_COUNT)
         # Rows of one clock hour are always close enough to share a session.
-        pieces = _hourly_volume(busy).select(*target.schema.names)
+        pieces, earliest = stage_and_measure(_hourly_volume(busy), F.min("first_timestamp"))
+        reachable_days = () if earliest is None else target.days(start=earliest - SESSION_GAP)
         merge_batch(target, batch_id, pieces, merge_sessions, reachable_days)
 
     return run.each_batch(mentions, handle)
