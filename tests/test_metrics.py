@@ -1,8 +1,10 @@
 """Metrics and boards on series that are small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import START, at, frame, instant, mention, mentions, values
+from tests.comparing import assert_same_rows
 from tickertide import schemas
 from tickertide.plans import metrics, prices, serving
 
@@ -37,6 +39,21 @@ def test_both_ends_of_the_range_feed_frames_but_only_the_last_day_is_emitted(spa
     assert values(metrics.rolling_metrics(cleaned, at(0), at(120)), "timestamp", "symbol_sma1") == [(at(120), 30)]
 
 
+def test_history_is_dropped_only_where_no_frame_reaches_it(spark):
+    def day_of(symbol, day, size, **changes):
+        return [mention(day * 24, symbol, float(day + n), id=f"{symbol}{day}-{n}", **changes) for n in range(size)]
+
+    rows = day_of("enough", 0, 5) + day_of("enough", 1, 335) + day_of("enough", 3, 2)
+    rows += day_of("short", 0, 5) + day_of("short", 1, 334) + day_of("short", 2, 9, date=None) + day_of("short", 3, 2)
+    rows += day_of("undated", 0, 5) + day_of("undated", 3, 1, date=None) + day_of("silent", 1, 5)
+    cleaned, last_day = mentions(spark, rows), F.col("timestamp") == at(72)
+
+    dropped = cleaned.join(metrics.reachable_history(cleaned, last_day), "id", "left_anti")
+    assert set(values(dropped, "symbol", "timestamp")) == {("enough", at(0)), ("silent", at(24))}
+    whole = metrics.metrics_full_history(cleaned).where(last_day)
+    assert_same_rows(metrics.rolling_metrics(cleaned, START, at(72)), whole)
+
+
 @pytest.mark.parametrize(("days", "first_hour"), [(20, 14 * 24 + 1), (3, 2 * 24 + 1)])
 def test_a_backfill_emits_what_follows_its_warm_up(spark, days, first_hour):
     cleaned = mentions(spark, [mention(hour) for hour in range(days * 24 + 1)])

@@ -27,7 +27,7 @@ def inputs(spark, data_dir):
 
 def test_all_metrics_share_one_shuffle_and_one_sort(inputs, plan_of):
     plan = plan_of(metrics.rolling_metrics(inputs.mentions, 0, 2**31))
-    assert plan.count("Exchange ") == plan.count("Sort [") == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
     assert "GreaterThanOrEqual(timestamp,0)" in plan
     assert not re.search("Python|Arrow|SinglePartition", plan)
 

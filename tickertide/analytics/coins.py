@@ -22,7 +22,7 @@ def ticker_collisions(pages: DataFrame) -> DataFrame:
 
     numbers = ("price", "market_cap")
     return (
-        fill_zero(listings_per_load(pages, numbers), numbers)
+        fill_zero(listings_per_load(pages), numbers)
         .groupBy("load_at", "symbol")
         .agg(F.count("*").alias("coins"), best_by("market_cap").alias("largest"), best_by("price").alias("dearest"))
         .where("coins > 1")
@@ -89,7 +89,7 @@ def token_directory(valid: DataFrame, pages: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_timestamp"),
     )
     largest = F.min_by("coin", F.struct(-F.zeroifnull("market_cap"), "coin"))
-    holders = current_tickers(pages, ("market_cap",)).groupBy("symbol")
+    holders = current_tickers(pages).groupBy("symbol")
     listed = holders.agg(F.count("*").alias("coins"), largest.alias("largest_coin"))
     return activity.where(F.col("peak_count") > INDEX_MIN_COUNT).join(listed, "symbol", "left").fillna(0, ["coins"])
 

@@ -29,7 +29,7 @@ def mentions_asof_price(valid: DataFrame, listing_pages: DataFrame) -> DataFrame
     numbers = ("price", "percent_change_24h")
     priced = asof_join(
         valid.select("id", "timestamp", "symbol"),
-        fill_zero(coin_listings(listing_pages, numbers), numbers),
+        fill_zero(coin_listings(listing_pages), numbers),
         "symbol",
         left_time=F.col("timestamp") * MICROS,
         right_time=F.unix_micros("last_updated"),
@@ -42,7 +42,7 @@ def mentions_asof_price(valid: DataFrame, listing_pages: DataFrame) -> DataFrame
 def attention_vs_market_cap(valid: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Each listed ticker's daily share of mentions over its share of market value."""
     caps = (
-        coin_listings(listing_pages, ("market_cap",))
+        coin_listings(listing_pages)
         .groupBy("symbol", epoch_day(F.unix_seconds("last_updated")).alias("day"))
         .agg(F.max("market_cap").alias("market_cap"))
     )
@@ -70,7 +70,7 @@ def hourly_returns(listing_pages: DataFrame, quote_pages: DataFrame) -> DataFram
         .where("log_return IS NOT NULL")
         .withColumn("pairs", F.count("*").over(coin))
         .where(F.col("pairs") >= MIN_RETURNS)
-        .join(current_tickers(listing_pages), "coin")
+        .join(current_tickers(listing_pages).select("coin", "symbol"), "coin")
     )
 
 

@@ -68,7 +68,7 @@ def board_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price of each board entry moved over the following day."""
-    listings = coin_listings(Inputs(spark, data_dir).listing_pages, ("price",))
+    listings = coin_listings(Inputs(spark, data_dir).listing_pages)
     return boards.board_forward_returns(board_history(spark, data_dir), listings)
 
 

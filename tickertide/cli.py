@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.analytics import queries as reports
+from tickertide.functions.times import HOUR
 from tickertide.jobs import cycle, database, dictionary, ingest, metrics, prices, serving
 from tickertide.jobs import queries as batch_jobs
 from tickertide.jobs.store import Store
@@ -35,23 +36,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (batch_jobs, replays, audits, reports, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each is given the input streams, the ticker dictionary, the store and how to run.
-STREAMS: dict[str, Callable[[Inputs, DataFrame, Store, Run], StreamingQuery]] = {
-    "ingest": lambda live, *rest: logs.stream_clean_ingest(live.deliveries, *rest),
-    "metrics": lambda live, tokens, store, run: MetricsStream(store).start(live.mentions, tokens, run),
-    "serving": lambda live, _, store, run: logs.stream_serving(store.metrics.read_appends(), store, run),
-    "quotes": lambda live, _, *rest: logs.stream_quotes_history(live.quote_pages, *rest),
-    "latest-prices": lambda live, _, *rest: price_streams.stream_latest_prices(live.listing_pages, *rest),
-    "mention-prices": lambda live, *rest: price_streams.stream_mention_prices(live.mentions, live.listing_pages, *rest),
-    "daily-trend": lambda live, *rest: totals.stream_daily_trend(live.deliveries, *rest),
-    "sliding-volume": lambda live, *rest: totals.stream_sliding_volume(live.mentions, *rest),
-    "buzz-sessions": lambda live, *rest: totals.stream_buzz_sessions(live.mentions, *rest),
-}
+STREAMS = tuple(name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -117,9 +105,32 @@ def _reclean(inputs: Inputs, store: Store, _: argparse.Namespace) -> None:
 
 def _stream(inputs: Inputs, store: Store, args: argparse.Namespace) -> None:
     """run a streaming job on the files that land in the input folders"""
-    live = Inputs(inputs.spark, inputs.folder, streaming=True)
     run = Run(store.path(f"_checkpoints/{args.name}"), args.interval)
-    STREAMS[args.name](live, inputs.dictionary, store, run).awaitTermination()
+    _start_stream(args.name, inputs, store, run).awaitTermination()
+
+
+def _start_stream(name: str, inputs: Inputs, store: Store, run: Run) -> StreamingQuery:
+    live = Inputs(inputs.spark, inputs.folder, streaming=True)
+    match name:
+        case "clean_ingest":
+            return logs.stream_clean_ingest(live.deliveries, inputs.dictionary, store, run)
+        case "metrics":
+            return MetricsStream(store, period_seconds=HOUR).start(live.mentions, inputs.dictionary, run)
+        case "serving":
+            return logs.stream_serving(store.metrics.read_appends(), store, run)
+        case "quotes_history":
+            return logs.stream_quotes_history(live.quote_pages, store, run)
+        case "latest_prices":
+            return price_streams.stream_latest_prices(live.listing_pages, store, run)
+        case "mention_prices":
+            return price_streams.stream_mention_prices(live.mentions, live.listing_pages, inputs.dictionary, store, run)
+        case "daily_trend":
+            return totals.stream_daily_trend(live.deliveries, inputs.dictionary, store, run)
+        case "sliding_volume":
+            return totals.stream_sliding_volume(live.mentions, inputs.dictionary, store, run)
+        case "buzz_sessions":
+            return totals.stream_buzz_sessions(live.mentions, inputs.dictionary, store, run)
+    raise ValueError(f"unknown stream {name!r}")
 
 
 def _query(inputs: Inputs, store: Store, args: argparse.Namespace) -> None:

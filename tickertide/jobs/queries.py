@@ -77,7 +77,7 @@ def reclean_after_dictionary_update(spark: SparkSession, data_dir: str) -> DataF
     """Add all listed tickers to the dictionary, correct the cleaned log, and return the changes."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     extended = store.table("dictionary", schemas.TICKER_DICTIONARY, ("priority",))
-    listed = feeds.listing_rows(inputs.listing_pages, numbers=())
+    listed = feeds.listing_rows(inputs.listing_pages)
     run_together(
         spark,
         lambda: store.cleaned.replace(_cleaned(inputs)),
@@ -89,7 +89,7 @@ def reclean_after_dictionary_update(spark: SparkSession, data_dir: str) -> DataF
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned log, then run the hourly metrics job on it for the newest hour."""
     store = Store.scratch(spark)
-    cleaned, _, end = cleaned_history(Inputs(spark, data_dir))
+    cleaned, _, end = cleaning.read_cleaned_history(spark, data_dir)
     store.cleaned.append(cleaned)
     metric_jobs.update_metrics(store.cleaned, store.metrics, end - metrics.LOOKBACK, end)
     return store.metrics.read()
@@ -98,7 +98,7 @@ def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metrics log as daily runs over all history would have written it."""
     log = Store.scratch(spark).metrics
-    cleaned, start, end = cleaned_history(Inputs(spark, data_dir))
+    cleaned, start, end = cleaning.read_cleaned_history(spark, data_dir)
     metric_jobs.backfill(cleaned, log, start, end)
     return log.read()
 
@@ -148,7 +148,7 @@ def listings_guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest price in the whole price log, with all the rows that tie for it."""
-    records = feeds.listing_rows(Inputs(spark, data_dir).listing_pages, ("price", "percent_change_24h"))
+    records = feeds.listing_rows(Inputs(spark, data_dir).listing_pages)
     latest = prices.latest_price(prices.listing_prices(records, "row"), keep_ties=True)
     # Tied rows share a ticker and a minute, and the id format allows a million of those at most.
     tied_rows = F.count("*").over(Window.partitionBy("symbol")).alias("tied_rows")
@@ -228,18 +228,12 @@ def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_pages(*boards)
 
 
-def cleaned_history(inputs: Inputs) -> tuple[DataFrame, int, int]:
-    """All cleaned mentions, with their least and greatest timestamp."""
-    cleaned, bounds = run_together(inputs.spark, partial(_cleaned, inputs), partial(timestamp_bounds, inputs.mentions))
-    return cleaned, *bounds
-
-
 def _cleaned(inputs: Inputs) -> DataFrame:
     return cleaning.clean_mentions(inputs.mentions, inputs.dictionary)
 
 
 def _latest_stats(inputs: Inputs, min_count: float | None = None) -> DataFrame:
-    cleaned, _, end = cleaned_history(inputs)
+    cleaned, _, end = cleaning.read_cleaned_history(inputs.spark, inputs.folder)
     return metrics.metrics_at(cleaned, end, min_count)
 
 

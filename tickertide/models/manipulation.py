@@ -88,7 +88,7 @@ def _bursts(hourly: DataFrame) -> DataFrame:
 
 def _market_responses(quote_pages: DataFrame) -> DataFrame:
     """What each coin's price and volume did from every hour ``first`` onward."""
-    hours = fill_gaps(hourly_closes(quote_pages, ("usd_24h_vol",)), "coin", "hour", filler=None)
+    hours = fill_gaps(hourly_closes(quote_pages), "coin", "hour", filler=None)
     around = Window.partitionBy("coin").orderBy("hour").rowsBetween
     before = F.avg("close_usd").over(around(-_RESPONSE_HOURS, -1))
     peak = F.max("close_usd").over(around(0, _RESPONSE_HOURS))

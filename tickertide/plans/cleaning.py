@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickertide.functions.numbers import finite
 from tickertide.functions.symbols import normalize_symbol
 from tickertide.operators.columns import conform_schema
-from tickertide.operators.filters import valid_symbols, with_timestamp
+from tickertide.operators.filters import timestamp_bounds, valid_symbols, with_timestamp
 from tickertide.operators.joins import unseen_rows
 from tickertide.operators.ordering import batch_limit
 from tickertide.operators.prefixes import longest_prefix_match
 from tickertide.schemas import MENTIONS
+from tickertide.session import run_together
 from tickertide.sources.inputs import Inputs
 
 
@@ -45,3 +46,11 @@ def read_valid_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``valid_mentions`` of a folder of input tables."""
     inputs = Inputs(spark, data_dir)
     return valid_mentions(inputs.mentions, inputs.dictionary)
+
+
+def read_cleaned_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
+    """The ``clean_mentions`` of a folder of input tables, with their least and greatest timestamp."""
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.mentions
+    cleaned, bounds = run_together(spark, lambda: clean_mentions(raw, inputs.dictionary), lambda: timestamp_bounds(raw))
+    return cleaned, *bounds

@@ -3,8 +3,6 @@
 A coin is a listing's ``slug`` and a quote's key. Unlike a ticker, it is neither shared nor renamed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +17,33 @@ def names_a_coin() -> Column:
     return is_usable_listing() & F.col("slug").isNotNull()
 
 
-def coin_listings(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+def coin_listings(pages: DataFrame) -> DataFrame:
     """The listing records that name a coin, a ticker and a time."""
-    return listing_rows(pages, numbers).where(names_a_coin())
+    return listing_rows(pages).where(names_a_coin())
 
 
-def listings_per_load(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+def listings_per_load(pages: DataFrame) -> DataFrame:
     """Each coin's first listing in each load."""
-    listings = coin_listings(pages, numbers).select("load_at", "slug", "symbol", *FEED_ORDER, *numbers)
-    return first_by_key(listings, ["load_at", "slug"], FEED_ORDER)
+    return first_by_key(coin_listings(pages), ["load_at", "slug"], FEED_ORDER)
 
 
-def current_tickers(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
-    """Each ``coin`` with the ``symbol`` and ``numbers`` it had in the last load that listed it."""
-    newest = first_by_key(coin_listings(pages, numbers), ["slug"], [F.desc("load_at"), *FEED_ORDER])
-    return newest.select(F.col("slug").alias("coin"), "symbol", *numbers)
+def current_tickers(pages: DataFrame) -> DataFrame:
+    """Each ``coin`` with the ``symbol`` and ``market_cap`` it had in the last load that listed it."""
+    newest = first_by_key(coin_listings(pages), ["slug"], [F.desc("load_at"), *FEED_ORDER])
+    return newest.select(F.col("slug").alias("coin"), "symbol", "market_cap")
 
 
-def priced_quotes(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+def priced_quotes(pages: DataFrame) -> DataFrame:
     """The quote entries that have a positive price and a time."""
-    return unpivot_quotes(pages, ("usd", *numbers)).where("usd > 0 AND last_updated_at IS NOT NULL")
+    return unpivot_quotes(pages).where("usd > 0 AND last_updated_at IS NOT NULL")
 
 
-def hourly_closes(pages: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
-    """Per coin and hour, the latest quote's price and other ``numbers``; ties go to the dearest."""
+def hourly_closes(pages: DataFrame) -> DataFrame:
+    """Per coin and hour, the latest quote's price and volume; ties go to the dearest."""
     return (
-        priced_quotes(pages, numbers)
+        priced_quotes(pages)
         .groupBy("coin", epoch_hour(F.col("last_updated_at")).alias("hour"))
-        .agg(F.max(F.struct("last_updated_at", F.col("usd").alias("close_usd"), *numbers)).alias("last"))
+        .agg(F.max(F.struct("last_updated_at", F.col("usd").alias("close_usd"), "usd_24h_vol")).alias("last"))
         .select("coin", "hour", "last.*")
         .drop("last_updated_at")
     )

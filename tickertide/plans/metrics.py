@@ -4,15 +4,17 @@ A symbol is expected to have one row per hour, so a "day" is its last 24 rows. M
 stretch that day and repeated hours shrink it; ``analytics.attention`` has a clock-time version.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickertide.functions.numbers import ceil_div, floor_div, relative_change, relative_deviation
-from tickertide.functions.times import DAY, HOUR, MICROS, MINUTE
+from tickertide.functions.times import DAY, HOUR, MICROS, MINUTE, epoch_day
 from tickertide.operators.columns import fill_zero
-from tickertide.operators.filters import count_threshold, emit_tail, time_range, valid_symbols, with_timestamp
-from tickertide.operators.joins import keep_keys
+from tickertide.operators.filters import emit_tail, time_range, valid_symbols, with_timestamp
+from tickertide.operators.joins import lookup_join
 from tickertide.operators.point_in_time import with_moments_as_seen
 from tickertide.operators.rolling import Frame, with_moments
 from tickertide.operators.series import Series, split_series
@@ -59,21 +61,40 @@ def metrics_full_history(cleaned: DataFrame) -> DataFrame:
 
 def rolling_metrics(cleaned: DataFrame, start: int, end: int) -> DataFrame:
     """The metrics of the last day before ``end``, from the history since ``start``."""
-    return emit_tail(metrics_full_history(time_range(cleaned, start, end)), end)
+    history = reachable_history(time_range(cleaned, start, end), wanted=F.col("timestamp") > end - DAY)
+    return emit_tail(metrics_full_history(history), end)
 
 
 def metrics_at(cleaned: DataFrame, end: int, min_count: float | None = None) -> DataFrame:
-    """The ``rolling_metrics`` of valid symbols at exactly ``end``, optionally only of busy rows.
+    """The ``rolling_metrics`` of valid symbols at exactly ``end``, optionally only of busy rows."""
+    wanted = F.col("timestamp") == end
+    if min_count is not None:
+        wanted &= F.zeroifnull("count") >= min_count
+    history = reachable_history(valid_symbols(time_range(cleaned, end - LOOKBACK, end)), wanted)
+    return metrics_full_history(history).where(wanted)
 
-    Only the symbols that have such a row have their history shuffled.
-    """
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        newest = valid_symbols(rows).where(F.col("timestamp") == end)
-        return newest if min_count is None else count_threshold(newest, min_count)
+def reachable_history(cleaned: DataFrame, wanted: Column) -> DataFrame:
+    """Leave out, before any shuffle, the days of a symbol that no frame of a ``wanted`` row reaches.
 
-    history = keep_keys(time_range(cleaned, end - LOOKBACK, end), wanted(cleaned).select(*SERIES_KEY))
-    return wanted(metrics_full_history(history))
+    A symbol that has fallen silent needs none of its history, and a busy one only its last day or so.
+    """
+    # Rows without a date come last in a series, and so after every day.
+    day = F.coalesce(epoch_day(F.unix_seconds("date")), F.lit(math.inf))
+    symbol = Window.partitionBy(*SERIES_KEY)
+    later_days = symbol.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    rows_between = F.sum(F.when(~F.col("is_wanted"), F.col("rows"))).over(later_days)
+    first_days = (
+        cleaned.groupBy(*SERIES_KEY, day.alias("day"))
+        .agg(F.count("*").alias("rows"), (F.count_if(wanted) > 0).alias("is_wanted"))
+        .withColumn("first_wanted", F.min(F.when(F.col("is_wanted"), F.col("day"))).over(symbol))
+        .where("day <= first_wanted")
+        .withColumn("is_reached", F.zeroifnull(rows_between) < max(frame.rows for frame in _METRIC_FRAMES) - 1)
+        .where("is_reached")
+        .groupBy(*SERIES_KEY)
+        .agg(F.min("day").alias("first_day"))
+    )
+    return lookup_join(cleaned, first_days, SERIES_KEY).where(day >= F.col("first_day")).select(*cleaned.columns)
 
 
 def backfill_metrics(cleaned: DataFrame, start: int, end: int) -> DataFrame:

@@ -44,7 +44,7 @@ def newest_load(pages: DataFrame) -> tuple[DataFrame, bool]:
     records, is_usable = since_last_load_of(pages)
     if is_usable:
         return records, True
-    return since_last_load_of(listing_rows(pages, numbers=()).where(is_usable_listing()))
+    return since_last_load_of(listing_rows(pages).where(is_usable_listing()))
 
 
 def batch_timestamp(records: DataFrame) -> Column:

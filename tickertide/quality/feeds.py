@@ -20,12 +20,12 @@ def listing_page_report(pages: DataFrame) -> DataFrame:
     def is_bad(record: Column) -> Column:
         return record["symbol"].isNull() | parse_instant(record["quote"]["USD"]["last_updated"]).isNull()
 
-    return _page_report(parse_listing_pages(pages, numbers=()), is_bad)
+    return _page_report(parse_listing_pages(pages), is_bad)
 
 
 def quote_page_report(pages: DataFrame) -> DataFrame:
     """Per quote response: its copies, status, entries, and entries without a time."""
-    return _page_report(parse_quote_pages(pages, numbers=()), lambda entry: entry["value"]["last_updated_at"].isNull())
+    return _page_report(parse_quote_pages(pages), lambda entry: entry["value"]["last_updated_at"].isNull())
 
 
 def feed_page_report(listing_pages: DataFrame, quote_pages: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def quote_coverage(requests: DataFrame, quote_pages: DataFrame) -> DataFrame:
     age = F.col("fetched_at").cast("double") - F.col("last_updated_at")
     asked = requests.groupBy(coin).agg(F.count("*").alias("requests"))
     answered = (
-        unpivot_quotes(quote_pages, ("usd",))
+        unpivot_quotes(quote_pages)
+        .select("page_id", "pos", "load_at", "fetched_at", "coin", "usd", "last_updated_at")
         .distinct()
         .groupBy(coin)
         .agg(
@@ -59,7 +60,7 @@ def quote_coverage(requests: DataFrame, quote_pages: DataFrame) -> DataFrame:
 def feed_price_disagreement(listing_pages: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """The last price of each feed for every coin and hour that both cover, and their ratio."""
     listed = (
-        coin_listings(listing_pages, ("price",))
+        coin_listings(listing_pages)
         .where("price > 0")
         .groupBy(F.col("slug").alias("coin"), epoch_hour(F.unix_seconds("last_updated")).alias("hour"))
         .agg(F.max(F.struct("last_updated", "price"))["price"].alias("listing_price"))

@@ -77,5 +77,4 @@ def dictionary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings worth adding to the dictionary, and whether the market lists them."""
     inputs = Inputs(spark, data_dir)
-    listings = listing_rows(inputs.listing_pages, numbers=())
-    return dictionary.dictionary_candidates(inputs.mentions, inputs.dictionary, listings)
+    return dictionary.dictionary_candidates(inputs.mentions, inputs.dictionary, listing_rows(inputs.listing_pages))

@@ -5,8 +5,6 @@ ok gives no records at all, even if it was cut off after some complete ones. On
 value of the wrong type becomes null and costs nothing else.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType
@@ -21,6 +19,10 @@ OK = "ok"
 # The numbers of a quote entry, apart from its time.
 QUOTE_FIELDS = ("usd", "usd_24h_change", "usd_market_cap", "usd_24h_vol")
 
+_USD = struct(doubles(*MARKET_FIELDS), last_updated=TEXT)
+_LISTING_RECORD = struct(doubles(*SUPPLY_FIELDS), symbol=TEXT, slug=TEXT, quote=struct(USD=_USD))
+_QUOTE_ENTRY = doubles(*QUOTE_FIELDS, "last_updated_at")
+
 _PAGE_COLUMNS = ("page_id", "load_at", "page", "fetched_at")
 
 _STRICT_JSON = {
@@ -30,21 +32,16 @@ _STRICT_JSON = {
 }
 
 
-def parse_listing_pages(pages: DataFrame, numbers: Sequence[str] = SUPPLY_FIELDS + MARKET_FIELDS) -> DataFrame:
-    """Give each page its ``status`` and an array of ``items``, reading only the wanted numbers."""
-    usd = struct(doubles(*(name for name in numbers if name in MARKET_FIELDS)), last_updated=TEXT)
-    supplies = doubles(*(name for name in numbers if name in SUPPLY_FIELDS))
-    record = struct(supplies, symbol=TEXT, slug=TEXT, quote=struct(USD=usd))
-
+def parse_listing_pages(pages: DataFrame) -> DataFrame:
+    """Give each page its ``status`` and an array of ``items``, one per record."""
     texts = F.from_json("body", struct(data=ArrayType(TEXT)), _STRICT_JSON)["data"]
-    one_by_one = F.transform(texts, lambda text: F.from_json(text, record, _STRICT_JSON))
-    parsed = _with_document(pages, struct(data=ArrayType(record)))
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, _LISTING_RECORD, _STRICT_JSON))
+    parsed = _with_document(pages, struct(data=ArrayType(_LISTING_RECORD)))
     return _classify(parsed, F.col("document.data"), one_by_one)
 
 
-def parse_quote_pages(pages: DataFrame, numbers: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
+def parse_quote_pages(pages: DataFrame) -> DataFrame:
     """Give each page its ``status`` and an array of ``items``, each a coin ``key`` and a ``value``."""
-    entry = doubles(*numbers, "last_updated_at")
 
     def all_objects(quotes: Column) -> Column:
         return F.forall(F.map_values(quotes), lambda value: value.isNotNull())
@@ -52,33 +49,33 @@ def parse_quote_pages(pages: DataFrame, numbers: Sequence[str] = QUOTE_FIELDS) -
     # Any JSON value can be read as text, so this schema fits exactly the maps of objects.
     outline = _document(_envelope(MapType(TEXT, struct(usd=TEXT))))
     texts = F.from_json("body", MapType(TEXT, TEXT), _STRICT_JSON)
-    one_by_one = F.transform_values(texts, lambda _, text: F.from_json(text, entry, _STRICT_JSON))
+    one_by_one = F.transform_values(texts, lambda _, text: F.from_json(text, _QUOTE_ENTRY, _STRICT_JSON))
     return _classify(
-        _with_document(pages, MapType(TEXT, entry)),
+        _with_document(pages, MapType(TEXT, _QUOTE_ENTRY)),
         F.when(all_objects(F.col("document")), F.map_entries("document")),
         F.when(all_objects(outline), F.map_entries(one_by_one)),
     )
 
 
-def listing_rows(pages: DataFrame, numbers: Sequence[str] = SUPPLY_FIELDS + MARKET_FIELDS) -> DataFrame:
+def listing_rows(pages: DataFrame) -> DataFrame:
     """One row per listing record, and one with a null ``pos`` for each page that has none."""
-    paths = {name: f"item.{name}" if name in SUPPLY_FIELDS else f"item.quote.USD.{name}" for name in numbers}
     return _item_rows(
-        parse_listing_pages(pages, numbers),
+        parse_listing_pages(pages),
         F.lit(LISTING_SOURCE).alias("source"),
         F.col("item.symbol").alias("symbol"),
         F.col("item.slug").alias("slug"),
-        *(finite(F.col(path)).alias(name) for name, path in paths.items()),
+        *(finite(F.col(f"item.{name}")).alias(name) for name in SUPPLY_FIELDS),
+        *(finite(F.col(f"item.quote.USD.{name}")).alias(name) for name in MARKET_FIELDS),
         parse_instant(F.col("item.quote.USD.last_updated")).alias("last_updated"),
     )
 
 
-def quote_rows(pages: DataFrame, numbers: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
+def quote_rows(pages: DataFrame) -> DataFrame:
     """One row per quote entry, and one with a null ``pos`` for each page that has none."""
     return _item_rows(
-        parse_quote_pages(pages, numbers),
+        parse_quote_pages(pages),
         F.col("item.key").alias("coin"),
-        *(finite(F.col(f"item.value.{name}")).alias(name) for name in numbers),
+        *(finite(F.col(f"item.value.{name}")).alias(name) for name in QUOTE_FIELDS),
         F.col("item.value.last_updated_at").try_cast("long").alias("last_updated_at"),
     )
 
@@ -88,9 +85,9 @@ def flatten_listings(pages: DataFrame) -> DataFrame:
     return listing_rows(pages).where("pos IS NOT NULL").select(*LISTING_RECORDS.names)
 
 
-def unpivot_quotes(pages: DataFrame, numbers: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
+def unpivot_quotes(pages: DataFrame) -> DataFrame:
     """One typed row per quote entry, duplicates included. Feed order is ``(page_id, pos)``."""
-    return quote_rows(pages, numbers).where("pos IS NOT NULL").drop("status", "body")
+    return quote_rows(pages).where("pos IS NOT NULL").drop("status", "body")
 
 
 def _envelope(shape: DataType) -> Column:

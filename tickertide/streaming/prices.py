@@ -71,7 +71,7 @@ def stream_mention_prices(
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = valid_mentions(batch.where("page_id IS NULL"), dictionary)
         mentioned = daily_mentions(valid).withColumn("day", day_date(F.col("day")))
-        listed = coin_listings(batch.where("page_id IS NOT NULL"), ("price",)).where("price > 0")
+        listed = coin_listings(batch.where("page_id IS NOT NULL")).where("price > 0")
         priced = listed.select(
             "symbol",
             day_date(epoch_day(F.unix_seconds("last_updated"))).alias("day"),

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.jobs.prices import load_prices
-from tickertide.jobs.queries import cleaned_history
 from tickertide.jobs.serving import served_boards
 from tickertide.jobs.store import Store
+from tickertide.plans.cleaning import read_cleaned_history
 from tickertide.plans.metrics import LOOKBACK, rolling_metrics
 from tickertide.schemas import MENTIONS
 from tickertide.session import run_together
@@ -42,7 +42,7 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the API tables as the last day's metrics arrive out of order; return the boards."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    cleaned, _, end = cleaned_history(inputs)
+    cleaned, _, end = read_cleaned_history(spark, data_dir)
     metrics, _ = run_together(
         spark,
         lambda: stage(rolling_metrics(cleaned, end - LOOKBACK, end)),
