@@ -71,6 +71,16 @@ def test_a_prediction_knows_nothing_of_its_own_or_later_days(spark, tmp_path, mo
     assert_same_rows(first_test_day(50), calm)
 
 
+@pytest.mark.parametrize("counts", [(5.0, 5.0), (500.0, 500.0), (5.0, 500.0)])
+def test_constant_histories_are_predicted_as_they_are(spark, tmp_path, counts):
+    rows = mentions(spark, [mention(day * 24, symbol, n) for day in range(26) for symbol, n in zip("AB", counts)])
+    forecast = next_day.forecast_daily_mentions(rows, str(tmp_path / "forecast")).toPandas()
+    chances = next_day.predict_board_eligibility(rows, str(tmp_path / "chances")).toPandas()
+    assert len(forecast) == len(chances) == 14
+    np.testing.assert_allclose(forecast["forecast"], forecast["mentions"], rtol=0.01)
+    np.testing.assert_allclose(chances["probability"], chances["eligible"], atol=0.1)
+
+
 def test_similar_symbols_are_nearly_the_best_correlated(valid, truth):
     daily = by_day(truth, "sum")
     series = np.log1p(daily[((daily > 0).sum(axis=1) >= 14) & (daily.nunique(axis=1) > 1)])

@@ -118,10 +118,15 @@ def test_asof_join_matches_brute_force(spark, any_cut, forward):
     assert values(joined, "id", "x") == sorted((row["id"], match(row)) for row in left)
 
 
-def test_deviations_ignore_a_large_offset_and_are_zero_for_a_constant(spark):
+@pytest.mark.parametrize("as_seen", [False, True])
+def test_deviations_ignore_a_large_offset_and_are_zero_for_a_constant(spark, as_seen):
     rows = spark.range(3_000).selectExpr("'k' AS key", "id", "double(id % 7) AS x", "x + 1e9 AS y", "0.1d AS flat")
     frames = [Frame(name, 2_688) for name in ("x", "y", "flat")]
-    framed = with_moments(Series(rows, ["key"], ["id"]), frames).rows
+    if as_seen:
+        one_run = rows.selectExpr("*", "0 AS first_run", "0 AS last_run", "true AS emitted")
+        framed = point_in_time.with_moments_as_seen(one_run, ["key"], ["id"], frames)
+    else:
+        framed = with_moments(Series(rows, ["key"], ["id"]), frames).rows
     plain, shifted, flat = zip(*framed.select(*(frame.stddev() for frame in frames)).collect())
     assert shifted == pytest.approx(plain, rel=1e-7)
     assert set(flat) == {0}

@@ -28,6 +28,13 @@ def test_the_first_write_of_an_id_is_final(spark, store, any_join, time_column):
     assert values(table.read(), "id", "count") == [("a", 1), ("b", 3)]
 
 
+def test_a_log_finds_repeated_ids_by_their_day_or_lack_of_one(spark, store, any_join):
+    log, stored = store.log("log", schemas.MENTIONS), [mention(0, id="timed"), mention(0, id="untimed", timestamp=None)]
+    insert_ignore(mentions(spark, stored), log)
+    insert_ignore(mentions(spark, [*stored, mention(99, id="new")]), log)
+    assert values(log.read(), "id") == ["new", "timed", "untimed"]
+
+
 def test_what_a_killed_append_left_behind_is_never_published(spark, store):
     rows = [mention(0, id="once")]
     finished_task = Path(store.cleaned.path) / "v0" / "_temporary" / "0" / "task_0"

@@ -7,6 +7,7 @@ from tickertide.functions.numbers import floor_div
 from tickertide.operators.ordering import first_by_key, ranking, with_position
 from tickertide.plans.cleaning import clean_ingest
 from tickertide.schemas import LONG, MENTIONS, TEXT, struct
+from tickertide.session import run_together
 from tickertide.sources.sinks import insert_ignore, replicated_write
 from tickertide.sources.tables import Table
 
@@ -56,15 +57,23 @@ def ingest_backlog(
     target.append(batches if through_batch is None else batches.where(F.col("batch_no") <= through_batch))
 
 
-def quarantine_unkeyed(deliveries: DataFrame, rejects: Table) -> DataFrame:
-    """Set aside the deliveries that have no id, and return the others."""
+def quarantine_unkeyed(deliveries: DataFrame, rejects: Table) -> None:
+    """Store each delivery that has no id once."""
     insert_ignore(deliveries.where("id IS NULL").distinct(), rejects)
-    return deliveries.where("id IS NOT NULL")
 
 
-def merge_deliveries(deliveries: DataFrame, target: Table, rejects: Table) -> None:
+def insert_first_deliveries(deliveries: DataFrame, target: Table) -> None:
     """Add the first delivery of each new id. Stored rows are final, even if a delivery revises them."""
-    insert_ignore(quarantine_unkeyed(deliveries, rejects), target, order=["delivery_id"])
+    insert_ignore(deliveries.where("id IS NOT NULL"), target, order=["delivery_id"])
+
+
+def merge_deliveries(deliveries: DataFrame, target: Table, rejects: Table) -> None:
+    """Insert the first deliveries of new ids, and quarantine the deliveries without one."""
+    run_together(
+        target.spark,
+        lambda: quarantine_unkeyed(deliveries, rejects),
+        lambda: insert_first_deliveries(deliveries, target),
+    )
 
 
 def upsert_revisions(stored: DataFrame, deliveries: DataFrame, target: Table, rejects: Table) -> None:
@@ -77,7 +86,8 @@ def upsert_revisions(stored: DataFrame, deliveries: DataFrame, target: Table, re
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*MENTIONS.names[1:]).alias(name))
 
-    latest = first_by_key(quarantine_unkeyed(deliveries, rejects), ["id"], [F.desc("delivery_id")])
+    quarantine_unkeyed(deliveries, rejects)
+    latest = first_by_key(deliveries.where("id IS NOT NULL"), ["id"], [F.desc("delivery_id")])
     both = packed(stored, "old").join(packed(latest, "new"), "id", "full")
     # Inside a struct, null equals null and NaN equals NaN.
     outcome = F.when(F.col("old").isNull(), "inserted").when(F.col("new") != F.col("old"), "updated").otherwise("kept")

@@ -106,7 +106,7 @@ def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metrics log as hourly runs would have, each seeing only what had landed."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    log = store.table("metrics", metric_jobs.REPLAYED_METRICS, time_column="timestamp")
+    log = store.log("metrics", metric_jobs.REPLAYED_METRICS)
     metric_jobs.replay_hourly_runs(inputs.mentions, inputs.dictionary, log, store.table("late", metric_jobs.LATE_ROWS))
     return log.read()
 

@@ -35,6 +35,10 @@ class Store:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, key, time_column)
 
+    def log(self, name: str, schema: StructType, time_column: str = "timestamp") -> Table:
+        """A table filed by day, in which a repeated ``id`` always has the same time."""
+        return Table(self.spark, self.path(name), schema, time_column=time_column, key_fixes_day=True)
+
     def superseded_paths(self) -> list[str]:
         """What replacements have left behind. The jobs never remove it themselves."""
         root = Location(self.spark, self.folder)
@@ -42,7 +46,7 @@ class Store:
 
     @property
     def cleaned(self) -> Table:
-        """The cleaned mention log."""
+        """The cleaned mention log. A redelivered id may come with another time."""
         return self.table("cleaned", schemas.MENTIONS, time_column="timestamp")
 
     @property
@@ -53,7 +57,7 @@ class Store:
     @property
     def metrics(self) -> Table:
         """The metrics log, in which the first write of an id is final."""
-        return self.table("metrics", schemas.METRICS, time_column="timestamp")
+        return self.log("metrics", schemas.METRICS)
 
     @property
     def prices(self) -> Table:
@@ -63,12 +67,12 @@ class Store:
     @property
     def price_log(self) -> Table:
         """The listings of all loads."""
-        return self.table("price_log", schemas.PRICES, time_column="timestamp")
+        return self.log("price_log", schemas.PRICES)
 
     @property
     def quote_log(self) -> Table:
         """One quote per coin and hour."""
-        return self.table("quote_log", schemas.QUOTES, time_column="last_updated_at")
+        return self.log("quote_log", schemas.QUOTES, time_column="last_updated_at")
 
     @property
     def token_index(self) -> Table:

@@ -80,7 +80,7 @@ def _top(left: np.ndarray, right: np.ndarray, size: int) -> Iterator[tuple[np.nd
         scores = left[offset : offset + _ROWS_PER_STEP] @ right.T
         rows = np.repeat(np.arange(len(scores)), size)
         columns = np.argpartition(scores, -size, axis=1)[:, -size:].ravel()
-        yield rows + offset, columns, scores[rows, columns]
+        yield rows + offset, columns, scores[rows, columns].clip(-1, 1)
 
 
 def _pairs(searchers: pa.Table, members: pa.Table, size: int) -> Iterator[pa.Table]:

@@ -1,7 +1,6 @@
 """Ways of writing a batch to stored tables. All but ``bulk_append`` are safe to repeat."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
@@ -12,29 +11,21 @@ from tickertide.sources.scratch import stage
 from tickertide.sources.tables import Table
 
 
-def insert_ignore(
-    rows: DataFrame,
-    target: Table,
-    order: Sequence[Column | str] = (),
-    within: tuple[int | None, int | None] = (None, None),
-) -> None:
+def insert_ignore(rows: DataFrame, target: Table, order: Sequence[Column | str] = ()) -> None:
     """Append the rows whose key is not stored yet. A stored row is never changed.
 
-    If ``rows`` can repeat a key, give an ``order``: the first row wins. If a key fixes its row's
-    time, give the batch's time range as ``within``, and only those days are searched for it.
+    If ``rows`` can repeat a key, give an ``order``: the first row wins.
     """
     if order:
         rows = first_by_key(rows, target.key, order)
-    if folders := target.folders(*within):
-        stored = target.read(*within).select(*target.key)
-        stored_bytes = accumulate((target.root / folder).size() for folder in folders)
-        if any(size > broadcast_limit(target.spark) for size in stored_bytes):
-            # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
-            rows = stage(rows)
-            batch_keys = broadcast_if_small(rows.select(*target.key))
-            stored = stored.join(batch_keys, list(target.key), "left_semi")
-        rows = unseen_rows(rows, stored, target.key)
-    target.append(rows)
+    if target.is_larger_than(broadcast_limit(target.spark)):
+        # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
+        rows = stage(rows)
+        stored = target.read_days(target.days_of(rows)) if target.key_fixes_day else target.read()
+        stored = stored.join(broadcast_if_small(rows.select(*target.key)), list(target.key), "left_semi")
+    else:
+        stored = target.read()
+    target.append(unseen_rows(rows, stored, target.key))
 
 
 def replicated_write(rows: DataFrame, targets: Sequence[Table]) -> None:

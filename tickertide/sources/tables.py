@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ class Table:
 
     ``key`` names the columns that identify a row. With a ``time_column`` (epoch seconds, a
     timestamp or a date) rows are filed by UTC day, so reading a range opens only its days.
-    A table that was never written reads as empty.
+    ``key_fixes_day`` promises that a key never comes with another day, so only that day is
+    searched for it. A table that was never written reads as empty.
     """
 
     spark: SparkSession
@@ -32,6 +34,7 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ("id",)
     time_column: str | None = None
+    key_fixes_day: bool = False
 
     @property
     def root(self) -> Location:
@@ -54,6 +57,10 @@ class Table:
         """Where the current rows are, for readers that use plain Parquet."""
         return [(self.root / folder).path for folder in self.folders()]
 
+    def is_larger_than(self, size: int) -> bool:
+        """Whether the current files hold more than ``size`` bytes."""
+        return any(total > size for total in accumulate((self.root / folder).size() for folder in self.folders()))
+
     def read(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """The rows stored now, optionally only those from ``start`` through ``end`` (epoch seconds).
 

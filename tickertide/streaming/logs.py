@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.jobs.ingest import quarantine_unkeyed
+from tickertide.jobs.ingest import insert_first_deliveries, quarantine_unkeyed
 from tickertide.jobs.prices import append_quotes
 from tickertide.jobs.serving import refresh_serving
 from tickertide.jobs.store import Store
 from tickertide.plans.cleaning import clean_rows
 from tickertide.schemas import METRICS
+from tickertide.session import run_together
 from tickertide.sources.sinks import insert_ignore
 from tickertide.streaming.batches import Run
 
@@ -17,8 +18,11 @@ def stream_clean_ingest(deliveries: DataFrame, dictionary: DataFrame, store: Sto
     """Clean rows as they are delivered, and store the first delivery of each id in ``store.cleaned``."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        keyed = quarantine_unkeyed(batch, store.delivery_rejects)
-        insert_ignore(clean_rows(keyed, dictionary), store.cleaned, order=["delivery_id"])
+        run_together(
+            store.spark,
+            lambda: quarantine_unkeyed(batch, store.delivery_rejects),
+            lambda: insert_first_deliveries(clean_rows(batch, dictionary), store.cleaned),
+        )
 
     return run.each_batch(deliveries, handle)
 
@@ -30,7 +34,7 @@ def stream_quotes_history(pages: DataFrame, store: Store, run: Run) -> Streaming
 
 def stream_serving(metrics: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Rebuild ``store.serving`` after each batch, from all metrics so far and the current prices."""
-    received = store.table("received_metrics", METRICS, time_column="timestamp")
+    received = store.log("received_metrics", METRICS)
 
     def handle(batch: DataFrame, _: int) -> None:
         insert_ignore(batch, received)

@@ -35,7 +35,7 @@ class MetricsStream:
     @property
     def history(self) -> Table:
         """All cleaned rows, late ones too, with the period in which they landed."""
-        return self.store.table("landed_mentions", _LANDED_MENTIONS, time_column="timestamp")
+        return self.store.log("landed_mentions", _LANDED_MENTIONS)
 
     def start(self, mentions: DataFrame, dictionary: DataFrame, run: Run) -> StreamingQuery:
         """Store each batch in the history, and settle the periods that it closes."""
@@ -73,7 +73,7 @@ class MetricsStream:
             last_run=_count_below(ends, timestamp + LOOKBACK + 1) - 1,
             emitted=(period >= periods[0]) & (timestamp > F.get(F.lit(ends), own_run) - DAY),
         )
-        insert_ignore(metrics, self.store.metrics, within=(ends[0] - DAY, ends[-1]))
+        insert_ignore(metrics, self.store.metrics)
 
 
 def _period_ends(newest: list[Row], end: int | None) -> dict[int, int]:

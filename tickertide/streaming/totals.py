@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.functions.times import HOUR, day_of_hour, epoch_hour, hour_start, midnight
+from tickertide.jobs.ingest import insert_first_deliveries
 from tickertide.jobs.store import Store
 from tickertide.operators.filters import count_threshold, valid_symbols
 from tickertide.plans.cleaning import clean_rows, valid_mentions
@@ -13,7 +14,6 @@ from tickertide.plans.totals import hourly_mentions
 from tickertide.schemas import DOUBLE, INSTANT, LONG, MENTIONS, TEXT, struct
 from tickertide.session import shuffle_partitions
 from tickertide.sources.scratch import stage_and_measure
-from tickertide.sources.sinks import insert_ignore
 from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run, merge_batch
 
@@ -50,8 +50,7 @@ def stream_daily_trend(deliveries: DataFrame, dictionary: DataFrame, store: Stor
         return rows.groupBy("date").agg(F.sum("row_count").alias("row_count"), F.sum("tweets").alias("tweets"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_rows(batch.where("id IS NOT NULL"), dictionary)
-        insert_ignore(cleaned.withColumn("batch_id", F.lit(batch_id)), counted, order=["delivery_id"])
+        insert_first_deliveries(clean_rows(batch, dictionary).withColumn("batch_id", F.lit(batch_id)), counted)
         new = valid_symbols(counted.read().where(F.col("batch_id") == batch_id)).dropna(subset=["timestamp", "date"])
         changes = new.select(
             midnight(F.col("date")).alias("date"), F.lit(1).alias("row_count"), F.zeroifnull("count").alias("tweets")
