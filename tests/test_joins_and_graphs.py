@@ -53,7 +53,8 @@ def test_components_follow_chains_stars_and_cycles(spark):
 
 
 @pytest.mark.parametrize("crowd", [0, 12, 1_000])
-def test_coincidences_are_exact_whatever_counts_as_a_crowd(spark, crowd):
+def test_coincidences_are_exact_whatever_counts_as_a_crowd(spark, crowd, monkeypatch):
+    monkeypatch.setattr("tickertide.operators.coincidence._TILE_ROWS", 3)
     random = Random(3)
     market_wide = [5, 6, 30, 60, 90]
     hours = {item: {*random.sample(range(0, 120, 4), 5), *random.sample(market_wide, item % 5)} for item in range(60)}

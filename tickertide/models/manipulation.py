@@ -17,7 +17,6 @@ from tickertide.analytics.attention import weighted_sentiment
 from tickertide.analytics.spikes import BASELINE_HOURS, spike_hours
 from tickertide.functions.times import day_of_hour, hour_start
 from tickertide.operators.columns import conform_schema
-from tickertide.operators.gaps import fill_gaps
 from tickertide.plans.market import current_tickers, hourly_closes
 from tickertide.plans.totals import hourly_mentions
 from tickertide.schemas import INSTANT, TEXT, doubles, struct
@@ -88,8 +87,17 @@ def _bursts(hourly: DataFrame) -> DataFrame:
 
 def _market_responses(quote_pages: DataFrame) -> DataFrame:
     """What each coin's price and volume did from every hour ``first`` onward."""
-    hours = fill_gaps(hourly_closes(quote_pages), "coin", "hour", filler=None)
-    around = Window.partitionBy("coin").orderBy("hour").rowsBetween
+    in_order = Window.partitionBy("coin").orderBy("hour")
+    # A burst can begin in an hour that has no quote, as long as one came shortly before it.
+    unquoted = F.least(F.lead("hour").over(in_order) - F.col("hour") - 1, F.lit(_RESPONSE_HOURS))
+    if_quoted = [F.when(F.col("later") == 0, F.col(name)).alias(name) for name in ("close_usd", "usd_24h_vol")]
+    hours = (
+        hourly_closes(quote_pages)
+        .withColumn("unquoted", unquoted)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "unquoted")))
+        .select("coin", (F.col("hour") + F.col("later")).alias("hour"), *if_quoted)
+    )
+    around = in_order.rangeBetween
     before = F.avg("close_usd").over(around(-_RESPONSE_HOURS, -1))
     peak = F.max("close_usd").over(around(0, _RESPONSE_HOURS))
     trough = F.min("close_usd").over(around(_RESPONSE_HOURS + 1, _RESPONSE_HOURS + _RETRACE_HOURS))

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.times import day_of_hour
 from tickertide.operators.joins import lookup_join
+from tickertide.operators.tiles import IS_LEFT, TILE, in_tiles
 from tickertide.sources.scratch import stage
 
 _MIN_DAYS = 3
 
+# The classes that share two hours are compared in tiles with about this many on either side.
+_TILE_ROWS = 500
+
 
 def coincidence_links(events: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
     """From distinct ``(item, hour)`` rows, return each linked item's ``links`` and a table of edges.
@@ -28,13 +32,12 @@ def coincidence_links(events: DataFrame, crowd: int) -> tuple[DataFrame, DataFra
     members = _class_members(events, crowd)
     class_key = ["crowded_only", "hours", "openers"]
     classes = stage(members.groupBy(*class_key).agg(F.min("item").alias("leader"), F.count("*").alias("weight")))
-    pairs = stage(_linked_classes(classes))
+    matches = stage(_class_matches(classes))
 
-    partners = F.col("other_weight") - (F.col("other_leader") == F.col("leader")).cast("long")
-    class_links = pairs.groupBy("crowded_only", "leader").agg(F.sum(partners).alias("links"))
+    class_links = matches.groupBy("crowded_only", "leader").agg(F.sum("links").alias("links"))
     counted = classes.join(class_links, ["crowded_only", "leader"]).drop("weight")
     linked = lookup_join(members, counted, class_key).where("links IS NOT NULL")
-    edges = linked.select("item", "leader").union(pairs.select("leader", "other_leader"))
+    edges = linked.select("item", "leader").union(matches.select("leader", "least_partner"))
     return linked.groupBy("item").agg(F.sum("links").alias("links")), edges
 
 
@@ -67,29 +70,42 @@ def _class_members(events: DataFrame, crowd: int) -> DataFrame:
     return items.select("item", F.inline(forms)).where((F.col("openers") > 0) & _spans_enough_days(F.col("hours")))
 
 
-def _linked_classes(classes: DataFrame) -> DataFrame:
-    """Every ordered pair of linked classes once; a class whose members are linked pairs with itself."""
-    hours = F.col("hours")
+def _class_matches(classes: DataFrame) -> DataFrame:
+    """Per class and first three shared hours: the items linked to it so, and their least leader.
+
+    All classes that have those three hours are linked to each other, so an edge to the least one
+    keeps a group connected. Pairs are summed up in the task that finds them and never stored.
+    """
+    hours, first, second = F.col("hours"), F.col("first"), F.col("second")
     before_last = F.slice(hours, 1, F.size(hours) - 1)
     keyed = (
         classes.select("*", F.posexplode(F.slice(hours, 1, F.col("openers"))).alias("index", "first"))
         .withColumn("second", F.explode(_after(before_last, F.col("index") + 1)))
-        .where(day_of_hour(F.col("first")) != day_of_hour(F.col("second")))
+        .where(day_of_hour(first) != day_of_hour(second))
     )
     signature = ["crowded_only", "first", "second"]
-    others = keyed.select(*signature, *(F.col(name).alias(f"other_{name}") for name in ("hours", "leader", "weight")))
-
-    common = F.col("common")
-    on_other_days = F.filter(common, lambda hour: day_of_hour(hour) != day_of_hour(F.col("first")))
-    is_first_match = (F.get(common, 0) == F.col("first")) & (F.get(on_other_days, 0) == F.col("second"))
-    counted_elsewhere = _spans_enough_days(F.array_intersect(_after(hours, F.col("openers")), common))
+    tiled = in_tiles(keyed, keyed, signature, salt="leader", side_rows=_TILE_ROWS)
+    other = F.struct("hours", "leader", "weight").alias("other")
+    others = tiled.where(~F.col(IS_LEFT)).select(*signature, *TILE, other)
+
+    common = F.array_intersect(hours, "other.hours")
+    later_days = _on_other_days(common, first)
+    is_first_match = (F.get(common, 0) == first) & (F.get(later_days, 0) == second)
+    counted_elsewhere = _spans_enough_days(F.array_intersect(_after(hours, F.col("openers")), "other.hours"))
+    partners = F.col("other.weight") - (F.col("other.leader") == F.col("leader")).cast("long")
     return (
-        keyed.join(others, signature)
-        .withColumn("common", F.array_intersect(hours, "other_hours"))
-        .where(is_first_match & _spans_enough_days(common) & ~counted_elsewhere)
-        .select("crowded_only", "leader", "other_leader", "other_weight")
+        tiled.where(IS_LEFT)
+        .join(others.hint("merge"), [*signature, *TILE])
+        .where(is_first_match & ~counted_elsewhere)
+        .groupBy("crowded_only", "leader", first, second, F.get(_on_other_days(later_days, second), 0).alias("third"))
+        .agg(F.sum(partners).alias("links"), F.min("other.leader").alias("least_partner"))
+        .where("third IS NOT NULL")
     )
 
 
+def _on_other_days(hours: Column, than: Column) -> Column:
+    return F.filter(hours, lambda hour: day_of_hour(hour) != day_of_hour(than))
+
+
 def _after(values: Column, skipped: Column) -> Column:
     return F.slice(values, skipped + 1, F.size(values))

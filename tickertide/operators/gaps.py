@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(
-    rows: DataFrame, key: str, step: str, through: Column | None = None, filler: int | None = 0
-) -> DataFrame:
-    """Add a row of ``filler`` for each absent value of the integer column ``step``.
+def fill_gaps(rows: DataFrame, key: str, step: str, through: Column | None = None) -> DataFrame:
+    """Add a row of zeros for each absent value of the integer column ``step``.
 
     A series runs from its first step to its last, or on to ``through`` if that is given.
     All other columns must be numbers.
@@ -18,5 +16,5 @@ def fill_gaps(
     covered = rows.withColumn("_last", last).withColumn("_step", F.explode(F.sequence(current, F.col("_last"))))
     is_own = F.col("_step") == current
     numbers = [name for name in rows.columns if name not in (key, step)]
-    filled = [F.when(is_own, F.col(name)).otherwise(filler).alias(name) for name in numbers]
+    filled = [F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in numbers]
     return covered.select(key, F.col("_step").alias(step), *filled)

@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.functions.numbers import ceil_div
-from tickertide.operators.joins import lookup_join
+from tickertide.operators.tiles import IS_LEFT, TILE, in_tiles
 from tickertide.session import ship_package
 from tickertide.sources.scratch import stage, stage_and_measure
 
@@ -130,28 +129,11 @@ def _probes_for_recall(
 
 def _search_cells(searchers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each searcher's best members in each of its cells. A crowded cell is spread over many tiles."""
-    rows = searchers.withColumn("searches", F.lit(True)).union(members.withColumn("searches", F.lit(False)))
-    searches = F.col("searches")
-    tiling = rows.groupBy("cell").agg(
-        ceil_div(F.count_if(searches), _TILE_ROWS).alias("across"),
-        ceil_div(F.count_if(~searches), _TILE_ROWS).alias("down"),
-    )
-
-    def tiles(count: str, is_own_side: Column) -> Column:
-        """One strip along the row's own side, and every strip along the other."""
-        own = F.array(F.pmod(F.xxhash64("item"), F.col(count)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     def search(tile: pa.Table) -> pa.Table:
-        left, right = tile.filter(tile["searches"]), tile.filter(pc.invert(tile["searches"]))
-        found = list(_pairs(left, right, k)) if len(left) and len(right) else []
+        left, right = tile.filter(tile[IS_LEFT]), tile.filter(pc.invert(tile[IS_LEFT]))
+        found = _pairs(left, right, k) if len(left) and len(right) else ()
         return pa.concat_tables([_NO_PAIRS, *found])
 
-    return (
-        lookup_join(rows, tiling, ["cell"])
-        .where("across > 0 AND down > 0")
-        .withColumn("column", tiles("across", searches))
-        .withColumn("row", tiles("down", ~searches))
-        .groupBy("cell", "column", "row")
-        .applyInArrow(search, _PAIRS)
-    )
+    tiled = in_tiles(searchers, members, ["cell"], salt="item", side_rows=_TILE_ROWS)
+    return tiled.groupBy("cell", *TILE).applyInArrow(search, _PAIRS)
