@@ -32,7 +32,8 @@ def test_the_stages_can_be_run_one_by_one(store, run):
 
 
 def test_the_serving_stream_follows_the_metrics_stream(store, run):
-    for command in ("stream serving", "stream metrics", "stream serving"):
+    compact = f"compact metrics --start {at(0)} --end {at(24)}"
+    for command in ("stream serving", "stream metrics", compact, "stream serving"):
         run(command)
     assert trending(store) == [("AAA", at(1), 0)]
 

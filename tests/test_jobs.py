@@ -1,9 +1,9 @@
 """Batch jobs that are repeated, stopped and restarted."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.building import (
     START,
@@ -98,12 +98,31 @@ def test_a_half_written_backfill_is_completed(spark, store):
     assert_same_rows(store.metrics.read(), whole)
 
 
+def test_a_refresh_rereads_only_the_days_that_changed(spark, store):
+    def daily_totals_after_refresh():
+        serving.refresh_serving(store.metrics, store.prices, store.serving)
+        return [row.tweets for row in serving.read_serving(spark, store.serving)["tweet_trend"].collect()]
+
+    store.metrics.append(mentions(spark, [mention(24 * day, count=10.0**day) for day in range(4)]))
+    assert daily_totals_after_refresh() == [1, 10, 100, 1000]
+
+    # Zeroing the first day's file, which keeps its size, makes any further read of it fail.
+    (first_day,) = Path(store.metrics.paths()[0]).glob("*.parquet")
+    first_day.write_bytes(bytes(first_day.stat().st_size))
+    store.metrics.append(mentions(spark, [mention(25, count=5.0), mention(26, count=2.0, date=instant(at(20)))]))
+    store.metrics.replace(mentions(spark, []), days=store.metrics.days(at(48), at(48)))
+    assert daily_totals_after_refresh() == [3, 15, 1000]
+    assert values(serving.read_serving(spark, store.serving)["token_stats"], "count") == [1000]
+
+
 def test_a_failed_refresh_leaves_all_five_previous_tables(spark, store):
-    serving.refresh_serving(frame(spark, [mention(0, count=5.0)], schemas.METRICS), store.prices.read(), store.serving)
-    unreadable = F.raise_error("gone").cast("double")
-    broken_prices = frame(spark, [{"symbol": "AAA"}], schemas.PRICES).withColumn("price", unreadable)
-    with pytest.raises(Exception, match="gone"):
-        serving.refresh_serving(frame(spark, [mention(1, count=500.0)], schemas.METRICS), broken_prices, store.serving)
+    store.metrics.append(mentions(spark, [mention(0, count=5.0)]))
+    serving.refresh_serving(store.metrics, store.prices, store.serving)
+    store.metrics.append(mentions(spark, [mention(1, count=500.0)]))
+    store.prices.replace(frame(spark, [], schemas.PRICES))
+    (Path(store.prices.paths()[0]) / "damaged.parquet").write_text("a damaged file, made up for the test")
+    with pytest.raises(Exception, match="damaged.parquet"):
+        serving.refresh_serving(store.metrics, store.prices, store.serving)
 
     tables = serving.read_serving(spark, store.serving)
     assert values(tables["token_stats"], "count") == values(tables["tweet_trend"], "tweets") == [5]

@@ -76,6 +76,15 @@ def test_replacing_days_keeps_the_others_and_reports_what_is_left_behind(spark,
     assert values(spark.read.parquet(*store.superseded_paths()), "symbol") == ["emptied", "old"]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
+    for hour in (0, 1, 2):
+        store.cleaned.append(mentions(spark, [mention(hour), mention(hour + 24)]))
+    before = values(store.cleaned.read(), "id")
+    store.cleaned.compact(at(0), at(1))
+    assert values(store.cleaned.read(), "id") == before
+    assert len(store.cleaned.read().inputFiles()) == 1 + 3
+
+
 def test_a_bulk_append_binds_by_name_and_refuses_unknown_columns(spark, store):
     batch = mentions(spark, [mention(0, 'a,"b\n'), mention(0, ""), mention(0, "")])
     bulk_append(batch, store.cleaned, ["symbol", "id"])

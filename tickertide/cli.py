@@ -90,7 +90,7 @@ def _backfill(_: Inputs, store: Store, args: argparse.Namespace) -> None:
 
 def _serve(_: Inputs, store: Store, __: argparse.Namespace) -> None:
     """rebuild the five API tables"""
-    serving.refresh_serving(store.metrics.read(), store.prices.read(), store.serving)
+    serving.refresh_serving(store.metrics, store.prices, store.serving)
 
 
 def _index(_: Inputs, store: Store, __: argparse.Namespace) -> None:
@@ -141,6 +141,11 @@ def _query(inputs: Inputs, store: Store, args: argparse.Namespace) -> None:
     print(*table.paths(), sep="\n")
 
 
+def _compact(_: Inputs, store: Store, args: argparse.Namespace) -> None:
+    """merge the small files that appends left in a log from --start through --end"""
+    getattr(store, args.log).compact(args.start, args.end)
+
+
 def _superseded(_: Inputs, store: Store, __: argparse.Namespace) -> None:
     """print the files and folders that no table uses any more"""
     for path in store.superseded_paths():
@@ -176,5 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
     command("query", _query).add_argument("name", choices=sorted(QUERIES))
+    options = command("compact", _compact, "--start", "--end")
+    options.add_argument("log", choices=("cleaned", "progress", "metrics", "price_log", "quote_log"))
     command("superseded", _superseded)
     return parser

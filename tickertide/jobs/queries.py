@@ -97,10 +97,9 @@ def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metrics log as daily runs over all history would have written it."""
-    log = Store.scratch(spark).metrics
-    cleaned, start, end = cleaning.read_cleaned_history(spark, data_dir)
-    metric_jobs.backfill(cleaned, log, start, end)
-    return log.read()
+    store = Store.scratch(spark)
+    _backfill_all(Inputs(spark, data_dir), store)
+    return store.metrics.read()
 
 
 def metrics_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +207,14 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five API tables from the backfilled metrics, and list all their rows."""
-    target = Store.scratch(spark).serving
-    log, price_table = run_together(
-        spark, partial(backfill_metrics, spark, data_dir), partial(listings_snapshot, spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    run_together(
+        spark,
+        lambda: _backfill_all(inputs, store),
+        lambda: price_jobs.load_prices(inputs.listing_pages, store.prices, store.listing_rejects),
     )
-    serving_jobs.refresh_serving(log, price_table, target)
-    return serving_jobs.serving_overview(serving_jobs.read_serving(spark, target))
+    serving_jobs.refresh_serving(store.metrics, store.prices, store.serving)
+    return serving_jobs.serving_overview(serving_jobs.read_serving(spark, store.serving))
 
 
 def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +233,11 @@ def _cleaned(inputs: Inputs) -> DataFrame:
     return cleaning.clean_mentions(inputs.mentions, inputs.dictionary)
 
 
+def _backfill_all(inputs: Inputs, store: Store) -> None:
+    cleaned, start, end = cleaning.read_cleaned_history(inputs.spark, inputs.folder)
+    metric_jobs.backfill(cleaned, store.metrics, start, end)
+
+
 def _latest_stats(inputs: Inputs, min_count: float | None = None) -> DataFrame:
     cleaned, _, end = cleaning.read_cleaned_history(inputs.spark, inputs.folder)
     return metrics.metrics_at(cleaned, end, min_count)

@@ -7,7 +7,7 @@ WITH loads AS (
     FROM {{feed_page_validation}} JOIN (SELECT DISTINCT page_id, load_at, page FROM listing_pages) USING (page_id)
     WHERE feed = 'listings'
     GROUP BY load_at
-), judged AS (
+), assessed AS (
     SELECT *, missing_pages = 0 AND bad_records = 0 AND records > 0 AS accepted FROM loads
 )
-SELECT *, max(load_at) FILTER (accepted) OVER (ORDER BY load_at) AS served_load_at FROM judged
+SELECT *, max(load_at) FILTER (accepted) OVER (ORDER BY load_at) AS served_load_at FROM assessed

@@ -24,7 +24,7 @@ from tickertide.sources.scratch import stage, stage_and_measure
 _MAX_CELLS = 4_096
 _TRIALS = 400
 
-# The exact search keeps this many times k neighbours of each trial vector to judge cells by.
+# The exact search keeps this many times k neighbours of each trial vector to rate cells by.
 _TRIAL_DEPTH = 8
 
 # A cell is cut into tiles with about this many rows on either side, each handled on its own.

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.times import midnight
@@ -76,11 +76,15 @@ def placed_boards(boards: dict[str, DataFrame]) -> DataFrame:
     return union_pages(*(placed(name, rows) for name, rows in boards.items()))
 
 
-def tweet_trend(rows: DataFrame) -> DataFrame:
-    """The total count of valid symbols per UTC day of ``date``, oldest day first."""
+def daily_tweets(rows: DataFrame, *by: Column) -> DataFrame:
+    """The total count of valid symbols per UTC day of ``date``, and per any further columns."""
     dated = valid_symbols(rows).where(F.col("date").isNotNull())
-    totals = dated.groupBy(midnight(F.col("date")).alias("date")).agg(F.sum(F.zeroifnull("count")).alias("tweets"))
-    return totals.orderBy("date")
+    return dated.groupBy(midnight(F.col("date")).alias("date"), *by).agg(F.sum(F.zeroifnull("count")).alias("tweets"))
+
+
+def tweet_trend(rows: DataFrame) -> DataFrame:
+    """The ``daily_tweets``, oldest day first."""
+    return daily_tweets(rows).orderBy("date")
 
 
 def token_index(rows: DataFrame, min_count: float = INDEX_MIN_COUNT) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored Parquet tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from uuid import uuid4
@@ -74,14 +74,17 @@ class Table:
         return rows
 
     def read_appends(self) -> DataFrame:
-        """The stored rows and all that are appended later, as a stream. The table must not be replaced."""
-        folder = self.root / current_version(self.root).folder
-        folder.make_folder()
-        return read_landing(self.spark, folder.path, self.schema)
+        """The stored rows and all that are appended later, as a stream. Compacted rows come again."""
+        self.root.make_folder()
+        return read_landing(self.spark, self.path, self.schema)
 
-    def days(self, start: int | None = None) -> set[int | None]:
-        """The days that hold rows, optionally only those that reach ``start`` (epoch seconds)."""
-        return {_day_of(folder) for folder in self.folders(start)}
+    def days(self, start: int | None = None, end: int | None = None) -> set[int | None]:
+        """The days that hold rows, optionally only those that touch a time range."""
+        return {_day_of(folder) for folder in self.folders(start, end)}
+
+    def folder_sizes(self) -> dict[str, int]:
+        """The bytes in each current folder. Every write to a day changes its entries."""
+        return {path: Location(self.spark, path).size() for path in self.paths()}
 
     def days_of(self, rows: DataFrame) -> set[int | None]:
         """The days under which ``rows`` would be filed. ``None`` stands for rows without a time."""
@@ -105,6 +108,11 @@ class Table:
         with next_version(self.root, kept) as folder:
             self._write(rows, folder)
 
+    def compact(self, start: int, end: int) -> None:
+        """Rewrite the days of a time range, in which many appends have left many small files."""
+        days = self.days(start, end)
+        self.replace(self.read_days(days), days)
+
     def _seconds(self) -> Column:
         column = F.col(self.time_column)
         kind = self.schema[self.time_column].dataType
@@ -134,6 +142,11 @@ class Table:
         writer.options(**options).mode("append").parquet(folder.path)
 
 
+def changed_days(before: Mapping[str, int], after: Mapping[str, int]) -> set[int | None]:
+    """The days that were written to between two results of ``Table.folder_sizes``."""
+    return {_day_of(folder) for folder, _ in before.items() ^ after.items()}
+
+
 def _day_of(folder: str) -> int | None:
     value = folder.rpartition("=")[2]
     return int(value) if value.lstrip("-").isdigit() else None

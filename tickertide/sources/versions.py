@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 from uuid import uuid4
 
 from tickertide.sources.files import Location
@@ -52,16 +53,21 @@ def next_version(root: Location, kept: Sequence[str] = ()) -> Iterator[Location]
     draft.rename(root / _MARKERS / f"{number:010d}")
 
 
-def read_bookmark(root: Location) -> dict[str, int]:
-    """The few numbers with which a job last noted how far it had come; empty at first."""
-    version = current_version(root)
-    return json.loads((root / version.folder / _BOOKMARK).read_text()) if version.number else {}
+def read_bookmark(root: Location) -> dict[str, Any]:
+    """What the current version's writer noted about how far it had come; empty at first."""
+    path = root / current_version(root).folder / _BOOKMARK
+    return json.loads(path.read_text()) if path.exists() else {}
 
 
-def write_bookmark(root: Location, **numbers: int) -> None:
-    """Atomically replace a job's bookmark."""
+def write_bookmark(root: Location, **notes: Any) -> None:
+    """Publish a version that holds nothing but a bookmark."""
     with next_version(root) as folder:
-        (folder / _BOOKMARK).create(json.dumps(numbers))
+        add_bookmark(folder, **notes)
+
+
+def add_bookmark(folder: Location, **notes: Any) -> None:
+    """Put a bookmark into a version that is being written, to be published with it."""
+    (folder / _BOOKMARK).create(json.dumps(notes))
 
 
 def superseded_paths(root: Location) -> list[str]:

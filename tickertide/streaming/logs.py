@@ -37,7 +37,8 @@ def stream_serving(metrics: DataFrame, store: Store, run: Run) -> StreamingQuery
     received = store.log("received_metrics", METRICS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        insert_ignore(batch, received)
-        refresh_serving(received.read(), store.prices.read(), store.serving)
+        # A compacted log delivers its rows again, possibly in the same batch. Any copy will do.
+        insert_ignore(batch, received, order=["id"])
+        refresh_serving(received, store.prices, store.serving)
 
     return run.each_batch(metrics, handle)
