@@ -81,6 +81,14 @@ def test_constant_histories_are_predicted_as_they_are(spark, tmp_path, counts):
     np.testing.assert_allclose(chances["probability"], chances["eligible"], atol=0.1)
 
 
+def test_a_symbol_that_fell_silent_decades_ago_still_gets_its_forecasts(spark, tmp_path):
+    rows = [mention(day * 24, "LIVE", 50.0) for day in range(26)]
+    rows += [mention((day - 20_000) * 24, "GONE", 50.0) for day in range(14)]
+    forecast = next_day.forecast_daily_mentions(mentions(spark, rows), str(tmp_path)).where("symbol = 'GONE'")
+    assert values(forecast, "mentions") == [0] * 7
+    assert max(values(forecast, "forecast")) < 1
+
+
 def test_similar_symbols_are_nearly_the_best_correlated(valid, truth):
     daily = by_day(truth, "sum")
     series = np.log1p(daily[((daily > 0).sum(axis=1) >= 14) & (daily.nunique(axis=1) > 1)])
