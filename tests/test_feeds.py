@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.building import at, files_in, listing, page, pages, values
 from tickertide.jobs import prices
 from tickertide.sources import feeds
@@ -35,6 +37,40 @@ def test_quote_pages_are_classified(spark):
     assert statuses(spark, feeds.parse_quote_pages, expected) == expected
 
 
+@pytest.mark.parametrize("feed", ["listings", "quotes"])
+def test_cut_and_garbled_bodies_are_read_as_a_strict_json_parser_reads_them(spark, feed):
+    def expected(body):
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return "not_json", None
+        if isinstance(document, dict):
+            if feed == "listings" and isinstance(document.get("data"), list):
+                return "ok", len(document["data"])
+            if feed == "quotes" and all(isinstance(entry, dict) for entry in document.values()):
+                return "ok", len(document)
+        return "wrong_shape", None
+
+    parse, whole = {
+        "listings": (feeds.parse_listing_pages, json.dumps({"data": [listing("A", "a", "", price=1.5), {"x": [1]}]})),
+        "quotes": (feeds.parse_quote_pages, json.dumps({"a": {"usd": 1.5, "x": [1]}, "bb": {}, "cc": {"usd": None}})),
+    }[feed]
+    pieces = ["", *'{}[]",:\\ 0-e\'', "{}", "[]", '""', "null"]
+    bodies = [whole[:cut] for cut in range(1, len(whole))]
+    for cut in range(len(whole)):
+        bodies += [whole[:cut] + piece + whole[cut + dropped :] for piece in pieces for dropped in range(4)]
+
+    parsed = parse(pages(spark, *(page(number, body) for number, body in enumerate(bodies))))
+    actual = values(parsed.selectExpr("page_id", "status", "array_size(items) AS items"), "page_id", "status", "items")
+    assert {bodies[row[0]]: row[1:] for row in actual} == {body: expected(body) for body in bodies}
+
+
+def test_a_very_large_page_is_read_whole(spark):
+    records = [listing("A", str(number), price=number) for number in range(100_000)]
+    flat = feeds.flatten_listings(pages(spark, page(0, records)))
+    assert flat.where("price = pos").count() == len(records)
+
+
 def test_an_unreadable_value_costs_only_itself(spark):
     records = [listing("A", "a", price="n/a", market_cap=3), 7, listing("B", None, "soon", price=1.2e-300)]
     records.append({"quote": 1})

@@ -71,7 +71,7 @@ def _class_members(events: DataFrame, crowd: int) -> DataFrame:
 
 
 def _class_matches(classes: DataFrame) -> DataFrame:
-    """Per class and first three shared hours: the items linked to it so, and their least leader.
+    """Each class's partners, grouped by the first three hours they share with it: how many, and the least.
 
     All classes that have those three hours are linked to each other, so an edge to the least one
     keeps a group connected. Pairs are summed up in the task that finds them and never stored.

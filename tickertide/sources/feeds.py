@@ -106,7 +106,7 @@ def _document(envelope: Column) -> Column:
 
 
 def _with_document(pages: DataFrame, shape: DataType) -> DataFrame:
-    # Bodies compress so well that a table which Spark reads in one task can be much parsing.
+    # Spark sizes a scan by compressed bytes, which can leave much JSON to very few tasks.
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() * 2 < cores:
         pages = pages.repartition(cores)

@@ -64,7 +64,8 @@ def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, store: Sto
     """Keep each symbol's volume in the 24-hour windows that start at every hour."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        # New hours fan out only after the shuffle, so their 24 copies never leave the task.
+        # A stored row stands for its one window, and a new hour for all 24 that hold it. The hours
+        # fan out only after the shuffle, so their copies never leave the task.
         last = F.coalesce("hour", epoch_hour(F.unix_seconds("window_start")))
         return (
             rows.repartition(shuffle_partitions(rows.sparkSession), "symbol")
