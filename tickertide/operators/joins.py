@@ -16,8 +16,9 @@ _MAX_HOT_KEYS = 10_000
 
 
 def unseen_rows(source: DataFrame, seen: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The rows of ``source`` whose key is not in ``seen``."""
-    return source.join(seen.select(*key), list(key), "left_anti")
+    """The rows of ``source`` whose key is not in ``seen``, which is broadcast only if marked so."""
+    # Keys compress so well that Spark, going by file size, would broadcast many millions of them.
+    return source.hint("merge").join(seen.select(*key), list(key), "left_anti")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def insert_ignore(rows: DataFrame, target: Table, order: Sequence[Column | str]
         rows = first_by_key(rows, target.key, order)
     if target.is_larger_than(broadcast_limit(target.spark)):
         # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
-        rows = stage(rows)
-        stored = target.read_days(target.days_of(rows)) if target.key_fixes_day else target.read()
-        stored = stored.join(broadcast_if_small(rows.select(*target.key)), list(target.key), "left_semi")
+        rows, key = stage(rows), list(target.key)
+        searched = target.read_days(target.days_of(rows)) if target.key_fixes_day else target.read()
+        stored = broadcast_if_small(searched.select(key).join(broadcast_if_small(rows.select(key)), key, "left_semi"))
     else:
         stored = target.read()
     target.append(unseen_rows(rows, stored, target.key))

@@ -15,6 +15,9 @@ from tickertide.streaming.batches import Run
 
 INSTALMENTS = 3
 
+# A row group is read by one task, so small ones let a batch of a few files use every core.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def replay(
     start: Callable[..., StreamingQuery], *histories: tuple[DataFrame, Column], instalments: int = INSTALMENTS
@@ -44,6 +47,7 @@ def _prepare(rows: DataFrame, arrival: Column, folder: Location, instalments: in
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), instalments)
     numbered = rows.withColumn("instalment", F.least(bucket, F.lit(instalments)))
-    numbered.write.partitionBy("instalment").parquet((folder / "waiting").path)
+    writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("instalment").parquet((folder / "waiting").path)
     (folder / "landed").make_folder()
     return read_landing(rows.sparkSession, (folder / "landed").path, rows.schema)
