@@ -6,6 +6,7 @@ import pytest
 
 from tests.building import configured
 from tickertide.cli import QUERIES
+from tickertide.operators.joins import broadcast_if_small, unseen_rows
 from tickertide.plans import cleaning, market, metrics
 from tickertide.session import BROADCAST_BYTES
 from tickertide.sources.inputs import Inputs
@@ -42,6 +43,11 @@ def test_a_mapping_beyond_the_broadcast_limit_is_shuffled(spark, inputs, plan_of
         assert "SortMergeJoin" in plan_of(cleaning.clean_mentions(inputs.mentions, inputs.dictionary))
 
 
+def test_seen_keys_are_broadcast_only_once_they_are_measured(inputs, plan_of):
+    assert "Broadcast" not in plan_of(unseen_rows(inputs.mentions, inputs.copied_ids))
+    assert "BroadcastHashJoin" in plan_of(unseen_rows(inputs.mentions, broadcast_if_small(inputs.copied_ids)))
+
+
 def test_a_good_page_is_parsed_once_and_repeats_are_dropped_before_the_shuffle(inputs, plan_of):
     plan = plan_of(market.listings_per_load(inputs.listing_pages))
     assert plan.count("StructField(values,ArrayType(StructType(StructField(data") == 1
