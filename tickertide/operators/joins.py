@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from tickertide.session import broadcast_limit
+from tickertide.session import broadcast_limit, shuffle_partitions
 from tickertide.sources.scratch import stage, stage_and_measure
 
 # A key is hot if it holds one row in this many, so there can be no more hot keys than this.
@@ -31,7 +31,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     """Left-join rows, however skewed, to a table that has at most one row per key.
 
     A small lookup is broadcast. Of a large one, only the entries of the hot keys are, and the
-    long tail is shuffled. That reads ``rows`` three times, so stage them if they are costly.
+    long tail is shuffled. If even those entries are too large, the join is salted. Both ways
+    read ``rows`` up to three times, so stage them if they are costly.
     """
     key = list(key)
     lookup, small = _stage_and_check(lookup)
@@ -39,12 +40,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
         return rows.join(F.broadcast(lookup), key, "left")
 
     aliases = {name: f"_hot_{name}" for name in key}
-    hot = F.broadcast(stage(_hot_keys(rows, key).join(lookup, key, "left").withColumnsRenamed(aliases)))
+    hot, small = _stage_and_check(_hot_keys(rows, key).join(lookup, key, "left").withColumnsRenamed(aliases))
+    if not small:
+        numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+        return salted_join(numbered, lookup, key, ["_row"]).drop("_row")
+
+    hot = F.broadcast(hot)
     is_hot = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
     tail = rows.join(hot, is_hot, "left_anti").join(lookup.hint("merge"), key, "left")
     return tail.unionByName(rows.join(hot, is_hot).drop(*aliases.values()))
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join skewed rows to a lookup of any size, without a broadcast.
+
+    The rows of one key are dealt over all tasks by the hash of the columns ``spread_by``, and its
+    entry is copied only to the tasks that got some of them.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows.sparkSession)))
+    copies = lookup.hint("merge").join(salted.select(*key, "_salt").distinct(), list(key))
+    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, however skewed, that agree with some row of ``keys`` in all of its columns."""
     marked = keys.distinct().withColumn("_kept", F.lit(True))

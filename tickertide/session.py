@@ -1,15 +1,15 @@
 """The Spark session, the library's settings and concurrent Spark actions."""
 
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import tickertide
-
 BROADCAST_BYTES = "spark.tickertide.broadcastBytes"
 SERIES_ROWS = "spark.tickertide.seriesRows"
 
@@ -37,6 +37,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tickertide").config(map=options).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Give session settings other values inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The greatest uncompressed size, in bytes, of a table that may be broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
@@ -49,7 +65,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def ship_package() -> None:
     """Send this package's task code along with the tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(tickertide)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system that Spark takes the path to be on."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

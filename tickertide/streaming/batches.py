@@ -1,7 +1,7 @@
 """Running a stream batch by batch against stored tables.
 
-A stream's state lives in its tables. Spark's own state store needs a watermark to stay bounded,
-whereas a table filed by day lets a batch touch only the days that it has rows for.
+A stream's results live in its tables. What it must look up by key is kept in Spark's state store,
+on disk and without a watermark, so no row is lost for being late.
 """
 
 from collections.abc import Callable, Collection
@@ -10,9 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertide.session import configured
 from tickertide.sources.scratch import scratch_space
 from tickertide.sources.tables import Table
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -24,7 +33,9 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> StreamingQuery:
         """Start the stream. After a stop, ``handle`` can be given the last batch a second time."""
 
         def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
@@ -32,8 +43,9 @@ class Run:
                 handle(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(in_own_scratch).start()
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
+        with configured(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).foreachBatch(in_own_scratch).start()
 
 
 def merge_batch(
