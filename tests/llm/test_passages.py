@@ -26,7 +26,8 @@ def test_every_repeat_of_fifty_words_in_the_sample_goes_and_every_passage_is_rea
         own = words[row.doc_id]
         removed = {place for passage in row.passages for place in range(passage.start, passage.end)}
         windows = [hash(tuple(own[start : start + 50])) for start in range(len(own) - 49)]
-        assert all({start, start + 49} <= removed for start, window in enumerate(windows) if window in seen)
+        repeats = [range(start, start + 50) for start, window in enumerate(windows) if window in seen]
+        assert all(removed.issuperset(repeat) for repeat in repeats)
         seen.update(windows)
         assert words_of(row.text) == [word for place, word in enumerate(own) if place not in removed]
         assert row.removed_words == len(removed) and (removed or row.text == texts[row.doc_id])
@@ -61,6 +62,14 @@ def test_edited_and_reordered_passages_are_cut_and_short_ones_stay(spark, any_jo
     assert result[3].text.split(" ") == prose("head 3", 20) + prose("between", 30) + prose("tail 3", 20)
 
 
+def test_a_passage_is_not_hidden_by_earlier_documents_that_hold_short_parts_of_it(spark):
+    passage = prose("hidden", 55)
+    rows = [(1, passage[:45]), (2, passage[10:]), (3, passage), (4, prose("own", 9) + passage)]
+    rows += [(5, ["la"] * 40), (6, ["la"] * 70), (7, ["la"] * 300)]
+    result = drop_repeated_passages(texts_frame(spark, [(n, " ".join(words)) for n, words in rows])).collect()
+    assert {row.doc_id: row.removed_words for row in result if row.passages} == {4: 55, 7: 300}
+
+
 def test_odd_rows_have_defined_results(spark):
     text = " ".join(prose("text", 80))
     rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (None, text), (21, text), (21, text), (22, ODD_TEXTS[-1])]

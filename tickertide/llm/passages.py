@@ -5,11 +5,14 @@
    in a million documents thus gives a million matches, and no pairs among the copies.
 3. A document's matches with each source are chained.
 4. Only the blocks of the sources that chains touch are fetched, and the chains are aligned.
+5. A seed's first occurrence may share too little to be a passage, and hide a later one that shares
+   more. Where that is still possible, steps 2 to 4 are repeated with every run of a passage's
+   full length as a seed. Every exact repeat of that length is therefore removed in full.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import compress, groupby
 from operator import itemgetter
@@ -19,19 +22,21 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickertide.llm.batches import in_blocks
+from tickertide.llm.batches import in_blocks, offsets_of
 from tickertide.llm.chaining import Match, align_chain, collinear_chains
 from tickertide.llm.words import WORD, run_hashes, word_hashes
-from tickertide.operators.joins import lookup_join, salted_join
+from tickertide.operators.joins import keep_keys, lookup_join, salted_join
 from tickertide.session import ship_package
-from tickertide.sources.scratch import stage
+from tickertide.sources.scratch import stage, stage_and_measure
 
 # Sources are fetched in blocks of so many words, as 32-bit hashes.
 _BLOCK_WORDS = 128
 _WORD_TYPE = np.dtype("<u4")
 
+_SEEDS = "doc_id long, position int, seed long, leads boolean"
+_MATCHED_SEED = ("source_id", "position", "source_position")
 _CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
 _BLOCK = pa.struct({"source_id": pa.int64(), "block": pa.int32()})
 _CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "blocks": pa.list_(_BLOCK)})
@@ -48,7 +53,9 @@ _PASSAGES = pa.list_(
         }
     )
 )
-_RESULT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "removed_words": pa.int64(), "passages": _PASSAGES})
+_ALIGNED = pa.schema(
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "passages": _PASSAGES, "open_seeds": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -80,13 +87,30 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     share an id count as one document. Rows whose id or text is null are returned as they are. Other
     columns are not read.
     """
+    if rules.seed_words + rules.seed_spacing - 1 > rules.min_words:
+        raise ValueError("seeds so long and sparse can miss a passage of min_words")
     ship_package()
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    matched = (
-        _seed_matches(docs.dropna(), rules)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "position", "source_position")).alias("seeds"))
-    )
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    seeds = stage(docs.drop("text_hash").dropna().mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
+    found, open_seeds = stage_and_measure(_aligned(docs, seeds, rules), F.sum(F.size("open_seeds")))
+    if open_seeds:
+        places = keep_keys(seeds, found.select(F.explode("open_seeds").alias("seed")))
+        holders = lookup_join(docs, places.groupBy("doc_id").agg(F.collect_set("position").alias("places")), ["doc_id"])
+        dense = stage(holders.dropna().mapInArrow(partial(_dense_seeds, rules), _SEEDS))
+        found = found.union(_aligned(docs, dense, replace(rules, seed_words=rules.min_words)))
+
+    key = ["doc_id", "text_hash"]
+    every_passage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
+    judged = lookup_join(docs, found.where("size(passages) > 0").groupBy(key).agg(every_passage.alias("passages")), key)
+    passages = F.coalesce("passages", F.array()).alias("passages")
+    judged = judged.select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"), passages)
+    repeating = F.size("passages") > 0
+    return judged.where(repeating).mapInArrow(_cut_documents, judged.schema).union(judged.where(~repeating))
+
+
+def _aligned(docs: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``passages`` that the seeds lead to, and the ``open_seeds`` that may hide more."""
+    matched = _seed_matches(seeds).groupBy("doc_id").agg(F.collect_list(F.struct(*_MATCHED_SEED)).alias("seeds"))
     chained = stage(matched.mapInArrow(partial(_chain_documents, rules), from_arrow_schema(_CHAINED)))
 
     wanted = chained.select("doc_id", F.inline("blocks"))
@@ -101,16 +125,11 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     )
     marked = lookup_join(docs, chained.select("doc_id", F.lit(True).alias("chained")), ["doc_id"])
     suspects = marked.where("chained").join(evidence.hint("merge"), "doc_id")
-    untouched = marked.where("chained is null").select(
-        "doc_id", "text", F.lit(0).alias("removed_words"), F.array().cast(from_arrow_type(_PASSAGES)).alias("passages")
-    )
-    return suspects.mapInArrow(partial(_cut_documents, rules), from_arrow_schema(_RESULT)).unionByName(untouched)
+    return suspects.mapInArrow(partial(_align_documents, rules), from_arrow_schema(_ALIGNED))
 
 
-def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _seed_matches(seeds: DataFrame) -> DataFrame:
     """Each seed that an earlier document has, with the id and position of its first occurrence."""
-    seed = partial(_seed_documents, rules)
-    seeds = stage(docs.mapInArrow(seed, "doc_id long, position int, seed long, leads boolean"))
     firsts = (
         seeds.where("leads")
         .groupBy("seed")
@@ -123,33 +142,50 @@ def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
     return lookup_join(seeds, firsts.where("documents > 1").drop("documents"), ["seed"]).where("source_id < doc_id")
 
 
-def _seed_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's seeds. A seed ``leads`` if it is its document's first of that value."""
-    spacing, span = rules.seed_spacing, rules.seed_words + rules.seed_spacing - 1
+def _minimisers(rules: PassageRules, runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For each ``seed_spacing`` consecutive runs, the index of the least."""
+    spacing = rules.seed_spacing
+    if len(runs) < spacing:
+        return np.empty(0, np.int64)
+    # Equal runs are ranked by position, so that a word said over and over is seeded sparsely too.
+    windows = sliding_window_view((runs >> 20).astype(np.int64) * spacing + positions % spacing, spacing)
+    least = [windows[first : first + 2**16].argmin(axis=1) for first in range(0, len(windows), 2**16)]
+    return np.arange(len(windows)) + np.concatenate(least)
+
+
+def _sparse_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = rules.seed_words + rules.seed_spacing - 1
     for block in in_blocks(batches, "text"):
         words, bounds = word_hashes(block["text"])
-        if len(words) < span:
-            continue
-        runs = run_hashes(words, rules.seed_words)
-        rows = np.repeat(np.arange(len(block)), np.diff(bounds))
-        positions = np.arange(len(runs)) - bounds[rows[: len(runs)]]
-        # Equal runs are ranked by position, so that a word said over and over is seeded sparsely too.
-        ranks = (runs >> 20).astype(np.int64) * spacing + positions % spacing
-        windows = sliding_window_view(ranks, spacing)
-        least = np.concatenate([part.argmin(axis=1) for part in np.array_split(windows, spacing)])
-        whole = np.flatnonzero(rows[: len(windows)] == rows[span - 1 :])
-        chosen = np.flatnonzero(np.bincount(whole + least[whole]))
-        chosen = chosen[np.argsort(runs[chosen], kind="stable")]
-        seeds, owners = runs[chosen].view(np.int64), rows[chosen]
-        leads = (np.diff(seeds, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-        columns = [block["doc_id"].take(owners), positions[chosen].astype(np.int32), seeds, leads]
-        yield pa.record_batch(columns, ["doc_id", "position", "seed", "leads"]).take(np.argsort(chosen))
+        runs, rows = run_hashes(words, rules.seed_words), np.repeat(np.arange(len(block)), np.diff(bounds))
+        least = _minimisers(rules, runs, np.arange(len(runs)) - bounds[rows[: len(runs)]])
+        yield _seed_rows(block["doc_id"], bounds, runs, least[rows[: len(least)] == rows[span - 1 :]])
+
+
+def _dense_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``min_words`` words whose first sparse seed can be at one of the document's ``places``."""
+    for block in in_blocks(batches, "text"):
+        words, bounds = word_hashes(block["text"])
+        rows = np.repeat(np.arange(len(block)), block["places"].value_lengths())[:, None]
+        starts = bounds[rows] + block["places"].flatten().to_numpy()[:, None] - np.arange(rules.seed_spacing)
+        inside = (starts >= bounds[rows]) & (starts + rules.min_words <= bounds[rows + 1])
+        yield _seed_rows(block["doc_id"], bounds, run_hashes(words, rules.min_words), starts[inside])
+
+
+def _seed_rows(doc_ids: pa.Array, bounds: np.ndarray, runs: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct chosen run. A seed ``leads`` if it is its document's first of that value."""
+    chosen = np.flatnonzero(np.bincount(chosen))
+    seeds, rows = runs[chosen].view(np.int64), np.searchsorted(bounds, chosen, "right") - 1
+    order, leads = np.argsort(seeds, kind="stable"), np.empty(len(seeds), bool)
+    leads[order] = (np.diff(seeds[order], prepend=0) != 0) | (np.diff(rows[order], prepend=-1) != 0)
+    positions = (chosen - bounds[rows]).astype(np.int32)
+    return pa.record_batch({"doc_id": doc_ids.take(rows), "position": positions, "seed": seeds, "leads": leads})
 
 
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's chains, and the blocks of their sources that aligning them needs."""
     for batch in batches:
-        seeds = np.column_stack([column.to_numpy() for column in batch["seeds"].values.flatten()])
+        seeds = np.column_stack([batch["seeds"].values.field(name).to_numpy() for name in _MATCHED_SEED])
         bounds, results = batch["seeds"].offsets.to_pylist(), []
         for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
             chains, blocks = [], set()
@@ -201,36 +237,71 @@ def _fetch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(blocks, _FETCHED)
 
 
-def _cut_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, "text"):
         hashes, bounds = word_hashes(block["text"])
         results = []
-        for doc, words in zip(block.to_pylist(), np.split(hashes.astype(_WORD_TYPE), bounds[1:-1])):
-            passages = sorted(_align_document(rules, words, doc), key=itemgetter("start", "end", "source_id"))
-            stays = np.ones(len(words), bool)
-            for passage in passages:
-                stays[passage["start"] : passage["end"]] = False
-            text, removed = _keep_words(doc["text"], stays) if passages else doc["text"], np.count_nonzero(~stays)
-            results.append({"doc_id": doc["doc_id"], "text": text, "removed_words": removed, "passages": passages})
-        yield pa.RecordBatch.from_pylist(results, _RESULT)
+        for doc, words in zip(block.drop_columns("text").to_pylist(), np.split(hashes, bounds[1:-1])):
+            passages = _align_document(rules, words.astype(_WORD_TYPE), doc)
+            results.append(doc | {"passages": passages, "open_seeds": _open_seeds(rules, words, doc, passages)})
+        yield pa.RecordBatch.from_pylist(results, _ALIGNED)
 
 
-def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> Iterator[dict]:
+def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[dict]:
+    """The passages along a document's chains. A chain that lies within longer ones' passages is passed over."""
     fetched = {source_id: list(blocks) for source_id, blocks in groupby(doc["fetched"], itemgetter("source_id"))}
-    for source_id, chains in groupby(doc["chains"], itemgetter("source_id")):
+    passages, removed = [], np.zeros(len(words), bool)
+    for chain in sorted(doc["chains"], key=lambda chain: -sum(length for *_, length in chain["matches"])):
+        source_id, matches = chain["source_id"], [Match(*match) for match in chain["matches"]]
+        if all(removed[match.start : match.end].all() for match in matches):
+            continue
         # Words that were not fetched are negative, and so equal to none.
         source = np.full((fetched[source_id][-1]["block"] + 1) * _BLOCK_WORDS, -1)
         for block in fetched[source_id]:
             known = np.frombuffer(block["words"], _WORD_TYPE)
             source[block["block"] * _BLOCK_WORDS :][: len(known)] = known
-        for chain in chains:
-            matches = [Match(*match) for match in chain["matches"]]
-            for found in align_chain(words, source, matches, rules.min_words, rules.min_identity, rules.reach):
-                yield found._asdict() | {"source_id": source_id}
+        for found in align_chain(words, source, matches, rules.min_words, rules.min_identity, rules.reach):
+            passages.append(found._asdict() | {"source_id": source_id})
+            removed[found.start : found.end] = True
+    return passages
+
+
+def _open_seeds(rules: PassageRules, words: np.ndarray, doc: dict, passages: list[dict]) -> list[int]:
+    """The first seed of each run of ``min_words`` words that is not all removed although all its seeds matched."""
+    seeds_per_run = rules.min_words - rules.seed_words - rules.seed_spacing + 2
+    stays = ~_all_in_run(~_outside(passages, len(words)), rules.min_words)
+    if seeds_per_run < 1 or not stays.any():
+        return []
+    matches = (Match(*match) for chain in doc["chains"] for match in chain["matches"])
+    matched = ~_outside([{"start": match.start, "end": match.end} for match in matches], len(words))
+    runs = run_hashes(words, rules.seed_words)
+    least = _minimisers(rules, runs, np.arange(len(runs)))
+    is_open = stays & _all_in_run(matched[least], seeds_per_run)
+    return list(set(runs[least[: len(stays)][is_open]].view(np.int64).tolist()))
+
+
+def _all_in_run(flags: np.ndarray, length: int) -> np.ndarray:
+    totals = offsets_of(flags)
+    return totals[length:] - totals[:-length] == length
+
+
+def _outside(ranges: list[dict], words: int) -> np.ndarray:
+    outside = np.ones(words, bool)
+    for each in ranges:
+        outside[each["start"] : each["end"]] = False
+    return outside
+
+
+def _cut_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches, "text"):
+        docs = [doc | _without(doc["text"], doc["passages"]) for doc in block.to_pylist()]
+        yield pa.RecordBatch.from_pylist(docs, block.schema)
 
 
-def _keep_words(text: str, stays: np.ndarray) -> str:
-    """The chosen words, each with the white space before it."""
+def _without(text: str, passages: list[dict]) -> dict:
+    """The words outside the passages, each with the white space before it, and the number of the others."""
     pieces = re.split(f"({WORD})", text)
-    spaces, words = list(compress(pieces[::2], stays.tolist())), compress(pieces[1::2], stays.tolist())
-    return "".join(map(str.__add__, [pieces[0], *spaces[1:]], words)) + pieces[-1] if spaces else ""
+    stays = _outside(passages, len(pieces) // 2).tolist()
+    spaces, words = list(compress(pieces[::2], stays)), compress(pieces[1::2], stays)
+    kept = "".join(map(str.__add__, [pieces[0], *spaces[1:]], words)) + pieces[-1] if spaces else ""
+    return {"text": kept, "removed_words": len(stays) - len(spaces)}
