@@ -28,6 +28,11 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
+def is_card(number):
+    weighted = (int(character) * (1 + place % 2) for place, character in enumerate(reversed(number)))
+    return number[0] in "23456" and sum(sum(divmod(term, 10)) for term in weighted) % 10 == 0
+
+
 @pytest.fixture(scope="module")
 def pseudonym(spark):
     return dict(zip(VALID + INVALID, rewritten(spark, VALID + INVALID)))
@@ -42,9 +47,7 @@ def test_only_valid_values_change_and_they_keep_their_format(pseudonym):
 
 
 def test_pseudonyms_are_valid_themselves(pseudonym):
-    for card in CARDS:
-        numbers = map(int, reversed(digits(pseudonym[card])))
-        assert sum(sum(divmod(number * (1 + place % 2), 10)) for place, number in enumerate(numbers)) % 10 == 0
+    assert all(is_card(digits(pseudonym[card])) for card in CARDS)
     for iban in IBANS:
         plain = pseudonym[iban].replace(" ", "")
         assert int("".join(str(int(character, 36)) for character in plain[4:] + plain[:4])) % 97 == 1
@@ -88,6 +91,6 @@ def test_no_personal_data_of_the_sample_survives_and_no_python_runs(spark, data_
     result, texts = queries.pseudonymized_documents(spark, data_dir), sample_texts(data_dir)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     for row in result.collect():
-        found = personal.findall(texts[row.doc_id])
+        found = [value for value in personal.findall(texts[row.doc_id]) if not value.isdigit() or is_card(value)]
         assert row.values_replaced == len(found) and not any(value in row.text for value in found)
         assert personal.sub("", row.text) == personal.sub("", texts[row.doc_id])
