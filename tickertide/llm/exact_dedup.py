@@ -100,7 +100,7 @@ class ExactDedup:
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The ``locator`` and folded text of each hit whose bytes differ from its original's."""
         files = hits.select(F.explode(F.array("locator.file", "original.file"))).distinct()
-        # Spark lists these names on the driver in any case. Naming them spares it the other files.
+        # The session holds the list of all files in any case. Naming these spares it reading the others.
         stored = self._documents(hits.sparkSession.read, [file for (file,) in files.collect()])
         copies = lookup_join(stored, hits, ["locator"]).where(F.col("original").isNotNull())
         originals = stored.select(F.col("locator").alias("original"), F.col("text").alias("original_text"))

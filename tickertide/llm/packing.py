@@ -47,12 +47,20 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Only ``length`` decides, and it must be from 1 to ``window``. Pieces of equal length are taken in
     the order of a hash of all their columns, which mixes the documents repeatably. Other columns are
-    carried along, except that those named like the two new ones are replaced. The driver sees one
-    count for each length, and no piece.
+    carried along, except that those named like the two new ones are replaced. They take no part
+    in the sort, and the session collects only one count for each length.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
-    length = F.zeroifnull("length")
-    counts = dict(pieces.groupBy(F.least(F.greatest(length, F.lit(0)), F.lit(window + 1))).count().collect())
+    # Lengths that fit no window are only told apart as too short or too long, which bounds the counts.
+    length = F.least(F.greatest("length", F.lit(0)), F.lit(window + 1))
+    pieces = stage(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("piece"),
+            F.monotonically_increasing_id().alias("piece_no"),
+            length.alias("length"),
+            F.xxhash64("*").alias("lot"),
+        )
+    )
+    counts = dict(pieces.groupBy("length").count().collect())
     first_piece, first_window, per_window, first_offset = (
         np.array(list(best_fit_decreasing(counts, window)), np.int64).reshape(-1, 4).T
     )
@@ -64,10 +72,10 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     ship_package()
-    wrapped = pieces.select(F.struct("*").alias("piece"), length.alias("length"), F.xxhash64("*").alias("lot"))
-    numbered = with_position(wrapped, [F.desc("length"), "lot"])
+    numbered = with_position(pieces.drop("piece"), [F.desc("length"), "lot", "piece_no"])
     places = F.arrow_udf(place, "struct<sequence_id long, offset long>")("position", "length")
-    return numbered.select("piece", places.alias("place")).select("piece.*", "place.*")
+    placed = lookup_join(pieces, numbered.select("piece_no", places.alias("place")), ["piece_no"])
+    return placed.select("piece.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
