@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.operators.joins import lookup_join
+from tickertide.operators.joins import lookup_by_key, salted_join
+from tickertide.session import broadcast_limit
 
 # Join keys stop at this length, so that a long text does not yield one key per character.
 # A longer token still matches in full: the join condition compares all of it.
@@ -14,14 +15,20 @@ def prefix_matches(texts: DataFrame, dictionary: DataFrame, column: str) -> Data
     """Pair each row with every ``(priority, token)`` whose token begins its text.
 
     A join on ``startswith`` alone would compare every text with every token. Joining on the
-    text's leading characters turns it into a hash join.
+    text's leading characters, in only the lengths that tokens have, turns it into a hash join.
+    Short keys are hot, so a dictionary that is too large to broadcast is joined with salt.
     """
-    text = F.col(column)
-    lengths = F.sequence(F.lit(0), F.least(F.length(text), F.lit(_KEY_LENGTH)))
-    keyed = texts.withColumn("_length", F.explode(lengths))
-    same_key = F.left(text, F.col("_length")) == F.left("token", F.lit(_KEY_LENGTH))
-    tokens = dictionary.groupBy("token").agg(F.min("priority").alias("priority"))
-    return keyed.join(tokens, same_key & text.startswith(F.col("token"))).drop("_length")
+    text, token_key = F.col(column), F.left("token", F.lit(_KEY_LENGTH))
+    lengths, size = dictionary.agg(F.collect_set(F.length(token_key)), F.sum(2 * F.octet_length("token") + 32)).first()
+    own_lengths = F.expr(f"cast(array({', '.join(map(str, sorted(lengths)))}) as array<int>)")
+    keyed = texts.withColumn("_length", F.explode(own_lengths)).where(F.col("_length") <= F.length(text))
+    keyed = keyed.withColumn("_key", F.left(text, F.col("_length")))
+    tokens = dictionary.groupBy("token").agg(F.min("priority").alias("priority")).withColumn("_key", token_key)
+    if (size or 0) <= broadcast_limit(texts.sparkSession):
+        joined = keyed.join(F.broadcast(tokens), "_key")
+    else:
+        joined = salted_join(keyed, tokens, ["_key"], [column])
+    return joined.where(text.startswith(F.col("token"))).drop("_key", "_length")
 
 
 def best_tokens(rows: DataFrame, dictionary: DataFrame, column: str = "symbol") -> DataFrame:
@@ -35,4 +42,4 @@ def longest_prefix_match(rows: DataFrame, dictionary: DataFrame, column: str = "
 
     The best token is the longest whenever the dictionary lists longer tokens first.
     """
-    return lookup_join(rows, best_tokens(rows, dictionary, column), [column])
+    return lookup_by_key(rows, [column], lambda texts: best_tokens(texts, dictionary, column))
