@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, files_in, listing, page, pages, values
 from tickertide.jobs import prices
+from tickertide.plans import prices as price_plans
 from tickertide.sources import feeds
 
 GOOD = json.dumps({"data": [listing("AAA", "a", price=1)]})
@@ -27,6 +29,34 @@ def test_listing_pages_are_classified(spark):
     assert statuses(spark, feeds.parse_listing_pages, expected) == expected
 
 
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    tails = ['],"x":[1', '],"values":[{}', '],"closed":true}', "]}", ",{}]}", ',{"data":[{"slug":"x"}]}]}']
+    for parse, good in ((feeds.parse_listing_pages, GOOD), (feeds.parse_quote_pages, '{"a":{"usd":1}}')):
+        assert set(statuses(spark, parse, [good + tail for tail in tails]).values()) == {"not_json"}
+
+
+def test_only_objects_are_records_and_only_strings_are_names(spark):
+    named = [listing({"x": 1}, False), listing(7, ["a"]), listing("7", "false", "2025-01-06T12:30Z")]
+    in_a_string = json.dumps(listing("AAA", "a"))
+    escaped = json.dumps({"data": [in_a_string]}).replace('"{', '"\\u007b')
+    records = feeds.flatten_listings(pages(spark, page(1, named), page(2, [in_a_string, *named]), page(3, escaped)))
+    records = records.withColumn("updated", F.unix_seconds("last_updated"))
+    expected, nothing = [(None, None, at(12))] * 2 + [("7", "false", at(12.5))], [(None, None, None)]
+    found = [row[2:] for row in values(records, "page_id", "pos", "symbol", "slug", "updated")]
+    assert found == expected + nothing + expected + nothing
+
+
+def test_failed_newest_loads_do_not_make_the_whole_archive_be_parsed(spark, monkeypatch):
+    def counting(chosen):
+        parsed.update(values(chosen, "page_id"))
+        return feeds.listing_rows(chosen)
+
+    parsed = set()
+    monkeypatch.setattr(price_plans, "listing_rows", counting)
+    records, is_usable = price_plans.newest_load(pages(spark, *(page(n, GOOD if n < 38 else "", n) for n in range(40))))
+    assert is_usable and values(records, "page_id") == [37, 38, 39] and parsed == {36, 37, 38, 39}
+
+
 def test_quote_pages_are_classified(spark):
     expected = {
         **dict.fromkeys(['{"a": {}', '{"a": {}} x'], "not_json"),

@@ -16,8 +16,8 @@ MICROS = 1_000_000
 # From this minute on, a quote is filed under the hour of its fetch instead of its own.
 LATE_FETCH_MINUTE = 44
 
-# An ISO-8601 date and time with an optional fraction, then Z or an offset.
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO-8601 date and time with optional seconds and fraction, then Z or an offset.
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # 1970-01-01 was a Thursday, three days after a Monday.
 _DAYS_SINCE_MONDAY = 3
@@ -70,7 +70,8 @@ def monday(day: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The timestamp that ISO-8601 text names, or null. Text without a zone names no instant."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
 def minute_epoch(instant: Column) -> Column:

@@ -32,19 +32,24 @@ def is_usable_listing() -> Column:
 def newest_load(pages: DataFrame) -> tuple[DataFrame, bool]:
     """The staged records of the newest load that has a usable one, and whether there is such a load.
 
-    The failed loads after it come along, to be quarantined. Earlier loads are parsed only if the
-    very last one failed.
+    The failed loads after it come along, to be quarantined. If the last load failed, the search
+    walks back through twice as many loads at each step, so it parses few that it does not need.
     """
-
-    def since_last_load_of(rows: DataFrame) -> tuple[DataFrame, bool]:
-        micros = rows.agg(F.unix_micros(F.max("load_at"))).first()[0]
-        chosen = pages if micros is None else pages.where(F.col("load_at") >= F.timestamp_micros(F.lit(micros)))
-        return stage_and_measure(listing_rows(chosen), F.count_if(is_usable_listing()) > 0)
-
-    records, is_usable = since_last_load_of(pages)
-    if is_usable:
-        return records, True
-    return since_last_load_of(listing_rows(pages).where(is_usable_listing()))
+    loaded = F.unix_micros("load_at")
+
+    def since(micros: int | None) -> Column:
+        return F.lit(True) if micros is None else F.col("load_at") >= F.timestamp_micros(F.lit(micros))
+
+    loads, oldest = 1, pages.agg(F.max(loaded)).first()[0]
+    while True:
+        parsed = listing_rows(pages.where(since(oldest)))
+        usable = F.struct(F.count_if(is_usable_listing()), F.max(F.when(is_usable_listing(), loaded)))
+        records, (count, newest) = stage_and_measure(parsed, usable)
+        if count or oldest is None:
+            return records.where(since(newest)), count > 0
+        loads *= 2
+        starts = pages.select(loaded.alias("micros")).distinct().orderBy(F.desc("micros"))
+        (oldest,) = starts.offset(loads - 1).first() or (None,)
 
 
 def batch_timestamp(records: DataFrame) -> Column:

@@ -5,9 +5,12 @@ ok gives no records at all, even if it was cut off after some complete ones. On
 value of the wrong type becomes null and costs nothing else.
 """
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tickertide.functions.ids import LISTING_SOURCE
 from tickertide.functions.numbers import finite
@@ -20,11 +23,15 @@ OK = "ok"
 QUOTE_FIELDS = ("usd", "usd_24h_change", "usd_market_cap", "usd_24h_vol")
 
 _USD = struct(doubles(*MARKET_FIELDS), last_updated=TEXT)
-_LISTING_RECORD = struct(doubles(*SUPPLY_FIELDS), symbol=TEXT, slug=TEXT, quote=struct(USD=_USD))
+# Any JSON value can be read as text, whereas a variant remembers whether it was a string.
+_LISTING_RECORD = struct(doubles(*SUPPLY_FIELDS), symbol=VariantType(), slug=VariantType(), quote=struct(USD=_USD))
 _QUOTE_ENTRY = doubles(*QUOTE_FIELDS, "last_updated_at")
 
 _PAGE_COLUMNS = ("page_id", "load_at", "page", "fetched_at")
 
+# No body can know this, so none can imitate the end of the envelope that it is parsed in.
+_SEAL = f"seal_{uuid4().hex}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,8 +41,16 @@ _STRICT_JSON = {
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Give each page its ``status`` and an array of ``items``, one per record."""
-    texts = F.from_json("body", struct(data=ArrayType(TEXT)), _STRICT_JSON)["data"]
-    one_by_one = F.transform(texts, lambda text: F.from_json(text, _LISTING_RECORD, _STRICT_JSON))
+
+    def element_texts(body: Column) -> Column:
+        return F.from_json(body, struct(data=ArrayType(TEXT)), _STRICT_JSON)["data"]
+
+    # A space after each opening brace vanishes from an object, but stays in a string that holds one.
+    one_by_one = F.zip_with(
+        element_texts(F.col("body")),
+        element_texts(F.regexp_replace("body", r"\{|\\u007[bB]", "$0 ")),
+        lambda text, spaced: F.from_json(F.when(spaced.rlike(r"\A\{[^ ]"), text), _LISTING_RECORD, _STRICT_JSON),
+    )
     parsed = _with_document(pages, struct(data=ArrayType(_LISTING_RECORD)))
     return _classify(parsed, F.col("document.data"), one_by_one)
 
@@ -62,8 +77,8 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     return _item_rows(
         parse_listing_pages(pages),
         F.lit(LISTING_SOURCE).alias("source"),
-        F.col("item.symbol").alias("symbol"),
-        F.col("item.slug").alias("slug"),
+        _string(F.col("item.symbol")).alias("symbol"),
+        _string(F.col("item.slug")).alias("slug"),
         *(finite(F.col(f"item.{name}")).alias(name) for name in SUPPLY_FIELDS),
         *(finite(F.col(f"item.quote.USD.{name}")).alias(name) for name in MARKET_FIELDS),
         parse_instant(F.col("item.quote.USD.last_updated")).alias("last_updated"),
@@ -90,19 +105,24 @@ def unpivot_quotes(pages: DataFrame) -> DataFrame:
     return quote_rows(pages).where("pos IS NOT NULL").drop("status", "body")
 
 
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def _envelope(shape: DataType) -> Column:
-    """Parse the body inside an envelope, because ``from_json`` ignores text after the first value."""
-    wrapped = F.concat(F.lit('{"values":['), F.col("body"), F.lit('],"closed":true}'))
-    return F.from_json(wrapped, struct(values=ArrayType(shape), closed=BooleanType(), mismatch=TEXT), _STRICT_JSON)
+    """Parse the body as the first of two values, because ``from_json`` ignores text after a value."""
+    seal = {"data": [{"slug": _SEAL}]} if isinstance(shape, StructType) else {_SEAL: {}}
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), F.col("body"), F.lit(f",{json.dumps(seal)}]}}"))
+    return F.from_json(wrapped, struct(**{_SEAL: ArrayType(shape)}, mismatch=TEXT), _STRICT_JSON)
 
 
 def _is_intact(envelope: Column) -> Column:
     """Whether the body was exactly one JSON value, of the shape that was asked for."""
-    return envelope["closed"] & envelope["mismatch"].isNull() & (F.size(envelope["values"]) == 1)
+    return envelope["mismatch"].isNull() & F.get(envelope[_SEAL], 1).cast("string").contains(_SEAL)
 
 
 def _document(envelope: Column) -> Column:
-    return F.when(_is_intact(envelope), F.get(envelope["values"], 0))
+    return F.when(_is_intact(envelope), F.get(envelope[_SEAL], 0))
 
 
 def _with_document(pages: DataFrame, shape: DataType) -> DataFrame:

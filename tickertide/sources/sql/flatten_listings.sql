@@ -6,8 +6,8 @@ WITH records AS (
     SELECT *, item -> '$.quote.USD' AS usd FROM records
 )
 SELECT page_id, load_at, page, pos::INT AS pos, 'CMC' AS source,
-       item ->> 'symbol' AS symbol,
-       item ->> 'slug' AS slug,
+       CASE WHEN json_type(item -> 'symbol') = 'VARCHAR' THEN item ->> 'symbol' END AS symbol,
+       CASE WHEN json_type(item -> 'slug') = 'VARCHAR' THEN item ->> 'slug' END AS slug,
        try_cast((item -> 'max_supply')::TEXT AS DOUBLE) AS max_supply,
        try_cast((item -> 'circulating_supply')::TEXT AS DOUBLE) AS circulating_supply,
        try_cast((item -> 'total_supply')::TEXT AS DOUBLE) AS total_supply,
@@ -21,5 +21,6 @@ SELECT page_id, load_at, page, pos::INT AS pos, 'CMC' AS source,
        try_cast((usd -> 'market_cap_dominance')::TEXT AS DOUBLE) AS market_cap_dominance,
        try_cast((usd -> 'fully_diluted_market_cap')::TEXT AS DOUBLE) AS fully_diluted_market_cap,
        CASE WHEN regexp_matches(usd ->> 'last_updated', 'T.*(Z|[+-][0-9:]+)$')
-            THEN try_cast(usd ->> 'last_updated' AS TIMESTAMPTZ) END AS last_updated
+            THEN try_cast(regexp_replace(usd ->> 'last_updated', '(T..:..)([Z+-])', '\1:00\2') AS TIMESTAMPTZ)
+       END AS last_updated
 FROM quoted
