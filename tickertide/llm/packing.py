@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             F.monotonically_increasing_id().alias("piece_no"),
             length.alias("length"),
             F.xxhash64("*").alias("lot"),
-        )
+        ),
+        compression="zstd",
     )
     counts = dict(pieces.groupBy("length").count().collect())
     first_piece, first_window, per_window, first_offset = (

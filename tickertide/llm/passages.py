@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickertide.llm.batches import in_blocks, offsets_of
 from tickertide.llm.chaining import Match, align_chain, collinear_chains
 from tickertide.llm.words import WORD, run_hashes, word_hashes
-from tickertide.operators.joins import keep_keys, lookup_join, salted_join
+from tickertide.operators.joins import hot_keys, keep_keys, lookup_join, salted_join, skewed_join
 from tickertide.session import ship_package
 from tickertide.sources.scratch import stage, stage_and_measure
 
@@ -139,7 +139,9 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
             F.count("*").alias("documents"),
         )
     )
-    return lookup_join(seeds, firsts.where("documents > 1").drop("documents"), ["seed"]).where("source_id < doc_id")
+    shared, total = stage_and_measure(firsts.where("documents > 1"), F.sum("documents"))
+    hot = hot_keys(shared, ["seed"], "documents", total)
+    return skewed_join(seeds.drop("leads"), shared.drop("documents"), hot).where("source_id < doc_id")
 
 
 def _minimisers(rules: PassageRules, runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
