@@ -6,6 +6,7 @@ Each round can be undone by subtracting, so numbers of one shape are mapped one
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 _ROUNDS = 10
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def digit(value: Column, radix: Column | int) -> Column:
     """One digit of a mixed-radix number: a ``value`` from 0 to below ``radix``."""
     return F.struct(value.cast("long").alias("value"), F.lit(radix).cast("long").alias("radix"))
@@ -35,15 +41,15 @@ class Feistel:
             def changes(place: Column) -> Column:
                 return (place * 2 < F.size(number)) == (round_no % 2 == 0)
 
-            def shifted(old: Column, place: Column) -> Column:
-                other_half = F.filter(number["value"], lambda _, other: ~changes(other)).cast("array<string>")
-                shape = number["radix"].cast("array<string>")
-                message = F.concat_ws(",", key, F.lit(tweak), shape, round_no, place, other_half, key)
-                shift = F.conv(F.substring(F.sha2(message, 256), 1, 14), 16, 10).cast("long")
+            def shifted(digest: Column, old: Column, place: Column) -> Column:
+                shift = F.pmod(F.xxhash64(place, digest), old["radix"])
                 new = F.pmod(old["value"] + (-shift if self.inverse else shift), old["radix"])
-                return digit(F.when(changes(place), new).otherwise(old["value"]), old["radix"])
+                return F.when(changes(place), digit(new, old["radix"])).otherwise(old)
 
-            return F.transform(number, shifted)
+            other_half = F.filter(number["value"], lambda _, place: ~changes(place)).cast("array<string>")
+            shape = number["radix"].cast("array<string>")
+            keyed_hash = F.sha2(F.concat_ws(",", key, F.lit(tweak), shape, round_no, other_half, key), 256)
+            return let(keyed_hash, lambda digest: F.transform(number, lambda old, place: shifted(digest, old, place)))
 
         start = digits.cast("array<struct<value: long, radix: long>>")
         return F.aggregate(F.lit(list(rounds)), start, apply_round)["value"]

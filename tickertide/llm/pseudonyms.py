@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.llm.feistel import Feistel, digit
+from tickertide.llm.feistel import Feistel, digit, let
 
 _ALPHANUMERIC = "[A-Za-z0-9]"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -55,7 +55,7 @@ def _iban(value: Column, permute: Feistel) -> Column:
         return F.format_string("%02d", 98 - rest)
 
     other = _permute_characters(account, permute, country)
-    return F.when(check == check_digits(account), _let(other, lambda new: F.concat(country, check_digits(new), new)))
+    return F.when(check == check_digits(account), let(other, lambda new: F.concat(country, check_digits(new), new)))
 
 
 def _card(value: Column, permute: Feistel) -> Column:
@@ -70,9 +70,9 @@ def _card(value: Column, permute: Feistel) -> Column:
         account = F.transform(F.slice(numbers, 2, F.size(numbers) - 2), lambda number: digit(number, 10))
         body = F.concat(F.slice(numbers, 1, 1), permute(account, "card"))
         is_valid = luhn_digit(F.slice(numbers, 1, F.size(numbers) - 1)) == F.element_at(numbers, -1)
-        return F.when(is_valid, _splice(value, r"\d", _let(body, lambda new: F.array_append(new, luhn_digit(new)))))
+        return F.when(is_valid, _splice(value, r"\d", let(body, lambda new: F.array_append(new, luhn_digit(new)))))
 
-    return _let(_numbers(value, r"\d"), replaced)
+    return let(_numbers(value, r"\d"), replaced)
 
 
 def _north_american_phone(value: Column, permute: Feistel) -> Column:
@@ -100,7 +100,7 @@ def _social_security_number(value: Column, permute: Feistel) -> Column:
         return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
 
     is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(is_valid, _let(permute(digits, "ssn"), written))
+    return F.when(is_valid, let(permute(digits, "ssn"), written))
 
 
 def _ip_address(value: Column, permute: Feistel) -> Column:
@@ -126,9 +126,9 @@ def _date(layout: str, value: Column, permute: Feistel) -> Column:
 
     def replaced(day: Column) -> Column:
         digits = F.array(digit(F.floor(day / low), high), digit(day % low, low))
-        return F.when(day.between(0, high * low - 1), _let(permute(digits, "date"), written))
+        return F.when(day.between(0, high * low - 1), let(permute(digits, "date"), written))
 
-    return _let(F.datediff(F.try_to_date(value, layout), first_day), replaced)
+    return let(F.datediff(F.try_to_date(value, layout), first_day), replaced)
 
 
 # How each kind of value is written, and what gives its pseudonym, or null if it is not valid.
@@ -189,11 +189,6 @@ def _splice(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _found(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
