@@ -1,20 +1,24 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of
-input tables. All but the last return the columns of ``documents``.
+input tables. All but the last return the columns of ``documents``. Run as a script, it writes the
+padded sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.llm.boilerplate import drop_boilerplate
 from tickertide.llm.jaccard import JaccardJoin
 from tickertide.llm.language import identify_language, train_dictionaries
-from tickertide.llm.packing import cut_pieces, pack_pieces
+from tickertide.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tickertide.llm.pseudonyms import pseudonymize
 from tickertide.llm.queries import packing_tokenizer, pseudonym_secret
 from tickertide.llm.tables import read_documents
-from tickertide.sources.scratch import stage
+from tickertide.session import build_session
+from tickertide.sources.scratch import scratch_space, stage
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +67,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a corpus, and remove the intermediate files."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("inputs", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_space(spark):
+        assemble_sequences(run(spark, args.inputs), pad_id=packing_tokenizer().end_id).write.parquet(args.output)
+
+
 def _as_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+
+
+if __name__ == "__main__":
+    main()
