@@ -38,6 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert [piece.ids for piece in pieces] == [ids.tobytes() for ids in expected]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     write_documents(tmp_path / "documents.parquet", [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main()
+    assert spark.read.parquet(str(tmp_path / "sequences")).count() == 0

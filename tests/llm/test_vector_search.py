@@ -40,7 +40,8 @@ def test_clustered_vectors_of_many_lengths_need_few_probes_even_if_a_third_are_e
     matrix = clustered(3000, generator) * generator.uniform(0.7, 1.4, (3000, 1)).astype(np.float32)
     matrix[::3] = matrix[0]
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
-    index, asked = VectorIndex.build(vectors, levels=5, sample_rows=1500, tile_rows=200), vectors.where("vec_id % 20 = 0")
+    index = VectorIndex.build(vectors, levels=5, sample_rows=1500, tile_rows=200)
+    asked = vectors.where("vec_id % 20 = 0")
     probes = index.probes_for(asked, 10)
     assert probes <= 8 and index.sizes.sum() == 3000
     assert recall_of(index.search(asked, 10, probes).collect(), np.arange(3000), matrix.astype(float), 10) >= 0.9

@@ -113,7 +113,7 @@ class ExactDedup:
         # A stream accepts a single file only if it is named by a pattern.
         parent, name = posixpath.split(self.source.rstrip("/"))
         reader = reader.schema("doc_id long, text string").option("recursiveFileLookup", "true")
-        rows = reader.parquet(f"{parent}/{{{name}}}" if files is None else self.source)
+        rows = reader.parquet(posixpath.join(parent, f"{{{name}}}") if files is None else self.source)
         if files is not None:
             rows = rows.where(F.col("_metadata.file_path").isin(files))
         locator = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))

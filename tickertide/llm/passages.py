@@ -110,7 +110,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 def _aligned(docs: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``passages`` that the seeds lead to, and the ``open_seeds`` that may hide more."""
-    matched = _seed_matches(seeds).groupBy("doc_id").agg(F.collect_list(F.struct(*_MATCHED_SEED)).alias("seeds"))
+    matched = _seed_matches(seeds).groupBy("doc_id").agg(F.collect_set(F.struct(*_MATCHED_SEED)).alias("seeds"))
     chained = stage(matched.mapInArrow(partial(_chain_documents, rules), from_arrow_schema(_CHAINED)))
 
     wanted = chained.select("doc_id", F.inline("blocks"))
@@ -120,7 +120,7 @@ def _aligned(docs: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFram
         salted_join(wanted, fetched, ["source_id", "block"], ["doc_id"])
         .dropna()
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "words"))).alias("fetched"))
+        .agg(F.sort_array(F.collect_set(F.struct("source_id", "block", "words"))).alias("fetched"))
         .join(chained.drop("blocks"), "doc_id")
     )
     marked = lookup_join(docs, chained.select("doc_id", F.lit(True).alias("chained")), ["doc_id"])

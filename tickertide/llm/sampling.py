@@ -17,7 +17,8 @@ def bounded_sample(rows: DataFrame, size: int, drawn_by: str, strata: Sequence[s
     size costs its task the same.
     """
     rows = rows.withColumn("_stratum", F.xxhash64(F.lit(0), *strata))
-    counted = lookup_join(rows, rows.groupBy("_stratum").agg(F.count("*").alias("_rows")), ["_stratum"])
+    sizes = rows.groupBy("_stratum").agg(F.approx_count_distinct(drawn_by, 0.1).alias("_rows"))
+    counted = lookup_join(rows, sizes, ["_stratum"])
     lot = F.pmod(F.xxhash64(drawn_by), _LOTS)
     thinned = counted.where(lot / _LOTS * F.col("_rows") <= 3 * size).distinct()
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy(lot, drawn_by))
