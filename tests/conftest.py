@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from hypothesis import settings
 
-from tests.building import configured
 from tickertide.jobs.store import Store
-from tickertide.session import BROADCAST_BYTES, build_session
+from tickertide.session import BROADCAST_BYTES, build_session, configured
 
 # Every example runs Spark jobs, so few are tried, and the same ones each time.
 settings.register_profile("spark", max_examples=4, deadline=None, derandomize=True, database=None)
@@ -36,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,13 +6,13 @@ from random import Random
 
 import pytest
 
-from tests.building import configured, frame, values
+from tests.building import frame, values
 from tickertide.operators import point_in_time
 from tickertide.operators.asof import asof_join
 from tickertide.operators.gaps import fill_gaps
 from tickertide.operators.rolling import Frame, with_moments
 from tickertide.operators.series import Series, split_series, with_previous_total, with_previous_value
-from tickertide.session import SERIES_ROWS
+from tickertide.session import SERIES_ROWS, configured
 
 SCHEMA = "key string, time long, id long, x double, first_run long, last_run long, emitted boolean"
 ORDER = ["time", "id"]
