@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tests.building import configured
+from tests.building import dictionary, mention, mentions
 from tickertide.cli import QUERIES
+from tickertide.operators import prefixes
 from tickertide.operators.joins import broadcast_if_small, unseen_rows
 from tickertide.plans import cleaning, market, metrics
-from tickertide.session import BROADCAST_BYTES
+from tickertide.session import BROADCAST_BYTES, SERIES_ROWS, configured
 from tickertide.sources.inputs import Inputs
+from tickertide.sources.scratch import stage
 
 
 @pytest.fixture
@@ -38,11 +40,27 @@ def test_cleaning_does_not_shuffle_the_mentions(inputs, plan_of):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_mapping_beyond_the_broadcast_limit_is_shuffled(spark, inputs, plan_of):
+def test_a_mapping_beyond_the_broadcast_limit_is_shuffled(spark, inputs, plan_of, monkeypatch):
+    monkeypatch.setattr(prefixes, "stage", lambda rows: rows)
     with configured(spark, {BROADCAST_BYTES: 100}):
         assert "SortMergeJoin" in plan_of(cleaning.clean_mentions(inputs.mentions, inputs.dictionary))
 
 
+def test_a_backfill_reads_its_source_three_times_when_nothing_is_small(spark, data_dir, monkeypatch):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    raw = stage(mentions(spark, [mention(hour, name) for hour in range(400) for name in ("AAA", f"AAA{hour}")]))
+    monkeypatch.setattr(Inputs, "mentions", raw.mapInArrow(counting, raw.schema))
+    monkeypatch.setattr(Inputs, "dictionary", dictionary(spark, "AAA"))
+    with configured(spark, {BROADCAST_BYTES: 1_000, SERIES_ROWS: 400}):
+        assert QUERIES["backfill_metrics"](spark, data_dir).count() > 0
+    assert rows_read.value == 3 * 800
+
+
 def test_seen_keys_are_broadcast_only_once_they_are_measured(inputs, plan_of):
     assert "Broadcast" not in plan_of(unseen_rows(inputs.mentions, inputs.copied_ids))
     assert "BroadcastHashJoin" in plan_of(unseen_rows(inputs.mentions, broadcast_if_small(inputs.copied_ids)))
@@ -50,7 +68,7 @@ def test_seen_keys_are_broadcast_only_once_they_are_measured(inputs, plan_of):
 
 def test_a_good_page_is_parsed_once_and_repeats_are_dropped_before_the_shuffle(inputs, plan_of):
     plan = plan_of(market.listings_per_load(inputs.listing_pages))
-    assert plan.count("StructField(values,ArrayType(StructType(StructField(data") == 1
+    assert plan.count(",ArrayType(StructType(StructField(data") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 

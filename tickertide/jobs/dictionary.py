@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.operators.joins import broadcast_if_small, keep_keys
 from tickertide.operators.ordering import with_position
+from tickertide.operators.prefixes import best_tokens
 from tickertide.plans.cleaning import clean_rows
 from tickertide.sources.scratch import stage
 from tickertide.sources.tables import Table
@@ -15,16 +17,24 @@ def extend_dictionary(dictionary: DataFrame, symbols: DataFrame) -> DataFrame:
     return with_position(tokens, [F.length("token").desc(), "token"], "priority")
 
 
-def reclean(raw: DataFrame, dictionary: DataFrame, cleaned: Table) -> DataFrame:
+def reclean(raw: DataFrame, dictionary: DataFrame, cleaned: Table, previous: DataFrame | None = None) -> DataFrame:
     """Give stored rows the symbol that ``dictionary`` yields for them, and return the changes.
 
-    The cleaned table has lost the spellings, so they come from ``raw``. Only the days that hold a
-    changed row are rewritten.
+    The cleaned table has lost the spellings, so they come from ``raw``. If all rows were cleaned with
+    one ``previous`` dictionary, only the spellings whose token has changed are looked for. Only the
+    days that hold a changed row are rewritten.
     """
-    wanted = clean_rows(raw.select("id", "symbol"), dictionary).withColumnRenamed("symbol", "new_symbol")
+    raw = raw.select("id", "symbol")
+    if previous is not None:
+        spellings = stage(raw.select("symbol").distinct())
+        before, after = (best_tokens(spellings, tokens).drop("rows") for tokens in (previous, dictionary))
+        both = before.toDF("symbol", "before").join(after, "symbol")
+        raw = stage(keep_keys(raw, both.where("NOT before <=> token").select("symbol")))
+    wanted = broadcast_if_small(clean_rows(raw, dictionary).withColumnRenamed("symbol", "new_symbol"))
     stored = cleaned.read().select("id", "timestamp", F.col("symbol").alias("old_symbol"))
     changes = stage(
-        stored.join(wanted, "id")
+        stored.hint("merge")
+        .join(wanted, "id")
         .where("old_symbol != new_symbol")
         .select("id", "timestamp", "raw_symbol", "old_symbol", "new_symbol")
     )

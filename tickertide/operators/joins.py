@@ -1,6 +1,6 @@
 """Equi-joins that measure a side before they broadcast it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -38,18 +38,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     lookup, small = _stage_and_check(lookup)
     if small:
         return rows.join(F.broadcast(lookup), key, "left")
-    return skewed_join(rows, lookup, _distinct_and_hot_keys(rows, key)[1])
+    sizes, total = stage_and_measure(rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.sum("_rows"))
+    return skewed_join(rows, lookup, hot_keys(sizes, key, "_rows", total))
 
 
-def lookup_by_key(rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add to ``rows`` what ``compute`` makes of their distinct keys, in at most one row per key.
+def hot_keys(sizes: DataFrame, key: Sequence[str], size: str, total: int | None) -> DataFrame:
+    """The keys whose ``size`` is so large a share of the ``total`` that there can be only a few."""
+    return sizes.where(F.col(size) > max((total or 0) // _MAX_HOT_KEYS, 1)).select(*key)
 
-    One count finds both the distinct and the hot keys. If the join needs a shuffle, its result is
-    staged, so it is cheap to read repeatedly at any size.
-    """
-    distinct, hot = _distinct_and_hot_keys(rows, list(key))
-    lookup, small = _stage_and_check(compute(distinct))
-    return rows.join(F.broadcast(lookup), list(key), "left") if small else stage(skewed_join(rows, lookup, hot))
+
+def skewed_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> DataFrame:
+    """Left-join rows to a large lookup on the columns of ``hot``, whose keys bypass the shuffle."""
+    key = hot.columns
+    aliases = {name: f"_hot_{name}" for name in key}
+    entries, small = _stage_and_check(hot.join(lookup, key, "left").withColumnsRenamed(aliases))
+    if not small:
+        numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+        return salted_join(numbered, lookup, key, ["_row"]).drop("_row")
+
+    entries = F.broadcast(entries)
+    is_hot = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
+    tail = rows.join(entries, is_hot, "left_anti").join(lookup.hint("merge"), key, "left")
+    return tail.unionByName(rows.join(entries, is_hot).drop(*aliases.values()))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -69,31 +79,6 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, marked, keys.columns).where("_kept").select(*rows.columns)
 
 
-def hot_keys(sizes: DataFrame, key: Sequence[str], size: str, total: int | None) -> DataFrame:
-    """The keys whose ``size`` is so large a share of the ``total`` that there can be only a few."""
-    return sizes.where(F.col(size) > max((total or 0) // _MAX_HOT_KEYS, 1)).select(*key)
-
-
-def skewed_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> DataFrame:
-    """Left-join rows to a large lookup on the columns of ``hot``, whose keys bypass the shuffle."""
-    key = hot.columns
-    aliases = {name: f"_hot_{name}" for name in key}
-    hot, small = _stage_and_check(hot.join(lookup, key, "left").withColumnsRenamed(aliases))
-    if not small:
-        numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-        return salted_join(numbered, lookup, key, ["_row"]).drop("_row")
-
-    hot = F.broadcast(hot)
-    is_hot = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
-    tail = rows.join(hot, is_hot, "left_anti").join(lookup.hint("merge"), key, "left")
-    return tail.unionByName(rows.join(hot, is_hot).drop(*aliases.values()))
-
-
-def _distinct_and_hot_keys(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    sizes, total = stage_and_measure(rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.sum("_rows"))
-    return sizes.select(*key), hot_keys(sizes, key, "_rows", total)
-
-
 def _stage_and_check(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Stage ``rows`` and say whether their uncompressed size is within the broadcast limit."""
     widths = [F.lit(8 * (len(rows.columns) + 1))]

@@ -3,43 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.operators.joins import lookup_by_key, salted_join
+from tickertide.operators.joins import hot_keys, salted_join, skewed_join
 from tickertide.session import broadcast_limit
+from tickertide.sources.scratch import stage, stage_and_measure
 
 # Join keys stop at this length, so that a long text does not yield one key per character.
-# A longer token still matches in full: the join condition compares all of it.
+# A longer token still matches in full: all of it is compared after the join.
 _KEY_LENGTH = 32
 
+# What a broadcast row takes besides its text.
+_ROW_BYTES = 32
 
-def prefix_matches(texts: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """Pair each row with every ``(priority, token)`` whose token begins its text.
 
-    A join on ``startswith`` alone would compare every text with every token. Joining on the
-    text's leading characters, in only the lengths that tokens have, turns it into a hash join.
-    Short keys are hot, so a dictionary that is too large to broadcast is joined with salt.
-    """
-    text, token_key = F.col(column), F.left("token", F.lit(_KEY_LENGTH))
-    lengths, size = dictionary.agg(F.collect_set(F.length(token_key)), F.sum(2 * F.octet_length("token") + 32)).first()
-    own_lengths = F.expr(f"cast(array({', '.join(map(str, sorted(lengths)))}) as array<int>)")
-    keyed = texts.withColumn("_length", F.explode(own_lengths)).where(F.col("_length") <= F.length(text))
-    keyed = keyed.withColumn("_key", F.left(text, F.col("_length")))
-    tokens = dictionary.groupBy("token").agg(F.min("priority").alias("priority")).withColumn("_key", token_key)
-    if (size or 0) <= broadcast_limit(texts.sparkSession):
-        joined = keyed.join(F.broadcast(tokens), "_key")
-    else:
-        joined = salted_join(keyed, tokens, ["_key"], [column])
-    return joined.where(text.startswith(F.col("token"))).drop("_key", "_length")
+def prefix_matches(texts: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
+    """Pair each row with every ``(priority, token)`` whose token begins its text."""
+    return _candidates(texts, dictionary, column).where(F.col(column).startswith(F.col("token")))
 
 
 def best_tokens(rows: DataFrame, dictionary: DataFrame, column: str = "symbol") -> DataFrame:
-    """For each distinct text that has a match, the matching ``token`` of smallest priority."""
-    matches = prefix_matches(rows.select(column).distinct(), dictionary, column)
-    return matches.groupBy(column).agg(F.min_by("token", "priority").alias("token"))
+    """Each distinct text with its number of ``rows``, and the matching ``token`` of smallest priority or null."""
+    texts = rows.groupBy(column).agg(F.count("*").alias("rows"))
+    priority = F.when(F.col(column).startswith(F.col("token")), F.col("priority"))
+    best = F.min_by("token", priority).alias("token")
+    return _candidates(texts, dictionary, column).groupBy(column, "rows").agg(best)
 
 
 def longest_prefix_match(rows: DataFrame, dictionary: DataFrame, column: str = "symbol") -> DataFrame:
     """Add to every row its best ``token``, or null. Each distinct text is matched only once.
 
-    The best token is the longest whenever the dictionary lists longer tokens first.
+    The best token is the longest whenever the dictionary lists longer tokens first. If the matches
+    are too many to broadcast, the joined rows are staged, so they are cheap to reread at any size.
     """
-    return lookup_by_key(rows, [column], lambda texts: best_tokens(texts, dictionary, column))
+    measures = F.struct(F.sum("rows"), F.zeroifnull(F.sum(F.octet_length(F.concat(column, "token")) + _ROW_BYTES)))
+    texts, (total, size) = stage_and_measure(best_tokens(rows, dictionary, column), measures)
+    matched = texts.select(column, "token").dropna()
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(matched), column, "left")
+    return stage(skewed_join(rows, matched, hot_keys(texts, [column], "rows", total)))
+
+
+def _candidates(texts: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
+    """Left-join the rows to the tokens that agree with their texts' leading characters.
+
+    A join on ``startswith`` alone would compare every text with every token. Joining on the leading
+    characters, in only the lengths that tokens have, turns it into a hash join. Short keys are hot,
+    so a dictionary that is too large to broadcast is joined with salt.
+    """
+    text, token_key = F.col(column), F.left("token", F.lit(_KEY_LENGTH))
+    measures = F.collect_set(F.length(token_key)), F.zeroifnull(F.sum(2 * F.octet_length("token") + _ROW_BYTES))
+    lengths, size = dictionary.agg(*measures).first()
+    lengths = F.expr(f"cast(array({', '.join(map(str, sorted(lengths)))}) as array<int>)")
+    keyed = texts.withColumn("_key", F.explode_outer(F.array_distinct(F.transform(lengths, lambda n: F.left(text, n)))))
+    tokens = dictionary.groupBy("token").agg(F.min("priority").alias("priority")).withColumn("_key", token_key)
+    if size <= broadcast_limit(texts.sparkSession):
+        return keyed.join(F.broadcast(tokens), "_key", "left").drop("_key")
+    return salted_join(stage(keyed), tokens, ["_key"], [column]).drop("_key")

@@ -82,15 +82,17 @@ class Series:
         return self.rows.drop(BLOCK, POSITION)
 
 
-def split_series(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
+def split_series(rows: DataFrame, key: Sequence[str], order: Sequence[str], total: int | None = None) -> Series:
     """Count each series, and cut only the long ones. ``order`` must not tie within a series.
 
-    ``rows`` is read more than once, so stage it first if it is costly to compute.
+    ``rows`` is read more than once, so stage it first if it is costly to compute. If their ``total``
+    is known and too small for any series to be long, they are not counted.
     """
-    spark = rows.sparkSession
-    lengths, (total, longest) = stage_and_measure(
-        rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.struct(F.sum("_rows"), F.max("_rows"))
-    )
+    spark, longest = rows.sparkSession, total
+    if total is None or total > _series_limit(spark, total):
+        lengths, (total, longest) = stage_and_measure(
+            rows.groupBy(*key).agg(F.count("*").alias("_rows")), F.struct(F.sum("_rows"), F.max("_rows"))
+        )
     if not total:
         return Series(rows, key, order)
     limit = _series_limit(spark, total)

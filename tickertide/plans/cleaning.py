@@ -11,8 +11,8 @@ from tickertide.operators.joins import unseen_rows
 from tickertide.operators.ordering import batch_limit
 from tickertide.operators.prefixes import longest_prefix_match
 from tickertide.schemas import MENTIONS
-from tickertide.session import run_together
 from tickertide.sources.inputs import Inputs
+from tickertide.sources.scratch import stage
 
 
 def clean_rows(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def clean_mentions(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def clean_ingest(raw: DataFrame, seen: DataFrame, dictionary: DataFrame, limit: int | None = None) -> DataFrame:
     """The cleaned rows whose id is not in ``seen``, however old; with a limit, the oldest ones."""
-    return batch_limit(unseen_rows(clean_mentions(raw, dictionary), seen), limit)
+    return clean_mentions(stage(batch_limit(unseen_rows(conform_schema(raw, MENTIONS), seen), limit)), dictionary)
 
 
 def valid_mentions(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -51,6 +51,5 @@ def read_valid_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_cleaned_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
     """The ``clean_mentions`` of a folder of input tables, with their least and greatest timestamp."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.mentions
-    cleaned, bounds = run_together(spark, lambda: clean_mentions(raw, inputs.dictionary), lambda: timestamp_bounds(raw))
-    return cleaned, *bounds
+    cleaned = clean_mentions(inputs.mentions, inputs.dictionary)
+    return cleaned, *timestamp_bounds(cleaned)

@@ -19,7 +19,7 @@ from tickertide.operators.point_in_time import with_moments_as_seen
 from tickertide.operators.rolling import Frame, with_moments
 from tickertide.operators.series import Series, split_series
 from tickertide.schemas import MENTIONS, METRICS
-from tickertide.sources.scratch import stage
+from tickertide.sources.scratch import stage_and_measure
 
 # A run reads this much history, and starts this long after the hour.
 LOOKBACK = 15 * DAY
@@ -73,7 +73,9 @@ def metrics_at(cleaned: DataFrame, end: int, min_count: float | None = None) ->
         wanted &= F.zeroifnull("count") >= min_count
     history = reachable_history(valid_symbols(time_range(cleaned, end - LOOKBACK, end)), wanted)
     # So little is left that storing it costs less than finding it again for each later pass.
-    return metrics_full_history(stage(history)).where(wanted)
+    history, total = stage_and_measure(history.select(*MENTIONS.names), F.count("*"))
+    series = split_series(history, SERIES_KEY, SERIES_ORDER, total)
+    return _metric_columns(with_moments(series, _METRIC_FRAMES).rows).where(wanted)
 
 
 def reachable_history(cleaned: DataFrame, wanted: Column) -> DataFrame:

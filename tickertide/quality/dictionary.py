@@ -26,7 +26,7 @@ def spelling_totals(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_timestamp"),
         )
     )
-    return spellings.join(best_tokens(spellings, dictionary, "raw_symbol"), "raw_symbol", "left")
+    return spellings.join(best_tokens(spellings, dictionary, "raw_symbol").drop("rows"), "raw_symbol", "left")
 
 
 def symbol_mapping(raw: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them with their lineage cut. The codec defaults to the session's."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, compression=compression)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
