@@ -3,11 +3,12 @@
 Spark's overwrite mode deletes the old files first. Here each replacement goes to a new folder
 and becomes current only when a small marker file names it::
 
-    prices/_published/0000000002      lists the folders that make up version 2
+    prices/_published/00000000/0000000002      lists the folders that make up version 2
     prices/v1-3f9c01ab/
     prices/v2-77d2e6c4/
 
-Superseded folders stay, so a reader that is under way is never disturbed.
+Superseded folders stay, so a reader that is under way is never disturbed. Markers are filed by the
+hundred, so finding the newest does not list them all.
 """
 
 import json
@@ -35,11 +36,10 @@ class Version:
 
 def current_version(root: Location) -> Version:
     """The newest published version, or version 0 if nothing was ever replaced."""
-    markers = _markers(root)
-    if not markers:
-        return Version()
-    folder, *kept = (root / _MARKERS / markers[-1]).read_text().splitlines()
-    return Version(int(markers[-1]), folder, tuple(kept))
+    for number, marker in _markers(root):
+        folder, *kept = marker.read_text().splitlines()
+        return Version(number, folder, tuple(kept))
+    return Version()
 
 
 @contextmanager
@@ -48,9 +48,10 @@ def next_version(root: Location, kept: Sequence[str] = ()) -> Iterator[Location]
     number = current_version(root).number + 1
     folder = f"v{number}-{uuid4().hex[:8]}"
     yield root / folder
-    draft = root / _MARKERS / f"draft-{folder}"
+    hundred = root / _MARKERS / f"{number // 100:08d}"
+    draft = hundred / f"draft-{folder}"
     draft.create("\n".join([folder, *kept]))
-    draft.rename(root / _MARKERS / f"{number:010d}")
+    draft.rename(hundred / f"{number:010d}")
 
 
 def read_bookmark(root: Location) -> dict[str, Any]:
@@ -77,7 +78,7 @@ def superseded_paths(root: Location) -> list[str]:
     """
     current = current_version(root)
     partly_kept = {folder.partition("/")[0] for folder in current.kept}
-    unused = [(root / _MARKERS / name).path for name in _markers(root) if int(name) < current.number]
+    unused = [marker.path for number, marker in _markers(root) if number < current.number]
     for name in root.names():
         numbered = re.fullmatch(r"v(\d+)(-\w+)?", name)
         if not numbered or name == current.folder or int(numbered[1]) > current.number:
@@ -87,5 +88,8 @@ def superseded_paths(root: Location) -> list[str]:
     return unused
 
 
-def _markers(root: Location) -> list[str]:
-    return [name for name in (root / _MARKERS).names() if name.isdigit()]
+def _markers(root: Location) -> Iterator[tuple[int, Location]]:
+    """The published versions' numbers and markers, newest first."""
+    for hundred in reversed((root / _MARKERS).names()):
+        folder = root / _MARKERS / hundred
+        yield from ((int(name), folder / name) for name in reversed(folder.names()) if name.isdigit())
