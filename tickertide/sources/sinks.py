@@ -18,14 +18,17 @@ def insert_ignore(rows: DataFrame, target: Table, order: Sequence[Column | str]
     """
     if order:
         rows = first_by_key(rows, target.key, order)
+    key = ["_identity"]
+    rows, stored = rows.withColumn(*key, target.identity()), target.read()
     if target.is_larger_than(broadcast_limit(target.spark)):
         # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
-        rows, key = stage(rows), list(target.key)
-        searched = target.read_days(target.days_of(rows)) if target.key_fixes_day else target.read()
-        stored = broadcast_if_small(searched.select(key).join(broadcast_if_small(rows.select(key)), key, "left_semi"))
-    else:
-        stored = target.read()
-    target.append(unseen_rows(rows, stored, target.key))
+        rows = stage(rows)
+        searched = target.read_days(target.days_of(rows)) if target.key_fixes_day else stored
+        keys = searched.select(target.identity().alias(*key))
+        rows = unseen_rows(rows, broadcast_if_small(keys.join(broadcast_if_small(rows.select(key)), key, "semi")), key)
+    elif target.folders():
+        rows = unseen_rows(rows, stored.select(target.identity().alias(*key)), key)
+    target.append(rows.drop(*key))
 
 
 def replicated_write(rows: DataFrame, targets: Sequence[Table]) -> None:

@@ -1,6 +1,8 @@
 """Stored Parquet tables."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import accumulate
 from uuid import uuid4
@@ -17,6 +19,7 @@ from tickertide.sources.scratch import stage_and_measure
 from tickertide.sources.versions import current_version, next_version
 
 _DAY_FOLDER = "epoch_day"
+_LISTING_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,11 @@ class Table:
         """How many times the table has been replaced, wholly or in part."""
         return current_version(self.root).number
 
+    def identity(self) -> Column:
+        """What two rows agree in if they are the same row: the key, and the day if the key fixes it."""
+        day = [epoch_day(self._seconds()).alias(_DAY_FOLDER)] if self.key_fixes_day else []
+        return F.struct(*self.key, *day)
+
     def folders(self, start: int | None = None, end: int | None = None) -> list[str]:
         """The current folders, relative to the root, that can hold rows of a time range."""
         version = current_version(self.root)
@@ -82,13 +90,20 @@ class Table:
         """The days that hold rows, optionally only those that touch a time range."""
         return {_day_of(folder) for folder in self.folders(start, end)}
 
+    def scattered_days(self, pieces: int) -> set[int | None]:
+        """The days whose rows lie in the folders of at least so many versions."""
+        return {day for day, count in Counter(map(_day_of, self.folders())).items() if count >= pieces}
+
     def folder_sizes(self) -> dict[str, int]:
         """The bytes in each current folder. Every write to a day changes its entries."""
-        return {path: Location(self.spark, path).size() for path in self.paths()}
+        paths = self.paths()
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            return dict(zip(paths, pool.map(lambda path: Location(self.spark, path).size(), paths)))
 
     def days_of(self, rows: DataFrame) -> set[int | None]:
         """The days under which ``rows`` would be filed. ``None`` stands for rows without a time."""
-        return {day for (day,) in rows.select(epoch_day(self._seconds())).distinct().collect()}
+        filed_under = epoch_day(self._seconds()) if self.time_column else F.lit(None)
+        return {day for (day,) in rows.select(filed_under).distinct().collect()}
 
     def read_days(self, days: Collection[int | None]) -> DataFrame:
         """The rows filed under the given days."""
