@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import (
     START,
@@ -26,6 +27,7 @@ from tickertide.jobs import cycle, ingest, metrics, serving
 from tickertide.jobs.dictionary import extend_dictionary, reclean
 from tickertide.plans.metrics import backfill_metrics
 from tickertide.sources.inputs import Inputs
+from tickertide.sources.sinks import insert_ignore
 
 
 @pytest.fixture
@@ -62,16 +64,57 @@ def test_a_restarted_backlog_keeps_its_finished_batches(spark, store):
     assert values(target.read(), "batch_no", "id") == [(1, "0"), (1, "2"), (2, "3"), (2, "4"), (3, "untimed")]
 
 
+@pytest.mark.parametrize("committed", ["0", "25", "1456"])
+def test_a_half_committed_backlog_is_completed_as_an_unbroken_run_would_have(spark, store, committed):
+    raw = mentions(spark, [mention(n, id=str(n)) for n in range(7)])
+    target = store.table("batched", ingest.BATCHED_MENTIONS)
+    target.append(raw.where(F.col("id").isin(*committed)).withColumn("batch_no", F.expr("int(id) div 2 + 1")))
+    ingest.ingest_backlog(raw, raw.limit(0), dictionary(spark), target, batch_size=2)
+    assert values(target.read(), "id", "batch_no") == [(str(n), n // 2 + 1) for n in range(7)]
+
+
+def test_a_merge_quarantines_deliveries_without_an_id_once(spark, store):
+    sent = [delivery(1, mention(0, id=None)), delivery(1, mention(0, id=None)), delivery(2, mention(0, id="a"))]
+    for _ in range(2):
+        ingest.merge_deliveries(frame(spark, sent, schemas.MENTION_DELIVERIES), store.cleaned, store.delivery_rejects)
+    assert values(store.delivery_rejects.read(), "delivery_id") == [1] and values(store.cleaned.read(), "id") == ["a"]
+
+
+def test_an_upsert_leaves_the_files_of_untouched_days_in_place(spark, store):
+    store.cleaned.append(mentions(spark, [mention(24 * day, id=str(day)) for day in range(4)]))
+    untouched = store.cleaned.paths()[:2]
+    sent = [delivery(1, mention(24, id="1")), delivery(2, mention(73, id="2"))]
+    ingest.upsert_revisions(frame(spark, sent, schemas.MENTION_DELIVERIES), store.cleaned, store.delivery_rejects)
+    assert values(store.cleaned.read(), "id", "timestamp") == list(zip("0123", map(at, (0, 24, 73, 72))))
+    assert set(untouched) < set(store.cleaned.paths())
+
+
+def test_the_cycle_stores_restored_rows_and_no_id_twice(spark, store, any_join):
+    store.cleaned.append(mentions(spark, [mention(-100, id="delivered")]))
+    rows = [mention(200, id="delivered"), mention(200, id="fresh")]
+    cycle.ingest_landed(mentions(spark, rows), dictionary(spark), store, at(201))
+    cycle.ingest_landed(mentions(spark, [*rows, mention(0, id="restored")]), dictionary(spark), store, at(202))
+    assert values(store.cleaned.read(), "id") == ["delivered", "fresh", "restored"]
+
+
+def test_an_insert_finds_the_same_keys_in_a_small_table_as_in_a_large_one(spark, store, any_join):
+    for table, expected in ((store.cleaned, [at(0)]), (store.metrics, [at(0), at(48)])):
+        for hour in (0, 1, 48):
+            insert_ignore(mentions(spark, [mention(hour, id="a")]), table)
+        assert values(table.read(), "timestamp") == expected
+
+
 def test_an_upsert_takes_the_last_delivery_and_is_safe_to_repeat(spark, store):
     target = store.table("revised", ingest.REVISED_MENTIONS)
-    target.replace(mentions(spark, [mention(0, id="same", count=float("nan")), mention(0, id="revised")]))
+    stored = mentions(spark, [mention(0, id="same", count=float("nan")), mention(0, id="revised")])
+    target.replace(stored.withColumn("outcome", F.lit("kept")))
     sent = [mention(0, id="same", count=float("nan")), mention(0, id="revised", count=5.0), mention(0, id=None)]
     sent += [mention(0, id="revised", count=None), mention(0, id="new")]
     deliveries = frame(spark, [delivery(number, row) for number, row in enumerate(sent)], schemas.MENTION_DELIVERIES)
 
-    ingest.upsert_revisions(target.read(), deliveries, target, store.delivery_rejects)
+    ingest.upsert_revisions(deliveries, target, store.delivery_rejects)
     once = target.read()
-    ingest.upsert_revisions(target.read(), deliveries, target, store.delivery_rejects)
+    ingest.upsert_revisions(deliveries, target, store.delivery_rejects)
     assert values(once, "id", "outcome") == [("new", "inserted"), ("revised", "updated"), ("same", "kept")]
     assert_same_rows(target.read().drop("outcome"), once.drop("outcome"))
     assert values(store.delivery_rejects.read(), "delivery_id") == [2]

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import floor_div
+from tickertide.operators.joins import broadcast_if_small, unseen_rows
 from tickertide.operators.ordering import first_by_key, ranking, with_position
 from tickertide.plans.cleaning import clean_ingest
 from tickertide.schemas import LONG, MENTIONS, TEXT, struct
 from tickertide.session import run_together
+from tickertide.sources.scratch import stage
 from tickertide.sources.sinks import insert_ignore, replicated_write
 from tickertide.sources.tables import Table
 
@@ -47,13 +49,22 @@ def ingest_backlog(
 ) -> None:
     """Append the uncopied rows, oldest first, in numbered batches of ``batch_size`` rows.
 
-    One pass numbers all batches, continuing after those already stored. ``through_batch`` ends
-    the run early and leaves the later batches to the next one.
+    One pass numbers all batches. The rows first fill up the stored batches that are short, so a run
+    that was stopped anywhere is completed as if it had not been. ``through_batch`` ends the run early
+    and leaves the later batches to the next one.
     """
     stored = target.read()
     backlog = clean_ingest(raw, copied.select("id").union(stored.select("id")), dictionary)
-    batch_no = floor_div(F.col("position") + stored.count(), batch_size) + 1
-    batches = with_position(backlog, ranking("timestamp")).withColumn("batch_no", batch_no)
+    sizes = stored.groupBy("batch_no").agg(F.least(F.count("*"), F.lit(batch_size)).alias("taken"))
+    begun, taken = sizes.agg(F.zeroifnull(F.max("batch_no")), F.zeroifnull(F.sum("taken"))).first()
+    batches = with_position(backlog, ranking("timestamp"))
+    batch_no = floor_div(F.col("position") + taken, batch_size) + 1
+    if taken < begun * batch_size:
+        begun_batches = target.spark.range(1, begun + 1).toDF("batch_no").join(sizes, "batch_no", "left").fillna(0)
+        free_places = F.explode(F.array_repeat("batch_no", (batch_size - F.col("taken")).cast("int")))
+        vacancies = with_position(begun_batches.select(free_places.alias("vacancy")), ["vacancy"])
+        batches, batch_no = batches.join(vacancies, "position", "left"), F.coalesce("vacancy", batch_no)
+    batches = batches.withColumn("batch_no", batch_no)
     target.append(batches if through_batch is None else batches.where(F.col("batch_no") <= through_batch))
 
 
@@ -76,20 +87,22 @@ def merge_deliveries(deliveries: DataFrame, target: Table, rejects: Table) -> No
     )
 
 
-def upsert_revisions(stored: DataFrame, deliveries: DataFrame, target: Table, rejects: Table) -> None:
-    """Replace ``target`` with ``stored`` after applying the last delivery of each id to it.
+def upsert_revisions(deliveries: DataFrame, target: Table, rejects: Table) -> None:
+    """Apply the last delivery of each id to ``target``, rewriting only the days that gain or lose a row.
 
-    ``stored`` is usually ``target.read()``. If the target has an ``outcome`` column, it records
-    whether a row was inserted, updated or kept.
+    If the target has an ``outcome`` column, a row that changes is marked as inserted or updated.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*MENTIONS.names[1:]).alias(name))
 
     quarantine_unkeyed(deliveries, rejects)
-    latest = first_by_key(deliveries.where("id IS NOT NULL"), ["id"], [F.desc("delivery_id")])
-    both = packed(stored, "old").join(packed(latest, "new"), "id", "full")
+    latest = stage(first_by_key(deliveries.where("id IS NOT NULL"), ["id"], [F.desc("delivery_id")]))
+    stored = target.read().hint("merge").join(broadcast_if_small(latest.select("id")), "id", "left_semi")
     # Inside a struct, null equals null and NaN equals NaN.
-    outcome = F.when(F.col("old").isNull(), "inserted").when(F.col("new") != F.col("old"), "updated").otherwise("kept")
-    merged = both.select("id", F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-    target.replace(merged.select("id", "row.*", "outcome"))
+    changes = stage(packed(latest, "new").join(packed(stored, "old"), "id", "left").where("NOT new <=> old"))
+    new = changes.select("id", "new.*", F.nvl2("old", F.lit("updated"), F.lit("inserted")).alias("outcome"))
+    old = changes.where("old IS NOT NULL").select("old.*")
+    if days := target.days_of(new.unionByName(old, allowMissingColumns=True)):
+        unchanged = unseen_rows(target.read_days(days), broadcast_if_small(new.select("id")))
+        target.replace(unchanged.unionByName(new, allowMissingColumns=True), days)

@@ -17,7 +17,7 @@ from tickertide.jobs import serving as serving_jobs
 from tickertide.jobs.cycle import run_cycle
 from tickertide.jobs.store import Store
 from tickertide.operators.columns import union_pages
-from tickertide.operators.filters import timestamp_bounds
+from tickertide.operators.filters import time_range, timestamp_bounds
 from tickertide.plans import cleaning, metrics, prices, serving
 from tickertide.session import run_together
 from tickertide.sources import feeds, sinks
@@ -59,8 +59,9 @@ def insert_ignore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_mention_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last delivery of each id to the mention table, saying what happened to each row."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    mentions = store.table("mentions", ingest.REVISED_MENTIONS)
-    ingest.upsert_revisions(inputs.mentions, inputs.deliveries, mentions, store.delivery_rejects)
+    mentions = store.table("mentions", ingest.REVISED_MENTIONS, time_column="timestamp")
+    mentions.replace(inputs.mentions.withColumn("outcome", F.lit("kept")))
+    ingest.upsert_revisions(inputs.deliveries, mentions, store.delivery_rejects)
     return mentions.read()
 
 
@@ -83,7 +84,7 @@ def reclean_after_dictionary_update(spark: SparkSession, data_dir: str) -> DataF
         lambda: store.cleaned.replace(_cleaned(inputs)),
         lambda: extended.replace(dictionary.extend_dictionary(inputs.dictionary, listed)),
     )
-    return dictionary.reclean(inputs.mentions, extended.read(), store.cleaned)
+    return dictionary.reclean(inputs.mentions, extended.read(), store.cleaned, previous=inputs.dictionary)
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +240,9 @@ def _backfill_all(inputs: Inputs, store: Store) -> None:
 
 
 def _latest_stats(inputs: Inputs, min_count: float | None = None) -> DataFrame:
-    cleaned, _, end = cleaning.read_cleaned_history(inputs.spark, inputs.folder)
-    return metrics.metrics_at(cleaned, end, min_count)
+    _, end = timestamp_bounds(inputs.mentions)
+    recent = time_range(inputs.mentions, end - metrics.LOOKBACK, end)
+    return metrics.metrics_at(cleaning.clean_mentions(recent, inputs.dictionary), end, min_count)
 
 
 def _publish_board(inputs: Inputs, name: str) -> DataFrame:
