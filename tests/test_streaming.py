@@ -5,9 +5,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, delivery, dictionary, instant, listing, mention, page, values, write_rows
+from tests.building import at, delivery, dictionary, instant, listing, mention, mentions, page, values, write_rows
 from tickertide import schemas
 from tickertide.functions.times import HOUR
+from tickertide.jobs.serving import read_serving
 from tickertide.sources.inputs import read_landing
 from tickertide.streaming import logs, prices, totals
 from tickertide.streaming.batches import Run, merge_batch
@@ -17,12 +18,12 @@ from tickertide.streaming.metrics import MetricsStream
 class StopsBeforeCommit(Run):
     """Does a batch's work and then fails, so that the next run is given the same batch."""
 
-    def each_batch(self, stream, handle):
+    def each_batch(self, stream, handle, *mode):
         def handle_and_stop(batch, batch_id):
             handle(batch, batch_id)
             raise OSError("stopped")
 
-        return super().each_batch(stream, handle_and_stop)
+        return super().each_batch(stream, handle_and_stop, *mode)
 
 
 class Landing:
@@ -62,6 +63,39 @@ def test_a_delivered_id_is_stored_once(spark, store, feed):
     assert values(store.delivery_rejects.read(), "delivery_id") == [5]
 
 
+def test_ids_that_other_jobs_stored_count_and_are_read_only_once(spark, store, tmp_path):
+    landing = Landing(spark, tmp_path / "landing", schemas.MENTION_DELIVERIES)
+
+    def rows_read_for(*ids):
+        landing.land([delivery(number, mention(500, id=name)) for number, name in enumerate(ids)])
+        query = logs.stream_clean_ingest(landing.stream, dictionary(spark), store, Run(str(tmp_path / "checkpoint")))
+        query.awaitTermination()
+        return query.lastProgress.numInputRows
+
+    store.cleaned.append(mentions(spark, [mention(hour, id=str(hour)) for hour in range(100)]))
+    assert rows_read_for("0", "new") > 100
+    store.cleaned.append(mentions(spark, [mention(0, id="from the cycle")]))
+    assert rows_read_for("1", "new", "from the cycle", "newer") <= 10
+    assert values(store.cleaned.read(start=at(500)), "id") == ["new", "newer"]
+
+
+def test_a_repeated_batch_of_quote_pages_adds_nothing(store, feed):
+    def quotes(page_id, hour, usd):
+        return page(page_id, {"a": {"usd": usd, "last_updated_at": at(hour)}}, hour)
+
+    second = [quotes(2, 0, 9), quotes(3, 1, 2), page(4, "")]
+    feed(partial(logs.stream_quotes_history, store=store), schemas.FEED_PAGES, [quotes(1, 0, 1)], second)
+    assert values(store.quote_log.read(), "last_updated_at", "usd") == [(at(0), 1), (at(1), 2)]
+    assert values(store.quote_rejects.read(), "page_id") == [4]
+
+
+def test_a_repeated_batch_of_metrics_is_served_once(spark, store, feed):
+    first, second = [mention(0, count=100.0)], [mention(1, count=200.0), mention(0, count=100.0)]
+    feed(partial(logs.stream_serving, store=store), schemas.METRICS, first, second)
+    tables = read_serving(spark, store.serving)
+    assert values(tables["trending"], "count") == [200] and values(tables["tweet_trend"], "tweets") == [300]
+
+
 def test_daily_totals_count_neither_an_id_nor_a_batch_twice(spark, store, feed):
     first = [delivery(1, mention(0, id="a", count=1.0)), delivery(2, mention(500, id="b", count=10.0))]
     second = [delivery(3, mention(0, id="a", count=99.0)), delivery(4, mention(1, id="late", count=2.0))]
@@ -70,12 +104,13 @@ def test_daily_totals_count_neither_an_id_nor_a_batch_twice(spark, store, feed):
     assert values(totals.daily_totals(store).read(), "row_count", "tweets") == [(1, 10), (2, 3)]
 
 
-def test_a_late_row_updates_its_windows_and_rewrites_only_their_days(spark, store, feed):
-    job = partial(totals.stream_sliding_volume, dictionary=dictionary(spark), store=store)
-    feed(job, schemas.MENTION_HOURS, [mention(0, count=1.0), mention(500, count=10.0)], [mention(1, count=2.0)])
-    table = totals.window_volumes(store)
-    assert values(table.read().groupBy("mentions").count(), "mentions", "count") == [(1, 1), (2, 1), (3, 23), (10, 24)]
-    assert all(folder.startswith("v1-") for folder in table.folders(start=at(400)))
+def test_a_late_row_adds_only_its_own_parts_of_windows_until_a_day_has_many(spark, store, feed):
+    job = partial(totals.stream_sliding_volume, dictionary=dictionary(spark), store=store, max_parts=2)
+    batches = [mention(0, count=1.0), mention(500, count=10.0)], [mention(1, count=2.0)], [mention(500, count=5.0)]
+    feed(job, schemas.MENTION_HOURS, *batches)
+    windows, parts = totals.window_volumes(store), totals.window_parts(store).read()
+    assert values(windows.groupBy("mentions").count(), "mentions", "count") == [(1, 1), (2, 1), (3, 23), (15, 24)]
+    assert values(parts.groupBy("mentions").count(), "mentions", "count")[2:] == [(3, 23), (5, 24), (10, 24)]
 
 
 def test_a_late_row_joins_two_sessions_across_midnight(spark, store, feed):
@@ -123,7 +158,7 @@ def test_metrics_wait_for_their_period_to_close(spark, store, feed):
     second = [landed(47, 20.0, 50), landed(0, 10.0, 51), landed(54, 40.0, 54.1)]
     feed(partial(stream.start, dictionary=dictionary(spark)), schemas.MENTION_HOURS, first, second)
     assert values(store.metrics.read(), "count", "symbol_sma1") == [(20, 15), (30, 20)]
-    stream.settle(include_open=True)
+    stream.settle_open_period()
     assert values(store.metrics.read(), "count", "symbol_sma1") == [(20, 15), (30, 20), (40, 25)]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.jobs.ingest import insert_first_deliveries, quarantine_unkeyed
+from tickertide.jobs.ingest import quarantine_unkeyed
 from tickertide.jobs.prices import append_quotes
 from tickertide.jobs.serving import refresh_serving
 from tickertide.jobs.store import Store
@@ -11,20 +11,33 @@ from tickertide.plans.cleaning import clean_rows
 from tickertide.schemas import METRICS
 from tickertide.session import run_together
 from tickertide.sources.sinks import insert_ignore
+from tickertide.sources.versions import read_bookmark, write_bookmark
 from tickertide.streaming.batches import Run
+from tickertide.streaming.deliveries import each_batch_of_deliveries
 
 
 def stream_clean_ingest(deliveries: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Clean rows as they are delivered, and store the first delivery of each id in ``store.cleaned``."""
-
-    def handle(batch: DataFrame, _: int) -> None:
+    """Clean rows as they are delivered, and store the first delivery of each id in ``store.cleaned``.
+
+    The table's new files are followed as a second stream, so ids that other jobs store count too.
+    """
+    begun = store.location("begun_delivery_batch")
+
+    def append(firsts: DataFrame, batch_id: int) -> None:
+        cleaned, this_batch = clean_rows(firsts, dictionary), {"checkpoint": run.checkpoint, "batch": batch_id}
+        # Only a batch that was begun before can find some of its new ids stored.
+        if read_bookmark(begun) == this_batch:
+            insert_ignore(cleaned, store.cleaned)
+        else:
+            write_bookmark(begun, **this_batch)
+            store.cleaned.append(cleaned)
+
+    def handle(batch: DataFrame, firsts: DataFrame, batch_id: int) -> None:
         run_together(
-            store.spark,
-            lambda: quarantine_unkeyed(batch, store.delivery_rejects),
-            lambda: insert_first_deliveries(clean_rows(batch, dictionary), store.cleaned),
+            store.spark, lambda: quarantine_unkeyed(batch, store.delivery_rejects), lambda: append(firsts, batch_id)
         )
 
-    return run.each_batch(deliveries, handle)
+    return each_batch_of_deliveries(run, deliveries, handle, stored=store.cleaned.read_appends())
 
 
 def stream_quotes_history(pages: DataFrame, store: Store, run: Run) -> StreamingQuery:

@@ -5,6 +5,7 @@ that, they are settled once per period of ``landed_at``, when a row of a later p
 the period is over.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -43,25 +44,30 @@ class MetricsStream:
 
         def handle(batch: DataFrame, _: int) -> None:
             insert_ignore(clean_rows(batch, dictionary).withColumn("period", period), self.history)
-            self.settle()
+            self._settle(batch.groupBy(period).agg(F.max("timestamp")).collect(), include_open=False)
 
         return run.each_batch(mentions, handle)
 
-    def settle(self, include_open: bool = False) -> None:
-        """Store the metrics of all closed periods in one pass; at the end of a feed, of the open one too."""
+    def settle_open_period(self) -> None:
+        """At the end of a feed, store the metrics of the period that no later row will close."""
+        self._settle([], include_open=True)
+
+    def _settle(self, landed: list[Row], include_open: bool) -> None:
+        """Store the metrics of the due periods in one pass, given the newest timestamp that each has gained."""
         bookmark = self.store.location("settled_period")
-        settled = read_bookmark(bookmark)
-        landed = self.history.read()
-        if settled:
-            landed = landed.where(F.col("period") > settled["period"])
-        newest = sorted(landed.groupBy("period").agg(F.max("timestamp")).collect())
-
-        closed = _period_ends(newest[:-1], settled.get("end"))
-        due = _period_ends(newest, settled.get("end")) if include_open else closed
+        noted = read_bookmark(bookmark)
+        timestamps = defaultdict(list)
+        for period, timestamp in [*noted.get("open", []), *landed]:
+            if not noted or period >= noted["open"][0][0]:
+                timestamps[period] += [] if timestamp is None else [timestamp]
+        newest = [(period, max(timestamps[period], default=None)) for period in sorted(timestamps)]
+
+        closed = _period_ends(newest[:-1], noted.get("end"))
+        due = _period_ends(newest, noted.get("end")) if include_open else closed
         if due:
             self._store_metrics(list(due), list(due.values()))
-        if closed:
-            write_bookmark(bookmark, period=max(closed), end=max(closed.values()))
+        if landed:
+            write_bookmark(bookmark, open=newest[-1:], end=max(closed.values(), default=noted.get("end")))
 
     def _store_metrics(self, periods: list[int], ends: list[int]) -> None:
         period, timestamp = F.col("period"), F.col("timestamp")
@@ -76,7 +82,7 @@ class MetricsStream:
         insert_ignore(metrics, self.store.metrics)
 
 
-def _period_ends(newest: list[Row], end: int | None) -> dict[int, int]:
+def _period_ends(newest: list[tuple[int, int | None]], end: int | None) -> dict[int, int]:
     """For each period that brought a timestamp, the greatest timestamp that had landed by its close."""
     ends = {}
     for period, timestamp in newest:

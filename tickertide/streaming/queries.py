@@ -35,7 +35,7 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, stream = Inputs(spark, data_dir), MetricsStream(Store.scratch(spark))
     landing = inputs.mentions.select(*MENTIONS.names, "landed_at")
     replay(partial(stream.start, dictionary=inputs.dictionary), (landing, F.col("landed_at")))
-    stream.settle(include_open=True)
+    stream.settle_open_period()
     return stream.store.metrics.read()
 
 
@@ -86,7 +86,7 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's mentions over 24-hour windows that slide by the hour."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     replay(partial(totals.stream_sliding_volume, dictionary=inputs.dictionary, store=store), _landing_counts(inputs))
-    return totals.window_volumes(store).read()
+    return totals.window_volumes(store)
 
 
 def stream_buzz_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

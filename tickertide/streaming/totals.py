@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.functions.times import HOUR, day_of_hour, epoch_hour, hour_start, midnight
-from tickertide.jobs.ingest import insert_first_deliveries
+from tickertide.functions.times import HOUR, epoch_hour, hour_start, midnight
 from tickertide.jobs.store import Store
 from tickertide.operators.filters import count_threshold, valid_symbols
 from tickertide.plans.cleaning import clean_rows, valid_mentions
 from tickertide.plans.serving import BOARD_MIN_COUNT
 from tickertide.plans.totals import hourly_mentions
-from tickertide.schemas import DOUBLE, INSTANT, LONG, MENTIONS, TEXT, struct
+from tickertide.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
 from tickertide.session import shuffle_partitions
 from tickertide.sources.scratch import stage_and_measure
 from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run, merge_batch
+from tickertide.streaming.deliveries import each_batch_of_deliveries
 
 WINDOW_HOURS = 24
 
@@ -30,10 +30,15 @@ def daily_totals(store: Store) -> Table:
     return store.table("daily_totals", struct(date=INSTANT, row_count=LONG, tweets=DOUBLE), ("date",))
 
 
-def window_volumes(store: Store) -> Table:
-    """The table that ``stream_sliding_volume`` keeps."""
+def window_volumes(store: Store) -> DataFrame:
+    """Each symbol's volume in each window, as far as ``stream_sliding_volume`` has come."""
+    return window_parts(store).read().groupBy("symbol", "window_start").agg(*_merged_volume())
+
+
+def window_parts(store: Store) -> Table:
+    """The table that ``stream_sliding_volume`` keeps. A window can have a part from each of a few batches."""
     schema = struct(struct(symbol=TEXT, window_start=INSTANT), _VOLUME)
-    return store.table("window_volumes", schema, ("symbol", "window_start"), "window_start")
+    return store.table("window_parts", schema, ("symbol", "window_start"), "window_start")
 
 
 def buzz_sessions(store: Store) -> Table:
@@ -44,24 +49,28 @@ def buzz_sessions(store: Store) -> Table:
 
 def stream_daily_trend(deliveries: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep daily totals current. An id counts only in the batch that first brought it."""
-    counted = store.table("counted_mentions", struct(MENTIONS, batch_id=LONG))
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("date").agg(F.sum("row_count").alias("row_count"), F.sum("tweets").alias("tweets"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_first_deliveries(clean_rows(batch, dictionary).withColumn("batch_id", F.lit(batch_id)), counted)
-        new = valid_symbols(counted.read().where(F.col("batch_id") == batch_id)).dropna(subset=["timestamp", "date"])
+    def handle(_: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        new = valid_symbols(clean_rows(firsts, dictionary)).dropna(subset=["timestamp", "date"])
         changes = new.select(
             midnight(F.col("date")).alias("date"), F.lit(1).alias("row_count"), F.zeroifnull("count").alias("tweets")
         )
         merge_batch(daily_totals(store), batch_id, changes, combine)
 
-    return run.each_batch(deliveries, handle)
+    return each_batch_of_deliveries(run, deliveries, handle)
 
 
-def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Keep each symbol's volume in the 24-hour windows that start at every hour."""
+def stream_sliding_volume(
+    mentions: DataFrame, dictionary: DataFrame, store: Store, run: Run, max_parts: int = 24
+) -> StreamingQuery:
+    """Keep each symbol's volume in the 24-hour windows that start at every hour.
+
+    A batch adds only its own parts of windows. A day is rewritten once it has parts from ``max_parts`` batches.
+    """
+    target = window_parts(store)
 
     def combine(rows: DataFrame) -> DataFrame:
         # A stored row stands for its one window, and a new hour for all 24 that hold it. The hours
@@ -76,11 +85,8 @@ def stream_sliding_volume(mentions: DataFrame, dictionary: DataFrame, store: Sto
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hourly = _hourly_volume(valid_mentions(batch, dictionary))
-        hours, days = stage_and_measure(
-            hourly.withColumn("first_start", F.col("hour") - WINDOW_HOURS + 1),
-            F.array_union(*(F.collect_set(day_of_hour(F.col(name))) for name in ("first_start", "hour"))),
-        )
-        merge_batch(window_volumes(store), batch_id, hours, combine, days)
+        hours = hourly.withColumn("first_start", F.col("hour") - WINDOW_HOURS + 1)
+        merge_batch(target, batch_id, hours, combine, target.scattered_days(max_parts))
 
     return run.each_batch(mentions, handle)
 
