@@ -12,7 +12,7 @@ NEIGHBOURS = 5
 MIN_ACTIVE_DAYS = 14
 
 # The search aims for this share of neighbours to be within the tolerance of a true top place.
-RECALL = 0.97
+RECALL = 0.94
 TOLERANCE = 0.02
 
 
@@ -39,5 +39,5 @@ def attention_vectors(valid: DataFrame) -> DataFrame:
 
 def similar_symbols(valid: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each regular symbol, about the best-correlated other symbols, with exact correlations."""
-    found = nearest_neighbours(attention_vectors(valid), neighbours, RECALL, TOLERANCE)
+    found = nearest_neighbours(attention_vectors(valid), neighbours, RECALL, TOLERANCE).rows
     return found.withColumnsRenamed({"item": "symbol", "score": "correlation"})

@@ -1,139 +1,152 @@
 """Nearest neighbours of unit vectors by inner product, without comparing all pairs.
 
-Vectors are filed in cells, each near one pivot, and a vector searches only the cells whose pivots
-are nearest to it (an inverted file, as in Jegou and others, 2011). How many cells that takes
-depends on the data, so it is measured: a fixed number of trial vectors are searched exactly, and
-the fewest cells that serve them well enough are used for all.
+Vectors are only ever compared within small groups. At first, a group holds vectors on the same side
+of some random planes. Later it holds vectors that have found a common neighbour, because those are
+likely to be neighbours too (NN-descent, by Dong and others, 2011). Each pass costs a vector about the
+same whatever the size of the table. The passes end when a fixed number of trial vectors, whose true
+neighbours are known, are served well enough.
 """
 
-import math
+import itertools
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.operators.tiles import IS_LEFT, TILE, in_tiles
-from tickertide.session import ship_package
+from tickertide.functions.numbers import ceil_div
+from tickertide.operators.joins import lookup_join
+from tickertide.session import ship_package, shuffle_partitions
 from tickertide.sources.scratch import stage, stage_and_measure
 
-# At most this many pivots and trial vectors are broadcast, whatever the size of the table.
-_MAX_CELLS = 4_096
+# This many trial vectors are sent to every task, whatever the size of the table.
 _TRIALS = 400
 
-# The exact search keeps this many times k neighbours of each trial vector to rate cells by.
-_TRIAL_DEPTH = 8
+# In a pass, a vector joins so many groups, and remembers so many times k of its best neighbours.
+_GROUPS = 12
+_MEMORY = 8
 
-# A cell is cut into tiles with about this many rows on either side, each handled on its own.
-_TILE_ROWS = 20_000
-
-# Scores are computed for this many rows at a time, which bounds a task's memory.
-_ROWS_PER_STEP = 512
+# The usual size of a group. It doubles, up to the second number, after a pass that gains little.
+_GROUP_ROWS = 128
+_MAX_GROUP_ROWS = 2_048
 
 _PAIRS = "item string, neighbour string, score double"
-_NO_PAIRS = pa.schema({"item": pa.string(), "neighbour": pa.string(), "score": pa.float64()}).empty_table()
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, recall: float, tolerance: float) -> DataFrame:
-    """For each ``(item, vector)``, ``k`` other items as ``neighbour``, ``place`` and exact ``score``.
+@dataclass(frozen=True)
+class Neighbours:
+    """Rows of ``item``, ``neighbour``, ``place`` and exact ``score``, and the comparisons that found them."""
+
+    rows: DataFrame
+    scored_pairs: int
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float, tolerance: float) -> Neighbours:
+    """For each ``(item, vector)``, ``k`` other items, or all if there are fewer.
 
     The search aims for a share ``recall`` of the returned scores to lie no more than ``tolerance``
     below their item's true ``k``-th best.
     """
     ship_package()
     vectors, count = stage_and_measure(vectors.select("item", "vector"), F.count("*"))
-    if count < 2:
-        return _best(vectors.sparkSession.createDataFrame([], _PAIRS), k)
-
-    # Of items with one and the same vector, only the first k + 1 can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("item"))
-    indexed = stage(vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    cells = min(math.ceil(math.sqrt(count) / 4), _MAX_CELLS)
-    context = vectors.sparkSession.sparkContext
-    pivots = context.broadcast(_matrix(_draw(indexed.where("copy_no = 1"), cells, "pivot")))
-
-    members = stage(_file_in_cells(indexed, pivots, 1))
-    sizes = sorted(size for _, size in members.groupBy("cell").count().collect())
-    # Even the smallest cells must add up to k candidates besides the searching vector itself.
-    fewest = len(pivots.value) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), k + 1)) + 1
-    probes = max(fewest, _probes_for_recall(vectors, members, pivots.value, k, recall, tolerance))
-    return _best(_search_cells(stage(_file_in_cells(vectors, pivots, probes)), members, k), k)
-
-
-def _draw(vectors: DataFrame, size: int, seed: str) -> pa.Table:
-    """A repeatable random choice of at most ``size`` rows."""
-    return vectors.select("item", "vector").orderBy(F.xxhash64("item", F.lit(seed)), "item").limit(size).toArrow()
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _top(left: np.ndarray, right: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the indexes of left rows, of the ``size`` best right rows of each, and their scores."""
-    size = min(size, len(right))
-    for offset in range(0, len(left), _ROWS_PER_STEP):
-        scores = left[offset : offset + _ROWS_PER_STEP] @ right.T
-        rows = np.repeat(np.arange(len(scores)), size)
-        columns = np.argpartition(scores, -size, axis=1)[:, -size:].ravel()
-        yield rows + offset, columns, scores[rows, columns].clip(-1, 1)
-
-
-def _pairs(searchers: pa.Table, members: pa.Table, size: int) -> Iterator[pa.Table]:
-    """Each searcher with its best members, of which one may be the searcher itself."""
-    for rows, columns, scores in _top(_matrix(searchers), _matrix(members), size + 1):
-        yield pa.table([searchers["item"].take(rows), members["item"].take(columns), scores], _NO_PAIRS.column_names)
+    known = _best(vectors.limit(0).selectExpr("item", "item AS neighbour", "0D AS score"), k)
+    k = min(k, count - 1)
+    if k < 1:
+        return Neighbours(known, 0)
+
+    bars = _kth_best_of_trials(vectors, k)
+    trial_rows = F.when(F.col("item").isin(list(bars)) & (F.col("place") <= k), F.struct("item", "score"))
+    progress = F.struct(F.count_if(F.col("place") == k), F.collect_list(trial_rows))
+    group_rows, reached, scored_pairs = _GROUP_ROWS, 0.0, 0
+    for number in itertools.count():
+        planes = max(count // group_rows, 1).bit_length() - 1
+        groups, pairs = _in_groups(_memberships(vectors, known, k * _MEMORY, planes, number), 2 * group_rows)
+        candidates = _compare_within(groups, k * _MEMORY).union(known.drop("place"))
+        known, (answered, found) = stage_and_measure(_best(candidates, k * _MEMORY), progress)
+        scored_pairs += pairs
+        share = sum(score >= bars[item] - tolerance - 1e-12 for item, score in found) / (k * len(bars))
+        if answered == count and share >= min(recall, 1):
+            return Neighbours(known.where(F.col("place") <= k), scored_pairs)
+        if share < reached + 0.01:
+            group_rows = min(2 * group_rows, _MAX_GROUP_ROWS)
+        reached = share
+
+
+def _kth_best_of_trials(vectors: DataFrame, k: int) -> dict[str, float]:
+    """The true ``k``-th best score of a repeatable choice of items."""
+    trials = vectors.orderBy(F.xxhash64("item"), "item").limit(_TRIALS).toArrow().combine_chunks().to_batches()[0]
+    pairs = vectors.mapInArrow(lambda batches: (_best_pairs(trials, batch, k) for batch in batches), _PAIRS)
+    return dict(_best(pairs, k).where(F.col("place") == k).select("item", "score").collect())
+
+
+def _memberships(vectors: DataFrame, known: DataFrame, remembered: int, planes: int, number: int) -> DataFrame:
+    """Each vector with its ``groups`` in this pass, and the ``bar`` that a new neighbour must clear."""
+    # All items draw from their neighbours in one order, so those with similar lists meet.
+    lots = F.sort_array(F.collect_list(F.xxhash64("neighbour", F.lit(number))))
+    lists = known.groupBy("item").agg(
+        F.slice(lots, 1, _GROUPS - 1).alias("drawn"), F.when(F.count("*") == remembered, F.min("score")).alias("bar")
+    )
+    cells = _cells(planes, tables=_GROUPS if number == 0 and planes else 1, seed=number)
+    groups = F.concat(cells, F.coalesce("drawn", F.array())).alias("groups")
+    return stage(vectors.join(lists, "item", "left").select("item", "vector", "bar", groups).fillna(-2.0, ["bar"]))
+
+
+def _cells(planes: int, tables: int, seed: int) -> Column:
+    """For each of several sets of random planes, a number for the sides of them that ``vector`` is on."""
+
+    def cells(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors)
+        normals = np.random.default_rng(seed).standard_normal((matrix.shape[1], tables * planes))
+        sides = (matrix @ normals > 0).reshape(len(matrix), tables, planes)
+        numbers = sides @ (1 << np.arange(planes)) * tables + np.arange(tables)
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * tables, numbers.ravel())
+
+    return F.arrow_udf(cells, "array<long>")("vector")
+
+
+def _in_groups(memberships: DataFrame, most_rows: int) -> tuple[DataFrame, int]:
+    """One row of ``members`` per group, and the pairs in them. A crowded group is dealt into several."""
+    members = memberships.withColumn("group", F.explode("groups"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), ceil_div(F.count("*"), most_rows).alias("pieces"))
+    sizes, pairs = stage_and_measure(sizes, F.expr("sum(size * size div pieces)"))
+    groups = (
+        lookup_join(members, sizes.where("pieces > 1"), ["group"])
+        .withColumn("piece", F.pmod(F.xxhash64("item", "groups", "group"), F.coalesce("pieces", F.lit(1))))
+        .repartition(shuffle_partitions(members.sparkSession), "group", "piece")
+        .groupBy("group", "piece")
+        .agg(F.collect_list(F.struct("item", "vector", "bar")).alias("members"))
+    )
+    return groups.where("size(members) > 1"), pairs
+
+
+def _compare_within(groups: DataFrame, size: int) -> DataFrame:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in itertools.chain.from_iterable(batch["members"] for batch in batches):
+            members = pa.RecordBatch.from_struct_array(group.values)
+            yield _best_pairs(members, members, size, members["bar"].to_numpy()[:, None])
+
+    return groups.mapInArrow(compare, _PAIRS)
+
+
+def _best_pairs(left: pa.RecordBatch, right: pa.RecordBatch, size: int, bar: np.ndarray | int = -2) -> pa.RecordBatch:
+    """Each left item with its best right ones that clear its bar. One of them may be the item itself."""
+    size = min(size + 1, len(right))
+    scores = (_matrix(left["vector"]) @ _matrix(right["vector"]).T).clip(-1, 1)
+    best = np.argpartition(scores, -size, axis=1)[:, -size:]
+    rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > bar)
+    columns = best[rows, places]
+    pairs = [left["item"].take(rows), right["item"].take(columns), scores[rows, columns]]
+    return pa.record_batch(pairs, ["item", "neighbour", "score"])
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:
+    distinct = pairs.where("item != neighbour").groupBy("item", "neighbour").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "neighbour"))
-    ranked = pairs.where("item != neighbour").select("item", "neighbour", place.alias("place"), "score")
-    return ranked.where(F.col("place") <= size)
-
-
-def _file_in_cells(vectors: DataFrame, pivots: Broadcast, copies: int) -> DataFrame:
-    """Each row once for each of its ``copies`` nearest cells."""
-
-    def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, cells, _ in _top(_matrix(batch), pivots.value, copies):
-                yield batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
-
-    return vectors.select("item", "vector").mapInArrow(file, "item string, vector array<double>, cell int")
-
-
-def _probes_for_recall(
-    vectors: DataFrame, members: DataFrame, pivots: np.ndarray, k: int, recall: float, tolerance: float
-) -> int:
-    """The fewest cells in which the trial vectors find enough of their good neighbours."""
-    trials = _draw(vectors, _TRIALS, "trial")
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pairs in _pairs(trials, pa.Table.from_batches([batch]), k * _TRIAL_DEPTH):
-                yield from pairs.to_batches()
-
-    exact = _best(members.mapInArrow(search, _PAIRS), k * _TRIAL_DEPTH)
-    kth_best = F.min(F.when(F.col("place") <= k, F.col("score"))).over(Window.partitionBy("item"))
-    good = exact.withColumn("bar", kth_best - tolerance).where("score >= bar")
-    located = good.join(members.select(F.col("item").alias("neighbour"), "cell"), "neighbour")
-    good_cells = dict(located.groupBy("item").agg(F.collect_list("cell")).collect())
-
-    visit_no = (-_matrix(trials) @ pivots.T).argsort(axis=1).argsort(axis=1) + 1
-    found_at = [np.sort(visits[good_cells[item]])[:k] for item, visits in zip(trials["item"].to_pylist(), visit_no)]
-    return int(np.quantile(np.concatenate(found_at), recall, method="higher"))
-
-
-def _search_cells(searchers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each searcher's best members in each of its cells. A crowded cell is spread over many tiles."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        left, right = tile.filter(tile[IS_LEFT]), tile.filter(pc.invert(tile[IS_LEFT]))
-        found = _pairs(left, right, k) if len(left) and len(right) else ()
-        return pa.concat_tables([_NO_PAIRS, *found])
-
-    tiled = in_tiles(searchers, members, ["cell"], salt="item", side_rows=_TILE_ROWS)
-    return tiled.groupBy("cell", *TILE).applyInArrow(search, _PAIRS)
+    return distinct.select("item", "neighbour", place.alias("place"), "score").where(F.col("place") <= size)
