@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import configured, frame, values
+from tests.building import frame, values
 from tickertide.operators import neighbours
 from tickertide.operators.coincidence import coincidence_links
 from tickertide.operators.components import component_roots
 from tickertide.operators.joins import lookup_join
 from tickertide.operators.ordering import top_k, with_position
+from tickertide.session import BROADCAST_BYTES, configured
 
 
 def least_connected(edges):
@@ -25,10 +26,12 @@ def least_connected(edges):
     return {node: root for node, root in least.items() if node != root}
 
 
-def test_a_lookup_keeps_every_row_whether_hot_null_or_unmatched(spark, any_join):
+@pytest.mark.parametrize("limit", [10**6, 200, 0], ids=["broadcast", "hot keys broadcast", "salted"])
+def test_a_lookup_keeps_every_row_whether_hot_null_or_unmatched(spark, limit):
     keys = ["hot"] * 50 + [None] * 20 + ["absent"] * 10 + ["cold", "lonely"]
-    lookup = frame(spark, [("hot", 1), ("cold", 2), ("unused", 3), (None, 4)], "key string, found int")
-    joined = lookup_join(frame(spark, enumerate(keys), "n long, key string"), lookup, ["key"])
+    lookup = frame(spark, [("hot", 1), ("cold", 2), ("unused" * 50, 3), (None, 4)], "key string, found int")
+    with configured(spark, {BROADCAST_BYTES: limit}):
+        joined = lookup_join(frame(spark, enumerate(keys), "n long, key string"), lookup, ["key"])
     expected = [(n, key, {"hot": 1, "cold": 2}.get(key)) for n, key in enumerate(keys)]
     assert values(joined, "n", "key", "found") == expected
 
@@ -75,13 +78,24 @@ def test_market_wide_hours_link_everyone_without_forming_pairs(spark):
     assert edges.count() < 3 * items
 
 
-def test_neighbours_are_good_and_their_scores_exact(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_TILE_ROWS", 300)
+def vector_rows(spark, vectors):
+    return frame(spark, [(str(n), v) for n, v in enumerate(vectors.tolist())], "item string, vector array<double>")
+
+
+def test_the_pairs_scored_for_a_vector_hardly_grow_with_the_table(spark):
+    def pairs_per_vector(count):
+        vectors = np.random.default_rng(count).normal(size=(count, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        return neighbours.nearest_neighbours(vector_rows(spark, vectors), 5, 0.94, 0.02).scored_pairs / count
+
+    assert pairs_per_vector(20_000) < 1.3 * pairs_per_vector(5_000)
+
+
+def test_neighbours_are_good_and_their_scores_exact(spark):
     vectors = np.random.default_rng(0).normal(size=(3_000, 12))
     vectors[:1_000] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows = frame(spark, [(f"{n:04d}", list(v)) for n, v in enumerate(vectors)], "item string, vector array<double>")
-    found = neighbours.nearest_neighbours(rows, k=5, recall=0.97, tolerance=0.0).toPandas()
+    found = neighbours.nearest_neighbours(vector_rows(spark, vectors), k=5, recall=0.97, tolerance=0.0).rows.toPandas()
 
     truth = vectors @ vectors.T
     np.fill_diagonal(truth, -np.inf)
@@ -94,4 +108,5 @@ def test_neighbours_are_good_and_their_scores_exact(spark, monkeypatch):
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_few_vectors_all_others_are_neighbours(spark, count):
     rows = frame(spark, [(str(n), [np.cos(n), np.sin(n)]) for n in range(count)], "item string, vector array<double>")
-    assert neighbours.nearest_neighbours(rows, k=5, recall=0.9, tolerance=0.0).count() == count * max(count - 1, 0)
+    found = neighbours.nearest_neighbours(rows, k=5, recall=0.9, tolerance=0.0).rows
+    assert found.count() == count * max(count - 1, 0)

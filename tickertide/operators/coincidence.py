@@ -5,22 +5,28 @@ Pairing up the items of each hour would be quadratic in a market-wide event. Thr
 * Items with the same hours are handled as one weighted class.
 * Links that rest on crowded hours alone are counted between the few classes that those hours
   form, never between their members.
-* Classes are compared only if they share two hours, taken rarest first, that could be followed
-  by a third. This is the prefix filter of set-similarity joins (Chaudhuri and others, 2006).
+* Two classes meet only under their rarest common hour, and only if two more hours could follow it.
+  This is the prefix filter of set-similarity joins (Chaudhuri and others, 2006).
+
+Where classes meet, each day's hours are the bits of one number, and no pair ever becomes a row.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.times import day_of_hour
 from tickertide.operators.joins import lookup_join
 from tickertide.operators.tiles import IS_LEFT, TILE, in_tiles
+from tickertide.session import ship_package
 from tickertide.sources.scratch import stage
 
 _MIN_DAYS = 3
 
-# The classes that share two hours are compared in tiles with about this many on either side.
-_TILE_ROWS = 500
+# The classes that share an hour are compared in tiles with about this many on either side.
+_TILE_ROWS = 2_000
 
 
 def coincidence_links(events: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +43,7 @@ def coincidence_links(events: DataFrame, crowd: int) -> tuple[DataFrame, DataFra
     class_links = matches.groupBy("crowded_only", "leader").agg(F.sum("links").alias("links"))
     counted = classes.join(class_links, ["crowded_only", "leader"]).drop("weight")
     linked = lookup_join(members, counted, class_key).where("links IS NOT NULL")
-    edges = linked.select("item", "leader").union(matches.select("leader", "least_partner"))
+    edges = linked.select("item", "leader").union(matches.select("leader", "partner"))
     return linked.groupBy("item").agg(F.sum("links").alias("links")), edges
 
 
@@ -71,40 +77,50 @@ def _class_members(events: DataFrame, crowd: int) -> DataFrame:
 
 
 def _class_matches(classes: DataFrame) -> DataFrame:
-    """Each class's partners, grouped by the first three hours they share with it: how many, and the least.
-
-    All classes that have those three hours are linked to each other, so an edge to the least one
-    keeps a group connected. Pairs are summed up in the task that finds them and never stored.
-    """
-    hours, first, second = F.col("hours"), F.col("first"), F.col("second")
-    before_last = F.slice(hours, 1, F.size(hours) - 1)
-    keyed = (
-        classes.select("*", F.posexplode(F.slice(hours, 1, F.col("openers"))).alias("index", "first"))
-        .withColumn("second", F.explode(_after(before_last, F.col("index") + 1)))
-        .where(day_of_hour(first) != day_of_hour(second))
-    )
-    signature = ["crowded_only", "first", "second"]
+    """For each class and tile in which it has partners, its ``links`` there and a class that they connect it to."""
+    openers = F.slice("hours", 1, F.least("openers", F.size("hours") - _MIN_DAYS + 1))
+    keyed, signature = classes.withColumn("first", F.explode(openers)), ["crowded_only", "first"]
     tiled = in_tiles(keyed, keyed, signature, salt="leader", side_rows=_TILE_ROWS)
-    other = F.struct("hours", "leader", "weight").alias("other")
-    others = tiled.where(~F.col(IS_LEFT)).select(*signature, *TILE, other)
-
-    common = F.array_intersect(hours, "other.hours")
-    later_days = _on_other_days(common, first)
-    is_first_match = (F.get(common, 0) == first) & (F.get(later_days, 0) == second)
-    counted_elsewhere = _spans_enough_days(F.array_intersect(_after(hours, F.col("openers")), "other.hours"))
-    partners = F.col("other.weight") - (F.col("other.leader") == F.col("leader")).cast("long")
-    return (
-        tiled.where(IS_LEFT)
-        .join(others.hint("merge"), [*signature, *TILE])
-        .where(is_first_match & ~counted_elsewhere)
-        .groupBy("crowded_only", "leader", first, second, F.get(_on_other_days(later_days, second), 0).alias("third"))
-        .agg(F.sum(partners).alias("links"), F.min("other.leader").alias("least_partner"))
-        .where("third IS NOT NULL")
-    )
-
-
-def _on_other_days(hours: Column, than: Column) -> Column:
-    return F.filter(hours, lambda hour: day_of_hour(hour) != day_of_hour(than))
+    schema = classes.selectExpr("crowded_only", "leader", "weight AS links", "leader AS partner").schema.toNullable()
+    ship_package()
+    return tiled.groupBy(*signature, *TILE).applyInArrow(_match_tile, schema)
+
+
+def _match_tile(tile: pa.Table) -> pa.Table:
+    is_left = tile[IS_LEFT].to_numpy()
+    hours, owners = pc.list_flatten(tile["hours"]).to_numpy(), pc.list_parent_indices(tile["hours"]).to_numpy()
+    places = np.arange(len(hours)) - np.searchsorted(owners, owners)
+
+    def shared_days(chosen: np.ndarray) -> np.ndarray:
+        """For each left and right class, the number of days on which they share a chosen hour."""
+        days, day_numbers = np.unique(hours[chosen] // 24, return_inverse=True)
+        bitmaps = np.zeros((len(days), len(tile)), np.int32)
+        np.add.at(bitmaps, (day_numbers, owners[chosen]), 1 << (hours[chosen] % 24).astype(np.int32))
+        shared = np.zeros((is_left.sum(), (~is_left).sum()), np.int32)
+        for left, right in zip(bitmaps[:, is_left], bitmaps[:, ~is_left]):
+            (active,) = left.nonzero()
+            shared[active] += left[active, None] & right != 0
+        return shared
+
+    is_rarer = places < places[hours == tile["first"][0].as_py()][owners]
+    is_crowded = places >= tile["openers"].to_numpy()[owners]
+    counted_elsewhere = (shared_days(is_rarer) > 0) | (shared_days(is_crowded) >= _MIN_DAYS)
+    linked = (shared_days(~is_rarer) >= _MIN_DAYS) & ~counted_elsewhere
+
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    leaders = tile["leader"].combine_chunks().dictionary_encode().indices.to_numpy()
+    links = np.zeros(len(tile), np.int64)
+    links[left] = (linked * (tile["weight"].to_numpy()[right] - (leaders[left, None] == leaders[right]))).sum(axis=1)
+    partners, before = np.arange(len(tile)), None
+    while not np.array_equal(partners, before):
+        before = partners.copy()
+        for side, other, matrix in ((left, right, linked), (right, left, linked.T)):
+            offered = np.where(matrix, partners[other], len(tile)).min(axis=1, initial=len(tile))
+            partners[side] = np.minimum(partners[side], offered)
+        partners = partners[partners]
+    matches = tile.select(["crowded_only", "leader"]).append_column("links", [links])
+    matches = matches.append_column("partner", tile["leader"].take(partners))
+    return matches.take(np.append(left[linked.any(axis=1)], right[linked.any(axis=0)]))
 
 
 def _after(values: Column, skipped: Column) -> Column:
