@@ -1,6 +1,6 @@
 """One-day-ahead models of a symbol's attention, tested on the last full week.
 
-One model serves all symbols. It is fitted on the half year before the test week, and every feature
+One model serves all symbols. It is fitted on all days before the test week, and every feature
 of a row comes from days before that row's own.
 """
 
@@ -23,7 +23,6 @@ from tickertide.sources.sinks import snapshot_overwrite
 from tickertide.sources.versions import next_version
 
 TEST_DAYS = 7
-TRAINING_DAYS = 182
 
 # A forecast is made for symbols that were mentioned on this many days before the test week.
 MIN_ACTIVE_DAYS = 14
@@ -39,7 +38,7 @@ _MAX_LOG = 709.0
 
 @dataclass(frozen=True)
 class SymbolDays:
-    """A row for every symbol and studied day from its first mention through the last complete day."""
+    """A row for every symbol and day from its first mention through the last complete day."""
 
     rows: DataFrame
     is_test: Column
@@ -51,15 +50,9 @@ def symbol_days(valid: DataFrame) -> SymbolDays:
     aggregates = F.max(count).alias("peak"), F.count_if(count >= BOARD_MIN_COUNT).alias("board_rows")
     daily, newest = stage_and_measure(daily_mentions(without_negative_counts(valid), *aggregates), F.max("day"))
     last_complete = F.lit(newest).cast("long") - 1
-    day, first_studied = F.col("day"), last_complete - TEST_DAYS - TRAINING_DAYS + 1
-    # Earlier days are folded into the first one, where they only show that the symbol was active.
-    measures = [F.sum(F.when(day >= first_studied, F.col(name)).otherwise(0)).alias(name) for name in _MEASURES]
-    studied = (
-        daily.where(day <= last_complete)
-        .groupBy("symbol", F.greatest(day, first_studied).alias("day"))
-        .agg(*measures, F.count_if(F.col("mentions") > 0).alias("active_days"))
-    )
-    rows = fill_gaps(studied, "symbol", "day", through=last_complete)
+    day = F.col("day")
+    complete = daily.where(day <= last_complete).select("symbol", "day", *_MEASURES)
+    rows = fill_gaps(complete, "symbol", "day", through=last_complete)
     return SymbolDays(rows, day > last_complete - TEST_DAYS)
 
 
@@ -75,7 +68,7 @@ def forecast_daily_mentions(valid: DataFrame, folder: str) -> DataFrame:
         *(F.coalesce(F.lag(level, back).over(_history()), usual) for back in (1, 2, 3, 7)),
         *(weekday(F.col("day")) == number for number in range(1, 7)),
     ]
-    active_days = F.sum(F.when(~days.is_test, F.col("active_days"))).over(Window.partitionBy("symbol"))
+    active_days = F.count_if(~days.is_test & (F.col("mentions") > 0)).over(Window.partitionBy("symbol"))
     examples = _examples(
         days,
         features,
