@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, listing, mention, mentions, page, pages, values
-from tests.comparing import assert_same_rows, expected_rows
+from tests.comparing import assert_same_rows, expected_rows, run_sql
 from tickertide.analytics import attention, prices, sketches
-from tickertide.models import manipulation, next_day, rhythms, similarity
+from tickertide.analytics import queries as reports
+from tickertide.models import manipulation, next_day, queries, rhythms
 from tickertide.plans.cleaning import read_valid_mentions
 from tickertide.sources.scratch import stage
 
@@ -35,8 +36,9 @@ def as_grid(result, column):
     return result.pivot(index="symbol", columns="day", values=column)
 
 
-def test_the_forecast_beats_repeating_the_previous_day(spark, valid, truth, tmp_path):
-    result = next_day.forecast_daily_mentions(valid, str(tmp_path)).toPandas()
+def test_the_forecast_beats_repeating_the_previous_day(spark, data_dir, truth, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: str(tmp_path))
+    result = queries.forecast_daily_mentions(spark, data_dir).toPandas()
     daily = by_day(truth, "sum")
     daily = daily[(daily.iloc[:, :-8] > 0).sum(axis=1) >= 14].to_numpy()
     np.testing.assert_array_equal(as_grid(result, "mentions"), daily[:, -8:-1])
@@ -50,8 +52,8 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, valid, truth, tmp_
     assert saved.rmse < saved.naive_rmse and result["forecast"].min() >= 0
 
 
-def test_eligibility_halves_the_error_of_the_best_constant(valid, truth, tmp_path):
-    result = next_day.predict_board_eligibility(valid, str(tmp_path)).toPandas()
+def test_eligibility_halves_the_error_of_the_best_constant(spark, data_dir, truth):
+    result = queries.predict_board_eligibility(spark, data_dir).toPandas()
     known = truth.groupby("symbol")["day_no"].min() < truth["day_no"].max() - 7
     np.testing.assert_array_equal(as_grid(result, "eligible"), by_day(truth, "max")[known].iloc[:, -8:-1] >= 100)
     assert np.mean((result["probability"] - result["eligible"]) ** 2) <= np.var(result["eligible"]) / 2
@@ -89,11 +91,11 @@ def test_a_symbol_that_fell_silent_decades_ago_still_gets_its_forecasts(spark, t
     assert max(values(forecast, "forecast")) < 1
 
 
-def test_similar_symbols_are_nearly_the_best_correlated(valid, truth):
+def test_similar_symbols_are_nearly_the_best_correlated(spark, data_dir, truth):
     daily = by_day(truth, "sum")
     series = np.log1p(daily[((daily > 0).sum(axis=1) >= 14) & (daily.nunique(axis=1) > 1)])
     exact = series.T.corr().mask(np.eye(len(series), dtype=bool))
-    found = similarity.similar_symbols(valid).toPandas().sort_values(["symbol", "place"])
+    found = queries.similar_symbols(spark, data_dir).toPandas().sort_values(["symbol", "place"])
 
     assert found["symbol"].tolist() == list(np.repeat(series.index, 5))
     assert (found.groupby("symbol")["correlation"].diff().dropna() <= 0).all()
@@ -102,11 +104,11 @@ def test_similar_symbols_are_nearly_the_best_correlated(valid, truth):
     assert np.mean(found["correlation"] >= found["symbol"].map(fifth_best) - 0.02) >= 0.9
 
 
-def test_rhythm_clusters_are_settled_and_their_distances_exact(valid, truth, tmp_path):
+def test_rhythm_clusters_are_settled_and_their_distances_exact(spark, data_dir, truth):
     totals = truth.assign(hour=truth["hour_no"] % 24).pivot_table("positive", "symbol", "hour", "sum", fill_value=0)
     totals = totals[totals.sum(axis=1) >= 100]
     profiles = totals.div(totals.sum(axis=1), axis=0)
-    result = rhythms.cluster_daily_rhythms(valid, str(tmp_path)).toPandas().set_index("symbol").sort_index()
+    result = queries.cluster_daily_rhythms(spark, data_dir).toPandas().set_index("symbol").sort_index()
     means = profiles.groupby(result["cluster"]).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
@@ -134,16 +136,38 @@ def test_each_kind_of_manipulation_is_found_and_organic_news_is_not(spark):
         usd = {symbol: price(hour - burst) if hour > burst else 1.0 for symbol, price in after_burst.items()}
         entries = {coin: {"usd": usd[coin], "usd_24h_vol": 50, "last_updated_at": at(hour)} for coin in usd}
         quotes.append(page(hour, entries, hour))
-    listings = page(0, [listing(symbol, symbol) for symbol in after_burst])
-
-    alerts = manipulation.detect_manipulation(mentions(spark, rows), pages(spark, listings), pages(spark, *quotes))
-    assert values(alerts.withColumn("first", F.unix_seconds("first_hour")), "symbol", "kind", "first") == [
-        ("BOT", "scripted_posting", at(0)),
-        ("HYPE", "hollow_buzz", at(burst)),
-        ("PUMP", "pump_and_dump", at(burst)),
+    # After the burst, the pumped coin is renamed and another coin takes over its ticker.
+    listings = pages(
+        spark,
+        page(0, [listing(symbol, symbol) for symbol in after_burst]),
+        page(1, [listing("SAFE", "PUMP"), listing("PUMP", "HYPE")], hour=burst + 20),
+    )
+
+    alerts = manipulation.detect_manipulation(mentions(spark, rows), listings, pages(spark, *quotes))
+    assert values(alerts.withColumn("first", F.unix_seconds("first_hour")), "symbol", "coin", "kind", "first") == [
+        ("BOT", None, "scripted_posting", at(0)),
+        ("HYPE", "HYPE", "hollow_buzz", at(burst)),
+        ("PUMP", "PUMP", "pump_and_dump", at(burst)),
     ]
 
 
+def test_every_complete_day_of_a_long_history_reaches_the_models(spark):
+    days = next_day.symbol_days(mentions(spark, [mention(24 * day, count=10.0) for day in range(401)]))
+    assert tuple(days.rows.agg(F.count("*"), F.sum("mentions"), F.count_if(days.is_test)).first()) == (400, 4000, 7)
+
+
+def test_alerts_on_the_sample_begin_in_an_hour_in_which_their_symbol_was_mentioned(spark, data_dir, truth):
+    alerts = queries.detect_manipulation(spark, data_dir)
+    starts = values(alerts.withColumn("hour", F.expr("unix_seconds(first_hour) div 3600")), "symbol", "hour")
+    assert alerts.columns == manipulation.ALERTS.names and set(starts) <= set(zip(truth["symbol"], truth["hour_no"]))
+
+
+def test_daily_symbols_of_the_sample_are_estimated_within_five_percent(spark, data_dir):
+    query = "SELECT count(DISTINCT symbol) FROM mention_hours WHERE timestamp IS NOT NULL GROUP BY timestamp // 86400"
+    exact = sorted(run_sql(data_dir, query)[0].to_pylist())
+    np.testing.assert_allclose(values(reports.approx_distinct_symbols(spark, data_dir), "day_symbols"), exact, 0.05)
+
+
 def test_distinct_symbol_estimates_are_within_five_percent(spark):
     # Each day has 20,000 symbols, twice each, of which half are new. Day 9 has only empty text.
     rows = spark.range(9 * 40_000).selectExpr("id div 40000 AS day", "string(day * 10000 + id % 20000) AS symbol")
@@ -156,9 +180,9 @@ def test_distinct_symbol_estimates_are_within_five_percent(spark):
     np.testing.assert_allclose(estimates["week_symbols"], weekly, rtol=0.05)
 
 
-def test_quantiles_are_counts_at_nearly_the_right_rank(valid, truth):
+def test_quantiles_are_counts_at_nearly_the_right_rank(spark, data_dir, truth):
     counts = {symbol: np.sort(group) for symbol, group in truth.dropna(subset="count").groupby("symbol")["count"]}
-    result = sketches.count_quantiles(valid).collect()
+    result = reports.approx_count_quantiles(spark, data_dir).collect()
     assert sorted(row.symbol for row in result) == sorted(counts)
     for row in result:
         assert (row.row_count, row.max_count) == (len(counts[row.symbol]), counts[row.symbol][-1])

@@ -17,7 +17,7 @@ from tickertide.analytics.attention import weighted_sentiment
 from tickertide.analytics.spikes import BASELINE_HOURS, spike_hours
 from tickertide.functions.times import day_of_hour, hour_start
 from tickertide.operators.columns import conform_schema
-from tickertide.plans.market import current_tickers, hourly_closes
+from tickertide.plans.market import hourly_closes, with_ticker_at
 from tickertide.plans.totals import hourly_mentions
 from tickertide.schemas import INSTANT, TEXT, doubles, struct
 from tickertide.sources.scratch import stage
@@ -52,7 +52,7 @@ def detect_manipulation(
 ) -> DataFrame:
     """One row per suspicious episode and, where prices are part of the evidence, per coin."""
     hourly = stage(hourly_mentions(valid, weighted_sentiment()))
-    responses = _market_responses(quote_pages).join(current_tickers(listing_pages), "coin")
+    responses = with_ticker_at(_market_responses(quote_pages), listing_pages, hour_start(F.col("first")))
 
     gain = F.col("price_gain")
     pumped = (gain >= limits.pump_gain) & (F.col("retraced") >= limits.dump_share)

@@ -3,7 +3,7 @@
 A coin is a listing's ``slug`` and a quote's key. Unlike a ticker, it is neither shared nor renamed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.times import epoch_hour
@@ -33,6 +33,28 @@ def current_tickers(pages: DataFrame) -> DataFrame:
     return newest.select(F.col("slug").alias("coin"), "symbol", "market_cap")
 
 
+def with_ticker_at(rows: DataFrame, pages: DataFrame, instant: Column) -> DataFrame:
+    """Add to the rows of each listed ``coin`` the ``symbol`` of its last load up to ``instant``.
+
+    Before its first load, a coin has the symbol that it was first listed with.
+    """
+    in_order = Window.partitionBy("slug").orderBy("load_at")
+    periods = (
+        listings_per_load(pages)
+        .withColumn("previous", F.lag("symbol").over(in_order))
+        .where("NOT symbol <=> previous")
+        .select(
+            F.col("slug").alias("coin"),
+            "symbol",
+            F.when(F.col("previous").isNotNull(), F.col("load_at")).alias("_since"),
+            F.lead("load_at").over(in_order).alias("_until"),
+        )
+    )
+    has_begun = F.col("_since").isNull() | (F.col("_since") <= instant)
+    goes_on = F.col("_until").isNull() | (instant < F.col("_until"))
+    return rows.join(periods, "coin").where(has_begun & goes_on).drop("_since", "_until")
+
+
 def priced_quotes(pages: DataFrame) -> DataFrame:
     """The quote entries that have a positive price and a time."""
     return unpivot_quotes(pages).where("usd > 0 AND last_updated_at IS NOT NULL")
