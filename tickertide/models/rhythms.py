@@ -60,5 +60,5 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         kmeans = KMeans(k=clusters, seed=seed, maxIter=50, weightCol="weight", predictionCol="cluster")
         model = kmeans.fit(points.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+            return model.transform(profiles.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"every seed left one of the {clusters} clusters empty")
