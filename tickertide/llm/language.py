@@ -66,14 +66,16 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     names are replaced.
     """
     judge = block_function(partial(_start_judging, dict(dictionaries)), "struct<lang string, margin double>")
-    verdict = judge(F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-    return docs.withColumns(
-        {
-            "lang_pred": F.coalesce(verdict["lang"], F.lit(UNDETERMINED)),
-            "score": verdict["margin"],
-            "rejected": verdict["lang"].isNull() | (verdict["margin"] < min_margin),
-        }
+    # Otherwise a later filter on the verdict would be moved ahead of it, and compress every text twice.
+    verdict = judge.asNondeterministic()(F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
+    best, margin = F.col("verdict.lang"), F.col("verdict.margin")
+    doc = (
+        F.col("doc")
+        .withField("lang_pred", F.coalesce(best, F.lit(UNDETERMINED)))
+        .withField("score", margin)
+        .withField("rejected", best.isNull() | (margin < min_margin))
     )
+    return docs.select(F.struct("*").alias("doc"), verdict.alias("verdict")).select(doc.alias("doc")).select("doc.*")
 
 
 def _start_judging(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], pa.Array]:
