@@ -1,12 +1,14 @@
 """Working on Arrow batches inside tasks, a bounded number of bytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.session import ship_package
@@ -14,6 +16,18 @@ from tickertide.session import ship_package
 # The arrays made from a block of text are some twenty times its size.
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# The JVM and the Python worker each hold a batch twice over, outside the executor's heap.
+BATCH_BYTES = 3 * BLOCK_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks() -> None:
+    """Have tasks bring their own code and, unless the session says otherwise, get their rows in small batches."""
+    ship_package()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def block_slices(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut strings into runs of about ``block_bytes``. No string is ever split."""
@@ -24,7 +38,8 @@ def block_slices(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[s
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a block of the string ``column`` each."""
-    return (batch[rows] for batch in batches for rows in block_slices(batch[column]))
+    yield from (batch[rows] for batch in batches for rows in block_slices(batch[column]))
+    _return_free_memory()
 
 
 def block_function(
@@ -36,12 +51,10 @@ def block_function(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        convert = start()
-        for values in batches:
-            for rows in block_slices(values, block_bytes):
-                yield convert(values[rows])
+        yield from map(start(), (values[rows] for values in batches for rows in block_slices(values, block_bytes)))
+        _return_free_memory()
 
-    ship_package()
+    prepare_tasks()
     return F.arrow_udf(apply, result_type)
 
 
@@ -68,3 +81,10 @@ def concatenate_runs(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
 def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     """The boundaries of consecutive runs of the given sizes, from 0."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and would otherwise keep the most memory that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -14,16 +14,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from tickertide.llm.batches import binary_array, block_function, concatenate_runs, flat_bytes
+from tickertide.llm.batches import BATCH_BYTES, binary_array, block_function, concatenate_runs, flat_bytes
 from tickertide.llm.chunks import ID_TYPE, ChunkEncoder
 from tickertide.llm.merge_replay import MergeTable, replay_merges
 
 # The pattern that the rank files were made with. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A replay costs a fixed time for each merge, so it is given more text than other steps are.
-_SHARD_BYTES = 12 * 1024 * 1024
-
 
 class BytePairCodec:
     """Encodes and decodes by ``ranks``, which map tokens to ids and must hold every single byte.
@@ -45,7 +42,8 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a text, without special tokens. A null or empty text has none."""
-        return block_function(lambda: ChunkEncoder(self.encode_strings), "binary", _SHARD_BYTES)(text)
+        # A replay costs a fixed time for each merge, so it is given a whole batch at once.
+        return block_function(lambda: ChunkEncoder(self.encode_strings), "binary", BATCH_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. Null gives no bytes, and an unknown id is an error."""

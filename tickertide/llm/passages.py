@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickertide.llm.batches import in_blocks, offsets_of
+from tickertide.llm.batches import in_blocks, offsets_of, prepare_tasks
 from tickertide.llm.chaining import Match, align_chain, collinear_chains
 from tickertide.llm.words import WORD, run_hashes, word_hashes
 from tickertide.operators.joins import hot_keys, keep_keys, lookup_join, salted_join, skewed_join
-from tickertide.session import ship_package
 from tickertide.sources.scratch import stage, stage_and_measure
 
 # Sources are fetched in blocks of so many words, as 32-bit hashes.
@@ -89,7 +88,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     if rules.seed_words + rules.seed_spacing - 1 > rules.min_words:
         raise ValueError("seeds so long and sparse can miss a passage of min_words")
-    ship_package()
+    prepare_tasks()
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     seeds = stage(docs.drop("text_hash").dropna().mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
     found, open_seeds = stage_and_measure(_aligned(docs, seeds, rules), F.sum(F.size("open_seeds")))

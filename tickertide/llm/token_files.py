@@ -24,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertide.llm.batches import binary_array, flat_bytes, in_blocks, offsets_of
+from tickertide.llm.batches import binary_array, flat_bytes, in_blocks, offsets_of, prepare_tasks
 from tickertide.llm.chunks import ID_TYPE
 from tickertide.llm.elias_fano import EliasFano
 from tickertide.llm.tokenizing import DocumentTokenizer
-from tickertide.session import ship_package, shuffle_partitions
+from tickertide.session import shuffle_partitions
 from tickertide.sources.files import Location
 from tickertide.sources.scratch import stage
 
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: DocumentTokenizer
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = np.dtype("<u2" if tokenizer.greatest_id() < 2**16 else "<u4")
-    ship_package()
+    prepare_tasks()
     write = partial(_write_range, target.uri(), tokenizer, id_type, shard_ids)
     shards = stage(ordered.mapInArrow(write, "range long, part long, file string, n_documents long, n_ids long"))
 
@@ -71,7 +71,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and its packed ``ids``."""
     source = Location(spark, folder)
     manifest = spark.read.parquet((source / "manifest").path).repartition(shuffle_partitions(spark), "start")
-    ship_package()
+    prepare_tasks()
     read = partial(_read_shards, source.uri())
     return manifest.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
