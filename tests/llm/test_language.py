@@ -41,6 +41,13 @@ def test_odd_texts_and_narrow_margins_are_rejected(spark):
     assert verdicts == [("en", False), ("de", False)] + [("und", True)] * 3 + [("de", True)] * 2
 
 
+def test_a_few_short_words_are_enough_and_a_sole_language_must_beat_no_dictionary(spark):
+    docs = texts_frame(spark, enumerate(["The children.", "Das Dorf."]))
+    both = identify_language(docs, {"en": ENGLISH.encode(), "de": GERMAN.encode()})
+    assert values(both, "doc_id", "lang_pred", "rejected") == [(0, "en", False), (1, "de", False)]
+    assert values(identify_language(docs, {"en": ENGLISH.encode()}), "doc_id", "rejected") == [(0, False), (1, True)]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     unlabelled = frame(spark, [(None, ENGLISH), ("en", None)], "lang string, text string")
     assert train_dictionaries(unlabelled) == train_dictionaries(unlabelled.limit(0)) == {}

@@ -23,8 +23,9 @@ UNDETERMINED = "und"
 
 # Scripts without spaces yield long runs of letters, which enter a dictionary in pieces.
 _WORD = r"[\p{L}\p{M}]{1,32}"
-# The lowest level that searches a dictionary thoroughly.
-_LEVEL = 5
+# The lowest level that searches a dictionary thoroughly, and a slower one that short texts can afford.
+_LEVEL, _SHORT_TEXT_LEVEL = 5, 9
+_SHORT_TEXT_BYTES = 512
 # Turns every ASCII character that is not a letter into a space.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
@@ -59,7 +60,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     """Add ``lang_pred``, ``score`` and ``rejected``, judged from the whole ``text`` and nothing else.
 
     ``score`` is the margin, from 0 to 1: the share of the runner-up's bytes that the best
-    dictionary saves. Using no dictionary is always among the runners-up. A text is ``rejected`` if
+    dictionary saves. A sole language competes with using no dictionary. A text is ``rejected`` if
     its margin is below ``min_margin``, but it still gets its best language; ties go to the first
     by name. A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every
     text if there are no dictionaries. Each row is judged alone, and input columns with those three
@@ -80,25 +81,33 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
 
 def _start_judging(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], pa.Array]:
     languages = sorted(dictionaries)
-    compressors = [_compressor(dictionaries[language]) for language in languages] + [_compressor(None)]
+    contents = [dictionaries[language] for language in languages] + [None] * (len(languages) == 1)
+    plain = [_compressor(content, _LEVEL) for content in contents]
+    wide = [_compressor(content and _widened(content), _SHORT_TEXT_LEVEL) for content in contents]
 
     def judge(texts: pa.Array) -> pa.Array:
         best, margins = [None] * len(texts), np.zeros(len(texts))
         for row, text in enumerate(pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()):
             if text is not None and languages:
                 words = b" %s " % b" ".join(text.translate(_LETTERS_ONLY).split())
+                compressors, words = (wide, _widened(words)) if len(words) <= _SHORT_TEXT_BYTES else (plain, words)
                 sizes = [len(compressor.compress(words)) for compressor in compressors]
-                winner = sizes.index(min(sizes[:-1]))
+                winner = sizes.index(min(sizes[: len(languages)]))
                 best[row], margins[row] = languages[winner], max(0.0, 1 - sizes.pop(winner) / min(sizes))
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(margins)], ["lang", "margin"])
 
     return judge
 
 
-def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
+def _widened(text: bytes) -> bytes:
+    """Two bytes for each one. Even a short word is then worth a reference, which a short text depends on."""
+    return (np.frombuffer(text, np.uint8)[:, None] + np.array([0, 64], np.uint8)).tobytes()
+
+
+def _compressor(content: bytes | None, level: int) -> zstandard.ZstdCompressor:
     """A compressor whose frames carry as few bytes of header as the format allows."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL if content else 1,
+        level,
         dict_size=len(content or b""),
         source_size=4096,
         min_match=4,
