@@ -18,16 +18,16 @@ def insert_ignore(rows: DataFrame, target: Table, order: Sequence[Column | str]
     """
     if order:
         rows = first_by_key(rows, target.key, order)
-    key = ["_identity"]
-    rows, stored = rows.withColumn(*key, target.identity()), target.read()
+    key, identity = ["_identity"], target.identity().alias("_identity")
+    rows = rows.select("*", identity)
     if target.is_larger_than(broadcast_limit(target.spark)):
         # Sift a large table by the batch's keys as it is scanned, instead of shuffling it.
         rows = stage(rows)
-        searched = target.read_days(target.days_of(rows)) if target.key_fixes_day else stored
-        keys = searched.select(target.identity().alias(*key))
-        rows = unseen_rows(rows, broadcast_if_small(keys.join(broadcast_if_small(rows.select(key)), key, "semi")), key)
+        searched = target.read_days(target.days_of(rows)) if target.key_fixes_day else target.read()
+        stored = searched.select(identity).join(broadcast_if_small(rows.select(key)), key, "left_semi")
+        rows = unseen_rows(rows, broadcast_if_small(stored), key)
     elif target.folders():
-        rows = unseen_rows(rows, stored.select(target.identity().alias(*key)), key)
+        rows = unseen_rows(rows, target.read().select(identity), key)
     target.append(rows.drop(*key))
 
 
