@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.times import HOUR, epoch_hour, hour_start, parse_instant
 from tickertide.plans.market import coin_listings, hourly_closes
-from tickertide.sources.feeds import parse_listing_pages, parse_quote_pages, unpivot_quotes
+from tickertide.sources.feeds import json_string, parse_listing_pages, parse_quote_pages, unpivot_quotes
 
 # The two feeds agree on a price if their ratio lies within these bounds.
 AGREEMENT = (0.95, 1.05)
@@ -18,7 +18,7 @@ def listing_page_report(pages: DataFrame) -> DataFrame:
     """Per listing response: its copies, status, records, and records without a ticker or time."""
 
     def is_bad(record: Column) -> Column:
-        return record["symbol"].isNull() | parse_instant(record["quote"]["USD"]["last_updated"]).isNull()
+        return json_string(record["symbol"]).isNull() | parse_instant(record["quote"]["USD"]["last_updated"]).isNull()
 
     return _page_report(parse_listing_pages(pages), is_bad)
 

@@ -77,8 +77,8 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     return _item_rows(
         parse_listing_pages(pages),
         F.lit(LISTING_SOURCE).alias("source"),
-        _string(F.col("item.symbol")).alias("symbol"),
-        _string(F.col("item.slug")).alias("slug"),
+        json_string(F.col("item.symbol")).alias("symbol"),
+        json_string(F.col("item.slug")).alias("slug"),
         *(finite(F.col(f"item.{name}")).alias(name) for name in SUPPLY_FIELDS),
         *(finite(F.col(f"item.quote.USD.{name}")).alias(name) for name in MARKET_FIELDS),
         parse_instant(F.col("item.quote.USD.last_updated")).alias("last_updated"),
@@ -105,7 +105,8 @@ def unpivot_quotes(pages: DataFrame) -> DataFrame:
     return quote_rows(pages).where("pos IS NOT NULL").drop("status", "body")
 
 
-def _string(value: Column) -> Column:
+def json_string(value: Column) -> Column:
+    """The text of a variant that was a JSON string, and otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
