@@ -6,6 +6,7 @@ on disk and without a watermark, so no row is lost for being late.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
+# A stream copies the session's settings as it starts, so two must not set and restore them at once.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -44,7 +48,7 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        with configured(stream.sparkSession, _STATE_ON_DISK):
+        with _starting, configured(stream.sparkSession, _STATE_ON_DISK):
             return writer.trigger(**trigger).foreachBatch(in_own_scratch).start()
 
 
