@@ -24,16 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickertide.functions.numbers import ceil_div
 from tickertide.llm.batches import in_blocks, offsets_of, prepare_tasks
 from tickertide.llm.chaining import Match, align_chain, collinear_chains
 from tickertide.llm.words import WORD, run_hashes, word_hashes
-from tickertide.operators.joins import hot_keys, keep_keys, lookup_join, salted_join, skewed_join
+from tickertide.operators.joins import keep_keys, lookup_join, salted_join
 from tickertide.sources.scratch import stage, stage_and_measure
 
 # Sources are fetched in blocks of so many words, as 32-bit hashes.
 _BLOCK_WORDS = 128
 _WORD_TYPE = np.dtype("<u4")
 
+# A seed is salted if it has one in this many of all shared occurrences, so no more can be hot.
+_MAX_HOT_SEEDS = 10_000
+
 _SEEDS = "doc_id long, position int, seed long, leads boolean"
 _MATCHED_SEED = ("source_id", "position", "source_position")
 _CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
@@ -52,9 +56,8 @@ _PASSAGES = pa.list_(
         }
     )
 )
-_ALIGNED = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "passages": _PASSAGES, "open_seeds": pa.list_(pa.int64())}
-)
+_OPEN_RUNS = pa.list_(pa.struct({"position": pa.int32(), "seed": pa.int64(), "sparse_seed": pa.int64()}))
+_ALIGNED = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "passages": _PASSAGES, "open_runs": _OPEN_RUNS})
 
 
 @dataclass(frozen=True)
@@ -91,12 +94,13 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     prepare_tasks()
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     seeds = stage(docs.drop("text_hash").dropna().mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
-    found, open_seeds = stage_and_measure(_aligned(docs, seeds, rules), F.sum(F.size("open_seeds")))
-    if open_seeds:
-        places = keep_keys(seeds, found.select(F.explode("open_seeds").alias("seed")))
+    found, any_open = stage_and_measure(_aligned(docs, _seed_matches(seeds, seeds), rules), F.sum(F.size("open_runs")))
+    if any_open:
+        open_runs = found.select("doc_id", F.inline("open_runs"))
+        places = keep_keys(seeds, open_runs.select(F.col("sparse_seed").alias("seed")))
         holders = lookup_join(docs, places.groupBy("doc_id").agg(F.collect_set("position").alias("places")), ["doc_id"])
         dense = stage(holders.dropna().mapInArrow(partial(_dense_seeds, rules), _SEEDS))
-        found = found.union(_aligned(docs, dense, replace(rules, seed_words=rules.min_words)))
+        found = found.union(_aligned(docs, _seed_matches(open_runs, dense), replace(rules, seed_words=rules.min_words)))
 
     key = ["doc_id", "text_hash"]
     every_passage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
@@ -107,9 +111,9 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     return judged.where(repeating).mapInArrow(_cut_documents, judged.schema).union(judged.where(~repeating))
 
 
-def _aligned(docs: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``passages`` that the seeds lead to, and the ``open_seeds`` that may hide more."""
-    matched = _seed_matches(seeds).groupBy("doc_id").agg(F.collect_set(F.struct(*_MATCHED_SEED)).alias("seeds"))
+def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``passages`` that the matched seeds lead to, and the ``open_runs`` that may be repeats as well."""
+    matched = matches.groupBy("doc_id").agg(F.collect_set(F.struct(*_MATCHED_SEED)).alias("seeds"))
     chained = stage(matched.mapInArrow(partial(_chain_documents, rules), from_arrow_schema(_CHAINED)))
 
     wanted = chained.select("doc_id", F.inline("blocks"))
@@ -127,10 +131,10 @@ def _aligned(docs: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFram
     return suspects.mapInArrow(partial(_align_documents, rules), from_arrow_schema(_ALIGNED))
 
 
-def _seed_matches(seeds: DataFrame) -> DataFrame:
-    """Each seed that an earlier document has, with the id and position of its first occurrence."""
+def _seed_matches(seeds: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each seed that an earlier document has, with the id and position of the first of its ``occurrences``."""
     firsts = (
-        seeds.where("leads")
+        occurrences.where("leads")
         .groupBy("seed")
         .agg(
             F.min("doc_id").alias("source_id"),
@@ -139,8 +143,12 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
         )
     )
     shared, total = stage_and_measure(firsts.where("documents > 1"), F.sum("documents"))
-    hot = hot_keys(shared, ["seed"], "documents", total)
-    return skewed_join(seeds.drop("leads"), shared.drop("documents"), hot).where("source_id < doc_id")
+    shared = shared.withColumn("salts", ceil_div(F.col("documents"), (total or 0) // _MAX_HOT_SEEDS + 1))
+    hot = F.broadcast(shared.where("salts > 1").select("seed", "salts"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1)))
+    salted = seeds.join(hot, "seed", "left").select("doc_id", "position", "seed", salt.alias("salt"))
+    copies = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.join(copies.hint("merge"), ["seed", "salt"]).where("source_id < doc_id")
 
 
 def _minimisers(rules: PassageRules, runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -244,7 +252,7 @@ def _align_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) ->
         results = []
         for doc, words in zip(block.drop_columns("text").to_pylist(), np.split(hashes, bounds[1:-1])):
             passages = _align_document(rules, words.astype(_WORD_TYPE), doc)
-            results.append(doc | {"passages": passages, "open_seeds": _open_seeds(rules, words, doc, passages)})
+            results.append(doc | {"passages": passages, "open_runs": _open_runs(rules, words, doc, passages)})
         yield pa.RecordBatch.from_pylist(results, _ALIGNED)
 
 
@@ -267,8 +275,11 @@ def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[d
     return passages
 
 
-def _open_seeds(rules: PassageRules, words: np.ndarray, doc: dict, passages: list[dict]) -> list[int]:
-    """The first seed of each run of ``min_words`` words that is not all removed although all its seeds matched."""
+def _open_runs(rules: PassageRules, words: np.ndarray, doc: dict, passages: list[dict]) -> list[tuple[int, int, int]]:
+    """The runs of ``min_words`` words that are not all removed although all of their seeds matched.
+
+    Each is given by its position, its own hash and its first sparse seed.
+    """
     seeds_per_run = rules.min_words - rules.seed_words - rules.seed_spacing + 2
     stays = ~_all_in_run(~_outside(passages, len(words)), rules.min_words)
     if seeds_per_run < 1 or not stays.any():
@@ -277,8 +288,11 @@ def _open_seeds(rules: PassageRules, words: np.ndarray, doc: dict, passages: lis
     matched = ~_outside([{"start": match.start, "end": match.end} for match in matches], len(words))
     runs = run_hashes(words, rules.seed_words)
     least = _minimisers(rules, runs, np.arange(len(runs)))
-    is_open = stays & _all_in_run(matched[least], seeds_per_run)
-    return list(set(runs[least[: len(stays)][is_open]].view(np.int64).tolist()))
+    starts = np.flatnonzero(stays & _all_in_run(matched[least], seeds_per_run))
+    if not len(starts):
+        return []
+    hashes = np.array([run_hashes(words, rules.min_words)[starts], runs[least[starts]]]).view(np.int64)
+    return list(zip(starts.tolist(), *hashes.tolist()))
 
 
 def _all_in_run(flags: np.ndarray, length: int) -> np.ndarray:
