@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column
 
 from tickertide.llm.batches import BATCH_BYTES, binary_array, block_function, concatenate_runs, flat_bytes
-from tickertide.llm.chunks import ID_TYPE, ChunkEncoder
+from tickertide.llm.chunks import ID_TYPE, ChunkEncoder, worker_memory
 from tickertide.llm.merge_replay import MergeTable, replay_merges
 
 # The pattern that the rank files were made with. No token spans two of its matches.
@@ -42,8 +42,9 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a text, without special tokens. A null or empty text has none."""
+        memory = worker_memory()
         # A replay costs a fixed time for each merge, so it is given a whole batch at once.
-        return block_function(lambda: ChunkEncoder(self.encode_strings), "binary", BATCH_BYTES)(text)
+        return block_function(lambda: ChunkEncoder(self.encode_strings, memory.value), "binary", BATCH_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. Null gives no bytes, and an unknown id is an error."""

@@ -8,12 +8,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from tickertide.llm.batches import binary_array, concatenate_runs, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 
 
 def split_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -36,12 +38,16 @@ def split_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def worker_memory() -> Broadcast:
+    """An empty dictionary for a ``ChunkEncoder``. Each Python worker keeps its own copy from task to task."""
+    return SparkSession.active().sparkContext.broadcast({})
+
+
 class ChunkEncoder:
-    """Encodes blocks of texts, and asks ``encode_chunks`` only for chunks that it does not remember."""
+    """Encodes blocks of texts, and asks ``encode_chunks`` only for chunks that are not in its bounded ``memory``."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array]):
-        self._encode_chunks = encode_chunks
-        self._chunks = self._ids = pa.array([], pa.binary())
+    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array], memory: dict | None = None):
+        self._encode_chunks, self._memory = encode_chunks, {} if memory is None else memory
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. Null is encoded as empty."""
@@ -50,14 +56,15 @@ class ChunkEncoder:
         return concatenate_runs(self._ids_of(chunks.dictionary).take(chunks.indices), bounds)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._chunks = self._ids = pa.array([], pa.binary())
+        chunks, ids = self._memory.pop("encoded", [pa.array([], pa.binary())] * 2)
         # Hashing the block's chunks and probing with the remembered ones needs the smaller table.
-        found = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        found = pc.index_in(chunks, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new.cast(pa.string()).to_pylist())])
-        return self._ids.take(places)
+        places[places < 0] = len(chunks) + np.arange(len(new))
+        new_ids = self._encode_chunks(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        chunks, ids = pa.concat_arrays([chunks, new]), pa.concat_arrays([ids, new_ids])
+        if chunks.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._memory["encoded"] = chunks, ids
+        return ids.take(places)

@@ -12,7 +12,7 @@ one attempt. What a lost executor leaves behind is therefore never read.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain
 from uuid import uuid4
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertide.llm.batches import binary_array, flat_bytes, in_blocks, offsets_of, prepare_tasks
-from tickertide.llm.chunks import ID_TYPE
+from tickertide.llm.chunks import ID_TYPE, worker_memory
 from tickertide.llm.elias_fano import EliasFano
 from tickertide.llm.tokenizing import DocumentTokenizer
 from tickertide.session import shuffle_partitions
@@ -56,7 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: DocumentTokenizer
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = np.dtype("<u2" if tokenizer.greatest_id() < 2**16 else "<u4")
     prepare_tasks()
-    write = partial(_write_range, target.uri(), tokenizer, id_type, shard_ids)
+    memory = worker_memory()
+    write = partial(_write_range, target.uri(), lambda: tokenizer.start(memory.value), id_type, shard_ids)
     shards = stage(ordered.mapInArrow(write, "range long, part long, file string, n_documents long, n_ids long"))
 
     totals = dict(shards.groupBy("range").sum("n_ids").collect())
@@ -111,10 +112,10 @@ class TokenShard:
 
 
 def _write_range(
-    uri: str, tokenizer: DocumentTokenizer, id_type: np.dtype, shard_ids: int, batches: Iterable[pa.RecordBatch]
+    uri: str, start_encoding: Callable, id_type: np.dtype, shard_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _file_system(uri)
-    encode, number = tokenizer.start(), TaskContext.get().partitionId()
+    encode, number = start_encoding(), TaskContext.get().partitionId()
     blocks = ((block["doc_id"], encode(block["text"])) for block in in_blocks(batches, "text"))
     for part, first_block in enumerate(blocks):
         name = f"{number:06}-{part:04}-{uuid4().hex}.tokens"

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from tickertide.llm.batches import binary_array, block_function, offsets_of
-from tickertide.llm.chunks import ID_TYPE, ChunkEncoder
+from tickertide.llm.chunks import ID_TYPE, ChunkEncoder, worker_memory
 
 # Holds every kind of cut that ``split_into_chunks`` makes.
 _PROBE = "It's one,two.Three  four\n\n five. 12 345 é x\nend.\n (a) "
@@ -49,9 +49,10 @@ class DocumentTokenizer:
 
     def ids(self, text: Column | str) -> Column:
         """The packed ids of a whole text. A null or empty text has only the end id."""
-        return block_function(self.start, "binary")(text)
+        memory = worker_memory()
+        return block_function(lambda: self.start(memory.value), "binary")(text)
 
-    def start(self) -> Callable[[pa.Array], pa.Array]:
+    def start(self, memory: dict | None = None) -> Callable[[pa.Array], pa.Array]:
         """A task's own function from a block of texts to their packed ids.
 
         Most tokenizers never let a token span two words, and then each distinct word is encoded
@@ -61,7 +62,7 @@ class DocumentTokenizer:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_chunk = ChunkEncoder(partial(_encode_each, tokenizer))
+        by_chunk = ChunkEncoder(partial(_encode_each, tokenizer), memory)
         splits_at_words = by_chunk(pa.array([_PROBE])) == _encode_each(tokenizer, [_PROBE])
         end = np.array([self.end_id], ID_TYPE).tobytes()
 
