@@ -46,7 +46,8 @@ def test_odd_texts_make_the_round_trip(spark, ranks):
     assert docs.limit(0).collect() == []
 
 
-def test_cutting_into_chunks_never_changes_the_ids(ranks):
+def test_cutting_into_chunks_and_forgetting_some_never_changes_the_ids(ranks, monkeypatch):
+    monkeypatch.setattr("tickertide.llm.chunks._REMEMBERED_BYTES", 100_000)
     generator, encode = random.Random(1), ChunkEncoder(BytePairCodec(ranks).encode_strings)
     for _ in range(4):
         texts = ["".join(generator.choices("  \n\t ast'.,é1語", k=generator.randrange(14))) for _ in range(3000)]

@@ -38,8 +38,7 @@ def block_slices(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[s
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a block of the string ``column`` each."""
-    yield from (batch[rows] for batch in batches for rows in block_slices(batch[column]))
-    _return_free_memory()
+    return _frugally(batch[rows] for batch in batches for rows in block_slices(batch[column]))
 
 
 def block_function(
@@ -51,8 +50,8 @@ def block_function(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start(), (values[rows] for values in batches for rows in block_slices(values, block_bytes)))
-        _return_free_memory()
+        blocks = (values[rows] for values in batches for rows in block_slices(values, block_bytes))
+        return _frugally(map(start(), blocks))
 
     prepare_tasks()
     return F.arrow_udf(apply, result_type)
@@ -83,8 +82,10 @@ def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def _return_free_memory() -> None:
-    """A Python worker outlives its task, and would otherwise keep the most memory that it ever used."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
+def _frugally(blocks: Iterable) -> Iterator:
+    """Return free memory after each block. A Python worker would otherwise keep the most that it ever used."""
+    for block in blocks:
+        yield block
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)

@@ -15,7 +15,8 @@ from tickertide.llm.batches import binary_array, concatenate_runs, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 * 1024 * 1024
+_ENCODED = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 
 
 def split_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -56,15 +57,15 @@ class ChunkEncoder:
         return concatenate_runs(self._ids_of(chunks.dictionary).take(chunks.indices), bounds)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        chunks, ids = self._memory.pop("encoded", [pa.array([], pa.binary())] * 2)
+        known = self._memory.get("encoded", _ENCODED.empty_table())
         # Hashing the block's chunks and probing with the remembered ones needs the smaller table.
-        found = pc.index_in(chunks, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(chunks) + np.arange(len(new))
+        places = pc.index_in(known["chunk"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = distinct.take(missing)
         new_ids = self._encode_chunks(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        chunks, ids = pa.concat_arrays([chunks, new]), pa.concat_arrays([ids, new_ids])
-        if chunks.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._memory["encoded"] = chunks, ids
-        return ids.take(places)
+        # Common words are met early, so a full memory keeps its older half.
+        kept = known if known.nbytes < _REMEMBERED_BYTES else known[: len(known) // 2]
+        self._memory["encoded"] = pa.concat_tables([kept, pa.table([new, new_ids], schema=_ENCODED)])
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(found, missing)))

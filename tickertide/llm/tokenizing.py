@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tickertide.llm.batches import binary_array, block_function, offsets_of
+from tickertide.llm.batches import BLOCK_BYTES, binary_array, block_function, offsets_of
 from tickertide.llm.chunks import ID_TYPE, ChunkEncoder, worker_memory
 
 # Holds every kind of cut that ``split_into_chunks`` makes.
@@ -50,7 +50,7 @@ class DocumentTokenizer:
     def ids(self, text: Column | str) -> Column:
         """The packed ids of a whole text. A null or empty text has only the end id."""
         memory = worker_memory()
-        return block_function(lambda: self.start(memory.value), "binary")(text)
+        return block_function(lambda: self.start(memory.value), "binary", BLOCK_BYTES // 2)(text)
 
     def start(self, memory: dict | None = None) -> Callable[[pa.Array], pa.Array]:
         """A task's own function from a block of texts to their packed ids.
