@@ -12,7 +12,7 @@ from tickertide.llm import queries
 from tickertide.llm.pseudonyms import pseudonymize, restore
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
-PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958"]
+PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958", "+1 (152) 555-0142"]
 DATES = {"2024-02-29": "%Y-%m-%d", "02/29/2024": "%m/%d/%Y", "29.02.2024": "%d.%m.%Y", "February 29, 2024": "%B %d, %Y"}
 IBANS = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
 VALID = [*CARDS, *PHONES, *DATES, *IBANS, "123-45-6789", "667-01-0001", "203.0.113.25", "Ann.Lee7@mail.example.com"]

@@ -76,10 +76,16 @@ def _card(value: Column, permute: Feistel) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Feistel) -> Column:
-    """The area code and the exchange keep starting with 2 to 9."""
-    lowest = F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
+    """The area code and the exchange keep starting with 2 to 9, or with 0 or 1 if they did."""
     numbers = _numbers(value, r"\d")
-    digits = F.zip_with(F.slice(numbers, -10, 10), lowest, lambda number, low: digit(number - low, 10 - low))
+    old, leads = F.slice(numbers, -10, 10), F.lit([place in (0, 3) for place in range(10)])
+
+    def as_digit(number: Column, lead: Column) -> Column:
+        leading = F.when(number < 2, digit(number, 2)).otherwise(digit(number - 2, 8))
+        return F.when(lead, leading).otherwise(digit(number, 10))
+
+    digits = F.zip_with(old, leads, as_digit)
+    lowest = F.zip_with(old, digits["value"], lambda number, above: number - above)
     national = F.zip_with(permute(digits, "phone"), lowest, lambda number, low: number + low)
     return _splice(value, r"\d", F.concat(F.slice(numbers, 1, F.size(numbers) - 10), national))
 
@@ -136,8 +142,8 @@ _KINDS: dict[str, Callable[[Column, Feistel], Column]] = {
     r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}": _email,
     r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?": _iban,
     r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})": _card,
-    r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}": _north_american_phone,
-    r"\+1 ?[2-9]\d\d[2-9]\d{6}": _north_american_phone,
+    r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}": _north_american_phone,
+    r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}": _north_american_phone,
     r"\+[2-9](?:[ -]?\d){8,14}": _international_phone,
     r"\d{3}-\d\d-\d{4}": _social_security_number,
     r"\d{1,3}(?:\.\d{1,3}){3}": _ip_address,
