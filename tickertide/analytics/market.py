@@ -9,13 +9,14 @@ from tickertide.functions.numbers import floor_div
 from tickertide.functions.times import MICROS, day_date, epoch_day
 from tickertide.operators.asof import asof_join
 from tickertide.operators.columns import fill_zero
-from tickertide.operators.joins import keep_keys, lookup_join
-from tickertide.plans.market import coin_listings, current_tickers, hourly_closes
+from tickertide.operators.joins import keep_keys, lookup_join, seen_rows
+from tickertide.plans.market import coin_listings, current_tickers, daily_closes, hourly_closes
 from tickertide.plans.totals import daily_mentions, hourly_mentions
 from tickertide.sources.scratch import stage
 
 MAX_LAG_HOURS = 6
 MIN_RETURNS = 24
+INDEX_BASE = 100
 
 # Two regressors count as collinear if one minus their squared correlation is below this.
 _COLLINEAR = 1e-12
@@ -39,6 +40,35 @@ def mentions_asof_price(valid: DataFrame, listing_pages: DataFrame) -> DataFrame
     return fill_zero(priced, numbers)
 
 
+def market_overview(valid: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """The whole market per day: its value and volume, risers and fallers, a price index and mentions.
+
+    ``growth`` is the mean price ratio of the coins that also closed the day before, weighted by their
+    value then, so coins that come or go do not move the index. A shared ticker's mentions count once.
+    """
+    closes = stage(daily_closes(listing_pages))
+    last = F.lag(F.struct("day", "price", "market_cap")).over(Window.partitionBy("slug").orderBy("day"))
+    price, eve = F.col("price"), F.col("eve")
+    growth = F.sum(price / eve["price"] * eve["market_cap"]) / F.sum(eve["market_cap"])
+    days = (
+        closes.withColumn("eve", F.when(last["day"] == F.col("day") - 1, last))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("coins"),
+            F.sum("market_cap").alias("market_cap"),
+            F.sum("volume_24h").alias("volume_24h"),
+            F.count_if(price > eve["price"]).alias("risers"),
+            F.count_if(price < eve["price"]).alias("fallers"),
+            F.coalesce(growth, F.lit(1.0)).alias("growth"),
+        )
+        # One row per day is left, so a single task can chain them.
+        .withColumn("index_level", INDEX_BASE * F.product("growth").over(Window.orderBy("day")))
+    )
+    listed = seen_rows(daily_mentions(valid), closes, ["symbol", "day"])
+    overview = days.join(listed.groupBy("day").agg(F.sum("mentions").alias("mentions")), "day", "left")
+    return overview.withColumns({"day": day_date(F.col("day")), "mentions": F.zeroifnull("mentions")})
+
+
 def attention_vs_market_cap(valid: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Each listed ticker's daily share of mentions over its share of market value."""
     caps = (

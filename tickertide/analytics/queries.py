@@ -118,6 +118,12 @@ def mentions_asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.mentions_asof_price(read_valid_mentions(spark, data_dir), Inputs(spark, data_dir).listing_pages)
 
 
+def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole market's daily value, volume, risers and fallers, price index and mentions."""
+    overview = market.market_overview(read_valid_mentions(spark, data_dir), Inputs(spark, data_dir).listing_pages)
+    return snapshot_overwrite(overview, scratch_path(spark, "market_days"))
+
+
 def attention_vs_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ticker's share of mentions against its share of market value, to spot hype."""
     return market.attention_vs_market_cap(read_valid_mentions(spark, data_dir), Inputs(spark, data_dir).listing_pages)

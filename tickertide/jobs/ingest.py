@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import floor_div
-from tickertide.operators.joins import broadcast_if_small, unseen_rows
+from tickertide.operators.joins import broadcast_if_small, seen_rows, unseen_rows
 from tickertide.operators.ordering import first_by_key, ranking, with_position
 from tickertide.plans.cleaning import clean_ingest
 from tickertide.schemas import LONG, MENTIONS, TEXT, struct
@@ -98,7 +98,7 @@ def upsert_revisions(deliveries: DataFrame, target: Table, rejects: Table) -> No
 
     quarantine_unkeyed(deliveries, rejects)
     latest = stage(first_by_key(deliveries.where("id IS NOT NULL"), ["id"], [F.desc("delivery_id")]))
-    stored = target.read().hint("merge").join(broadcast_if_small(latest.select("id")), "id", "left_semi")
+    stored = seen_rows(target.read(), broadcast_if_small(latest.select("id")))
     # Inside a struct, null equals null and NaN equals NaN.
     changes = stage(packed(latest, "new").join(packed(stored, "old"), "id", "left").where("NOT new <=> old"))
     new = changes.select("id", "new.*", F.nvl2("old", F.lit("updated"), F.lit("inserted")).alias("outcome"))

@@ -21,6 +21,11 @@ def unseen_rows(source: DataFrame, seen: DataFrame, key: Sequence[str] = ("id",)
     return source.hint("merge").join(seen.select(*key), list(key), "left_anti")
 
 
+def seen_rows(source: DataFrame, seen: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The rows that ``unseen_rows`` leaves out."""
+    return source.hint("merge").join(seen.select(*key), list(key), "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage ``rows``, and mark them for broadcast only if their measured size allows it."""
     staged, small = _stage_and_check(rows)

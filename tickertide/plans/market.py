@@ -6,7 +6,8 @@ A coin is a listing's ``slug`` and a quote's key. Unlike a ticker, it is neither
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.functions.times import epoch_hour
+from tickertide.functions.times import epoch_day, epoch_hour
+from tickertide.operators.columns import fill_zero
 from tickertide.operators.ordering import first_by_key
 from tickertide.plans.prices import FEED_ORDER, is_usable_listing
 from tickertide.sources.feeds import listing_rows, unpivot_quotes
@@ -33,6 +34,15 @@ def current_tickers(pages: DataFrame) -> DataFrame:
     return newest.select(F.col("slug").alias("coin"), "symbol", "market_cap")
 
 
+def daily_closes(pages: DataFrame) -> DataFrame:
+    """Per ``slug`` and ``day``, the latest listing with a price and a market value; ties go to the first fed."""
+    numbers = ("price", "market_cap", "volume_24h")
+    priced = fill_zero(coin_listings(pages), numbers).where("price > 0 AND market_cap > 0")
+    dated = priced.withColumn("day", epoch_day(F.unix_seconds("last_updated")))
+    closes = first_by_key(dated, ["slug", "day"], [F.desc("last_updated"), *FEED_ORDER])
+    return closes.select("slug", "day", "symbol", *numbers)
+
+
 def with_ticker_at(rows: DataFrame, pages: DataFrame, instant: Column) -> DataFrame:
     """Add to the rows of each listed ``coin`` the ``symbol`` of its last load up to ``instant``.
 
