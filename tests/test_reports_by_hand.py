@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.building import at, dictionary, frame, instant, listing, mention, mentions, page, pages, values, write_rows
 from tickertide import schemas
-from tickertide.analytics import attention, boards, coins, spikes
+from tickertide.analytics import attention, boards, coins, market, spikes
 from tickertide.analytics import queries as reports
 from tickertide.jobs import metrics
 from tickertide.jobs.store import Store
 from tickertide.plans.market import coin_listings
 from tickertide.quality import mentions as audits
 from tickertide.quality import queries as audit_queries
+from tickertide.quality.lateness import late_data_impact
 
 
 def test_a_spike_is_measured_against_the_hours_that_have_rows(spark):
@@ -104,3 +105,33 @@ def test_a_replay_sets_aside_the_ids_that_landed_too_late(spark, store):
     log, late = store.log("metrics", metrics.REPLAYED_METRICS), store.table("late", metrics.LATE_ROWS)
     metrics.replay_hourly_runs(raw, dictionary(spark), log, late)
     assert values(log.read(), "id") == ["prompt"] and values(late.read(), "id") == ["late"]
+
+
+def test_a_late_row_changes_the_metrics_after_it_and_its_own_hours_boards(spark):
+    rows = [
+        mention(0, "AAA", 100.0, landed_at=instant(at(2))),
+        mention(1, "AAA", 300.0),
+        mention(0, "BBB", 100.0),
+        mention(24, "NOT_A_SYMBOL", 500.0, landed_at=instant(at(72))),
+    ]
+    first, second = late_data_impact(mentions(spark, rows)).orderBy("day").collect()
+    # At hour 0 each stored board lacks AAA and has BBB in its place. At hour 1 AAA seemed to have no past.
+    assert first[1:] == pytest.approx((3, 0, 1, 0, math.sqrt(0.5), 9, 6, 3))
+    assert second[1:] == (1, 1, 0, 0, 0, 0, 0, 0)
+
+
+def test_the_market_index_chains_the_coins_that_closed_on_successive_days(spark):
+    def close(slug, day, price, market_cap, hour=12):
+        return listing("AAA", slug, f"2025-01-0{day}T{hour}:00:00Z", price=price, market_cap=market_cap, volume_24h=1)
+
+    listings = [close("big", 6, 2, 300), close("small", 6, 4, 100), close("big", 9, 50, 10)]
+    listings += [close("big", 7, 4, 600), close("small", 7, 2, 50), close("new", 7, 9, 350)]
+    # None of these is a close: one is earlier, one is fed later and one has no market value.
+    listings += [close("big", 7, 99, 1, hour=11), close("big", 7, 99, 1), close("big", 7, 99, None, hour=13)]
+    valid = mentions(spark, [mention(0, "AAA", 5.0), mention(1, "AAA", None), mention(0, "aaa", 7.0)])
+    overview = market.market_overview(valid, pages(spark, page(0, listings), page(0, listings)))
+    assert [row[1:] for row in overview.orderBy("day").collect()] == [
+        (2, 400, 2, 0, 0, 1, 100, 5),
+        (3, 1000, 3, 1, 1, 1.625, 162.5, 0),
+        (1, 10, 1, 0, 0, 1, 162.5, 0),
+    ]

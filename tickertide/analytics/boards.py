@@ -4,39 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import finite_or_zero
-from tickertide.functions.times import DAY, HOUR, MICROS, epoch_hour
+from tickertide.functions.times import DAY, HOUR, MICROS
 from tickertide.operators.asof import asof_join
-from tickertide.operators.filters import count_threshold
 from tickertide.plans.metrics import COUNT_1D, COUNT_2D, COUNT_7D, momentum, symbol_frames
-from tickertide.plans.serving import BOARD_MIN_COUNT, BOARD_SIZE, BOARDS
+from tickertide.plans.serving import hourly_boards
 from tickertide.sources.scratch import stage
 
-# Scores that agree to this many decimals tie, so floating-point noise never decides a place.
-_SCORE_DECIMALS = 9
-
 
 def board_history(valid: DataFrame) -> DataFrame:
     """The places of all three boards at every whole hour."""
     rows = valid.select("id", "symbol", "timestamp", "date", "count")
     framed = symbol_frames(rows, COUNT_1D, COUNT_2D, COUNT_7D).rows
-    on_the_hour = epoch_hour(F.col("timestamp")) * HOUR == F.col("timestamp")
     scores = {"sma1_dif": finite_or_zero(momentum(COUNT_1D, COUNT_2D)), "rsd_7": finite_or_zero(COUNT_7D.rsd())}
-    candidates = count_threshold(framed, BOARD_MIN_COUNT).where(on_the_hour).withColumns(scores)
-
-    entries = [
-        F.struct(
-            F.lit(name).alias("board"),
-            F.col(board.metric).alias("score"),
-            (F.round(board.metric, _SCORE_DECIMALS) * (-1 if board.descending else 1)).alias("sort_key"),
-        )
-        for name, board in BOARDS.items()
-    ]
-    place = F.row_number().over(Window.partitionBy("timestamp", "board").orderBy("sort_key", "id"))
-    return (
-        candidates.select("timestamp", "id", "symbol", "count", F.inline(F.array(*entries)))
-        .select("timestamp", "board", place.alias("place"), "id", "symbol", "count", "score")
-        .where(F.col("place") <= BOARD_SIZE)
-    )
+    return hourly_boards(framed.withColumns(scores))
 
 
 def board_streaks(history: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two results that agree this closely differ only by the order in which they were summed.
+_ROUNDING = 1e-6
+
 
 def finite(value: Column) -> Column:
     """``value``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -36,6 +39,12 @@ def relative_deviation(value: Column, mean: Column) -> Column:
     return F.try_divide(value - mean, value)
 
 
+def material_gap(value: Column, truth: Column) -> Column:
+    """How far ``value`` is from ``truth``; 0 if either is null or rounding explains the distance."""
+    distance = F.abs(value - truth)
+    return F.when(distance > _ROUNDING * F.greatest(F.abs(truth), F.lit(1.0)), distance).otherwise(0.0)
+
+
 def truncate_to_long(value: Column) -> Column:
     """Drop the fraction of a double. Null becomes 0, and a value beyond 64 bits becomes null."""
     filled = F.coalesce(value, F.lit(0.0))

@@ -39,6 +39,9 @@ SENTIMENT_7D = Frame("sentiment", 168)
 
 _METRIC_FRAMES = (COUNT_1D, COUNT_2D, COUNT_7D, COUNT_14D, SENTIMENT_1D, SENTIMENT_7D)
 
+# How many rows before its own a row's metrics depend on.
+_REACH = max(frame.rows for frame in _METRIC_FRAMES) - 1
+
 
 def symbol_frames(cleaned: DataFrame, *frames: Frame) -> Series:
     """Each symbol's rows in date order, with the moments of the given frames."""
@@ -71,11 +74,33 @@ def metrics_at(cleaned: DataFrame, end: int, min_count: float | None = None) ->
     wanted = F.col("timestamp") == end
     if min_count is not None:
         wanted &= F.zeroifnull("count") >= min_count
-    history = reachable_history(valid_symbols(time_range(cleaned, end - LOOKBACK, end)), wanted)
-    # So little is left that storing it costs less than finding it again for each later pass.
-    history, total = stage_and_measure(history.select(*MENTIONS.names), F.count("*"))
-    series = split_series(history, SERIES_KEY, SERIES_ORDER, total)
-    return _metric_columns(with_moments(series, _METRIC_FRAMES).rows).where(wanted)
+    return _wanted_metrics(reachable_history(valid_symbols(time_range(cleaned, end - LOOKBACK, end)), wanted), wanted)
+
+
+def metrics_affected_by(cleaned: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``metrics_full_history`` of those days of a symbol on which edits can have changed any.
+
+    ``edits`` gives the ``symbol`` and ``date`` of each place where a row was added, revised or taken
+    out. The days that are further from one than a frame is long are left out before any shuffle.
+    """
+    key = [*SERIES_KEY, "day"]
+    rows = with_timestamp(cleaned).withColumn("day", _series_day())
+    edited = edits.select(*SERIES_KEY, _series_day().alias("day"), F.lit(True).alias("is_edit"))
+    symbol = Window.partitionBy(*SERIES_KEY)
+    so_far, from_here = symbol.orderBy("day"), symbol.orderBy(F.desc("day"))
+    # A day holds the rows of its series from ``start`` up to ``end``.
+    start, end = F.col("end") - F.col("rows"), F.col("end")
+    days = (
+        edited.union(rows.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(F.count_if(~F.col("is_edit")).alias("rows"), F.bool_or("is_edit").alias("is_edited"))
+        .withColumn("end", F.sum("rows").over(so_far))
+        .withColumn("is_affected", start - F.max(F.when(F.col("is_edited"), end)).over(so_far) < _REACH)
+        .withColumn("is_reached", F.min(F.when(F.col("is_affected"), start)).over(from_here) - end < _REACH)
+        .where("is_reached")
+        .select(*key, "is_affected", "is_reached")
+    )
+    return _wanted_metrics(lookup_join(rows, days, key).where("is_reached"), F.col("is_affected"))
 
 
 def reachable_history(cleaned: DataFrame, wanted: Column) -> DataFrame:
@@ -83,8 +108,7 @@ def reachable_history(cleaned: DataFrame, wanted: Column) -> DataFrame:
 
     A symbol that has fallen silent needs none of its history, and a busy one only its last day or so.
     """
-    # Rows without a date come last in a series, and so after every day.
-    day = F.coalesce(epoch_day(F.unix_seconds("date")), F.lit(math.inf))
+    day = _series_day()
     symbol = Window.partitionBy(*SERIES_KEY)
     later_days = symbol.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     rows_between = F.sum(F.when(~F.col("is_wanted"), F.col("rows"))).over(later_days)
@@ -93,7 +117,7 @@ def reachable_history(cleaned: DataFrame, wanted: Column) -> DataFrame:
         .agg(F.count("*").alias("rows"), (F.count_if(wanted) > 0).alias("is_wanted"))
         .withColumn("first_wanted", F.min(F.when(F.col("is_wanted"), F.col("day"))).over(symbol))
         .where("day <= first_wanted")
-        .withColumn("is_reached", F.zeroifnull(rows_between) < max(frame.rows for frame in _METRIC_FRAMES) - 1)
+        .withColumn("is_reached", F.zeroifnull(rows_between) < _REACH)
         .where("is_reached")
         .groupBy(*SERIES_KEY)
         .agg(F.min("day").alias("first_day"))
@@ -122,14 +146,13 @@ def first_run_after(landed_at: Column) -> Column:
 
 def metrics_hourly_replay(landed: DataFrame) -> DataFrame:
     """What hourly runs would have stored, each seeing only the rows with an earlier ``landed_at``."""
-    timestamp, run_at = F.col("timestamp"), F.col("run_at")
-    return metrics_as_seen(
-        with_timestamp(landed).withColumn("run_at", first_run_after(F.col("landed_at"))),
-        first_run=ceil_div(F.greatest(run_at, timestamp) - RUN_DELAY, HOUR),
-        last_run=floor_div(timestamp + (LOOKBACK - RUN_DELAY), HOUR),
-        emitted=(timestamp > run_at - DAY) & (timestamp <= run_at),
-        keep=("run_at",),
-    )
+    return _metrics_of_runs(landed.withColumn("run_at", first_run_after(F.col("landed_at"))))
+
+
+def metrics_without_delays(cleaned: DataFrame) -> DataFrame:
+    """What hourly runs would have stored, had every row landed at its timestamp."""
+    run_at = ceil_div(F.col("timestamp") - RUN_DELAY, HOUR) * HOUR + RUN_DELAY
+    return _metrics_of_runs(cleaned.withColumn("run_at", run_at))
 
 
 def too_late_for_metrics(landed: DataFrame) -> DataFrame:
@@ -156,6 +179,31 @@ def rolling_stddev_long(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _series_day() -> Column:
+    """The day of a row's date. Rows without one come last in a series, and so after every day."""
+    return F.coalesce(epoch_day(F.unix_seconds("date")), F.lit(math.inf))
+
+
+def _wanted_metrics(history: DataFrame, wanted: Column) -> DataFrame:
+    """The metrics of the ``wanted`` rows, from a history that was cut down to what their frames reach."""
+    # So little is left that storing it costs less than finding it again for each later pass.
+    history, total = stage_and_measure(history.select(*MENTIONS.names, wanted.alias("is_wanted")), F.count("*"))
+    series = split_series(history, SERIES_KEY, SERIES_ORDER, total)
+    return _metric_columns(with_moments(series, _METRIC_FRAMES).rows.where("is_wanted"))
+
+
+def _metrics_of_runs(rows: DataFrame) -> DataFrame:
+    """Each row's metrics from the hourly run at its ``run_at``, which is the first to see it."""
+    timestamp, run_at = F.col("timestamp"), F.col("run_at")
+    return metrics_as_seen(
+        with_timestamp(rows),
+        first_run=ceil_div(F.greatest(run_at, timestamp) - RUN_DELAY, HOUR),
+        last_run=floor_div(timestamp + (LOOKBACK - RUN_DELAY), HOUR),
+        emitted=(timestamp > run_at - DAY) & (timestamp <= run_at),
+        keep=("run_at",),
+    )
+
+
 def _metric_columns(moments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Derive the metrics. Zeros are filled in last, so a symbol that is warming up shows no change."""
     derived = moments.withColumns(

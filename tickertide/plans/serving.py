@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.functions.times import midnight
+from tickertide.functions.times import HOUR, epoch_hour, midnight
 from tickertide.operators.columns import conform_schema, union_pages
 from tickertide.operators.filters import count_threshold, latest_snapshot, valid_symbols
 from tickertide.operators.ordering import ranking, top_k
@@ -17,6 +17,9 @@ BOARD_SIZE = 10
 BOARD_MIN_COUNT = 100
 INDEX_MIN_COUNT = 10
 
+# Scores that agree to this many decimals tie, so floating-point noise never decides a past place.
+_SCORE_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class Board:
@@ -53,6 +56,27 @@ def leaderboard_wide(
     return top_k(count_threshold(stats, min_count), board.metric, board.descending, size)
 
 
+def hourly_boards(scored: DataFrame) -> DataFrame:
+    """The places of all three boards at every whole hour, from valid rows with the boards' metrics."""
+    on_the_hour = epoch_hour(F.col("timestamp")) * HOUR == F.col("timestamp")
+    entries = [
+        F.struct(
+            F.lit(name).alias("board"),
+            F.col(board.metric).alias("score"),
+            (F.round(board.metric, _SCORE_DECIMALS) * (-1 if board.descending else 1)).alias("sort_key"),
+        )
+        for name, board in BOARDS.items()
+    ]
+    place = F.row_number().over(Window.partitionBy("timestamp", "board").orderBy("sort_key", "id"))
+    return (
+        count_threshold(scored, BOARD_MIN_COUNT)
+        .where(on_the_hour)
+        .select("timestamp", "id", "symbol", "count", F.inline(F.array(*entries)))
+        .select("timestamp", "board", place.alias("place"), "id", "symbol", "count", "score")
+        .where(F.col("place") <= BOARD_SIZE)
+    )
+
+
 def leaderboard(
     stats: DataFrame, prices: DataFrame, name: str, size: int = BOARD_SIZE, min_count: float = BOARD_MIN_COUNT
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.jobs.store import Store
-from tickertide.plans.cleaning import read_valid_mentions
-from tickertide.quality import dictionary, feeds, mentions
+from tickertide.plans.cleaning import clean_rows, read_valid_mentions
+from tickertide.quality import dictionary, feeds, lateness, mentions
 from tickertide.schemas import MENTION_HOURS
 from tickertide.sources.feeds import OK, listing_rows
 from tickertide.sources.inputs import Inputs
@@ -32,6 +32,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.late_arrivals(Inputs(spark, data_dir).mentions)
 
 
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's stored metrics and boards are from what they would be had no row been late."""
+    inputs = Inputs(spark, data_dir)
+    return lateness.late_data_impact(clean_rows(inputs.mentions, inputs.dictionary))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each hour's messages were repeats or revisions, and the mentions that they revise."""
     return mentions.delivery_audit(Inputs(spark, data_dir).deliveries)
