@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at, listing, mention, page, values, write_rows
+from tests.building import at, delivery, listing, mention, page, values, write_rows
 from tickertide import cli, schemas
 from tickertide.jobs.serving import read_serving
 
@@ -11,6 +11,7 @@ def run(spark, store, tmp_path, monkeypatch):
     inputs = tmp_path / "inputs"
     tables = {
         "mention_hours": ([mention(hour, "AAAUSD", 150.0) for hour in (0, 1, 24)], schemas.MENTION_HOURS),
+        "mention_deliveries": ([delivery(0, mention(1, "AAAUSD", 450.0))], schemas.MENTION_DELIVERIES),
         "ticker_dictionary": ([{"priority": 0, "token": "AAA"}], schemas.TICKER_DICTIONARY),
         "listing_pages": ([page(0, [listing("AAA", "a", price=2)])], schemas.FEED_PAGES),
     }
@@ -38,6 +39,12 @@ def test_the_serving_stream_follows_the_metrics_stream(store, run):
     assert trending(store) == [("AAA", at(1), 0)]
 
 
+def test_restating_starts_a_log_and_corrects_it(store, run, capsys):
+    run("restate")
+    assert capsys.readouterr().out == "2 rows corrected\n"
+    assert values(store.restated_metrics.read(), "symbol_sma1") == [150, 250, 300]
+
+
 def test_a_query_prints_where_its_result_is_and_supersedes_the_previous_one(run, capsys):
     run("query late_arrivals")
     first = capsys.readouterr().out.strip()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.analytics import queries as reports
 from tickertide.functions.times import HOUR
-from tickertide.jobs import cycle, database, dictionary, ingest, metrics, prices, serving
+from tickertide.jobs import cycle, database, dictionary, ingest, metrics, prices, restatement, serving
 from tickertide.jobs import queries as batch_jobs
 from tickertide.jobs.store import Store
 from tickertide.models import queries as models
@@ -88,6 +88,16 @@ def _backfill(_: Inputs, store: Store, args: argparse.Namespace) -> None:
     metrics.backfill(store.cleaned.read(args.start, args.end), store.metrics, args.start, args.end)
 
 
+def _restate(inputs: Inputs, store: Store, _: argparse.Namespace) -> None:
+    """correct the full-history metrics after new, late and revised deliveries"""
+    mentions, log = store.revised_mentions, store.restated_metrics
+    restatement.seed_history(inputs.mentions, inputs.dictionary, mentions, log)
+    corrections = restatement.restate_metrics(
+        mentions, log, inputs.deliveries, inputs.dictionary, store.metric_corrections, store.delivery_rejects
+    )
+    print(f"{corrections.count()} rows corrected")
+
+
 def _serve(_: Inputs, store: Store, __: argparse.Namespace) -> None:
     """rebuild the five API tables"""
     serving.refresh_serving(store.metrics, store.prices, store.serving)
@@ -174,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command("price-logs", _price_logs)
     command("metrics", _metrics, "--end")
     command("backfill", _backfill, "--start", "--end")
+    command("restate", _restate)
     command("serve", _serve)
     command("index", _index)
     command("reclean", _reclean)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.functions.times import HOUR
-from tickertide.jobs import dictionary, ingest
+from tickertide.jobs import dictionary, ingest, restatement
 from tickertide.jobs import metrics as metric_jobs
 from tickertide.jobs import prices as price_jobs
 from tickertide.jobs import serving as serving_jobs
@@ -116,6 +116,15 @@ def metrics_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_full_history(_cleaned(Inputs(spark, data_dir)))
 
 
+def restate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the full-history metrics after the deliveries, and return the recorded corrections."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    mentions, log, record = store.revised_mentions, store.restated_metrics, store.metric_corrections
+    restatement.seed_history(inputs.mentions, inputs.dictionary, mentions, log)
+    restatement.restate_metrics(mentions, log, inputs.deliveries, inputs.dictionary, record, store.delivery_rejects)
+    return record.read().select("change", *schemas.METRICS.names)
+
+
 def rolling_stddev_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviation of every symbol's counts over its last 1,344 and 2,688 rows."""
     return metrics.rolling_stddev_long(_cleaned(Inputs(spark, data_dir)))

@@ -59,6 +59,21 @@ class Store:
         """The metrics log, in which the first write of an id is final."""
         return self.log("metrics", schemas.METRICS)
 
+    @property
+    def revised_mentions(self) -> Table:
+        """The raw rows, each as it was last delivered."""
+        return self.table("revised_mentions", schemas.MENTIONS, time_column="timestamp")
+
+    @property
+    def restated_metrics(self) -> Table:
+        """The full-history metrics of the revised mentions."""
+        return self.table("restated_metrics", schemas.METRICS, time_column="timestamp")
+
+    @property
+    def metric_corrections(self) -> Table:
+        """Every correction of the restated metrics, with the row that it replaced."""
+        return self.table("metric_corrections", schemas.METRIC_CORRECTIONS, ("log_version", "id"), "timestamp")
+
     @property
     def prices(self) -> Table:
         """The current price of every listed coin."""

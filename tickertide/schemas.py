@@ -60,6 +60,8 @@ METRICS = struct(
     doubles("rsd_1", "rsd_7", "rsd_14"),
 )
 
+METRIC_CORRECTIONS = struct(struct(change=TEXT), METRICS, previous=METRICS, log_version=LONG)
+
 # The numbers of a listing record: supplies at its top level, market figures under quote.USD.
 SUPPLY_FIELDS = ("max_supply", "circulating_supply", "total_supply")
 MARKET_FIELDS = (
