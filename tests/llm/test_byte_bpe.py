@@ -66,6 +66,14 @@ def test_overlapping_pairs_and_ranks_in_any_order_merge_as_in_tiktoken(seed):
     assert BytePairCodec(ranks).encode_strings(words).to_pylist() == expected_ids(ranks, words)
 
 
+def test_every_character_is_a_letter_digit_or_neither_as_in_tiktoken(ranks):
+    # An apostrophe starts a token of its own only after a letter, a digit or white space.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    encoded = BytePairCodec(ranks).encode_strings(texts).to_pylist()
+    assert sum(ours != theirs for ours, theirs in zip(encoded, expected_ids(ranks, texts), strict=True)) == 0
+
+
 def test_an_unknown_id_is_an_error(ranks):
     with pytest.raises(IndexError):
         BytePairCodec(ranks).decode_block(pa.array([np.array([10**6], "<u4").tobytes()]))

@@ -5,7 +5,7 @@ them together. No text or token is shuffled.
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from tokenizers import Regex, pre_tokenizers
 
 from tickertide.llm.batches import BATCH_BYTES, binary_array, block_function, concatenate_runs, flat_bytes
 from tickertide.llm.chunks import ID_TYPE, ChunkEncoder, worker_memory
@@ -52,7 +53,7 @@ class BytePairCodec:
 
     def encode_strings(self, strings: list[str]) -> pa.Array:
         """The packed ids of each string."""
-        split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, strings), pa.list_(pa.string()), size=len(strings))
+        split = pa.array(_split_each(strings), pa.list_(pa.string()), size=len(strings))
         words = split.flatten().cast(pa.binary()).dictionary_encode()
         ids, bounds = replay_merges(self._merges, *flat_bytes(words.dictionary))
         # A word that is a token is that token, even if no series of merges leads to it.
@@ -68,3 +69,17 @@ class BytePairCodec:
         if tokens.null_count:
             raise IndexError("an id is not in the vocabulary")
         return concatenate_runs(tokens, offsets // ID_TYPE.itemsize)
+
+
+def _split_each(strings: list[str]) -> Iterator[list[str]]:
+    """The matches of the split pattern in each string.
+
+    ``regex`` is the faster engine, but it can know letters that are too new for the tokenizer libraries.
+    Python counts those as unprintable, so a string that may hold one is split by a tokenizer's engine.
+    """
+    fast, exact = regex.compile(SPLIT_PATTERN), pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    for string in strings:
+        if string.isascii() or string.isprintable():
+            yield fast.findall(string)
+        else:
+            yield [word for word, _ in exact.pre_tokenize_str(string)]
