@@ -38,6 +38,11 @@ def prose(seed: object, count: int) -> list[str]:
     return ["".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
 
 
+def text_in(lang: str, words: int, seed: object = 0) -> str:
+    """A text of seven bytes a word, drawn from the 2,000 words of a made-up language."""
+    return " ".join(random.Random(str(seed)).choices(prose(lang, 2000), k=words))
+
+
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 

@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpus import library_ids, prose, write_documents
+from tests.llm.corpus import library_ids, prose, text_in, write_documents
 from tickertide.llm.tables import read_documents
 from tickertide.sources.scratch import stage
 
@@ -38,6 +38,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert [piece.ids for piece in pieces] == [ids.tobytes() for ids in expected]
 
 
+def test_a_clean_document_of_a_megabyte_survives_language_identification(spark, tmp_path):
+    rows = [{"doc_id": n, "text": text_in(lang, 500, n), "lang": lang} for n, lang in enumerate(["xx", "yy"] * 2)]
+    rows.append({"doc_id": 4, "text": text_in("yy", 150_000)})
+    write_documents(tmp_path / "documents.parquet", rows)
+    kept = corpus_pipeline.keep_identified_languages(spark, read_documents(spark, str(tmp_path)), str(tmp_path))
+    assert [(row.lang, row.n_chars) for row in kept.where("doc_id = 4").collect()] == [("yy", len(rows[4]["text"]))]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     write_documents(tmp_path / "documents.parquet", [])
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])

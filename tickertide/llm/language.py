@@ -1,10 +1,11 @@
 """Language identification by compression.
 
 Each language has a Zstandard raw-content dictionary made of its commonest words. A text is
-compressed once with each, and belongs to the language whose dictionary leaves the fewest bytes.
+compressed with each, block by block, and belongs to the language whose dictionary leaves the fewest
+bytes over all blocks.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,8 @@ _WORD = r"[\p{L}\p{M}]{1,32}"
 # The lowest level that searches a dictionary thoroughly, and a slower one that short texts can afford.
 _LEVEL, _SHORT_TEXT_LEVEL = 5, 9
 _SHORT_TEXT_BYTES = 512
+# A dictionary helps only near the start of a frame, so each block of up to this size gets a frame of its own.
+_FRAME_BYTES = 4096
 # Turns every ASCII character that is not a letter into a space.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
@@ -91,7 +94,7 @@ def _start_judging(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], pa.Ar
             if text is not None and languages:
                 words = b" %s " % b" ".join(text.translate(_LETTERS_ONLY).split())
                 compressors, words = (wide, _widened(words)) if len(words) <= _SHORT_TEXT_BYTES else (plain, words)
-                sizes = [len(compressor.compress(words)) for compressor in compressors]
+                sizes = [sum(map(len, map(compressor.compress, _blocks(words)))) for compressor in compressors]
                 winner = sizes.index(min(sizes[: len(languages)]))
                 best[row], margins[row] = languages[winner], max(0.0, 1 - sizes.pop(winner) / min(sizes))
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(margins)], ["lang", "margin"])
@@ -99,6 +102,12 @@ def _start_judging(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], pa.Ar
     return judge
 
 
+def _blocks(text: bytes) -> Iterator[bytes]:
+    """All of the text in consecutive blocks of even size, so that the last is no mere scrap."""
+    count = -(-len(text) // _FRAME_BYTES)
+    return (text[len(text) * block // count : len(text) * (block + 1) // count] for block in range(count))
+
+
 def _widened(text: bytes) -> bytes:
     """Two bytes for each one. Even a short word is then worth a reference, which a short text depends on."""
     return (np.frombuffer(text, np.uint8)[:, None] + np.array([0, 64], np.uint8)).tobytes()
@@ -109,7 +118,7 @@ def _compressor(content: bytes | None, level: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         level,
         dict_size=len(content or b""),
-        source_size=4096,
+        source_size=_FRAME_BYTES,
         min_match=4,
         write_content_size=False,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
