@@ -1,9 +1,10 @@
 import zlib
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.building import frame, values
-from tests.llm.corpus import texts_frame, write_documents
+from tests.llm.corpus import prose, text_in, texts_frame, write_documents
 from tickertide.llm import queries
 from tickertide.llm.language import identify_language, train_dictionaries
 from tickertide.llm.sampling import bounded_sample
@@ -48,6 +49,16 @@ def test_a_few_short_words_are_enough_and_a_sole_language_must_beat_no_dictionar
     assert values(identify_language(docs, {"en": ENGLISH.encode()}), "doc_id", "rejected") == [(0, False), (1, True)]
 
 
+def test_every_part_of_a_long_text_counts_and_its_score_does_not_fade(spark):
+    dictionaries = {lang: " ".join(prose(lang, 2000)).encode() for lang in ("xx", "yy")}
+    less, more = text_in("xx", 45_000), text_in("yy", 300_000)
+    docs = texts_frame(spark, enumerate([f"{less} {more}", f"{more} {less}", more, text_in("yy", 5000)]))
+    rows = sorted(identify_language(docs, dictionaries).drop("text").collect())
+    assert [(row.lang_pred, row.rejected) for row in rows] == [("yy", False)] * 4
+    assert rows[0].score == pytest.approx(rows[1].score, abs=0.01)
+    assert rows[2].score == pytest.approx(rows[3].score, abs=0.01)
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     unlabelled = frame(spark, [(None, ENGLISH), ("en", None)], "lang string, text string")
     assert train_dictionaries(unlabelled) == train_dictionaries(unlabelled.limit(0)) == {}
