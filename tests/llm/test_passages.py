@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -18,6 +18,41 @@ def plain_edit_distance(one, other):
     return row[-1]
 
 
+def planted_pairs(trials):
+    """Made-up passages of 50 to 100 words, each with a copy in which 5% to 20% of the inner words are edited."""
+    for length, percent, trial in product((50, 60, 80, 100), (5, 10, 15, 20), range(trials)):
+        name = f"{length} {percent} {trial}"
+        generator, source = random.Random(f"edits {name}"), prose(name, length)
+        copy = [[word] for word in source]
+        for place in generator.sample(range(1, length - 1), length * percent // 100):
+            copy[place] = generator.choice([["changed"], [], ["added", source[place]]]) if trial % 2 else ["changed"]
+        yield source, sum(copy, [])
+
+
+def passages_of_copies(spark, pairs):
+    """The passages found in each copy, when it and its source each stand between 30 words of their own."""
+    bodies = enumerate(body for pair in pairs for body in pair)
+    rows = [(n, " ".join(prose(f"head {n}", 30) + body + prose(f"tail {n}", 30))) for n, body in bodies]
+    return [row.passages for row in sorted(drop_repeated_passages(texts_frame(spark, rows)).collect())[1::2]]
+
+
+def is_passage(source, copy):
+    return len(copy) >= 50 and 5 * plain_edit_distance(source, copy) <= max(len(source), len(copy))
+
+
+def test_edited_copies_are_found_exactly_where_the_plain_table_calls_them_passages(spark):
+    pairs = list(planted_pairs(20))
+    for period in (4, 5):
+        source = prose(period, 50)
+        pairs.append((source, ["changed" if place % period == 2 else word for place, word in enumerate(source)]))
+    found = passages_of_copies(spark, pairs)
+    assert [bool(passages) for passages in found] == [is_passage(*pair) for pair in pairs]
+    for number, ((source, copy), passages) in enumerate(zip(pairs, found)):
+        for start, end, source_id, source_start, source_end, _ in passages:
+            assert source_id == 2 * number
+            assert is_passage(source[source_start - 30 : source_end - 30], copy[start - 30 : end - 30])
+
+
 def test_every_repeat_of_fifty_words_in_the_sample_goes_and_every_passage_is_real(spark, data_dir):
     texts = sample_texts(data_dir)
     words = {doc_id: words_of(text) for doc_id, text in texts.items()}

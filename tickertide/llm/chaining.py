@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +68,8 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     document then finds each match's best predecessor with one prefix query over source positions.
     """
     matches = sorted(matches)
+    if len(matches) == 1:
+        return [matches]
     source_ends = sorted(match.source_end for match in matches)
     unfinished = sorted(range(len(matches)), key=lambda index: -matches[index].end)
     tree, scores, previous = _PrefixMaximum(len(matches)), [], []
@@ -100,7 +102,8 @@ def align_chain(
     """The stretches along a chain that have ``min_words`` words and ``min_identity``.
 
     The gaps between its runs of equal words are aligned by edit distance, and both ends are
-    extended by up to ``reach`` words. A stretch that is too unlike is split at its worst gap.
+    extended by up to ``reach`` words. If the best-scoring ends leave a stretch too short, it is taken
+    on to equal words further out. A stretch that is too unlike is split at its worst gap.
     """
     runs = [run for match in chain for run in _equal_runs(words, source, match)]
     gaps = [
@@ -108,22 +111,28 @@ def align_chain(
         for one, two in pairwise(runs)
     ]
     penalty = 1 / max(1 - min_identity, 1e-6)
+    # An edit spoils at most two pairs of neighbouring words, so every passage shares this many with its source.
+    least_pairs = int(min_words * (2 * min_identity - 1)) - 1
     stretches = [(0, len(runs) - 1)] if runs else []
     while stretches:
         first, last = stretches.pop()
         worst = max(range(first, last), key=gaps.__getitem__, default=None)
         if worst is None or gaps[worst] <= _MAX_GAP_EDITS:
             head, tail = runs[first], runs[last]
-            back = _extend(words[: head.start][::-1][:reach], source[: head.source_start][::-1][:reach], penalty)
-            ahead = _extend(words[tail.end :][:reach], source[tail.source_end :][:reach], penalty)
-            start, end = head.start - back[0], tail.end + ahead[0]
-            source_start, source_end = head.source_start - back[1], tail.source_end + ahead[1]
-            longer = max(end - start, source_end - source_start)
-            identity = (longer - sum(gaps[first:last]) - back[2] - ahead[2]) / longer
-            if end - start < min_words:
-                continue
-            if identity >= min_identity:
-                yield Alignment(start, end, source_start, source_end, identity)
+            if tail.end - head.start < min_words:
+                ours = words[max(head.start - reach, 0) : tail.end + reach].tolist()
+                theirs = set(pairwise(source[max(head.source_start - reach, 0) : tail.source_end + reach].tolist()))
+                if sum(map(theirs.__contains__, pairwise(ours))) < least_pairs:
+                    continue
+            before = words[: head.start][::-1][:reach], source[: head.source_start][::-1][:reach]
+            after = words[tail.end :][:reach], source[tail.source_end :][:reach]
+            edits = sum(gaps[first:last])
+            options = [_extended(head, tail, edits, _extend(*before, penalty), _extend(*after, penalty))]
+            if options[0].end - options[0].start < min_words:
+                options = [_extended(head, tail, edits, *ends) for ends in product(_ends(*before), _ends(*after))]
+            passages = [one for one in options if one.end - one.start >= min_words and one.identity >= min_identity]
+            if passages:
+                yield max(passages, key=lambda passage: passage.identity)
                 continue
         if worst is not None:
             stretches += [(first, worst), (worst + 1, last)]
@@ -151,6 +160,25 @@ def _extend(words: np.ndarray, source: np.ndarray, penalty: float) -> tuple[int,
     return best
 
 
+def _ends(words: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The beginnings of both sequences that have an equal word after their last edit, as ``_extend`` gives them."""
+    before: dict[int, int] = {}
+    for edits, front in zip(range(_MAX_GAP_EDITS + 1), _wavefronts(words.tolist(), source.tolist())):
+        for diagonal, taken in front.items():
+            edited = max(before.get(diagonal + 1, 0), before.get(diagonal, -1) + 1, before.get(diagonal - 1, -1) + 1)
+            if not edits or taken > edited:
+                yield taken, taken - diagonal, edits
+        before = front
+
+
+def _extended(head: Match, tail: Match, edits: int, back: Sequence[int], ahead: Sequence[int]) -> Alignment:
+    """The stretch from ``head`` to ``tail``, which takes so many edits, with an extension at either end."""
+    start, end = head.start - back[0], tail.end + ahead[0]
+    source_start, source_end = head.source_start - back[1], tail.source_end + ahead[1]
+    longer = max(end - start, source_end - source_start)
+    return Alignment(start, end, source_start, source_end, (longer - edits - back[2] - ahead[2]) / longer)
+
+
 def _wavefronts(one: Sequence[int], other: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how far into ``one`` each diagonal of the alignment reaches."""
     starts = {0: 0}

@@ -1,6 +1,7 @@
 """Finding and removing passages that repeat an earlier document's, exactly or with small edits.
 
-1. Seeds are the minimisers among each document's runs of a few words.
+1. Every run of words so short that no passage can be without an unedited one is a seed. So are the
+   minimisers among longer runs, which still point to the source where the short ones are commonplace.
 2. Each seed is joined to its first occurrence in the corpus, which is the copy that stays. A seed
    in a million documents thus gives a million matches, and no pairs among the copies.
 3. A document's matches with each source are chained.
@@ -10,6 +11,7 @@
    full length as a seed. Every exact repeat of that length is therefore removed in full.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -27,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickertide.functions.numbers import ceil_div
 from tickertide.llm.batches import in_blocks, offsets_of, prepare_tasks
 from tickertide.llm.chaining import Match, align_chain, collinear_chains
+from tickertide.llm.shared_runs import shared_runs
 from tickertide.llm.words import WORD, run_hashes, word_hashes
 from tickertide.operators.joins import keep_keys, lookup_join, salted_join
 from tickertide.sources.scratch import stage, stage_and_measure
@@ -39,7 +42,7 @@ _WORD_TYPE = np.dtype("<u4")
 _MAX_HOT_SEEDS = 10_000
 
 _SEEDS = "doc_id long, position int, seed long, leads boolean"
-_MATCHED_SEED = ("source_id", "position", "source_position")
+_MATCHED_SEED = ("source_id", "position", "source_position", "length")
 _CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
 _BLOCK = pa.struct({"source_id": pa.int64(), "block": pa.int32()})
 _CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "blocks": pa.list_(_BLOCK)})
@@ -65,8 +68,8 @@ class PassageRules:
     """What counts as a repeated passage, and how it is seeded.
 
     A passage has at least ``min_words`` words, of which the share ``min_identity`` need no edit.
-    Among any ``seed_spacing`` consecutive runs of ``seed_words`` words, one is a seed. Two texts
-    therefore share a seed wherever they share ``seed_words + seed_spacing - 1`` words in a row.
+    Every run of ``sure_words`` words is a seed, and so is one among any ``seed_spacing``
+    consecutive runs of ``seed_words`` words.
     """
 
     min_words: int = 50
@@ -79,6 +82,12 @@ class PassageRules:
         """How far beyond its matches a chain is followed."""
         return self.min_words + self.seed_spacing
 
+    @property
+    def sure_words(self) -> int:
+        """So many words in a row are unedited somewhere in every passage, wherever its edits fall."""
+        edits = self.min_words * (1 - self.min_identity)
+        return max(math.ceil((self.min_words - edits) / (edits + 1) - 1e-9), 1)
+
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each whole ``text`` the passages that a document with a smaller ``doc_id`` also has.
@@ -93,14 +102,17 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         raise ValueError("seeds so long and sparse can miss a passage of min_words")
     prepare_tasks()
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    seeds = stage(docs.drop("text_hash").dropna().mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
-    found, any_open = stage_and_measure(_aligned(docs, _seed_matches(seeds, seeds), rules), F.sum(F.size("open_runs")))
+    texts = docs.drop("text_hash").dropna()
+    seeds = stage(texts.mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
+    matches = _seed_matches(seeds, seeds, rules.seed_words).union(shared_runs(texts, rules.sure_words, rules.min_words))
+    found, any_open = stage_and_measure(_aligned(docs, matches, rules), F.sum(F.size("open_runs")))
     if any_open:
         open_runs = found.select("doc_id", F.inline("open_runs"))
         places = keep_keys(seeds, open_runs.select(F.col("sparse_seed").alias("seed")))
         holders = lookup_join(docs, places.groupBy("doc_id").agg(F.collect_set("position").alias("places")), ["doc_id"])
         dense = stage(holders.dropna().mapInArrow(partial(_dense_seeds, rules), _SEEDS))
-        found = found.union(_aligned(docs, _seed_matches(open_runs, dense), replace(rules, seed_words=rules.min_words)))
+        matches = _seed_matches(open_runs, dense, rules.min_words)
+        found = found.union(_aligned(docs, matches, replace(rules, seed_words=rules.min_words)))
 
     key = ["doc_id", "text_hash"]
     every_passage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
@@ -131,7 +143,7 @@ def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
     return suspects.mapInArrow(partial(_align_documents, rules), from_arrow_schema(_ALIGNED))
 
 
-def _seed_matches(seeds: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _seed_matches(seeds: DataFrame, occurrences: DataFrame, length: int) -> DataFrame:
     """Each seed that an earlier document has, with the id and position of the first of its ``occurrences``."""
     firsts = (
         occurrences.where("leads")
@@ -148,7 +160,8 @@ def _seed_matches(seeds: DataFrame, occurrences: DataFrame) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1)))
     salted = seeds.join(hot, "seed", "left").select("doc_id", "position", "seed", salt.alias("salt"))
     copies = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return salted.join(copies.hint("merge"), ["seed", "salt"]).where("source_id < doc_id")
+    matches = salted.join(copies.hint("merge"), ["seed", "salt"]).where("source_id < doc_id")
+    return matches.withColumn("length", F.lit(length)).select("doc_id", *_MATCHED_SEED)
 
 
 def _minimisers(rules: PassageRules, runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -198,8 +211,8 @@ def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) ->
         bounds, results = batch["seeds"].offsets.to_pylist(), []
         for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
             chains, blocks = [], set()
-            for source_id, own in groupby(sorted(_in_long_regions(rules, seeds[start:stop])), itemgetter(0)):
-                matches = _merge_diagonals(rules, own)
+            for source_id, own in groupby(sorted(_in_possible_passages(rules, seeds[start:stop])), itemgetter(0)):
+                matches = _merge_diagonals(own)
                 chains += [(source_id, [list(match) for match in chain]) for chain in collinear_chains(matches)]
                 for match in matches:
                     first = max(match.source_start - rules.reach, 0) // _BLOCK_WORDS
@@ -210,27 +223,33 @@ def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) ->
         yield pa.RecordBatch.from_pylist(results, _CHAINED)
 
 
-def _in_long_regions(rules: PassageRules, seeds: np.ndarray) -> Iterator[list[int]]:
-    """The matched seeds that lie, with their neighbours of any source, as far apart as a passage's must."""
-    least_span = rules.min_words - 2 * (rules.seed_spacing - 1) - rules.seed_words
-    regions: list[list[list[int]]] = []
-    for seed in sorted(seeds.tolist(), key=itemgetter(1)):
-        if not regions or seed[1] - regions[-1][-1][1] > rules.reach:
-            regions.append([])
-        regions[-1].append(seed)
-    return (seed for region in regions if region[-1][1] - region[0][1] >= least_span for seed in region)
+def _in_possible_passages(rules: PassageRules, seeds: np.ndarray) -> list[list[int]]:
+    """The matched seeds, but for those that no passage of any source can hold.
 
-
-def _merge_diagonals(rules: PassageRules, seeds: Iterable[list[int]]) -> list[Match]:
-    """One match for each series of neighbouring seeds that have the same shift against the source."""
+    Each run of ``sure_words`` words that any earlier document has is matched, and an edit spoils at
+    most ``sure_words`` runs. A range with more unmatched runs than its edits could spoil is no passage.
+    """
+    overhang, allowance = rules.sure_words - 1, rules.sure_words * (1 - rules.min_identity)
+    starts, stops = seeds[:, 1], seeds[:, 1] + seeds[:, 3] - overhang
+    size = stops.max() + rules.min_words
+    unmatched = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)) == 0
+    places = np.arange(size + 1)
+    excess = offsets_of(unmatched) - allowance * places
+    # For each first run, the end of the longest range that is within its allowance.
+    ends = np.searchsorted(np.minimum.accumulate(excess[::-1])[::-1], excess + allowance * overhang + 1e-6) - 1
+    covered = np.maximum.accumulate(np.where(ends - places + overhang >= rules.min_words, ends, 0))
+    return seeds[covered[stops - 1] > starts].tolist()
+
+
+def _merge_diagonals(seeds: Iterable[list[int]]) -> list[Match]:
+    """One match for each series of touching seeds that have the same shift against the source."""
     series: list[list[int]] = []
-    for _, position, source_position in seeds:
-        shift = source_position - position
-        if series and series[-1][2] == shift and position - series[-1][1] <= rules.seed_spacing:
-            series[-1][1] = position
+    for shift, start, end in sorted((theirs - ours, ours, ours + length) for _, ours, theirs, length in seeds):
+        if series and series[-1][2] == shift and start <= series[-1][1]:
+            series[-1][1] = max(series[-1][1], end)
         else:
-            series.append([position, position, shift])
-    return [Match(first, first + shift, last - first + rules.seed_words) for first, last, shift in series]
+            series.append([start, end, shift])
+    return [Match(start, start + shift, end - start) for start, end, shift in series]
 
 
 def _fetch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
