@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, sample_texts, texts_frame, words_
 from tickertide.llm import queries
 from tickertide.llm.chaining import Match, collinear_chains, edit_distance
 from tickertide.llm.passages import drop_repeated_passages
+from tickertide.operators.joins import salted_join
 
 
 def plain_edit_distance(one, other):
@@ -105,6 +106,20 @@ def test_a_passage_is_not_hidden_by_earlier_documents_that_hold_short_parts_of_i
     assert {row.doc_id: row.removed_words for row in result if row.passages} == {4: 55, 7: 300}
 
 
+def test_sources_that_share_only_a_phrase_are_not_fetched(spark, monkeypatch):
+    def noting_sources(wanted, *arguments):
+        fetched.update(row.source_id for row in wanted.collect())
+        return salted_join(wanted, *arguments)
+
+    fetched, sources = set(), [prose(f"source {n}", 1_200) for n in range(30)]
+    patchwork = [word for source in sources for word in source[1_020:1_026]]
+    texts = [*sources, patchwork + sources[7][1_085:1_145]]
+    monkeypatch.setattr("tickertide.llm.passages.salted_join", noting_sources)
+    result = drop_repeated_passages(texts_frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert [tuple(passage) for row in result for passage in row.passages] == [(180, 240, 7, 1_085, 1_145, 1.0)]
+    assert fetched == {7}
+
+
 def test_odd_rows_have_defined_results(spark):
     text = " ".join(prose("text", 80))
     rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (None, text), (21, text), (21, text), (22, ODD_TEXTS[-1])]

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise, product
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -111,8 +111,7 @@ def align_chain(
         for one, two in pairwise(runs)
     ]
     penalty = 1 / max(1 - min_identity, 1e-6)
-    # An edit spoils at most two pairs of neighbouring words, so every passage shares this many with its source.
-    least_pairs = int(min_words * (2 * min_identity - 1)) - 1
+    least_pairs = least_shared_pairs(min_words, min_identity)
     stretches = [(0, len(runs) - 1)] if runs else []
     while stretches:
         first, last = stretches.pop()
@@ -127,17 +126,21 @@ def align_chain(
             before = words[: head.start][::-1][:reach], source[: head.source_start][::-1][:reach]
             after = words[tail.end :][:reach], source[tail.source_end :][:reach]
             edits = sum(gaps[first:last])
-            options = [_extended(head, tail, edits, _extend(*before, penalty), _extend(*after, penalty))]
-            if options[0].end - options[0].start < min_words:
-                options = [_extended(head, tail, edits, *ends) for ends in product(_ends(*before), _ends(*after))]
-            passages = [one for one in options if one.end - one.start >= min_words and one.identity >= min_identity]
-            if passages:
-                yield max(passages, key=lambda passage: passage.identity)
+            best = _extended(head, tail, edits, _extend(*before, penalty), _extend(*after, penalty))
+            if best.end - best.start < min_words:
+                best = _most_alike(head, tail, edits, list(_ends(*before)), list(_ends(*after)), min_words)
+            if best.end - best.start >= min_words and best.identity >= min_identity:
+                yield best
                 continue
         if worst is not None:
             stretches += [(first, worst), (worst + 1, last)]
 
 
+def least_shared_pairs(min_words: int, min_identity: float) -> int:
+    """An edit spoils at most two pairs of neighbouring words, so every passage shares this many with its source."""
+    return int(min_words * (2 * min_identity - 1)) - 1
+
+
 def edit_distance(one: Sequence[int], other: Sequence[int], limit: int = _MAX_GAP_EDITS) -> int:
     """The fewest insertions, deletions and replacements between two sequences, or ``limit + 1`` if more."""
     if abs(len(one) - len(other)) <= limit:
@@ -171,6 +174,16 @@ def _ends(words: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, int
         before = front
 
 
+def _most_alike(head: Match, tail: Match, edits: int, backs: list, aheads: list, min_words: int) -> Alignment:
+    """Of all pairs of extensions that give a stretch ``min_words`` words, the one of highest identity; else any."""
+    added = np.array(backs)[:, None] + np.array(aheads)
+    length = tail.end - head.start + added[..., 0]
+    longer = np.maximum(length, tail.source_end - head.source_start + added[..., 1])
+    identity = np.where(length >= min_words, (longer - edits - added[..., 2]) / longer, -np.inf)
+    back, ahead = divmod(identity.argmax(), len(aheads))
+    return _extended(head, tail, edits, backs[back], aheads[ahead])
+
+
 def _extended(head: Match, tail: Match, edits: int, back: Sequence[int], ahead: Sequence[int]) -> Alignment:
     """The stretch from ``head`` to ``tail``, which takes so many edits, with an extension at either end."""
     start, end = head.start - back[0], tail.end + ahead[0]

@@ -5,7 +5,8 @@
 2. Each seed is joined to its first occurrence in the corpus, which is the copy that stays. A seed
    in a million documents thus gives a million matches, and no pairs among the copies.
 3. A document's matches with each source are chained.
-4. Only the blocks of the sources that chains touch are fetched, and the chains are aligned.
+4. Short chains are screened on sketches of their surroundings. Only the blocks of the sources that
+   the remaining chains touch are fetched, and those chains are aligned.
 5. A seed's first occurrence may share too little to be a passage, and hide a later one that shares
    more. Where that is still possible, steps 2 to 4 are repeated with every run of a passage's
    full length as a seed. Every exact repeat of that length is therefore removed in full.
@@ -21,18 +22,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickertide.functions.numbers import ceil_div
+from tickertide.functions.numbers import ceil_div, floor_div
 from tickertide.llm.batches import in_blocks, offsets_of, prepare_tasks
-from tickertide.llm.chaining import Match, align_chain, collinear_chains
+from tickertide.llm.chaining import Match, align_chain, collinear_chains, least_shared_pairs
+from tickertide.llm.screening import ranges_sharing_pairs
 from tickertide.llm.shared_runs import shared_runs
 from tickertide.llm.words import WORD, run_hashes, word_hashes
 from tickertide.operators.joins import keep_keys, lookup_join, salted_join
-from tickertide.sources.scratch import stage, stage_and_measure
+from tickertide.sources.scratch import releasing_shuffles, stage, stage_and_measure
 
 # Sources are fetched in blocks of so many words, as 32-bit hashes.
 _BLOCK_WORDS = 128
@@ -45,7 +48,11 @@ _SEEDS = "doc_id long, position int, seed long, leads boolean"
 _MATCHED_SEED = ("source_id", "position", "source_position", "length")
 _CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
 _BLOCK = pa.struct({"source_id": pa.int64(), "block": pa.int32()})
-_CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "blocks": pa.list_(_BLOCK)})
+_RANGES = dict.fromkeys(("start", "end", "source_start", "source_end"), pa.int32())
+_DOUBT = pa.struct({"source_id": pa.int64(), **_RANGES})
+_CHAINED = pa.schema(
+    {"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "blocks": pa.list_(_BLOCK), "doubts": pa.list_(_DOUBT)}
+)
 _FETCHED = pa.schema([*_BLOCK, ("words", pa.binary())])
 _PASSAGES = pa.list_(
     pa.struct(
@@ -102,9 +109,24 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         raise ValueError("seeds so long and sparse can miss a passage of min_words")
     prepare_tasks()
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    with releasing_shuffles(docs.sparkSession):
+        found = _find_passages(docs, rules)
+
+    key = ["doc_id", "text_hash"]
+    every_passage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
+    judged = lookup_join(docs, found.where("size(passages) > 0").groupBy(key).agg(every_passage.alias("passages")), key)
+    passages = F.coalesce("passages", F.array()).alias("passages")
+    judged = judged.select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"), passages)
+    repeating = F.size("passages") > 0
+    return judged.where(repeating).mapInArrow(_cut_documents, judged.schema).union(judged.where(~repeating))
+
+
+def _find_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``passages`` of each document. Every step is staged, so that only its own shuffles take disk."""
     texts = docs.drop("text_hash").dropna()
+    short_matches = stage(shared_runs(texts, rules.sure_words, rules.min_words), "zstd")
     seeds = stage(texts.mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
-    matches = _seed_matches(seeds, seeds, rules.seed_words).union(shared_runs(texts, rules.sure_words, rules.min_words))
+    matches = _seed_matches(seeds, seeds, rules.seed_words).union(short_matches)
     found, any_open = stage_and_measure(_aligned(docs, matches, rules), F.sum(F.size("open_runs")))
     if any_open:
         open_runs = found.select("doc_id", F.inline("open_runs"))
@@ -113,14 +135,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         dense = stage(holders.dropna().mapInArrow(partial(_dense_seeds, rules), _SEEDS))
         matches = _seed_matches(open_runs, dense, rules.min_words)
         found = found.union(_aligned(docs, matches, replace(rules, seed_words=rules.min_words)))
-
-    key = ["doc_id", "text_hash"]
-    every_passage = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
-    judged = lookup_join(docs, found.where("size(passages) > 0").groupBy(key).agg(every_passage.alias("passages")), key)
-    passages = F.coalesce("passages", F.array()).alias("passages")
-    judged = judged.select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"), passages)
-    repeating = F.size("passages") > 0
-    return judged.where(repeating).mapInArrow(_cut_documents, judged.schema).union(judged.where(~repeating))
+    return found
 
 
 def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -128,7 +143,12 @@ def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
     matched = matches.groupBy("doc_id").agg(F.collect_set(F.struct(*_MATCHED_SEED)).alias("seeds"))
     chained = stage(matched.mapInArrow(partial(_chain_documents, rules), from_arrow_schema(_CHAINED)))
 
-    wanted = chained.select("doc_id", F.inline("blocks"))
+    doubts, texts = chained.select("doc_id", F.inline("doubts")), docs.drop("text_hash").dropna()
+    least_pairs = least_shared_pairs(rules.min_words, rules.min_identity)
+    alike = ranges_sharing_pairs(texts, doubts, least_pairs, longest=4 * rules.reach)
+    first, last = (floor_div(F.col(name), _BLOCK_WORDS).cast("int") for name in ("source_start", "source_end"))
+    screened = stage(alike.select("doc_id", "source_id", F.explode(F.sequence(first, last)).alias("block")).distinct())
+    wanted = chained.select("doc_id", F.inline("blocks")).union(screened)
     sources = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     fetched = lookup_join(docs, sources, ["doc_id"]).dropna().mapInArrow(_fetch_blocks, from_arrow_schema(_FETCHED))
     evidence = (
@@ -136,7 +156,8 @@ def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
         .dropna()
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("source_id", "block", "words"))).alias("fetched"))
-        .join(chained.drop("blocks"), "doc_id")
+        .hint("merge")
+        .join(chained.select("doc_id", "chains"), "doc_id", "right")
     )
     marked = lookup_join(docs, chained.select("doc_id", F.lit(True).alias("chained")), ["doc_id"])
     suspects = marked.where("chained").join(evidence.hint("merge"), "doc_id")
@@ -205,24 +226,40 @@ def _seed_rows(doc_ids: pa.Array, bounds: np.ndarray, runs: np.ndarray, chosen:
 
 
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's chains, and the blocks of their sources that aligning them needs."""
+    """Each document's chains, and the blocks of their sources that aligning them needs.
+
+    A source that has only short chains gets no blocks yet. The ranges around its chains are ``doubts``.
+    """
     for batch in batches:
         seeds = np.column_stack([batch["seeds"].values.field(name).to_numpy() for name in _MATCHED_SEED])
         bounds, results = batch["seeds"].offsets.to_pylist(), []
         for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
-            chains, blocks = [], set()
+            chains, blocks, doubts = [], set(), []
             for source_id, own in groupby(sorted(_in_possible_passages(rules, seeds[start:stop])), itemgetter(0)):
                 matches = _merge_diagonals(own)
-                chains += [(source_id, [list(match) for match in chain]) for chain in collinear_chains(matches)]
+                collinear = collinear_chains(matches)
+                chains += [(source_id, [list(match) for match in chain]) for chain in collinear]
+                ranges = [_around_short_chain(chain, rules.reach) for chain in collinear]
+                if all(ranges):
+                    doubts += [(source_id, *around) for around in ranges]
+                    continue
                 for match in matches:
                     first = max(match.source_start - rules.reach, 0) // _BLOCK_WORDS
                     last = (match.source_end + rules.reach) // _BLOCK_WORDS
                     blocks.update((source_id, block) for block in range(first, last + 1))
             if chains:
-                results.append({"doc_id": doc_id, "chains": chains, "blocks": sorted(blocks)})
+                results.append({"doc_id": doc_id, "chains": chains, "blocks": sorted(blocks), "doubts": doubts})
         yield pa.RecordBatch.from_pylist(results, _CHAINED)
 
 
+def _around_short_chain(chain: list[Match], reach: int) -> tuple[int, int, int, int] | None:
+    """The ranges of the document and the source that aligning a chain reads, unless it spans over twice ``reach``."""
+    (start, source_start, _), end, source_end = chain[0], chain[-1].end, chain[-1].source_end
+    if max(end - start, source_end - source_start) > 2 * reach:
+        return None
+    return max(start - reach, 0), end + reach, max(source_start - reach, 0), source_end + reach
+
+
 def _in_possible_passages(rules: PassageRules, seeds: np.ndarray) -> list[list[int]]:
     """The matched seeds, but for those that no passage of any source can hold.
 
@@ -277,12 +314,20 @@ def _align_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) ->
 
 def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[dict]:
     """The passages along a document's chains. A chain that lies within longer ones' passages is passed over."""
-    fetched = {source_id: list(blocks) for source_id, blocks in groupby(doc["fetched"], itemgetter("source_id"))}
-    passages, removed = [], np.zeros(len(words), bool)
-    for chain in sorted(doc["chains"], key=lambda chain: -sum(length for *_, length in chain["matches"])):
+    fetched = {source_id: list(blocks) for source_id, blocks in groupby(doc["fetched"] or [], itemgetter("source_id"))}
+    chains = [chain for chain in doc["chains"] if chain["source_id"] in fetched]
+    passages, removed, barren = [], np.zeros(len(words), bool), set()
+    for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["matches"])):
         source_id, matches = chain["source_id"], [Match(*match) for match in chain["matches"]]
         if all(removed[match.start : match.end].all() for match in matches):
             continue
+        # A phrase that is said over and over gives many chains with the same surroundings, and so the same outcome.
+        first = max(matches[0].start - rules.reach, 0)
+        around = xxhash.xxh3_128_digest(words[first : matches[-1].end + rules.reach])
+        setting = source_id, around, *((start - first, *rest) for start, *rest in matches)
+        if setting in barren:
+            continue
+        barren.add(setting)
         # Words that were not fetched are negative, and so equal to none.
         source = np.full((fetched[source_id][-1]["block"] + 1) * _BLOCK_WORDS, -1)
         for block in fetched[source_id]:
@@ -291,6 +336,7 @@ def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[d
         for found in align_chain(words, source, matches, rules.min_words, rules.min_identity, rules.reach):
             passages.append(found._asdict() | {"source_id": source_id})
             removed[found.start : found.end] = True
+            barren.discard(setting)
     return passages
 
 

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickertide.session import configured
 from tickertide.sources.files import Location, temporary_folder
 
 _open_scratch: ContextVar[str | None] = ContextVar("open_scratch", default=None)
@@ -47,6 +48,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_scratch.reset(token)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them with their lineage cut. The codec defaults to the session's."""
     spark = rows.sparkSession
