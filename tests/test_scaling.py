@@ -2,10 +2,13 @@
 
 import pytest
 
-from tests.building import dictionary, mention, mentions
+from tests.building import dictionary, mention, mentions, values
 from tests.comparing import assert_same_rows
+from tests.test_restatement import assert_log_is_as_if_rebuilt, restate, seed
 from tickertide.jobs import metrics as metric_jobs
+from tickertide.operators import joins
 from tickertide.plans import metrics
+from tickertide.session import BROADCAST_BYTES, configured
 from tickertide.sources.tables import Table
 
 
@@ -36,3 +39,20 @@ def test_replayed_metrics_are_written_by_the_tasks_that_compute_them(spark, stor
         metric_jobs.replay_hourly_runs(raw, dictionary(spark), log, late)
     assert all("MapInArrow" in plan and "REBALANCE" not in plan for plan in write_plans[log.path])
     assert_same_rows(log.read(), metrics.metrics_hourly_replay(raw))
+
+
+def test_a_restatement_does_not_shuffle_the_rows_that_stay(store, write_plans):
+    seed(store, busy_hours(0, 48))
+    restate(store, mention(40, count=99.0))
+    seeded, corrected = write_plans[store.restated_metrics.path]
+    assert "REBALANCE" not in seeded
+    assert corrected.index("LeftAnti") < corrected.index("REBALANCE")
+    assert_log_is_as_if_rebuilt(store)
+
+
+def test_keys_too_many_to_broadcast_shuffle_few_other_rows(spark):
+    with configured(spark, {BROADCAST_BYTES: 8_000}):
+        seen, bulk, rest = joins.split_by_keys(spark.range(10_000), spark.range(0, 11_000, 10))
+    assert values(seen, "id") == list(range(0, 10_000, 10))
+    assert values(bulk.union(rest), "id") == [number for number in range(10_000) if number % 10]
+    assert rest.count() < 300

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import floor_div
-from tickertide.operators.joins import broadcast_if_small, seen_rows, unseen_rows
+from tickertide.operators.joins import split_by_keys
 from tickertide.operators.ordering import first_by_key, ranking, with_position
 from tickertide.plans.cleaning import clean_ingest
 from tickertide.schemas import LONG, MENTIONS, TEXT, struct
 from tickertide.session import run_together
 from tickertide.sources.scratch import stage
-from tickertide.sources.sinks import insert_ignore, replicated_write
+from tickertide.sources.sinks import insert_ignore, replace_keys, replicated_write
 from tickertide.sources.tables import Table
 
 BATCH_SIZE = 100_000
@@ -98,11 +98,10 @@ def upsert_revisions(deliveries: DataFrame, target: Table, rejects: Table) -> No
 
     quarantine_unkeyed(deliveries, rejects)
     latest = stage(first_by_key(deliveries.where("id IS NOT NULL"), ["id"], [F.desc("delivery_id")]))
-    stored = seen_rows(target.read(), broadcast_if_small(latest.select("id")))
+    stored, _, _ = split_by_keys(target.read(), latest.select("id"))
     # Inside a struct, null equals null and NaN equals NaN.
     changes = stage(packed(latest, "new").join(packed(stored, "old"), "id", "left").where("NOT new <=> old"))
     new = changes.select("id", "new.*", F.nvl2("old", F.lit("updated"), F.lit("inserted")).alias("outcome"))
     old = changes.where("old IS NOT NULL").select("old.*")
     if days := target.days_of(new.unionByName(old, allowMissingColumns=True)):
-        unchanged = unseen_rows(target.read_days(days), broadcast_if_small(new.select("id")))
-        target.replace(unchanged.unionByName(new, allowMissingColumns=True), days)
+        replace_keys(new.select("id"), new, target, days)

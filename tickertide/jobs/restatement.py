@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import material_gap
 from tickertide.jobs.ingest import upsert_revisions
-from tickertide.operators.joins import broadcast_if_small, seen_rows, unseen_rows
+from tickertide.operators.joins import split_by_keys
 from tickertide.plans.cleaning import clean_mentions
 from tickertide.plans.metrics import metrics_affected_by, metrics_full_history
 from tickertide.schemas import DOUBLE, METRICS
 from tickertide.session import run_together
 from tickertide.sources.scratch import stage
+from tickertide.sources.sinks import replace_keys
 from tickertide.sources.tables import Table
 
 
@@ -22,7 +23,8 @@ def seed_history(raw: DataFrame, dictionary: DataFrame, mentions: Table, log: Ta
     if mentions.version() == 0:
         mentions.replace(raw)
     if log.version() == 0:
-        log.replace(metrics_full_history(clean_mentions(mentions.read(), dictionary)))
+        stored = mentions.read()
+        log.replace(metrics_full_history(clean_mentions(stored, dictionary)), gather=not log.fills_files(stored))
 
 
 def restate_metrics(
@@ -36,17 +38,17 @@ def restate_metrics(
     that is given the same deliveries again, with or without newer ones, completes the work.
     """
     keyed = deliveries.where("id IS NOT NULL")
-    delivered = broadcast_if_small(keyed.select("id").distinct())
+    places = log.read().select("id", "symbol", "date", "timestamp")
     _, superseded, arrived = run_together(
         log.spark,
         lambda: upsert_revisions(deliveries, mentions, rejects),
-        lambda: stage(seen_rows(log.read(), delivered)),
+        lambda: stage(split_by_keys(places, keyed.select("id").distinct())[0]),
         lambda: clean_mentions(keyed, dictionary),
     )
     edits = superseded.select("symbol", "date").union(arrived.select("symbol", "date"))
     corrected = stage(metrics_affected_by(clean_mentions(mentions.read(), dictionary), edits))
-    followers = broadcast_if_small(unseen_rows(corrected.select("id"), delivered))
-    stored = superseded.unionByName(seen_rows(log.read_days(log.days_of(corrected)), followers))
+    reached = superseded.union(corrected.select(*superseded.columns))
+    stored, _, _ = split_by_keys(log.read_days(log.days_of(reached)), reached.select("id"))
 
     version = log.version() + 1
     corrections = stage(metric_corrections(stored, corrected).withColumn("log_version", F.lit(version).cast("long")))
@@ -94,5 +96,4 @@ def _apply(corrections: DataFrame, log: Table) -> None:
     new = corrections.where("change != 'removed'").select(*METRICS.names)
     old = corrections.where("change != 'added'").select("previous.*")
     if days := log.days_of(new.union(old)):
-        unchanged = unseen_rows(log.read_days(days), broadcast_if_small(corrections.select("id")))
-        log.replace(unchanged.unionByName(new), days)
+        replace_keys(corrections.select("id"), new, log, days)

@@ -14,6 +14,10 @@ from tickertide.sources.scratch import stage, stage_and_measure
 # A key is hot if it holds one row in this many, so there can be no more hot keys than this.
 _MAX_HOT_KEYS = 10_000
 
+# A sieve has a 64-bit word for about so many keys, and a broadcast word takes so many bytes.
+_KEYS_PER_WORD = 4
+_WORD_BYTES = 24
+
 
 def unseen_rows(source: DataFrame, seen: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """The rows of ``source`` whose key is not in ``seen``, which is broadcast only if marked so."""
@@ -26,6 +30,29 @@ def seen_rows(source: DataFrame, seen: DataFrame, key: Sequence[str] = ("id",))
     return source.hint("merge").join(seen.select(*key), list(key), "left_semi")
 
 
+def split_by_keys(source: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Divide a large table by the columns of ``keys``, shuffling little more than the rows that have them.
+
+    Returns the ``seen_rows``, and the ``unseen_rows`` in two parts: the bulk, which stays in the tasks
+    that read it, and a shuffled rest. Keys too many to broadcast are stood in for by a Bloom filter,
+    and only the rows that pass it are joined with them.
+    """
+    key, spark = keys.columns, source.sparkSession
+    keys, small = _stage_and_check(keys)
+    if small:
+        return seen_rows(source, F.broadcast(keys), key), unseen_rows(source, F.broadcast(keys), key), source.limit(0)
+    words = min(keys.count() // _KEYS_PER_WORD, broadcast_limit(spark) // _WORD_BYTES) + 1
+    digest = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(digest, 18), words)
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = F.broadcast(stage(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    likely = source.join(sieve, passes, "left_semi")
+    return seen_rows(likely, keys, key), source.join(sieve, passes, "left_anti"), unseen_rows(likely, keys, key)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage ``rows``, and mark them for broadcast only if their measured size allows it."""
     staged, small = _stage_and_check(rows)

@@ -1,10 +1,10 @@
 """Ways of writing a batch to stored tables. All but ``bulk_append`` are safe to repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tickertide.operators.joins import broadcast_if_small, seen_rows, unseen_rows
+from tickertide.operators.joins import broadcast_if_small, seen_rows, split_by_keys, unseen_rows
 from tickertide.operators.ordering import first_by_key
 from tickertide.session import broadcast_limit
 from tickertide.sources.scratch import stage
@@ -45,6 +45,16 @@ def insert_derived(rows: DataFrame, origin: DataFrame, target: Table) -> None:
     target.append(rows, gather=not target.fills_files(origin))
 
 
+def replace_keys(keys: DataFrame, rows: DataFrame, target: Table, days: Collection[int | None]) -> None:
+    """Atomically rewrite the given days without ``keys`` and with ``rows``.
+
+    What stays is filed by day already, so it is copied without a shuffle.
+    """
+    _, bulk, rest = split_by_keys(target.read_days(days), keys)
+    moved = target.gathered(rest.unionByName(rows, allowMissingColumns=True))
+    target.replace(bulk.unionByName(moved), days, gather=False)
+
+
 def replicated_write(rows: DataFrame, targets: Sequence[Table]) -> None:
     """Insert one batch into several tables in turn; the first failure stops the rest."""
     batch = stage(rows)
