@@ -1,6 +1,9 @@
 """What the jobs shuffle, stage and hold in memory once their tables are large."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import dictionary, mention, mentions, values
 from tests.comparing import assert_same_rows
@@ -10,6 +13,8 @@ from tickertide.operators import joins
 from tickertide.plans import metrics
 from tickertide.session import BROADCAST_BYTES, configured
 from tickertide.sources.tables import Table
+from tickertide.streaming.metrics import MetricsStream
+from tickertide.streaming.replay import replay
 
 
 @pytest.fixture
@@ -56,3 +61,12 @@ def test_keys_too_many_to_broadcast_shuffle_few_other_rows(spark):
     assert values(seen, "id") == list(range(0, 10_000, 10))
     assert values(bulk.union(rest), "id") == [number for number in range(10_000) if number % 10]
     assert rest.count() < 300
+
+
+def test_streamed_metrics_are_neither_staged_nor_shuffled_into_a_large_log(spark, store, write_plans, monkeypatch):
+    monkeypatch.setattr(Table, "is_larger_than", lambda table, _: bool(table.folders()))
+    raw, stream = mentions(spark, busy_hours(0, 48)), MetricsStream(store)
+    replay(partial(stream.start, dictionary=dictionary(spark)), (raw, F.col("landed_at")), instalments=1)
+    stream.settle_open_period()
+    assert ["MapInArrow" in plan and "REBALANCE" not in plan for plan in write_plans[store.metrics.path]] == [True] * 2
+    assert_same_rows(store.metrics.read(), metrics.metrics_full_history(raw))

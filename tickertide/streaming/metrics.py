@@ -18,7 +18,7 @@ from tickertide.jobs.store import Store
 from tickertide.plans.cleaning import clean_rows
 from tickertide.plans.metrics import LOOKBACK, metrics_as_seen
 from tickertide.schemas import LONG, MENTIONS, struct
-from tickertide.sources.sinks import insert_ignore
+from tickertide.sources.sinks import insert_derived, insert_ignore
 from tickertide.sources.tables import Table
 from tickertide.sources.versions import read_bookmark, write_bookmark
 from tickertide.streaming.batches import Run
@@ -73,13 +73,10 @@ class MetricsStream:
         period, timestamp = F.col("period"), F.col("timestamp")
         rows = self.history.read(ends[0] - LOOKBACK, ends[-1]).where(period <= periods[-1])
         own_run = _count_below(periods, period)
-        metrics = metrics_as_seen(
-            rows,
-            first_run=own_run,
-            last_run=_count_below(ends, timestamp + LOOKBACK + 1) - 1,
-            emitted=(period >= periods[0]) & (timestamp > F.get(F.lit(ends), own_run) - DAY),
-        )
-        insert_ignore(metrics, self.store.metrics)
+        last_run = _count_below(ends, timestamp + LOOKBACK + 1) - 1
+        emitted = (period >= periods[0]) & (timestamp > F.get(F.lit(ends), own_run) - DAY)
+        metrics = metrics_as_seen(rows, first_run=own_run, last_run=last_run, emitted=emitted)
+        insert_derived(metrics, rows.where(emitted), self.store.metrics)
 
 
 def _period_ends(newest: list[tuple[int, int | None]], end: int | None) -> dict[int, int]:
