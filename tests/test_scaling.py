@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tests.building import dictionary, mention, mentions, values
 from tests.comparing import assert_same_rows
 from tests.test_restatement import assert_log_is_as_if_rebuilt, restate, seed
 from tickertide.jobs import metrics as metric_jobs
-from tickertide.operators import joins
+from tickertide.operators import joins, point_in_time
+from tickertide.operators.rolling import Frame
 from tickertide.plans import metrics
 from tickertide.session import BROADCAST_BYTES, configured
 from tickertide.sources.tables import Table
@@ -70,3 +73,17 @@ def test_streamed_metrics_are_neither_staged_nor_shuffled_into_a_large_log(spark
     stream.settle_open_period()
     assert ["MapInArrow" in plan and "REBALANCE" not in plan for plan in write_plans[store.metrics.path]] == [True] * 2
     assert_same_rows(store.metrics.read(), metrics.metrics_full_history(raw))
+
+
+def test_a_long_block_is_evaluated_in_small_steps_with_the_same_frames():
+    generator, places, frames = np.random.default_rng(0), np.arange(300_000), [Frame("count", 24)]
+    first = places // 5_000 + generator.geometric(0.7, len(places))
+    runs = {"first_run": first, "last_run": first + generator.integers(0, 4, len(places)), "emitted": places % 3 > 0}
+    table = pa.table({"count": generator.random(len(places)), "_earlier": places % 250_000, **runs})
+
+    def emitted_moments(rows):
+        return point_in_time._moments(rows, frames)[:, rows["emitted"].to_numpy()]
+
+    steps = list(point_in_time._steps(table.to_batches(10_000), reach=23))
+    assert max(map(len, steps)) < 70_000
+    np.testing.assert_array_equal(np.hstack([emitted_moments(step) for step in steps]), emitted_moments(table))

@@ -20,8 +20,8 @@ from tickertide.operators.series import BLOCK, POSITION, Series, split_series
 from tickertide.session import ship_package
 from tickertide.sources.scratch import stage
 
-# A task gathers whole blocks until it has this many rows, then handles them together.
-_ROWS_PER_STEP = 200_000
+# A task handles this many new rows at a time, however long its blocks are.
+_ROWS_PER_STEP = 65_536
 
 # Frames are evaluated this many at a time, which keeps their values in the processor's cache.
 _FRAMES_PER_STEP = 256
@@ -46,7 +46,7 @@ def with_moments_as_seen(
     moments = [name for frame in frames for name in frame.moments]
 
     def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_blocks(batches):
+        for table in _steps(batches, max(frame.rows for frame in frames) - 1):
             result = table.select(kept.names)
             for name, values in zip(moments, _moments(table, frames)):
                 result = result.append_column(name, pa.array(values))
@@ -126,20 +126,40 @@ def _suppliers(cells: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a task's sorted batches into tables that each end where a block ends."""
+def _steps(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Table]:
+    """Regroup a task's sorted batches into tables that each begin with the earlier rows that their frames reach."""
     held, rows = [], 0
     for batch in batches:
-        starts = np.flatnonzero(batch["_earlier"].to_numpy() == 0)
-        if rows >= _ROWS_PER_STEP and len(starts):
-            yield pa.Table.from_batches([*held, batch.slice(0, starts[0])])
-            held, rows, batch = [], 0, batch.slice(starts[0])
-        held.append(batch)
-        rows += len(batch)
+        for offset in range(0, len(batch), _ROWS_PER_STEP):
+            piece = batch.slice(offset, _ROWS_PER_STEP)
+            if rows + len(piece) > _ROWS_PER_STEP:
+                table = pa.Table.from_batches(held)
+                yield table
+                held, rows = _carried(table, reach).to_batches(), 0
+            held.append(piece)
+            rows += len(piece)
     if rows:
         yield pa.Table.from_batches(held)
 
 
+def _carried(table: pa.Table, reach: int) -> pa.Table:
+    """The rows of the last block that are among the last ``reach`` of some run, no longer to be emitted."""
+    block = table.slice(_block_starts(table)[-1])
+    first, last = block["first_run"].to_numpy(), block["last_run"].to_numpy()
+    reached = np.zeros(len(block), bool)
+    # What a run sees changes only where a row comes into view or goes out of it.
+    for seen in _rows_seen(np.union1d(first, last + 1), first, last):
+        reached[seen[::-1][:reach]] = True
+    block = block.filter(reached)
+    place = block.schema.get_field_index("emitted")
+    return block.set_column(place, block.field(place), pa.array(np.zeros(len(block), bool)))
+
+
+def _block_starts(table: pa.Table) -> np.ndarray:
+    """For each row, the index of the first row of its block that the table holds."""
+    return np.maximum.accumulate(np.where(table["_earlier"].to_numpy() == 0, np.arange(len(table)), 0))
+
+
 def _moments(table: pa.Table, frames: Sequence[Frame]) -> np.ndarray:
     """Three arrays per frame, in the order of ``Frame.moments``, filled in for emitted rows."""
     # One extra place at the end, which index -1 reads, stands for "no row".
@@ -164,7 +184,7 @@ def _moments(table: pa.Table, frames: Sequence[Frame]) -> np.ndarray:
 def _frame_members(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield emitted rows and, for each, the last ``depth`` rows its run sees, padded with -1."""
     first, last = table["first_run"].to_numpy(), table["last_run"].to_numpy()
-    block_start = np.arange(len(table)) - table["_earlier"].to_numpy()
+    block_start = _block_starts(table)
     emitted = np.flatnonzero(table["emitted"].to_numpy())
     emitted = emitted[np.argsort(first[emitted], kind="stable")]
     runs, run_starts = np.unique(first[emitted], return_index=True)
