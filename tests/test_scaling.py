@@ -7,14 +7,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import dictionary, mention, mentions, values
+from tests.building import dictionary, instant, mention, mentions, values
 from tests.comparing import assert_same_rows
 from tests.test_restatement import assert_log_is_as_if_rebuilt, restate, seed
+from tickertide.functions.times import HOUR
 from tickertide.jobs import metrics as metric_jobs
 from tickertide.operators import joins, point_in_time
 from tickertide.operators.rolling import Frame
 from tickertide.plans import metrics
-from tickertide.session import BROADCAST_BYTES, configured
+from tickertide.quality import lateness
+from tickertide.session import BROADCAST_BYTES, SERIES_ROWS, configured
+from tickertide.sources.scratch import stage
 from tickertide.sources.tables import Table
 from tickertide.streaming.metrics import MetricsStream
 from tickertide.streaming.replay import replay
@@ -87,3 +90,16 @@ def test_a_long_block_is_evaluated_in_small_steps_with_the_same_frames():
     steps = list(point_in_time._steps(table.to_batches(10_000), reach=23))
     assert max(map(len, steps)) < 70_000
     np.testing.assert_array_equal(np.hstack([emitted_moments(step) for step in steps]), emitted_moments(table))
+
+
+def test_late_and_punctual_metrics_share_one_shuffle(spark, capsys):
+    rows = busy_hours(0, 60)
+    for place, row in enumerate(rows):
+        row["landed_at"] = instant(row["timestamp"] + 60 + (0, 0, 3, 0, 30, 0, 400)[place % 7] * HOUR)
+    landed = mentions(spark, rows)
+    lateness._compare_metrics(landed).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    with configured(spark, {SERIES_ROWS: 40}):
+        both = stage(metrics.metrics_with_and_without_delays(landed))
+    assert_same_rows(both.drop("stored"), metrics.metrics_without_delays(landed))
+    assert_same_rows(both.where("stored IS NOT NULL").select("stored.*"), metrics.metrics_hourly_replay(landed))

@@ -7,6 +7,7 @@ task that holds a stretch of a series works through the runs.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +30,37 @@ _FRAMES_PER_STEP = 256
 # Rows are narrowed down once for this many runs, so a long history is not searched for each run.
 _RUNS_PER_STEP = 64
 
+# The columns of a schedule, with the values of a row that none of its runs sees.
+_UNSEEN = {"first_run": 1, "last_run": 0, "emitted": False}
+
 
 def with_moments_as_seen(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], frames: Sequence[Frame]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], frames: Sequence[Frame], views: Sequence[str] = ("",)
 ) -> DataFrame:
     """Return the rows whose ``emitted`` is true, with frames of the rows that their first run saw.
 
     Runs are numbered consecutively, and a row is seen by those from its ``first_run`` through its
     ``last_run``. The result has the same moment columns as ``with_moments`` adds.
+
+    Several schedules of runs can share the one shuffle. Each of the ``views`` is the prefix of one's
+    three columns and of its moments, which are null in the rows that only the others emit.
     """
-    series = split_series(rows.where("first_run <= last_run"), key, order)
+    series = split_series(rows.where(" OR ".join(f"{view}first_run <= {view}last_run" for view in views)), key, order)
     if series.is_split:
-        series = series.having(series.rows.unionByName(_lead_in(series, frames), allowMissingColumns=True))
+        parts = [series.rows, *(_lead_in_of(view, views, series, frames) for view in views)]
+        series = series.having(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
 
-    kept = rows.drop("first_run", "last_run", "emitted").schema.toNullable()
+    kept = rows.drop(*(view + name for view in views for name in _UNSEEN)).schema.toNullable()
     moments = [name for frame in frames for name in frame.moments]
+    added = schemas.doubles(*(view + name for view in views for name in moments))
 
     def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _steps(batches, max(frame.rows for frame in frames) - 1):
-            result = table.select(kept.names)
-            for name, values in zip(moments, _moments(table, frames)):
-                result = result.append_column(name, pa.array(values))
-            yield from result.filter(table["emitted"]).to_batches()
+        for table in _steps(batches, max(frame.rows for frame in frames) - 1, views):
+            result, emitted = table.select(kept.names), [_emitted(table, view) for view in views]
+            for view, own in zip(views, emitted):
+                for name, values in zip(moments, _moments(table, frames, view)):
+                    result = result.append_column(view + name, pa.array(values, mask=~own))
+            yield from result.filter(np.any(emitted, axis=0)).to_batches()
 
     ship_package()
     return (
@@ -58,10 +68,18 @@ def with_moments_as_seen(
         .withColumn("_earlier", F.row_number().over(series.window) - 1)
         .sortWithinPartitions(*series.block_key, *series.sort_order)
         .select(*rows.columns, "_earlier")
-        .mapInArrow(evaluate, schemas.struct(kept, schemas.doubles(*moments)))
+        .mapInArrow(evaluate, schemas.struct(kept, added))
     )
 
 
+def _lead_in_of(view: str, views: Sequence[str], series: Series, frames: Sequence[Frame]) -> DataFrame:
+    """The ``_lead_in`` for one view's runs, hidden from those of the other views."""
+    rows = series.rows.withColumns({name: F.col(view + name) for name in _UNSEEN}).where("first_run <= last_run")
+    hidden = {other + name: F.lit(value) for other in views if other != view for name, value in _UNSEEN.items()}
+    copies = _lead_in(series.having(rows), frames)
+    return copies.withColumnsRenamed({name: view + name for name in _UNSEEN}).withColumns(hidden)
+
+
 def _lead_in(series: Series, frames: Sequence[Frame]) -> DataFrame:
     """For each block, copies of the earlier rows that the frames of its runs can reach.
 
@@ -126,7 +144,7 @@ def _suppliers(cells: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _steps(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Table]:
+def _steps(batches: Iterable[pa.RecordBatch], reach: int, views: Sequence[str] = ("",)) -> Iterator[pa.Table]:
     """Regroup a task's sorted batches into tables that each begin with the earlier rows that their frames reach."""
     held, rows = [], 0
     for batch in batches:
@@ -135,24 +153,34 @@ def _steps(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Table]:
             if rows + len(piece) > _ROWS_PER_STEP:
                 table = pa.Table.from_batches(held)
                 yield table
-                held, rows = _carried(table, reach).to_batches(), 0
+                held, rows = _carried(table, reach, views).to_batches(), 0
             held.append(piece)
             rows += len(piece)
     if rows:
         yield pa.Table.from_batches(held)
 
 
-def _carried(table: pa.Table, reach: int) -> pa.Table:
+def _carried(table: pa.Table, reach: int, views: Sequence[str]) -> pa.Table:
     """The rows of the last block that are among the last ``reach`` of some run, no longer to be emitted."""
     block = table.slice(_block_starts(table)[-1])
-    first, last = block["first_run"].to_numpy(), block["last_run"].to_numpy()
     reached = np.zeros(len(block), bool)
-    # What a run sees changes only where a row comes into view or goes out of it.
-    for seen in _rows_seen(np.union1d(first, last + 1), first, last):
-        reached[seen[::-1][:reach]] = True
-    block = block.filter(reached)
-    place = block.schema.get_field_index("emitted")
-    return block.set_column(place, block.field(place), pa.array(np.zeros(len(block), bool)))
+    for view in views:
+        first, last = _runs(block, view)
+        # What a run sees changes only where a row comes into view or goes out of it.
+        for seen in _rows_seen(np.union1d(first, last + 1), first, last):
+            reached[seen[::-1][:reach]] = True
+        place = block.schema.get_field_index(f"{view}emitted")
+        block = block.set_column(place, block.field(place), pa.array(np.zeros(len(block), bool)))
+    return block.filter(reached)
+
+
+def _runs(table: pa.Table, view: str) -> tuple[np.ndarray, np.ndarray]:
+    return table[f"{view}first_run"].to_numpy(), table[f"{view}last_run"].to_numpy()
+
+
+def _emitted(table: pa.Table, view: str) -> np.ndarray:
+    first, last = _runs(table, view)
+    return table[f"{view}emitted"].fill_null(False).to_numpy() & (first <= last)
 
 
 def _block_starts(table: pa.Table) -> np.ndarray:
@@ -160,13 +188,13 @@ def _block_starts(table: pa.Table) -> np.ndarray:
     return np.maximum.accumulate(np.where(table["_earlier"].to_numpy() == 0, np.arange(len(table)), 0))
 
 
-def _moments(table: pa.Table, frames: Sequence[Frame]) -> np.ndarray:
+def _moments(table: pa.Table, frames: Sequence[Frame], view: str = "") -> np.ndarray:
     """Three arrays per frame, in the order of ``Frame.moments``, filled in for emitted rows."""
     # One extra place at the end, which index -1 reads, stands for "no row".
     padded = {frame.column: np.append(table[frame.column].to_numpy(), np.nan) for frame in frames}
     depth = {name: max(frame.rows for frame in frames if frame.column == name) for name in padded}
     result = np.zeros((len(frames), 3, len(table)))
-    for targets, members in _frame_members(table, max(depth.values())):
+    for targets, members in _frame_members(table, max(depth.values()), view):
         gathered = {}
         for name, column in padded.items():
             values = column[members[:, -depth[name] :]]
@@ -181,11 +209,11 @@ def _moments(table: pa.Table, frames: Sequence[Frame]) -> np.ndarray:
     return result.reshape(-1, len(table))
 
 
-def _frame_members(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _frame_members(table: pa.Table, depth: int, view: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield emitted rows and, for each, the last ``depth`` rows its run sees, padded with -1."""
-    first, last = table["first_run"].to_numpy(), table["last_run"].to_numpy()
+    first, last = _runs(table, view)
     block_start = _block_starts(table)
-    emitted = np.flatnonzero(table["emitted"].to_numpy())
+    emitted = np.flatnonzero(_emitted(table, view))
     emitted = emitted[np.argsort(first[emitted], kind="stable")]
     runs, run_starts = np.unique(first[emitted], return_index=True)
     padding = np.full(depth - 1, -1)

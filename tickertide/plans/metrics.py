@@ -151,8 +151,26 @@ def metrics_hourly_replay(landed: DataFrame) -> DataFrame:
 
 def metrics_without_delays(cleaned: DataFrame) -> DataFrame:
     """What hourly runs would have stored, had every row landed at its timestamp."""
-    run_at = ceil_div(F.col("timestamp") - RUN_DELAY, HOUR) * HOUR + RUN_DELAY
-    return _metrics_of_runs(cleaned.withColumn("run_at", run_at))
+    return _metrics_of_runs(cleaned.withColumn("run_at", _punctual_run()))
+
+
+def metrics_with_and_without_delays(landed: DataFrame) -> DataFrame:
+    """The ``metrics_without_delays``, each with its ``stored`` row of ``metrics_hourly_replay`` or null.
+
+    Both come from one shuffle of the mentions, so the far wider metrics need no join.
+    """
+    stored_runs = {f"stored_{name}": value for name, value in _hourly_runs(F.col("run_at")).items()}
+    rows = with_timestamp(landed).select(*MENTIONS.names, first_run_after(F.col("landed_at")).alias("run_at"))
+    rows = rows.withColumns(_hourly_runs(_punctual_run()) | stored_runs)
+    both = with_moments_as_seen(rows, SERIES_KEY, SERIES_ORDER, _METRIC_FRAMES, views=("", "stored_"))
+
+    moments = [name for frame in _METRIC_FRAMES for name in frame.moments]
+    both = both.withColumns({"punctual": F.struct(*moments), **{name: F.col(f"stored_{name}") for name in moments}})
+    stored = F.when(F.col(moments[0]).isNotNull(), F.struct(*METRICS.names, "run_at")).alias("stored")
+    measures = F.struct("count", "sentiment").alias("measures")
+    both = _metric_columns(both.select("*", measures), keep=("run_at", "punctual", "measures", moments[0]))
+    punctual = both.select("id", "timezone", "timestamp", "date", "symbol", "measures.*", "punctual.*", stored)
+    return _metric_columns(punctual.withColumn("run_at", _punctual_run()), keep=("run_at", "stored"))
 
 
 def too_late_for_metrics(landed: DataFrame) -> DataFrame:
@@ -194,14 +212,21 @@ def _wanted_metrics(history: DataFrame, wanted: Column) -> DataFrame:
 
 def _metrics_of_runs(rows: DataFrame) -> DataFrame:
     """Each row's metrics from the hourly run at its ``run_at``, which is the first to see it."""
-    timestamp, run_at = F.col("timestamp"), F.col("run_at")
-    return metrics_as_seen(
-        with_timestamp(rows),
-        first_run=ceil_div(F.greatest(run_at, timestamp) - RUN_DELAY, HOUR),
-        last_run=floor_div(timestamp + (LOOKBACK - RUN_DELAY), HOUR),
-        emitted=(timestamp > run_at - DAY) & (timestamp <= run_at),
-        keep=("run_at",),
-    )
+    return metrics_as_seen(with_timestamp(rows), **_hourly_runs(F.col("run_at")), keep=("run_at",))
+
+
+def _punctual_run() -> Column:
+    return ceil_div(F.col("timestamp") - RUN_DELAY, HOUR) * HOUR + RUN_DELAY
+
+
+def _hourly_runs(run_at: Column) -> dict[str, Column]:
+    """Which hourly runs see a row that has landed by ``run_at``, and whether the first of them stores it."""
+    timestamp = F.col("timestamp")
+    return {
+        "first_run": ceil_div(F.greatest(run_at, timestamp) - RUN_DELAY, HOUR),
+        "last_run": floor_div(timestamp + (LOOKBACK - RUN_DELAY), HOUR),
+        "emitted": (timestamp > run_at - DAY) & (timestamp <= run_at),
+    }
 
 
 def _metric_columns(moments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

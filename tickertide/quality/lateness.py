@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.numbers import material_gap
 from tickertide.functions.times import day_date, epoch_day
-from tickertide.operators.filters import valid_symbols, with_timestamp
-from tickertide.plans.metrics import RUN_DELAY, metrics_hourly_replay, metrics_without_delays
+from tickertide.operators.filters import valid_symbols
+from tickertide.plans.metrics import RUN_DELAY, metrics_with_and_without_delays
 from tickertide.plans.serving import hourly_boards
 from tickertide.schemas import MENTIONS, METRICS
-from tickertide.session import run_together
 from tickertide.sources.scratch import stage
 
 _DERIVED = [name for name in METRICS.names if name not in MENTIONS.names]
@@ -45,14 +44,11 @@ def late_data_impact(landed: DataFrame) -> DataFrame:
 
 def _compare_metrics(landed: DataFrame) -> DataFrame:
     """Each row's board scores without delays and as stored, and whether any of its metrics differs."""
-    landed = stage(with_timestamp(landed).select(*MENTIONS.names, "landed_at"))
-    punctual, stored = run_together(
-        landed.sparkSession, lambda: metrics_without_delays(landed), lambda: metrics_hourly_replay(landed)
-    )
-    stored = stored.select("id", *(F.col(name).alias(f"stored_{name}") for name in (*_DERIVED, "run_at")))
+    stored = {f"stored_{name}": F.col("stored")[name] for name in (*_DERIVED, "run_at")}
+    both = metrics_with_and_without_delays(landed).withColumns(stored)
     widest_gap = F.greatest(*(material_gap(F.col(f"stored_{name}"), F.col(name)) for name in _DERIVED))
     kept = ["id", "timestamp", "symbol", "count", *_SCORES, *(f"stored_{name}" for name in (*_SCORES, "run_at"))]
-    return punctual.join(stored.hint("merge"), "id", "left").select(*kept, (widest_gap > 0).alias("is_changed"))
+    return both.select(*kept, (widest_gap > 0).alias("is_changed"))
 
 
 def _compare_boards(compared: DataFrame) -> DataFrame:
