@@ -1,5 +1,6 @@
 """What the jobs shuffle, stage and hold in memory once their tables are large."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -19,6 +20,7 @@ from tickertide.quality import lateness
 from tickertide.session import BROADCAST_BYTES, SERIES_ROWS, configured
 from tickertide.sources.scratch import stage
 from tickertide.sources.tables import Table
+from tickertide.streaming import totals
 from tickertide.streaming.metrics import MetricsStream
 from tickertide.streaming.replay import replay
 
@@ -103,3 +105,15 @@ def test_late_and_punctual_metrics_share_one_shuffle(spark, capsys):
         both = stage(metrics.metrics_with_and_without_delays(landed))
     assert_same_rows(both.drop("stored"), metrics.metrics_without_delays(landed))
     assert_same_rows(both.where("stored IS NOT NULL").select("stored.*"), metrics.metrics_hourly_replay(landed))
+
+
+def test_windows_are_grouped_in_as_many_tasks_as_their_number_needs(spark, store, write_plans, monkeypatch, capsys):
+    monkeypatch.setattr("tickertide.session._MAX_TASK_ROWS", 20, raising=False)
+    raw = mentions(spark, [mention(24 * day) for day in range(10)])
+    job = partial(totals.stream_sliding_volume, dictionary=dictionary(spark), store=store)
+    replay(job, (raw, F.col("landed_at")), instalments=1)
+    windows = totals.window_volumes(store)
+    windows.explain()
+    for plan in (capsys.readouterr().out, *write_plans[totals.window_parts(store).path]):
+        assert re.search(r"hashpartitioning\(symbol#\d+, 13\)", plan)
+    assert values(windows, "row_count") == [1] * 240

@@ -11,8 +11,8 @@ from tickertide.plans.cleaning import clean_rows, valid_mentions
 from tickertide.plans.serving import BOARD_MIN_COUNT
 from tickertide.plans.totals import hourly_mentions
 from tickertide.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
-from tickertide.session import shuffle_partitions
-from tickertide.sources.scratch import stage_and_measure
+from tickertide.session import tasks_for
+from tickertide.sources.scratch import stage, stage_and_measure
 from tickertide.sources.tables import Table
 from tickertide.streaming.batches import Run, merge_batch
 from tickertide.streaming.deliveries import each_batch_of_deliveries
@@ -32,7 +32,9 @@ def daily_totals(store: Store) -> Table:
 
 def window_volumes(store: Store) -> DataFrame:
     """Each symbol's volume in each window, as far as ``stream_sliding_volume`` has come."""
-    return window_parts(store).read().groupBy("symbol", "window_start").agg(*_merged_volume())
+    parts, key = window_parts(store).read(), ("symbol", "window_start")
+    # Parts compress so well that grouping them where they are read would hold many millions in one task.
+    return parts.repartition(tasks_for(store.spark, parts.count()), "symbol").groupBy(*key).agg(*_merged_volume())
 
 
 def window_parts(store: Store) -> Table:
@@ -76,15 +78,17 @@ def stream_sliding_volume(
         # A stored row stands for its one window, and a new hour for all 24 that hold it. The hours
         # fan out only after the shuffle, so their copies never leave the task.
         last = F.coalesce("hour", epoch_hour(F.unix_seconds("window_start")))
+        first = F.coalesce("first_start", last)
+        windows = rows.agg(F.zeroifnull(F.sum(last - first + 1))).first()[0]
         return (
-            rows.repartition(shuffle_partitions(rows.sparkSession), "symbol")
-            .withColumn("start", F.explode(F.sequence(F.coalesce("first_start", last), last)))
+            rows.repartition(tasks_for(rows.sparkSession, windows), "symbol")
+            .withColumn("start", F.explode(F.sequence(first, last)))
             .groupBy("symbol", hour_start(F.col("start")).alias("window_start"))
             .agg(*_merged_volume())
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = _hourly_volume(valid_mentions(batch, dictionary))
+        hourly = stage(_hourly_volume(valid_mentions(batch, dictionary)).select("symbol", "hour", *_VOLUME.names))
         hours = hourly.withColumn("first_start", F.col("hour") - WINDOW_HOURS + 1)
         merge_batch(target, batch_id, hours, combine, target.scattered_days(max_parts))
 
