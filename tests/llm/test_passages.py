@@ -1,13 +1,17 @@
 import random
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, sample_texts, texts_frame, words_of
-from tickertide.llm import queries
-from tickertide.llm.chaining import Match, collinear_chains, edit_distance
+from tickertide.llm import chaining, queries
+from tickertide.llm.chaining import Match, align_chain, collinear_chains, edit_distance
 from tickertide.llm.passages import drop_repeated_passages
-from tickertide.operators.joins import salted_join
+from tickertide.llm.screening import ranges_sharing_pairs
+from tickertide.llm.shared_runs import _first_places
+from tickertide.operators.joins import lookup_join, salted_join
 
 
 def plain_edit_distance(one, other):
@@ -120,6 +124,67 @@ def test_sources_that_share_only_a_phrase_are_not_fetched(spark, monkeypatch):
     assert fetched == {7}
 
 
+def test_matches_that_share_enough_by_themselves_are_not_screened(spark, monkeypatch):
+    def noting_sources(texts, ranges, *arguments, **options):
+        screened.update(row.source_id for row in ranges.collect())
+        return ranges_sharing_pairs(texts, ranges, *arguments, **options)
+
+    screened, quoted, copied = set(), prose("quoted", 200), prose("copied", 200)
+    texts = [quoted, copied, quoted[20:26] + copied[100:160]]
+    monkeypatch.setattr("tickertide.llm.passages.ranges_sharing_pairs", noting_sources)
+    result = drop_repeated_passages(texts_frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert [tuple(passage) for row in result for passage in row.passages] == [(6, 66, 1, 100, 160, 1.0)]
+    assert screened == {0}
+
+
+def test_texts_with_only_chance_matches_are_not_aligned(spark, monkeypatch):
+    def noting_texts(docs, lookup, key):
+        read_again.update(row.doc_id for row in lookup.collect())
+        return lookup_join(docs, lookup, key)
+
+    read_again, sources = set(), [prose(f"source {n}", 100) for n in range(10)]
+    patchwork = [word for source in sources for word in [*source[20:26], "and"]]
+    texts = [*sources, patchwork, sources[3]]
+    monkeypatch.setattr("tickertide.llm.passages.lookup_join", noting_texts)
+    result = drop_repeated_passages(texts_frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert {row.doc_id: row.removed_words for row in result if row.passages} == {11: 100}
+    assert read_again == {3, 11}
+
+
+@pytest.mark.parametrize("hashes", [[7], [5, 0, 5, 9, 0, 5], [1, 2**63 + 1, 1, 2**63 + 1]])
+def test_hashes_are_told_apart_by_all_of_their_bits(hashes):
+    assert _first_places(np.array(hashes, np.uint64)).tolist() == [hashes.index(value) for value in hashes]
+
+
+def test_no_edits_are_tried_where_no_equal_word_is_in_reach(monkeypatch):
+    searches = Mock(wraps=chaining._wavefronts)
+    monkeypatch.setattr(chaining, "_wavefronts", searches)
+    words, source = np.repeat([1, 0, 2], [70, 200, 70]), np.repeat([3, 0, 4], [70, 45, 70])
+    for start in range(70, 267):
+        assert not list(align_chain(words, source, [Match(start, 70, 4)], 50, 0.8, 66))
+    assert searches.call_count == 0
+
+
+@pytest.mark.parametrize("min_identity", [0.0, 0.6, 0.8, 1.0])
+def test_stopping_at_dead_ends_gives_the_passages_of_the_full_search(monkeypatch, min_identity):
+    def side():
+        return np.repeat(generator.integers(0, 6, 8), generator.integers(0, 16, 8))
+
+    def aligned():
+        return [list(align_chain(*case, 50, min_identity, 66)) for case in cases]
+
+    generator, cases = np.random.default_rng(0), []
+    for length in generator.integers(4, 60, 300).tolist():
+        ours, theirs, shared = side(), side(), np.zeros(length, int)
+        cases.append((np.r_[ours, shared, side()], np.r_[theirs, shared, side()], [Match(len(ours), len(theirs), 4)]))
+    for our_gap, their_gap in product(range(15), repeat=2):
+        ours, theirs = np.repeat([0, 1, 3], [49, our_gap, 9]), np.repeat([0, 2, 3], [49, their_gap, 9])
+        cases.append((ours, theirs, [Match(0, 0, 4)]))
+    found = aligned()
+    monkeypatch.setattr(chaining, "_dead_end", lambda *sides: None)
+    assert any(found) and found == aligned()
+
+
 def test_odd_rows_have_defined_results(spark):
     text = " ".join(prose("text", 80))
     rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (None, text), (21, text), (21, text), (22, ODD_TEXTS[-1])]

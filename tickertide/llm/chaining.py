@@ -118,17 +118,20 @@ def align_chain(
         worst = max(range(first, last), key=gaps.__getitem__, default=None)
         if worst is None or gaps[worst] <= _MAX_GAP_EDITS:
             head, tail = runs[first], runs[last]
-            if tail.end - head.start < min_words:
+            before = words[: head.start][::-1][:reach], source[: head.source_start][::-1][:reach]
+            after = words[tail.end :][:reach], source[tail.source_end :][:reach]
+            back, ahead = (_dead_end(*before), _dead_end(*after)) if penalty > 1 else (None, None)
+            can_grow = not (back and ahead)
+            if can_grow and tail.end - head.start < min_words:
                 ours = words[max(head.start - reach, 0) : tail.end + reach].tolist()
                 theirs = set(pairwise(source[max(head.source_start - reach, 0) : tail.source_end + reach].tolist()))
                 if sum(map(theirs.__contains__, pairwise(ours))) < least_pairs:
                     continue
-            before = words[: head.start][::-1][:reach], source[: head.source_start][::-1][:reach]
-            after = words[tail.end :][:reach], source[tail.source_end :][:reach]
             edits = sum(gaps[first:last])
-            best = _extended(head, tail, edits, _extend(*before, penalty), _extend(*after, penalty))
-            if best.end - best.start < min_words:
-                best = _most_alike(head, tail, edits, list(_ends(*before)), list(_ends(*after)), min_words)
+            best = _extended(head, tail, edits, back or _extend(*before, penalty), ahead or _extend(*after, penalty))
+            if can_grow and best.end - best.start < min_words:
+                backs, aheads = [back] if back else list(_ends(*before)), [ahead] if ahead else list(_ends(*after))
+                best = _most_alike(head, tail, edits, backs, aheads, min_words)
             if best.end - best.start >= min_words and best.identity >= min_identity:
                 yield best
                 continue
@@ -150,6 +153,15 @@ def edit_distance(one: Sequence[int], other: Sequence[int], limit: int = _MAX_GA
     return limit + 1
 
 
+def _dead_end(words: np.ndarray, source: np.ndarray) -> tuple[int, int, int] | None:
+    """The common beginning of both sequences, as ``_extend`` gives it, if no gap after it can lead to an equal word."""
+    length = min(len(words), len(source))
+    unequal = (words[:length] != source[:length]).nonzero()[0]
+    equal = int(unequal[0]) if len(unequal) else length
+    beyond = slice(equal, equal + _MAX_GAP_EDITS + 1)
+    return (equal, equal, 0) if set(words[beyond].tolist()).isdisjoint(source[beyond].tolist()) else None
+
+
 def _extend(words: np.ndarray, source: np.ndarray, penalty: float) -> tuple[int, int, int]:
     """The best-scoring beginnings of both sequences, as their two lengths and the edits between them."""
     best_score, best = 0.0, (0, 0, 0)
@@ -212,6 +224,6 @@ def _wavefronts(one: Sequence[int], other: Sequence[int]) -> Iterator[dict[int,
 def _equal_runs(words: np.ndarray, source: np.ndarray, match: Match) -> Iterator[Match]:
     ours, theirs = words[match.start : match.end], source[match.source_start : match.source_end]
     length = min(len(ours), len(theirs))
-    for before, after in pairwise([-1, *np.flatnonzero(ours[:length] != theirs[:length]).tolist(), length]):
+    for before, after in pairwise([-1, *(ours[:length] != theirs[:length]).nonzero()[0].tolist(), length]):
         if after - before > 1:
             yield Match(match.start + before + 1, match.source_start + before + 1, after - before - 1)

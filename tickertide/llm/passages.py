@@ -23,7 +23,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickertide.functions.numbers import ceil_div, floor_div
 from tickertide.llm.batches import in_blocks, offsets_of, prepare_tasks
 from tickertide.llm.chaining import Match, align_chain, collinear_chains, least_shared_pairs
-from tickertide.llm.screening import ranges_sharing_pairs
+from tickertide.llm.screening import ranges_sharing_pairs, sketch_pages
 from tickertide.llm.shared_runs import shared_runs
 from tickertide.llm.words import WORD, run_hashes, word_hashes
 from tickertide.operators.joins import keep_keys, lookup_join, salted_join
@@ -51,7 +50,13 @@ _BLOCK = pa.struct({"source_id": pa.int64(), "block": pa.int32()})
 _RANGES = dict.fromkeys(("start", "end", "source_start", "source_end"), pa.int32())
 _DOUBT = pa.struct({"source_id": pa.int64(), **_RANGES})
 _CHAINED = pa.schema(
-    {"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), "blocks": pa.list_(_BLOCK), "doubts": pa.list_(_DOUBT)}
+    {
+        "doc_id": pa.int64(),
+        "covered": pa.bool_(),
+        "chains": pa.list_(_CHAIN),
+        "blocks": pa.list_(_BLOCK),
+        "doubts": pa.list_(_DOUBT),
+    }
 )
 _FETCHED = pa.schema([*_BLOCK, ("words", pa.binary())])
 _PASSAGES = pa.list_(
@@ -125,27 +130,29 @@ def _find_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``passages`` of each document. Every step is staged, so that only its own shuffles take disk."""
     texts = docs.drop("text_hash").dropna()
     short_matches = stage(shared_runs(texts, rules.sure_words, rules.min_words), "zstd")
-    seeds = stage(texts.mapInArrow(partial(_sparse_seeds, rules), _SEEDS))
+    prints = stage(texts.mapInArrow(partial(_seeds_and_sketches, rules), f"{_SEEDS}, page int, sketch binary"))
+    seeds = prints.drop("page", "sketch").where("seed IS NOT NULL")
+    pages = prints.select("doc_id", "page", "sketch").where("page IS NOT NULL")
     matches = _seed_matches(seeds, seeds, rules.seed_words).union(short_matches)
-    found, any_open = stage_and_measure(_aligned(docs, matches, rules), F.sum(F.size("open_runs")))
+    found, any_open = stage_and_measure(_aligned(docs, pages, matches, rules), F.sum(F.size("open_runs")))
     if any_open:
         open_runs = found.select("doc_id", F.inline("open_runs"))
         places = keep_keys(seeds, open_runs.select(F.col("sparse_seed").alias("seed")))
         holders = lookup_join(docs, places.groupBy("doc_id").agg(F.collect_set("position").alias("places")), ["doc_id"])
         dense = stage(holders.dropna().mapInArrow(partial(_dense_seeds, rules), _SEEDS))
         matches = _seed_matches(open_runs, dense, rules.min_words)
-        found = found.union(_aligned(docs, matches, replace(rules, seed_words=rules.min_words)))
+        found = found.union(_aligned(docs, pages, matches, replace(rules, seed_words=rules.min_words)))
     return found
 
 
-def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
+def _aligned(docs: DataFrame, pages: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``passages`` that the matched seeds lead to, and the ``open_runs`` that may be repeats as well."""
     matched = matches.groupBy("doc_id").agg(F.collect_set(F.struct(*_MATCHED_SEED)).alias("seeds"))
     chained = stage(matched.mapInArrow(partial(_chain_documents, rules), from_arrow_schema(_CHAINED)))
 
-    doubts, texts = chained.select("doc_id", F.inline("doubts")), docs.drop("text_hash").dropna()
+    doubts = chained.select("doc_id", F.inline("doubts"))
     least_pairs = least_shared_pairs(rules.min_words, rules.min_identity)
-    alike = ranges_sharing_pairs(texts, doubts, least_pairs, longest=4 * rules.reach)
+    alike = ranges_sharing_pairs(pages, doubts, least_pairs)
     first, last = (floor_div(F.col(name), _BLOCK_WORDS).cast("int") for name in ("source_start", "source_end"))
     screened = stage(alike.select("doc_id", "source_id", F.explode(F.sequence(first, last)).alias("block")).distinct())
     wanted = chained.select("doc_id", F.inline("blocks")).union(screened)
@@ -159,8 +166,10 @@ def _aligned(docs: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
         .hint("merge")
         .join(chained.select("doc_id", "chains"), "doc_id", "right")
     )
-    marked = lookup_join(docs, chained.select("doc_id", F.lit(True).alias("chained")), ["doc_id"])
-    suspects = marked.where("chained").join(evidence.hint("merge"), "doc_id")
+    # A passage takes a block of its source, and an open run a covered range. Other texts need not be read again.
+    suspect_ids = wanted.select("doc_id").union(chained.where("covered").select("doc_id")).distinct()
+    marked = lookup_join(docs, suspect_ids.withColumn("suspect", F.lit(True)), ["doc_id"])
+    suspects = marked.where("suspect").join(evidence.hint("merge"), "doc_id")
     return suspects.mapInArrow(partial(_align_documents, rules), from_arrow_schema(_ALIGNED))
 
 
@@ -191,18 +200,23 @@ def _minimisers(rules: PassageRules, runs: np.ndarray, positions: np.ndarray) ->
     if len(runs) < spacing:
         return np.empty(0, np.int64)
     # Equal runs are ranked by position, so that a word said over and over is seeded sparsely too.
-    windows = sliding_window_view((runs >> 20).astype(np.int64) * spacing + positions % spacing, spacing)
-    least = [windows[first : first + 2**16].argmin(axis=1) for first in range(0, len(windows), 2**16)]
-    return np.arange(len(windows)) + np.concatenate(least)
+    least, width = (runs >> 20).astype(np.int64) * spacing + positions % spacing, 1
+    while width < spacing:
+        step = min(width, spacing - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return np.arange(len(least)) + (least - positions[: len(least)]) % spacing
 
 
-def _sparse_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds_and_sketches(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of sparse seeds and rows of sketches, from one hashing of the words. The other kind's columns are null."""
     span = rules.seed_words + rules.seed_spacing - 1
     for block in in_blocks(batches, "text"):
         words, bounds = word_hashes(block["text"])
         runs, rows = run_hashes(words, rules.seed_words), np.repeat(np.arange(len(block)), np.diff(bounds))
         least = _minimisers(rules, runs, np.arange(len(runs)) - bounds[rows[: len(runs)]])
-        yield _seed_rows(block["doc_id"], bounds, runs, least[rows[: len(least)] == rows[span - 1 :]])
+        seeds = _seed_rows(block["doc_id"], bounds, runs, least[rows[: len(least)] == rows[span - 1 :]])
+        pages = sketch_pages(block["doc_id"], words, bounds, longest=4 * rules.reach)
+        yield from pa.concat_tables([pa.table(seeds), pa.table(pages)], promote_options="default").to_batches()
 
 
 def _dense_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,40 +242,86 @@ def _seed_rows(doc_ids: pa.Array, bounds: np.ndarray, runs: np.ndarray, chosen:
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's chains, and the blocks of their sources that aligning them needs.
 
-    A source that has only short chains gets no blocks yet. The ranges around its chains are ``doubts``.
+    If a source has only short chains, those that may be chance get no blocks yet. The ranges around them
+    are ``doubts``. A document is ``covered`` if ``min_words`` words in a row lie in matches, of whichever sources.
     """
-    for batch in batches:
-        seeds = np.column_stack([batch["seeds"].values.field(name).to_numpy() for name in _MATCHED_SEED])
-        bounds, results = batch["seeds"].offsets.to_pylist(), []
-        for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
-            chains, blocks, doubts = [], set(), []
-            for source_id, own in groupby(sorted(_in_possible_passages(rules, seeds[start:stop])), itemgetter(0)):
-                matches = _merge_diagonals(own)
-                collinear = collinear_chains(matches)
-                chains += [(source_id, [list(match) for match in chain]) for chain in collinear]
-                ranges = [_around_short_chain(chain, rules.reach) for chain in collinear]
-                if all(ranges):
-                    doubts += [(source_id, *around) for around in ranges]
-                    continue
-                for match in matches:
-                    first = max(match.source_start - rules.reach, 0) // _BLOCK_WORDS
-                    last = (match.source_end + rules.reach) // _BLOCK_WORDS
-                    blocks.update((source_id, block) for block in range(first, last + 1))
-            if chains:
-                results.append({"doc_id": doc_id, "chains": chains, "blocks": sorted(blocks), "doubts": doubts})
-        yield pa.RecordBatch.from_pylist(results, _CHAINED)
-
-
-def _around_short_chain(chain: list[Match], reach: int) -> tuple[int, int, int, int] | None:
-    """The ranges of the document and the source that aligning a chain reads, unless it spans over twice ``reach``."""
-    (start, source_start, _), end, source_end = chain[0], chain[-1].end, chain[-1].source_end
-    if max(end - start, source_end - source_start) > 2 * reach:
-        return None
-    return max(start - reach, 0), end + reach, max(source_start - reach, 0), source_end + reach
-
-
-def _in_possible_passages(rules: PassageRules, seeds: np.ndarray) -> list[list[int]]:
-    """The matched seeds, but for those that no passage of any source can hold.
+    reach, least_pairs = rules.reach, least_shared_pairs(rules.min_words, rules.min_identity)
+    for batch in filter(len, batches):
+        seeds = np.column_stack([batch["seeds"].flatten().field(name).to_numpy() for name in _MATCHED_SEED])
+        sizes = batch["seeds"].value_lengths().to_numpy()
+        possible = np.concatenate([_in_possible_passages(rules, own) for own in np.split(seeds, np.cumsum(sizes[:-1]))])
+        if not possible.any():
+            continue
+        rows, source_ids, matches = _merge_diagonals(np.repeat(np.arange(len(batch)), sizes)[possible], seeds[possible])
+        couples = _group_numbers(rows, source_ids)
+        matches, bounds = _in_chains(couples, matches)
+
+        heads, tails = bounds[:-1], bounds[1:] - 1
+        starts, ends = matches[heads, :2], matches[tails, :2] + matches[tails, 2:]
+        has_long = np.isin(couples[heads], couples[heads][(ends - starts).max(axis=1) > 2 * reach])
+        doubtful = ~has_long & (np.add.reduceat(matches[:, 2] - 1, heads) < least_pairs)
+        (start, source_start), (end, source_end) = np.maximum(starts[doubtful] - reach, 0).T, ends[doubtful].T + reach
+        takers, blocks = _blocks_around(couples, matches, np.repeat(~doubtful, np.diff(bounds)), reach)
+
+        triples = pa.ListArray.from_arrays(np.arange(len(matches) + 1) * 3, pa.array(matches.ravel(), pa.int32()))
+        lists = {
+            "chains": (_CHAIN, heads, [pa.ListArray.from_arrays(bounds, triples)]),
+            "blocks": (_BLOCK, takers, [blocks]),
+            "doubts": (_DOUBT, heads[doubtful], [start, end, source_start, source_end]),
+        }
+        columns = {
+            name: _records_by_row(record, [source_ids[own], *fields], rows[own], len(batch))
+            for name, (record, own, fields) in lists.items()
+        }
+        covered = np.isin(np.arange(len(batch)), _covered_ranges(rows, matches, rules.min_words)[0])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "covered": covered, **columns}).take(np.unique(rows))
+
+
+def _in_chains(couples: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matches of each couple of document and source in the order of its ``collinear_chains``, and their bounds."""
+    matches = matches[np.lexsort((matches[:, 1], matches[:, 0], -matches[:, 2], couples))]
+    bounds, opens = offsets_of(np.bincount(couples)), np.ones(len(matches) + 1, bool)
+    # Matches that all overlap in the source cannot follow one another. Each is a chain, and the longest is the best.
+    first_end = np.minimum.reduceat(matches[:, 1] + matches[:, 2], bounds[:-1])
+    can_follow = first_end <= np.maximum.reduceat(matches[:, 1], bounds[:-1])
+    for first, stop in zip(bounds[:-1][can_follow].tolist(), bounds[1:][can_follow].tolist()):
+        chains = collinear_chains(list(map(Match._make, matches[first:stop].tolist())))
+        matches[first:stop].flat = [number for chain in chains for match in chain for number in match]
+        opens[first:stop] = [not place for chain in chains for place in range(len(chain))]
+    return matches, np.flatnonzero(opens)
+
+
+def _blocks_around(
+    couples: np.ndarray, matches: np.ndarray, wanted: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each couple's distinct blocks within ``reach`` of a wanted match, as that match's index and the block."""
+    _, source_starts, lengths = matches.T
+    firsts = np.maximum(source_starts - reach, 0) // _BLOCK_WORDS
+    counts = np.where(wanted, (source_starts + lengths + reach) // _BLOCK_WORDS - firsts + 1, 0)
+    takers, blocks = _counting_from(firsts, counts)
+    _, distinct = np.unique(couples[takers] << 32 | blocks, return_index=True)
+    return takers[distinct], blocks[distinct]
+
+
+def _counting_from(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """So many consecutive numbers from each of the ``firsts``: the index of each one's first, and the number."""
+    indices = np.repeat(np.arange(len(counts)), counts)
+    return indices, (firsts - offsets_of(counts)[:-1])[indices] + np.arange(len(indices))
+
+
+def _group_numbers(*keys: np.ndarray) -> np.ndarray:
+    """Number the series of equal keys from 0."""
+    return offsets_of(np.any([key[1:] != key[:-1] for key in keys], axis=0))
+
+
+def _records_by_row(record: pa.StructType, fields: list, rows: np.ndarray, count: int) -> pa.ListArray:
+    """For each of ``count`` rows, the list of its records. Their ``rows`` are in ascending order."""
+    records = pa.StructArray.from_arrays(fields, [field.name for field in record]).cast(record)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=count)), records)
+
+
+def _in_possible_passages(rules: PassageRules, seeds: np.ndarray) -> np.ndarray:
+    """For each of a document's matched seeds, whether a passage of any source can hold it.
 
     Each run of ``sure_words`` words that any earlier document has is matched, and an edit spoils at
     most ``sure_words`` runs. A range with more unmatched runs than its edits could spoil is no passage.
@@ -275,18 +335,38 @@ def _in_possible_passages(rules: PassageRules, seeds: np.ndarray) -> list[list[i
     # For each first run, the end of the longest range that is within its allowance.
     ends = np.searchsorted(np.minimum.accumulate(excess[::-1])[::-1], excess + allowance * overhang + 1e-6) - 1
     covered = np.maximum.accumulate(np.where(ends - places + overhang >= rules.min_words, ends, 0))
-    return seeds[covered[stops - 1] > starts].tolist()
+    return covered[stops - 1] > starts
 
 
-def _merge_diagonals(seeds: Iterable[list[int]]) -> list[Match]:
-    """One match for each series of touching seeds that have the same shift against the source."""
-    series: list[list[int]] = []
-    for shift, start, end in sorted((theirs - ours, ours, ours + length) for _, ours, theirs, length in seeds):
-        if series and series[-1][2] == shift and start <= series[-1][1]:
-            series[-1][1] = max(series[-1][1], end)
-        else:
-            series.append([start, end, shift])
-    return [Match(start, start + shift, end - start) for start, end, shift in series]
+def _merge_diagonals(rows: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One match for each series of touching seeds that have the same shift against the source.
+
+    Returns the row, the source's id and the fields of ``Match`` for each, ordered by row and source.
+    """
+    source_ids, starts, source_starts, lengths = seeds.T
+    keys = starts, source_starts - starts, source_ids, rows
+    order = np.lexsort(keys)
+    starts, shifts, source_ids, rows, lengths = (column[order] for column in (*keys, lengths))
+    firsts, ends = _merge_touching(_group_numbers(rows, source_ids, shifts), starts, lengths)
+    starts = starts[firsts]
+    return rows[firsts], source_ids[firsts], np.column_stack([starts, starts + shifts[firsts], ends - starts])
+
+
+def _covered_ranges(rows: np.ndarray, matches: np.ndarray, min_words: int) -> np.ndarray:
+    """The rows, starts and ends of the ranges of ``min_words`` words or more that lie wholly in a row's matches."""
+    order = np.lexsort((matches[:, 0], rows))
+    rows, starts = rows[order], matches[order, 0]
+    firsts, ends = _merge_touching(rows, starts, matches[order, 2])
+    return np.array([rows[firsts], starts[firsts], ends])[:, ends - starts[firsts] >= min_words]
+
+
+def _merge_touching(groups: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of ranges ordered by group and start, which ones begin a series of touching ranges, and where each ends."""
+    # Each group counts its positions from beyond the one before it, so that one running maximum serves all.
+    origins = groups << 32
+    reached = np.maximum.accumulate(origins + starts + lengths)
+    apart = (origins + starts)[1:] > reached[:-1]
+    return np.append(True, apart), (reached - origins)[np.append(apart, True)]
 
 
 def _fetch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,22 +384,34 @@ def _fetch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _align_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, "text"):
-        hashes, bounds = word_hashes(block["text"])
-        results = []
-        for doc, words in zip(block.drop_columns("text").to_pylist(), np.split(hashes, bounds[1:-1])):
-            passages = _align_document(rules, words.astype(_WORD_TYPE), doc)
-            results.append(doc | {"passages": passages, "open_runs": _open_runs(rules, words, doc, passages)})
-        yield pa.RecordBatch.from_pylist(results, _ALIGNED)
-
-
-def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[dict]:
-    """The passages along a document's chains. A chain that lies within longer ones' passages is passed over."""
-    fetched = {source_id: list(blocks) for source_id, blocks in groupby(doc["fetched"] or [], itemgetter("source_id"))}
-    chains = [chain for chain in doc["chains"] if chain["source_id"] in fetched]
-    passages, removed, barren = [], np.zeros(len(words), bool), set()
-    for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["matches"])):
-        source_id, matches = chain["source_id"], [Match(*match) for match in chain["matches"]]
-        if all(removed[match.start : match.end].all() for match in matches):
+        words, bounds = word_hashes(block["text"])
+        removed = np.zeros(len(words), bool)
+        texts, marks = np.split(words.astype(_WORD_TYPE), bounds[1:-1]), np.split(removed, bounds[1:-1])
+        passages = [
+            _align_document(rules, text, chains.values, fetched, marked) if fetched else []
+            for text, chains, fetched, marked in zip(texts, block["chains"], block["fetched"].to_pylist(), marks)
+        ]
+        open_runs = _open_runs(rules, words, bounds, block["chains"], removed)
+        yield pa.record_batch([block["doc_id"], block["text_hash"], pa.array(passages, _PASSAGES), open_runs], _ALIGNED)
+
+
+def _align_document(
+    rules: PassageRules, words: np.ndarray, chains: pa.StructArray, blocks: list[dict], removed: np.ndarray
+) -> list[dict]:
+    """The passages along a document's chains, whose words are marked in ``removed``.
+
+    A chain that lies within longer ones' passages is passed over.
+    """
+    fetched = {source_id: list(own) for source_id, own in groupby(blocks, itemgetter("source_id"))}
+    every_match, bounds = _matches_of(chains)
+    longest_first = np.argsort(-np.add.reduceat(every_match[:, 2], bounds[:-1]), kind="stable")
+    ranked = np.column_stack([chains.field("source_id"), bounds[:-1], bounds[1:]])[longest_first].tolist()
+    passages, barren, laid_out = [], set(), None
+    for source_id, head, stop in ranked:
+        if source_id not in fetched:
+            continue
+        matches = list(map(Match._make, every_match[head:stop].tolist()))
+        if passages and all(removed[match.start : match.end].all() for match in matches):
             continue
         # A phrase that is said over and over gives many chains with the same surroundings, and so the same outcome.
         first = max(matches[0].start - rules.reach, 0)
@@ -328,11 +420,8 @@ def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[d
         if setting in barren:
             continue
         barren.add(setting)
-        # Words that were not fetched are negative, and so equal to none.
-        source = np.full((fetched[source_id][-1]["block"] + 1) * _BLOCK_WORDS, -1)
-        for block in fetched[source_id]:
-            known = np.frombuffer(block["words"], _WORD_TYPE)
-            source[block["block"] * _BLOCK_WORDS :][: len(known)] = known
+        if source_id != laid_out:
+            laid_out, source = source_id, _source_words(fetched[source_id])
         for found in align_chain(words, source, matches, rules.min_words, rules.min_identity, rules.reach):
             passages.append(found._asdict() | {"source_id": source_id})
             removed[found.start : found.end] = True
@@ -340,29 +429,44 @@ def _align_document(rules: PassageRules, words: np.ndarray, doc: dict) -> list[d
     return passages
 
 
-def _open_runs(rules: PassageRules, words: np.ndarray, doc: dict, passages: list[dict]) -> list[tuple[int, int, int]]:
-    """The runs of ``min_words`` words that are not all removed although all of their seeds matched.
+def _source_words(blocks: list[dict]) -> np.ndarray:
+    """A source's words up to its last fetched block. Those that were not fetched are negative, and so equal to none."""
+    source = np.full((blocks[-1]["block"] + 1) * _BLOCK_WORDS, -1)
+    for block in blocks:
+        known = np.frombuffer(block["words"], _WORD_TYPE)
+        source[block["block"] * _BLOCK_WORDS :][: len(known)] = known
+    return source
+
 
-    Each is given by its position, its own hash and its first sparse seed.
+def _matches_of(chains: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The fields of ``Match`` for all matches of the chains, and the bounds of each chain among them."""
+    matches = chains.field("matches")
+    return matches.flatten().flatten().to_numpy().reshape(-1, 3), offsets_of(np.diff(matches.offsets.to_numpy()))
+
+
+def _open_runs(
+    rules: PassageRules, words: np.ndarray, bounds: np.ndarray, chains: pa.ListArray, removed: np.ndarray
+) -> pa.ListArray:
+    """Each text's runs of ``min_words`` words that are not all removed although all of them lie in matches.
+
+    Every short run of an exact repeat is matched, so no other run can be one. Each is given by its
+    position, its own hash and its first sparse seed.
     """
-    seeds_per_run = rules.min_words - rules.seed_words - rules.seed_spacing + 2
-    stays = ~_all_in_run(~_outside(passages, len(words)), rules.min_words)
-    if seeds_per_run < 1 or not stays.any():
-        return []
-    matches = (Match(*match) for chain in doc["chains"] for match in chain["matches"])
-    matched = ~_outside([{"start": match.start, "end": match.end} for match in matches], len(words))
-    runs = run_hashes(words, rules.seed_words)
-    least = _minimisers(rules, runs, np.arange(len(runs)))
-    starts = np.flatnonzero(stays & _all_in_run(matched[least], seeds_per_run))
-    if not len(starts):
-        return []
-    hashes = np.array([run_hashes(words, rules.min_words)[starts], runs[least[starts]]]).view(np.int64)
-    return list(zip(starts.tolist(), *hashes.tolist()))
-
-
-def _all_in_run(flags: np.ndarray, length: int) -> np.ndarray:
-    totals = offsets_of(flags)
-    return totals[length:] - totals[:-length] == length
+    if rules.seed_words + rules.seed_spacing - 1 > rules.min_words:
+        return pa.array([[]] * len(chains), _OPEN_RUNS)
+    matches, by_chain = _matches_of(chains.flatten())
+    rows = np.repeat(np.arange(len(chains)), np.diff(by_chain[offsets_of(chains.value_lengths())]))
+    rows, starts, ends = _covered_ranges(rows, matches, rules.min_words)
+    # Texts that share an id share their chains, so a match can lie beyond the end of one of them.
+    ends = np.minimum(ends, np.diff(bounds)[rows])
+    ranges, positions = _counting_from(starts, np.maximum(ends - starts, 0))
+    rows, firsts = rows[ranges], np.flatnonzero(positions + rules.min_words <= ends[ranges])
+    covered, staying = words[bounds[rows] + positions], offsets_of(~removed[bounds[rows] + positions])
+    firsts = firsts[staying[firsts + rules.min_words] > staying[firsts]]
+    runs = run_hashes(covered, rules.seed_words)
+    seeds = run_hashes(covered, rules.min_words)[firsts], runs[_minimisers(rules, runs, positions[: len(runs)])[firsts]]
+    fields = [positions[firsts], *np.array(seeds).view(np.int64)]
+    return _records_by_row(_OPEN_RUNS.value_type, fields, rows[firsts], len(chains))
 
 
 def _outside(ranges: list[dict], words: int) -> np.ndarray:

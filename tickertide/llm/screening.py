@@ -7,15 +7,14 @@ bytes, and a sketch can therefore only overstate what two ranges share.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickertide.llm.batches import flat_bytes, in_blocks
-from tickertide.llm.words import word_hashes
+from tickertide.llm.batches import flat_bytes, offsets_of
 from tickertide.operators.columns import union_pages
 from tickertide.operators.joins import hot_keys, skewed_join
 from tickertide.sources.scratch import stage, stage_and_measure
@@ -26,14 +25,28 @@ _PAGE_WORDS = 1024
 # One pass moves at most so many bytes for each word of the corpus, which is about the size of its text.
 _PASS_BYTES_PER_WORD = 6
 
+# So many ranges are compared at once, in a table of all pairs of bytes that fits the processor's cache.
+_TABLE_ROWS = 16
+
 _PAGES = pa.schema({"doc_id": pa.int64(), "page": pa.int32(), "sketch": pa.binary()})
 
 
-def ranges_sharing_pairs(texts: DataFrame, ranges: DataFrame, pairs: int, longest: int) -> DataFrame:
+def sketch_pages(doc_ids: pa.Array, words: np.ndarray, bounds: np.ndarray, longest: int) -> pa.RecordBatch:
+    """The sketches of texts, from their ``word_hashes``. Every range of up to ``longest`` words lies on one page."""
+    sketch, bounds = words.astype(np.uint8).tobytes(), bounds.tolist()
+    pages = [
+        {"doc_id": doc_id, "page": page, "sketch": sketch[first : min(first + _PAGE_WORDS + longest, end)]}
+        for doc_id, start, end in zip(doc_ids.to_pylist(), bounds, bounds[1:])
+        for page, first in enumerate(range(start, end, _PAGE_WORDS))
+    ]
+    return pa.RecordBatch.from_pylist(pages, _PAGES)
+
+
+def ranges_sharing_pairs(pages: DataFrame, ranges: DataFrame, pairs: int) -> DataFrame:
     """The ``ranges`` that may share so many ``pairs`` of neighbouring words with their source. None that does is lost.
 
     A range has the words ``start`` to ``end`` of ``doc_id``, and ``source_start`` to ``source_end`` of
-    ``source_id``, at most ``longest`` on either side. ``ranges`` is read several times.
+    ``source_id``. ``pages`` are the ``sketch_pages`` of all texts. ``ranges`` is read several times.
     """
     key = ["source_id", "page"]
     paged = ranges.withColumn("page", _page("source_start"))
@@ -41,8 +54,7 @@ def ranges_sharing_pairs(texts: DataFrame, ranges: DataFrame, pairs: int, longes
     sizes, wanted_words = stage_and_measure(sizes, F.sum("words"))
     if not wanted_words:
         return ranges
-    pages = texts.mapInArrow(partial(_sketch_pages, longest), from_arrow_schema(_PAGES)).distinct()
-    pages, words = stage_and_measure(pages, F.sum(F.length("sketch")))
+    pages, words = stage_and_measure(pages.distinct(), F.sum(F.length("sketch")))
     sources, hot = pages.withColumnRenamed("doc_id", "source_id"), hot_keys(sizes, key, "words", wanted_words)
     passes = wanted_words // (_PASS_BYTES_PER_WORD * words) + 1
 
@@ -64,32 +76,32 @@ def _cut(start: str, end: str, name: str) -> Column:
     return F.substring("sketch", F.col(start) % _PAGE_WORDS + 1, F.col(end) - F.col(start)).alias(name)
 
 
-def _sketch_pages(longest: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text"):
-        words, bounds = word_hashes(block["text"])
-        sketch, bounds = words.astype(np.uint8).tobytes(), bounds.tolist()
-        pages = [
-            {"doc_id": doc_id, "page": page, "sketch": sketch[first : min(first + _PAGE_WORDS + longest, end)]}
-            for doc_id, start, end in zip(block["doc_id"].to_pylist(), bounds, bounds[1:])
-            for page, first in enumerate(range(start, end, _PAGE_WORDS))
-        ]
-        yield pa.RecordBatch.from_pylist(pages, _PAGES)
-
-
 def _sharing_pairs(pairs: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = np.zeros(_TABLE_ROWS << 16, bool)
     for batch in batches:
-        (in_ours, in_theirs), shares = np.full((2, 2**16), -1, np.int32), np.zeros(len(batch), bool)
-        for row, (ours, theirs) in enumerate(zip(_pairs(batch["ours"]), _pairs(batch["theirs"]))):
-            in_theirs[theirs] = row
+        shares = np.zeros(len(batch), bool)
+        for first, ours, theirs in zip(count(0, _TABLE_ROWS), _pairs(batch["ours"]), _pairs(batch["theirs"])):
             # Shared pairs align one to one, so a phrase that only one side repeats does not add up.
-            if np.count_nonzero(in_theirs[ours] == row) >= pairs:
-                in_ours[ours] = row
-                shares[row] = np.count_nonzero(in_ours[theirs] == row) >= pairs
+            shared = np.minimum(_count_among(ours, theirs, table), _count_among(theirs, ours, table))
+            shares[first : first + _TABLE_ROWS] = shared[: len(batch) - first] >= pairs
         yield batch.drop_columns(["ours", "theirs"]).filter(shares)
 
 
 def _pairs(sketches: pa.Array) -> Iterator[np.ndarray]:
-    """Each sketch's pairs of neighbouring bytes, as numbers."""
+    """The pairs of neighbouring bytes of ``_TABLE_ROWS`` sketches at a time, as places in a table with a row each."""
     data, offsets = flat_bytes(sketches)
-    pairs, offsets = data[:-1].astype(np.intp) << 8 | data[1:], offsets.tolist()
-    return (pairs[start : max(end - 1, start)] for start, end in zip(offsets, offsets[1:]))
+    sizes, rows = np.diff(offsets), np.arange(_TABLE_ROWS) << 16
+    inner = np.ones(len(data), bool)
+    inner[offsets[1:][sizes > 0] - 1] = False
+    pairs, sizes = (data[:-1].astype(np.uint16) << 8 | data[1:])[inner[:-1]], np.maximum(sizes - 1, 0)
+    for first, start in zip(range(0, len(sizes), _TABLE_ROWS), offsets_of(sizes)[::_TABLE_ROWS].tolist()):
+        places = rows[: len(sizes) - first].repeat(sizes[first : first + _TABLE_ROWS])
+        yield places + pairs[start : start + len(places)]
+
+
+def _count_among(places: np.ndarray, others: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each row of the empty ``table``, how many of its ``places`` are among the ``others``. It is left empty."""
+    table[others] = True
+    found = places[table.take(places)]
+    table[others] = False
+    return np.bincount(found >> 16, minlength=_TABLE_ROWS)

@@ -67,13 +67,13 @@ def _deal_runs(run_words: int, buckets: int, batches: Iterable[pa.RecordBatch])
             continue
         rows, positions = _places(counts)
         runs = run_hashes(words, run_words)[bounds[rows] + positions]
-        codes = _codes(runs)
-        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        earliest = _first_places(runs)
+        is_new = earliest == np.arange(len(runs), dtype=earliest.dtype)
         firsts, repeats = np.flatnonzero(is_new), np.flatnonzero(~is_new)
 
         texts = _pack(_TEXT, doc_ids, counts)
         key = xxhash.xxh3_64_intdigest(texts + runs.tobytes()) >> 1
-        repeated = _pack(_REPEAT, np.diff(repeats, prepend=0), repeats - firsts[codes[repeats]])
+        repeated = _pack(_REPEAT, np.diff(repeats, prepend=0), repeats - earliest[repeats])
         parcels = [{"bucket": ~key, "block": key, "records": repeated, "texts": texts}]
         targets = ((runs[firsts] >> 32) % buckets).astype(np.min_scalar_type(buckets))
         dealt = np.split(firsts[np.argsort(targets, kind="stable")], np.cumsum(np.bincount(targets)))
@@ -88,7 +88,7 @@ def _find_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket, parcels in _parcels_by("bucket", batches):
         if bucket >= 0:
             parts = [_unpack(_RUN, parcel["records"]) for parcel in parcels]
-            codes = _codes(np.concatenate([runs["hash"] for runs in parts]))
+            codes = _first_places(np.concatenate([runs["hash"] for runs in parts]))
             source_ids, source_positions = np.full((2, codes.max() + 1), np.iinfo(np.int64).max)
             coded = list(zip(parts, np.split(codes, np.cumsum([len(runs) for runs in parts]))))
             for runs, own in coded:
@@ -147,9 +147,22 @@ def _places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, (np.arange(len(rows)) - offsets_of(counts)[rows]).astype(np.int32)
 
 
-def _codes(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values in the order in which they first occur."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """For each of the unsigned hashes, the index at which it first occurs."""
+    # Sorting the low bits of each hash together with its index is several times quicker than a hash table.
+    bits = len(hashes).bit_length()
+    keys = np.left_shift(hashes, bits, dtype=np.uint64)
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    later = np.flatnonzero(keys[1:] ^ keys[:-1] < 1 << bits) + 1
+    heads = np.maximum.accumulate(np.where(np.diff(later, prepend=-1) > 1, later - 1, 0))
+    repeats, firsts = (keys[[later, heads]] & (1 << bits) - 1).view(np.int64)
+    if (hashes[repeats] != hashes[firsts]).any():
+        _, firsts, codes = np.unique(hashes, return_index=True, return_inverse=True)
+        return firsts[codes]
+    places = np.arange(len(keys), dtype=np.int32)
+    places[repeats] = firsts
+    return places
 
 
 def _pack(record: np.dtype, *columns: np.ndarray) -> bytes:
@@ -157,7 +170,7 @@ def _pack(record: np.dtype, *columns: np.ndarray) -> bytes:
     records = np.empty(len(columns[0]), record)
     for name, column in zip(record.names, columns):
         records[name] = column
-    return zstandard.compress(records.view(np.uint8).reshape(-1, record.itemsize).T.tobytes(), 1)
+    return zstandard.compress(records.view(np.uint8).reshape(-1, record.itemsize).T.ravel(), 1)
 
 
 def _unpack(record: np.dtype, packed: bytes) -> np.ndarray:
